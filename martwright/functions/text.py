@@ -56,13 +56,18 @@ def null_if_blank(text: ColumnOrName) -> Column:
     return F.when(F.rtrim(text) != "", as_column(text))
 
 
-def recode(text: ColumnOrName, mapping: Mapping[str, str], default: str | None = None) -> Column:
+def recode(text: ColumnOrName, mapping: Mapping[str, str | None], default: str | None = None) -> Column:
     """Translate codes in any spelling; everything else, null included, becomes ``default``."""
     code = folded(text)
     choices = [F.when(code == fold(old), new) for old, new in mapping.items()]
     return F.coalesce(*choices, F.lit(default).cast("string"))
 
 
+def abbreviated(text: ColumnOrName, first: int, last: int) -> Column:
+    """The ``first`` characters of the text followed by its ``last``."""
+    return F.concat(F.left(text, F.lit(first)), F.right(text, F.lit(last)))
+
+
 def fixed_width_id(number: ColumnOrName, width: int) -> Column:
     """The last ``width`` characters of a zero-filled number; all zeros for null."""
     filled = F.concat_ws("", F.lit("0" * width), as_column(number).cast("string"))

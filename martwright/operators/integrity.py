@@ -105,7 +105,10 @@ def orphans(
     """
     groups = list(dict.fromkeys([*keys, *per]))
     used = children.dropna(subset=list(keys)).groupBy(*groups).agg(F.count("*").alias("row_count"))
-    known = parents.select(*keys).distinct()
+    # An anti join would be moved below the count by the optimizer; an outer join stays above it.
+    known = parents.groupBy(*keys).agg(F.count("*").alias("_parents"))
     if len(groups) == len(keys):
-        return used.join(known, list(keys), "left_anti")
-    return splittable_join(used, known, keys, "left_anti")
+        joined = used.join(known, list(keys), "left")
+    else:
+        joined = splittable_join(used, known, keys, "left")
+    return joined.filter("_parents IS NULL").drop("_parents")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from martwright.functions import ColumnOrName, as_column
 from martwright.operators.joins import splittable_join
 from martwright.operators.ordering import first_per_key
 from martwright.sources.published import PublishedTable
+from martwright.sources.scratch import intermediates, materialize
 
 log = logging.getLogger(__name__)
 
@@ -59,6 +61,16 @@ def commit_if_expected(
     return outcome
 
 
+def first_deliveries(arrivals: DataFrame, key: str, *seen: PublishedTable) -> DataFrame:
+    """One row per arriving ``key`` that none of the ``seen`` tables has. Equal keys are copies."""
+    if stored := [table.read().select(key) for table in seen if table.exists]:
+        # Ids mostly rise with time, so their range lets Parquet skip nearly all of a long history.
+        low, high = arrivals.agg(F.min(key), F.max(key)).first()
+        known = reduce(DataFrame.union, stored).filter(F.col(key).between(low, high))
+        arrivals = splittable_join(arrivals, known, [key], "left_anti")
+    return arrivals.dropDuplicates([key])
+
+
 def newer_revisions(
     arrivals: DataFrame, stored: DataFrame, keys: Sequence[str], revision: str
 ) -> DataFrame:
@@ -85,22 +97,46 @@ def add_totals(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> Da
     return stored.unionByName(changes).groupBy(*keys).agg(*sums).select(*stored.columns)
 
 
-def merge_into_partitions(
+def _partitions_in(values: DataFrame) -> list[int | None]:
+    """Collects one value per partition."""
+    return [value for (value,) in values.distinct().collect()]
+
+
+def merge_aggregates(
     table: PublishedTable,
     changes: DataFrame,
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
-    partition_columns: Sequence[ColumnOrName] = (),
+    combine: Callable[[DataFrame, DataFrame], DataFrame],
     **notes: Any,
 ) -> None:
-    """Replace only the partitions that ``changes`` touch with ``merge(stored rows, changes)``.
+    """Replace only the partitions that ``changes`` touch with ``combine(stored rows, changes)``.
 
-    A change touches the partitions named in its ``partition_columns``, by default the table's own.
-    One value per touched partition is collected. The first changes become the table as they are.
+    The first changes become the table as they are.
     """
     if not table.exists:
         table.replace(changes, **notes)
+    elif touched := _partitions_in(changes.select(table.partition_by)):
+        combined = combine(table.read_partitions(touched), changes)
+        table.replace_partitions(table.arranged(combined), touched, **notes)
+
+
+def merge_revisions(
+    table: PublishedTable, arrivals: DataFrame, keys: Sequence[str], revision: str
+) -> None:
+    """Keep the highest revision of each key in a partitioned table, in one commit.
+
+    Only partitions that a row enters or leaves are rewritten. The replaced keys are stored first, so
+    when they are few Spark broadcasts them and the rows that stay are never shuffled.
+    """
+    partition = table.partition_by
+    if not table.exists:
+        table.replace(first_per_key(arrivals, keys, [F.desc(revision)]))
         return
-    named_partitions = F.explode(F.array(*(partition_columns or [table.partition_by])))
-    touched = [value for (value,) in changes.select(named_partitions).distinct().collect()]
-    if touched:
-        table.replace_partitions(merge(table.read_partitions(touched), changes), touched, **notes)
+    with intermediates():
+        stored = table.read().select(*keys, revision, partition)
+        changes = materialize(newer_revisions(arrivals, stored, keys, revision))
+        replaced = changes.filter("replaced IS NOT NULL").select(*keys, f"replaced.{partition}")
+        replaced = materialize(replaced)
+        if touched := _partitions_in(changes.select(partition).union(replaced.select(partition))):
+            kept = table.read_partitions(touched).join(replaced, list(keys), "left_anti")
+            merged = kept.unionByName(table.arranged(changes.drop("replaced")))
+            table.replace_partitions(merged.select(*arrivals.columns), touched)

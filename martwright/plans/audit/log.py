@@ -9,6 +9,7 @@ from martwright.functions import named
 from martwright.functions.text import cut, first_name_where
 from martwright.functions.xml import xml_children
 from martwright.operators.ordering import number_rows
+from martwright.operators.updates import first_deliveries
 from martwright.session import together
 from martwright.sources.published import OutputFolder
 from martwright.sources.scratch import intermediates, materialize
@@ -65,8 +66,9 @@ class AuditLog:
         self._rejects = output.table("audit_rejects")
 
     def append(self, events: DataFrame) -> None:
+        unseen = first_deliveries(events, "event_id", self._log, self._rejects)
         with intermediates():
-            parsed = materialize(parse_events(self._unseen(events)))
+            parsed = materialize(parse_events(unseen))
             together(
                 self._log.spark,
                 lambda: self._append_numbered(accepted(parsed)),
@@ -76,16 +78,6 @@ class AuditLog:
     def read(self) -> DataFrame:
         return self._log.read()
 
-    def _unseen(self, events: DataFrame) -> DataFrame:
-        unseen = events.dropDuplicates(["event_id"])
-        if stored := [table for table in (self._log, self._rejects) if table.exists]:
-            # Ids rise with time, so this range lets Parquet skip nearly all of a long log.
-            low, high = events.agg(F.min("event_id"), F.max("event_id")).first()
-            for table in stored:
-                known = table.read().filter(F.col("event_id").between(low, high))
-                unseen = unseen.join(known, "event_id", "left_anti")
-        return unseen
-
     def _append_numbered(self, events: DataFrame) -> None:
         """Number on from the highest stored id without gaps, by time and then event id."""
         last_id = self._log.notes.get("last_id", 0)

@@ -41,12 +41,14 @@ def id_cards(
     certificate: str | None = None,
     party_ids: str | None = None,
     requests: DataFrame | None = None,
+    match_sequence: bool = False,
 ) -> DataFrame:
     """Produce the 51 printed fields of the ID cards for a table of requests.
 
     The requests are ``requests``, or one request for ``certificate`` with an optional
     comma-separated ``party_ids``, or else the whole request extract. Cards are stored in
-    ``id_cards``, and requests that cannot be served in ``rejected_requests``.
+    ``id_cards``, and requests that cannot be served in ``rejected_requests``. ``match_sequence`` also
+    serves certificates whose group name or original date changed between versions.
     """
     if certificate is not None and requests is None:
         ddl = "request_id bigint, cert_nbr string, party_id_list string"
@@ -56,7 +58,7 @@ def id_cards(
     elif requests is None:
         requests = CARD_REQUESTS.read(spark, data_dir)
     sources, agents = CardSources.read(spark, data_dir), AGENTS.read(spark, data_dir)
-    served = printing.serve(sources, agents, screened(requests))
+    served = printing.serve(sources, agents, screened(requests), match_sequence)
     stored = OutputFolder(spark, output_dir).publish_all(
         id_cards=served.cards, rejected_requests=served.rejects
     )
@@ -91,14 +93,17 @@ def request_parties(spark: SparkSession, data_dir: str) -> DataFrame:
     return requested_parties(screened(requests), keyed_members(members))
 
 
-def insured_roster(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def insured_roster(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, match_sequence: bool = False
+) -> DataFrame:
     """List the primaries and dependants whom each request covers, one row per party and version.
 
     A request with two possible rows for a party and version is left out, and the clash is stored in
     ``roster_conflicts``.
     """
+    sources = CardSources.read(spark, data_dir)
     requests = screened(CARD_REQUESTS.read(spark, data_dir))
-    candidates = materialize(roster.candidate_roster(CardSources.read(spark, data_dir), requests))
+    candidates = materialize(roster.candidate_roster(sources, requests, match_sequence))
     output = OutputFolder(spark, output_dir)
     conflicts = output.publish("roster_conflicts", roster.conflicts(candidates))
     return roster.without_requests(candidates, conflicts)

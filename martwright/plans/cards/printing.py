@@ -104,20 +104,21 @@ def member_fields(sources: CardSources, covered: DataFrame) -> DataFrame:
     )
 
 
-def version_fields(sources: CardSources, version_terms: DataFrame, agents: DataFrame) -> DataFrame:
+def version_fields(variants: DataFrame, agents: DataFrame) -> DataFrame:
     """Everything on a card that depends on the version alone, worked out once per version."""
-    unprinted_terms = version_terms.select(
-        CERTIFICATE,
-        "agent_id",
+    for name in ("terms", "printed", "cover"):
+        variants = variants.withColumn(name, F.explode(name))
+    is_group = is_code("terms.certificate_type", "GROUP")
+    versions = variants.select(
+        *_CARD_VERSION,
+        "printed.*",
+        "cover.*",
         *named(
-            certificate_sequence="sequence_number",
-            network_from="plan_effective_date",
-            honours_opt_out=is_code("certificate_type", "GROUP") & ~is_code("invoice_frequency", "E"),
+            agent_id="terms.agent_id",
+            network_from="terms.plan_effective_date",
+            honours_opt_out=is_group & ~is_code("terms.invoice_frequency", "E"),
         ),
     )
-    versions = unprinted_terms.join(
-        terms.printed_terms(sources.versions, sources.products), _CARD_VERSION
-    ).join(terms.cover_when_sold(sources.versions, sources.products), _CARD_VERSION)
     with_agents = splittable_join(versions, agent_blocks(agents), ["agent_id"], "left")
     return with_agents.withColumn("agent_name", F.coalesce("agent_name", F.lit("")))
 
@@ -129,17 +130,19 @@ class Served(NamedTuple):
     rejects: DataFrame
 
 
-def serve(sources: CardSources, agents: DataFrame, requests: DataFrame) -> Served:
+def serve(
+    sources: CardSources, agents: DataFrame, requests: DataFrame, match_sequence: bool = False
+) -> Served:
     """Make the cards for screened requests. A faulty request never affects another."""
     sources = sources.for_requests(requests)
-    candidates, version_terms = together(
+    candidates, variants = together(
         agents.sparkSession,
-        lambda: materialize(roster.candidate_roster(sources, requests)),
-        lambda: materialize(terms.version_terms(sources.versions, sources.products)),
+        lambda: materialize(roster.candidate_roster(sources, requests, match_sequence)),
+        lambda: materialize(terms.version_variants(sources.versions, sources.products)),
     )
     usable = requests.filter("reason IS NULL")
     conflicting = matching(usable, roster.conflicts(candidates), ["request_id"]).unionByName(
-        matching(usable, terms.conflicting_terms(version_terms), [CERTIFICATE])
+        matching(usable, variants.filter("size(terms) > 1"), [CERTIFICATE])
     )
     rejects = materialize(
         conflicting.withColumn("reason", F.lit("key_conflict"))
@@ -149,9 +152,7 @@ def serve(sources: CardSources, agents: DataFrame, requests: DataFrame) -> Serve
 
     members = member_fields(sources, roster.without_requests(candidates, rejects))
     opted_out = F.col("honours_opt_out") & (F.col("id_card_indicator") == 0)
-    cards = splittable_join(
-        members, version_fields(sources, version_terms, agents), _CARD_VERSION
-    ).withColumns(
+    cards = splittable_join(members, version_fields(variants, agents), _CARD_VERSION).withColumns(
         {
             "network_effective_date": card_date(F.greatest("effective_date", "network_from")),
             "can_send_id_card": F.coalesce(~opted_out, F.lit(True)),

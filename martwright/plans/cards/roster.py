@@ -19,18 +19,25 @@ from martwright.plans.policies.book import CERTIFICATE, IS_DEPENDANT, IS_INSURED
 from martwright.plans.policies.members import latest_insureds
 
 
-def candidate_roster(sources: CardSources, requests: DataFrame) -> DataFrame:
-    """One row per screened request, party and version, flagged ``ambiguous`` if it has rivals."""
+def candidate_roster(
+    sources: CardSources, requests: DataFrame, match_sequence: bool = False
+) -> DataFrame:
+    """One row per screened request, party and version, flagged ``ambiguous`` if it has rivals.
+
+    A primary is looked up on every version of the certificate, so a renamed group makes all its
+    primaries ambiguous. With ``match_sequence``, only the member's own version is consulted.
+    """
     issued = issued_versions(sources.versions, sources.products)
     members = sources.members.dropna(subset=["party_id", "insrd_id", "person"])
     insureds = members.filter(IS_INSURED)
     placed = (
-        _primaries(insureds, issued)
+        _primaries(insureds, issued, VERSION if match_sequence else [CERTIFICATE])
         .unionByName(_group_dependants(members.filter(IS_DEPENDANT), issued))
         .unionByName(_global_dependants(insureds, issued, sources))
     )
     entries = placed.groupBy(*VERSION, "party_id").agg(
-        *named(entry=F.min("entry"), ambiguous=F.max("ambiguous") | _varies("entry"))
+        F.min("entry").alias("entry"),
+        F.expr("max(ambiguous) OR min(entry) <> max(entry)").alias("ambiguous"),
     )
     parties = requested_parties(requests, sources.members)
     return splittable_join(parties, entries, [CERTIFICATE, "party_id"]).selectExpr(
@@ -72,14 +79,14 @@ def _place(
     return members.selectExpr(*VERSION, "party_id", f"{entry} AS entry", f"{ambiguous} AS ambiguous")
 
 
-def _primaries(insureds: DataFrame, issued: DataFrame) -> DataFrame:
-    """Insureds as seen through every version of their certificate that is not a global dependant's.
+def _primaries(insureds: DataFrame, issued: DataFrame, keys: list[str]) -> DataFrame:
+    """Insureds as seen through every version with their ``keys`` that is not a global dependant's.
 
     A global version dates cover from the certificate's original date, where it has one.
     """
     versions = issued.filter(f"NOT is_global OR (is_global AND master_number = {CERTIFICATE})")
     first_cover = F.when(F.col("is_global"), F.col("detail.orig_dt"))
-    certificates = versions.groupBy(CERTIFICATE).agg(
+    summaries = versions.groupBy(*keys).agg(
         *named(
             group_name=F.min("group_name"),
             first_cover=F.min(first_cover),
@@ -90,7 +97,7 @@ def _primaries(insureds: DataFrame, issued: DataFrame) -> DataFrame:
     effective_date = "coalesce(first_cover, effect_dt)"
     dates_differ = f"own_date_too AND {effective_date} IS DISTINCT FROM effect_dt"
     return _place(
-        splittable_join(insureds, certificates, [CERTIFICATE]),
+        splittable_join(insureds, summaries, keys),
         "I",
         group_name="group_name",
         effective_date=effective_date,

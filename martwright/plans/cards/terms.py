@@ -31,93 +31,95 @@ SUB_PLANS = {"TRIP": "Single-Trip", "TRIP_PLATINUM": "Platinum", "TRIP_MULTITRIP
 PeriodTest = Callable[[Column, Column, Column], Column]
 
 
+def with_products(versions: DataFrame, products: DataFrame) -> DataFrame:
+    """Each version with its product, including the product's ``areas``, ``plans`` and ``sub_plan``.
+
+    The few properties of a product travel with it as arrays, so a dated lookup is an expression on
+    the row. A range join would instead shuffle every version on a handful of product codes.
+    """
+    derived = {
+        "areas": F.filter("properties", lambda record: record.prop_id == AREA_OF_COVER),
+        "plans": F.filter("properties", lambda record: record.prop_id == PLAN_NAME),
+        "sub_plan": recode("family_code", SUB_PLANS, default=""),
+    }
+    return versions.join(products.withColumns(derived), "product_code")
+
+
 def issued_versions(versions: DataFrame, products: DataFrame) -> DataFrame:
     """The versions that can have cards: those with a detail record and a known product."""
-    return versions.filter("detail IS NOT NULL").join(products, "product_code")
+    return with_products(versions.filter("detail IS NOT NULL"), products)
+
+
+def _terms() -> list[Column]:
+    return named(
+        effective_date="effect_dt",
+        expire_date="expire_dt",
+        plan_effective_date="detail.network_effect_dt",
+        product_code="product_code",
+        product_app_type=folded("app_type"),
+        currency_code="curr_cd",
+        sold_date="sold_date",
+        deductible="detail.deduct",
+        agent_id="agent_id",
+        certificate_type="prod_type",
+        invoice_frequency="detail.pay_freq_cd",
+    )
 
 
-def version_terms(versions: DataFrame, products: DataFrame) -> DataFrame:
-    """The distinct terms of each issued version. See ``conflicting_terms`` for their key."""
-    return (
-        issued_versions(versions, products)
-        .select(
-            CERTIFICATE,
-            *named(
-                sequence_number="seq_nbr",
-                effective_date="effect_dt",
-                expire_date="expire_dt",
-                plan_effective_date="detail.network_effect_dt",
-                product_code="product_code",
-                product_app_type=folded("app_type"),
-                currency_code="curr_cd",
-                sold_date="sold_date",
-                deductible="detail.deduct",
-                agent_id="agent_id",
-                certificate_type="prod_type",
-                invoice_frequency="detail.pay_freq_cd",
-            ),
-        )
-        .distinct()
+def _printed() -> list[Column]:
+    cards = F.filter("cert_documents", lambda document: document.type_cd_id == CARD_DOCUMENT)
+    group_id = F.when(F.col("is_global"), GLOBAL_GROUP_ID).otherwise(F.col("detail.rx_group_id"))
+    return named(
+        product_code="product_code",
+        app_type=folded("app_type"),
+        certificate_effective_date=card_date("effect_dt"),
+        certificate_expire_date=card_date("expire_dt"),
+        plan_effective_date=card_date("detail.network_effect_dt"),
+        certificate_product_code="product_code",
+        certificate_group_id=group_id,
+        certificate_currency="curr_cd",
+        certificate_deductible="detail.deduct",
+        document_filename=F.array_min(cards["filename"]),
+        sub_plan="sub_plan",
+        group_number="customer_number",
+        certificate_original_effective_date=card_date("detail.orig_dt"),
     )
 
 
-def conflicting_terms(terms: DataFrame) -> DataFrame:
-    """The versions with more than one set of terms. Each disqualifies its whole certificate."""
-    return repeated_keys(terms, [CERTIFICATE, "sequence_number"])
+def _when_sold(test: PeriodTest) -> Callable[[Column], Column]:
+    return lambda record: test(F.col("sold_date"), record.effect_dt, record.expire_dt)
 
 
-def printed_terms(versions: DataFrame, products: DataFrame) -> DataFrame:
-    """The dates, group ids, sub-plan and document of each issued version, as printed."""
-    cards = F.filter("cert_documents", lambda document: document.type_cd_id == CARD_DOCUMENT)
-    group_id = F.when(F.col("is_global"), GLOBAL_GROUP_ID).otherwise(F.col("detail.rx_group_id"))
-    products = products.withColumn("sub_plan", recode("family_code", SUB_PLANS, default=""))
-    return (
-        issued_versions(versions, products)
-        .select(
-            CERTIFICATE,
-            *named(
-                certificate_sequence="seq_nbr",
-                product_code="product_code",
-                app_type=folded("app_type"),
-                certificate_effective_date=card_date("effect_dt"),
-                certificate_expire_date=card_date("expire_dt"),
-                plan_effective_date=card_date("detail.network_effect_dt"),
-                certificate_product_code="product_code",
-                certificate_group_id=group_id,
-                certificate_currency="curr_cd",
-                certificate_deductible="detail.deduct",
-                document_filename=F.array_min(cards["filename"]),
-                sub_plan="sub_plan",
-                group_number="customer_number",
-                certificate_original_effective_date=card_date("detail.orig_dt"),
-            ),
-        )
-        .distinct()
-    )
+def _lowest_id(records: str, field: str, where: Callable[[Column], Column]) -> Column:
+    return pick(records, field, where, rank=lambda record: nulls_last(record.val_id))
 
 
-def _with_properties(versions: DataFrame, products: DataFrame) -> DataFrame:
-    """Give each version its product's ``areas`` and ``plans``.
+def _cover() -> list[Column]:
+    def is_own_plan(record: Column) -> Column:
+        return _when_sold(valid_at)(record) & (folded(record.app_type) == folded("app_type"))
 
-    The few properties of a product travel with it as arrays, so a lookup is an expression on the
-    row. A range join would instead shuffle every version on a handful of product codes.
-    """
-    properties = products.select(
-        "product_code",
-        *named(
-            areas=F.filter("properties", lambda record: record.prop_id == AREA_OF_COVER),
-            plans=F.filter("properties", lambda record: record.prop_id == PLAN_NAME),
-        ),
+    return named(
+        plan=_lowest_id("plans", "prop_value", is_own_plan),
+        area_of_cover=_lowest_id("areas", "prop_value", _when_sold(started_or_open)),
+        area_of_cover_description_full=_lowest_id("areas", "prop_desc", _when_sold(valid_at)),
     )
-    return versions.join(properties, "product_code")
 
 
-def _when_sold(test: PeriodTest) -> Callable[[Column], Column]:
-    return lambda record: test(F.col("sold_date"), record.effect_dt, record.expire_dt)
+def version_terms(versions: DataFrame, products: DataFrame) -> DataFrame:
+    """The distinct terms of each issued version. See ``conflicting_terms`` for their key."""
+    sequence = F.col("seq_nbr").alias("sequence_number")
+    return issued_versions(versions, products).select(CERTIFICATE, sequence, *_terms()).distinct()
 
 
-def _lowest_id(records: str, field: str, where: Callable[[Column], Column]) -> Column:
-    return pick(records, field, where, rank=lambda record: nulls_last(record.val_id))
+def conflicting_terms(terms: DataFrame) -> DataFrame:
+    """The versions with more than one set of terms. Each disqualifies its whole certificate."""
+    return repeated_keys(terms, [CERTIFICATE, "sequence_number"])
+
+
+def printed_terms(versions: DataFrame, products: DataFrame) -> DataFrame:
+    """The dates, group ids, sub-plan and document of each issued version, as printed."""
+    sequence = F.col("seq_nbr").alias("certificate_sequence")
+    return issued_versions(versions, products).select(CERTIFICATE, sequence, *_printed()).distinct()
 
 
 def cover_when_sold(versions: DataFrame, products: DataFrame) -> DataFrame:
@@ -126,29 +128,33 @@ def cover_when_sold(versions: DataFrame, products: DataFrame) -> DataFrame:
     The area uses the loose period test and its description the strict one, as printed cards always
     have. ``cover_pick_agreement`` measures how often that makes them disagree.
     """
+    sequence = F.col("seq_nbr").alias("certificate_sequence")
+    return with_products(versions, products).select(CERTIFICATE, sequence, *_cover()).distinct()
 
-    def is_own_plan(record: Column) -> Column:
-        return _when_sold(valid_at)(record) & (folded(record.app_type) == folded("app_type"))
 
+def version_variants(versions: DataFrame, products: DataFrame) -> DataFrame:
+    """One row per version, with the three results above as arrays, from one scan and one shuffle.
+
+    ``terms``, ``printed`` and ``cover`` have one element each, or at most one for every spelling
+    under which the version and its product are stored.
+    """
+    issued = F.col("detail").isNotNull()
+    variants = {
+        "terms": F.when(issued, F.struct(*_terms())),
+        "printed": F.when(issued, F.struct(*_printed())),
+        "cover": F.struct(*_cover()),
+    }
     return (
-        _with_properties(versions, products)
-        .select(
-            CERTIFICATE,
-            *named(
-                certificate_sequence="seq_nbr",
-                plan=_lowest_id("plans", "prop_value", is_own_plan),
-                area_of_cover=_lowest_id("areas", "prop_value", _when_sold(started_or_open)),
-                area_of_cover_description_full=_lowest_id("areas", "prop_desc", _when_sold(valid_at)),
-            ),
-        )
-        .distinct()
+        with_products(versions, products)
+        .groupBy(CERTIFICATE, F.col("seq_nbr").alias("certificate_sequence"))
+        .agg(*(F.collect_set(variant).alias(name) for name, variant in variants.items()))
     )
 
 
 def cover_pick_agreement(versions: DataFrame, products: DataFrame) -> DataFrame:
     """Per product, how the strict and the loose lookup of the area of cover compare."""
     once = versions.select("cert_nbr", "seq_nbr", "product_code", "sold_date").distinct()
-    picks = _with_properties(once, products).select(
+    picks = with_products(once, products).select(
         "product_code",
         *named(
             strict=F.array_min(F.filter("areas", _when_sold(valid_at))["val_id"]),

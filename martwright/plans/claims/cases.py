@@ -132,3 +132,26 @@ def linked_groups(store: DataFrame) -> DataFrame:
         min_size=1,
     )
     return grouped.selectExpr("source_id AS case_id", "group_key AS group_id", "group_size")
+
+
+def dangling_rows(store: DataFrame) -> DataFrame:
+    """Each absent case or entity that rows of the store depend on, with the number of such rows.
+
+    Every row is turned into the records it is or needs, so a single aggregate finds them all.
+    """
+    kind = F.lower(F.rtrim("record_kind")).alias("kind")
+    mentions = store.select(kind, "source_id", "entity_id").selectExpr(
+        """stack(2,
+            CASE WHEN kind IN ('case', 'case_prop', 'relation') THEN 'case'
+                 WHEN kind IN ('entity', 'entity_prop') THEN 'entity' END, source_id,
+            IF(kind = 'relation', 'entity', NULL), entity_id
+        ) AS (missing_kind, missing_id)""",
+        "kind",
+    )
+    counted = mentions.dropna().groupBy("missing_kind", "missing_id")
+    counted = counted.agg(
+        F.expr("max(kind = missing_kind) AS is_present"),
+        F.expr("count_if(kind IN ('case_prop', 'entity_prop')) AS attribute_rows"),
+        F.expr("count_if(kind = 'relation') AS relation_rows"),
+    )
+    return counted.filter("NOT is_present").drop("is_present")

@@ -81,6 +81,18 @@ reach AS (
 SELECT case_id, min(reached) AS group_id, count(*) AS group_size FROM reach GROUP BY case_id
 """
 
+DANGLING_CASE_ROWS = f"""
+SELECT missing_kind, missing_id, count(*) FILTER (NOT is_relation) AS attribute_rows,
+       count(*) FILTER (is_relation) AS relation_rows
+FROM (SELECT 'case' AS missing_kind, source_id AS missing_id, false AS is_relation
+      FROM {_rows("case_prop")}
+      UNION ALL SELECT 'case', source_id, true FROM {_rows("relation")}
+      UNION ALL SELECT 'entity', source_id, false FROM {_rows("entity_prop")}
+      UNION ALL SELECT 'entity', entity_id, true FROM {_rows("relation")} WHERE entity_id IS NOT NULL)
+ANTI JOIN case_store ON source_id = missing_id AND lower(rtrim(record_kind, ' ')) = missing_kind
+GROUP BY ALL
+"""
+
 _CLAIMS = "(SELECT *, upper(rtrim(form_id, ' ')) AS tag FROM claim_authorizations)"
 
 _MISSING = f"(SELECT * FROM {_CLAIMS} WHERE claim_source_id = 26 AND reg_num IS NULL)"

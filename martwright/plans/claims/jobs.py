@@ -97,3 +97,8 @@ def facility_case_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def case_link_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the cases that are connected through shared insureds, so they are handled together."""
     return cases.linked_groups(CASE_STORE.read(spark, data_dir))
+
+
+def check_case_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find attributes and relations whose case or entity is absent, and which no job can reach."""
+    return cases.dangling_rows(CASE_STORE.read(spark, data_dir))

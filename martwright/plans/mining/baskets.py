@@ -88,30 +88,33 @@ def recommendations(lines: DataFrame, min_baskets: int, count: int) -> DataFrame
 def order_steps(lines: DataFrame) -> DataFrame:
     """Each order's steps ``from_state`` one model ``to_state`` the next, starting from null.
 
-    ``is_last`` marks an order's final step. With copies dropped, the range of line numbers and the
-    catalogue bound the rows of an order.
+    An order is gathered in runs of 64 line numbers, so a huge order is shared among tasks. Only the
+    two ends of each run are shuffled again, to link it to the run before.
     """
-    in_order = Window.partitionBy("order_number").orderBy("line_number", "model")
-    entries = lines.select("order_number", "line_number", "model").distinct()
-    return entries.select(
+    entries = F.sort_array(F.collect_set(F.struct("line_number", "model")))
+    runs = lines.groupBy("order_number", F.shiftright("line_number", 6).alias("run"))
+    runs = runs.agg(entries["model"].alias("models"))
+    within = runs.select("order_number", "models", F.posexplode("models")).filter("pos > 0")
+    between = runs.selectExpr("order_number", "run", "models[0] AS head", "element_at(models, -1) AS tail")
+    return between.select(
         "order_number",
-        F.lag("model").over(in_order).alias("from_state"),
-        F.col("model").alias("to_state"),
-        F.lead("model").over(in_order).isNull().alias("is_last"),
-    )
+        F.lag("tail").over(Window.partitionBy("order_number").orderBy("run")).alias("from_state"),
+        F.col("head").alias("to_state"),
+    ).union(within.selectExpr("order_number", "models[pos - 1]", "col"))
 
 
 def transitions(lines: DataFrame) -> DataFrame:
     """How often each model follows another. Null stands for the start and the end of an order."""
-    steps = order_steps(lines).groupBy("from_state", "to_state", "is_last").count()
+    steps = order_steps(lines).groupBy("from_state", "to_state").count()
+    # Orders end at a model as often as they reach it and do not leave it.
     with_endings = steps.selectExpr(
-        "stack(2, from_state, to_state, count, to_state, NULL, IF(is_last, count, 0)) "
+        "stack(3, from_state, to_state, count, to_state, NULL, count, from_state, NULL, -count) "
         "AS (from_model, to_model, times)"
     )
     counts = (
-        with_endings.filter("times > 0")
-        .groupBy("from_model", "to_model")
+        with_endings.groupBy("from_model", "to_model")
         .agg(F.sum("times").alias("transition_count"))
+        .filter("transition_count > 0")
     )
     leaving = F.sum("transition_count").over(Window.partitionBy("from_model"))
     return counts.withColumn("probability", F.col("transition_count") / leaving)

@@ -100,7 +100,7 @@ def basket_sequence_clusters(
     stored model instead, which is how new orders are placed.
     """
     lines = baskets.model_lines(Warehouse.read(spark, data_dir), fiscal_year)
-    steps = materialize(baskets.order_steps(lines).drop("is_last"))
+    steps = materialize(baskets.order_steps(lines))
     stored = OutputFolder(spark, output_dir).table("sequence_model")
     if refit:
         model = fit_markov_mixture(steps, "order_number", clusters)

@@ -36,12 +36,12 @@ def segment_customers(customers: DataFrame, count: int, year: int) -> Segmentati
         F.count("*"), *(F.array(F.avg(name), F.var_pop(name) * F.count(name)) for name in FEATURES)
     ).first()
     means = {name: mean or 0.0 for name, (mean, _) in zip(FEATURES, moments)}
-    # Filled-in values add rows but no deviation. A constant feature keeps scale 1 and so stays 0.
+    # Filled-in values add rows but no deviation. A constant feature is scaled to 0.
     scales = {
-        name: (squares / total) ** 0.5 if squares else 1.0
+        name: (total / squares) ** 0.5 if squares else 0.0
         for name, (_, squares) in zip(FEATURES, moments)
     }
-    scaled = F.array(*((F.col(name) - means[name]) / scales[name] for name in FEATURES))
+    scaled = F.array(*((F.col(name) - means[name]) * scales[name] for name in FEATURES))
     points = measured.fillna(means).withColumn("features", array_to_vector(scaled))
     if total:
         kmeans = KMeans(k=count, predictionCol="segment_id", maxIter=20, tol=0.01, seed=0)
@@ -54,7 +54,7 @@ def segment_customers(customers: DataFrame, count: int, year: int) -> Segmentati
             F.count("*").alias("customers"), *(F.avg(name).alias(f"mean_{name}") for name in FEATURES)
         )
     )
-    offsets = [(F.col(name) - F.col(f"mean_{name}")) / scales[name] for name in FEATURES]
+    offsets = [(F.col(name) - F.col(f"mean_{name}")) * scales[name] for name in FEATURES]
     distance = F.sqrt(sum(offset**2 for offset in offsets))
     placed = assigned.join(segments, "segment_id")
     return Segmentation(placed.select("customer_key", "segment_id", distance.alias("distance")), segments)

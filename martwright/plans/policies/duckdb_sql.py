@@ -76,6 +76,14 @@ FROM terms t ASOF JOIN terms p ON p.certificate_number = t.certificate_number AN
 WHERE changed_terms <> ''
 """
 
+CARD_REISSUE_LIST = f"""
+SELECT DISTINCT c.certificate_number, c.seq_nbr, m.party_id, changed_terms
+FROM ({POLICY_VERSION_CHANGES}) c
+JOIN {MEMBERS} m ON m.certificate_number = c.certificate_number AND m.seq_nbr = c.seq_nbr
+JOIN {MEMBERS} e ON e.certificate_number = c.certificate_number AND e.seq_nbr = c.previous_seq_nbr
+                AND e.party_id = m.party_id
+"""
+
 PERIOD_PROBLEMS = f"""
 SELECT *, CASE WHEN expire_dt < effect_dt THEN 'reversed'
                WHEN effect_dt < previous_expire_dt THEN 'overlap'

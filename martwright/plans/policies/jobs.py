@@ -10,6 +10,7 @@ from martwright.functions.dates import as_date
 from martwright.plans.policies.book import VERSION, keyed_members, keyed_products, keyed_versions
 from martwright.plans.policies.members import (
     dependants_with_primaries,
+    holders_of_outdated_cards,
     in_force_by_month,
     latest_insureds,
     with_failed_columns,
@@ -72,6 +73,12 @@ def policy_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return changed_terms(keyed_versions(POLICY_VERSIONS.read(spark, data_dir)))
 
 
+def card_reissue_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the people whose card shows terms that a later version changed."""
+    members, versions = read_tables(spark, data_dir, POLICY_MEMBERS, POLICY_VERSIONS)
+    return holders_of_outdated_cards(keyed_members(members), changed_terms(keyed_versions(versions)))
+
+
 def check_validity_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find gaps, overlaps and reversed periods between consecutive versions of a certificate."""
     return period_problems(keyed_versions(POLICY_VERSIONS.read(spark, data_dir)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.census import monthly_census
 from martwright.operators.integrity import BYTE_RANGE, ColumnRules
-from martwright.operators.joins import at_latest_version, splittable_join
+from martwright.operators.joins import at_latest_version, matching, splittable_join
 from martwright.plans.policies.book import CERTIFICATE, IS_DEPENDANT, IS_INSURED, VERSION
 
 # What a member row must fit to be staged for the card roster.
@@ -77,3 +77,14 @@ def in_force_by_month(
         F.expr("sum(count) FILTER (WHERE is_person) AS member_count"),
         F.expr("sum(count) FILTER (WHERE NOT is_person) AS certificate_count"),
     )
+
+
+def holders_of_outdated_cards(members: DataFrame, changes: DataFrame) -> DataFrame:
+    """The parties on both a changed version and the one before it, with the ``changed_terms``.
+
+    Someone who joined with the changed version never held the old card, and is left out.
+    """
+    parties = members.select(*VERSION, "party_id").dropna().distinct()
+    earlier = parties.withColumnRenamed("seq_nbr", "previous_seq_nbr")
+    stayed = matching(splittable_join(parties, changes, VERSION), earlier, earlier.columns)
+    return stayed.select(*VERSION, "party_id", "changed_terms")

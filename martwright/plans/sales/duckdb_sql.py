@@ -38,6 +38,22 @@ SELECT category_name, model, customer_key, region, age, income_group,
 FROM ({QUALIFYING_LINES})
 """
 
+SALES_FEATURE_COVERAGE = f"""
+SELECT year(day + INTERVAL 6 MONTH)::INT AS fiscal_year,
+       CASE WHEN day IS NULL THEN 'bad_date'
+            WHEN p.product_key IS NULL THEN 'unknown_product'
+            WHEN category_name IS NULL THEN 'no_category'
+            WHEN c.customer_key IS NULL THEN 'unknown_customer'
+            WHEN t.sales_territory_key IS NULL THEN 'no_territory'
+            ELSE 'included' END AS fate,
+       count(*) AS row_count, sum(extended_amount)::DECIMAL(29,4) AS amount
+FROM (SELECT *, {day_of("order_date_key")} AS day FROM fact_internet_sales) f
+LEFT JOIN dim_product p ON p.product_key = f.product_key
+LEFT JOIN dim_customer c ON c.customer_key = f.customer_key
+LEFT JOIN dim_sales_territory t ON t.sales_territory_key = c.sales_territory_key
+GROUP BY ALL
+"""
+
 MONTHLY_MODEL_SERIES = f"""
 WITH codes(name, code) AS (
     VALUES ('MOUNTAIN-100', 'M200'), ('MOUNTAIN-200', 'M200'), ('ROAD-150', 'R250'),

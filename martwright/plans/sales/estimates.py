@@ -48,7 +48,10 @@ def active_customers(sales: DataFrame) -> DataFrame:
 
 
 def order_value_quantiles(sales: DataFrame) -> DataFrame:
-    """The exact number of orders and estimated ``QUANTILES`` of their value."""
+    """The exact number of orders and estimated ``QUANTILES`` of their value.
+
+    Each estimate is the value of an actual order, to the 15 digits that the sketch keeps.
+    """
     ordered = DateKey("order_date_key")
     orders = (
         sales.filter(ordered.is_real)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions import MONEY_TOTAL, named
 from martwright.functions.dates import DateKey, age_in_years
-from martwright.functions.text import is_code, recode
+from martwright.functions.text import abbreviated, folded, is_code, recode
 from martwright.operators.joins import splittable_join
 from martwright.sources.catalog import CUSTOMERS, PRODUCTS, SALES, TERRITORIES
 from martwright.sources.tables import read_tables
@@ -60,7 +60,7 @@ FEATURE_INPUTS = (
     "extended_amount",
 )
 
-ModelCodes = Mapping[str, str] | Iterable[tuple[str, str]]
+ModelCodes = Mapping[str, str | None] | Iterable[tuple[str, str | None]]
 
 
 class Warehouse(NamedTuple):
@@ -145,9 +145,13 @@ def feature_base(
 
 
 def model_series(features: DataFrame, model_codes: ModelCodes = MODEL_CODES) -> DataFrame:
-    """Monthly quantity and amount per model code and region. A null region merges all codes."""
+    """Monthly quantity and amount per model code and region. A null region merges all codes.
+
+    A model whose code is None goes by its initial and its last three characters.
+    """
     model_codes = dict(model_codes)
-    model_region = F.concat(recode("model", model_codes), F.lit(" "), "region")
+    code = F.coalesce(recode("model", model_codes), abbreviated(folded("model"), 1, 3))
+    model_region = F.concat(code, F.lit(" "), "region")
     return (
         features.filter(is_code("model", *model_codes))
         .groupBy(model_region.alias("model_region"), "calendar_year", "month")

@@ -34,6 +34,11 @@ def sales_features(spark: SparkSession, data_dir: str, as_of: date | str = AS_OF
     return base
 
 
+def sales_feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconcile the feature base with the facts: what its joins leave out each year, and why."""
+    return reports.feature_coverage(Warehouse.read(spark, data_dir))
+
+
 def monthly_model_series(
     spark: SparkSession, data_dir: str, model_codes: ModelCodes = MODEL_CODES
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import year_month
-from martwright.operators.updates import add_totals, merge_into_partitions, newer_revisions
+from martwright.operators.updates import add_totals, merge_aggregates, newer_revisions
 from martwright.plans.sales.lines import LINE, NOT_CANCELLED, REVISION
 from martwright.sources.published import OutputFolder
 
@@ -17,6 +17,9 @@ TOTALS = tuple(f"total_{measure}" for measure in MEASURES)
 # Discounts are floating point. Adding and withdrawing them as decimals leaves no residue.
 _EXACT_DISCOUNT = "decimal(38,18)"
 
+# Decimals have no infinities, so those are counted instead. NaN counts as both.
+_INFINITIES = {"plus_infinities": "double('inf')", "minus_infinities": "double('-inf')"}
+
 
 def full_totals(sales: DataFrame) -> DataFrame:
     """Sum every row, repeats and revisions included. A null order date is a group of its own."""
@@ -29,16 +32,14 @@ def signed_totals(changes: DataFrame) -> DataFrame:
     """What ``changes`` add to each group: the new revisions less those they ``replaced``."""
     values = ", ".join(changes.schema["replaced"].dataType.names)
     both = f"inline(array(struct(1 AS sign, {values}), struct(-1 AS sign, replaced.*)))"
-    signed = (
-        changes.selectExpr(both)
-        .filter(NOT_CANCELLED)
-        .withColumn("discount_amount", F.col("discount_amount").cast(_EXACT_DISCOUNT))
-    )
+    amounts = dict(zip(TOTALS, MEASURES), record_count="1")
+    amounts["total_discount_amount"] = f"coalesce(CAST(discount_amount AS {_EXACT_DISCOUNT}), 0)"
+    for name, infinity in _INFINITIES.items():
+        amounts[name] = f"int(discount_amount = {infinity} OR isnan(discount_amount))"
     sums = [
-        F.expr(f"sum(IF(sign > 0, {measure}, -{measure}))").alias(total)
-        for measure, total in zip(MEASURES, TOTALS)
+        F.expr(f"sum(IF(sign > 0, {amount}, -{amount})) AS {name}") for name, amount in amounts.items()
     ]
-    totals = signed.groupBy(*GROUP).agg(*sums, F.sum("sign").alias("record_count"))
+    totals = changes.selectExpr(both).filter(NOT_CANCELLED).groupBy(*GROUP).agg(*sums)
     return totals.withColumn("order_month", year_month("order_date"))
 
 
@@ -65,12 +66,14 @@ class StoredTotals:
         self._catch_up()
 
     def read(self) -> DataFrame:
-        totals = self._totals.read().select(*TOTALS, *GROUP, "record_count")
-        return totals.withColumn("total_discount_amount", F.expr("double(total_discount_amount)"))
+        infinities = [f"IF({name} > 0, {infinity}, 0)" for name, infinity in _INFINITIES.items()]
+        discount = F.expr(" + ".join(["double(total_discount_amount)", *infinities]))
+        totals = self._totals.read().withColumn("total_discount_amount", discount)
+        return totals.select(*TOTALS, *GROUP, "record_count")
 
     def _catch_up(self) -> None:
         changes = signed_totals(self._log.read_appended(self._totals.notes.get("log_version", 0)))
-        merge_into_partitions(self._totals, changes, _add, log_version=self._log.version)
+        merge_aggregates(self._totals, changes, _add, log_version=self._log.version)
 
 
 def _add(stored: DataFrame, changes: DataFrame) -> DataFrame:

@@ -31,8 +31,8 @@ def with_account(customers: DataFrame) -> DataFrame:
 def admit(arrivals: DataFrame, dimension: DataFrame) -> Admission:
     """Give new accounts consecutive keys above the dimension's, in account order.
 
-    Both inputs come from ``with_account``. Of several arrivals with one account the lowest source
-    key is accepted. The rejected rows carry a ``reason``.
+    Both inputs come from ``with_account``, and arrivals have unique source keys. Of several with one
+    account the lowest is accepted. Only keys are sorted; the rejected rows carry a ``reason``.
     """
     claims = arrivals.selectExpr("account", "source_key", "false AS stored").union(
         dimension.selectExpr("account", "NULL", "true")
@@ -48,12 +48,14 @@ def admit(arrivals: DataFrame, dimension: DataFrame) -> Admission:
         }
     )
     judged = splittable_join(arrivals, accounts, ["account"], "left")
-    judged = materialize(judged.select(*arrivals.columns, reason.alias("reason")))
+    judged = materialize(judged.select("source_key", "account", reason.alias("reason")))
 
     (highest_key,) = dimension.agg(F.max("customer_key")).first()
-    new = judged.filter("reason IS NULL").drop("customer_key", "reason")
-    keyed = number_rows(new, ["account"], "customer_key", start=(highest_key or 0) + 1).rows
-    return Admission(keyed.select(*arrivals.columns), judged.filter("reason IS NOT NULL"))
+    new = judged.filter("reason IS NULL").drop("reason")
+    keys = number_rows(new, ["account"], "customer_key", start=(highest_key or 0) + 1).rows
+    accepted = arrivals.drop("customer_key", "account").join(keys, "source_key")
+    rejected = arrivals.drop("account").join(judged.filter("reason IS NOT NULL"), "source_key")
+    return Admission(accepted.select(*arrivals.columns), rejected.select(*arrivals.columns, "reason"))
 
 
 class CustomerDimension:

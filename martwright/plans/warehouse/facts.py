@@ -5,21 +5,22 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.functions import named
 from martwright.functions.dates import DateKey
 from martwright.functions.text import first_name_where, folded
 from martwright.operators.joins import splittable_join
 from martwright.operators.ordering import first_per_key
-from martwright.operators.updates import merge_into_partitions, newer_revisions
+from martwright.operators.updates import merge_revisions
 from martwright.operators.validity import join_valid_at
 from martwright.plans.sales.features import Warehouse
 from martwright.plans.sales.lines import LINE, NOT_CANCELLED, REVISION
 from martwright.plans.warehouse.constraints import WAREHOUSE
 from martwright.sources.catalog import SALES
 from martwright.sources.published import OutputFolder
-from martwright.sources.scratch import intermediates, materialize
+from martwright.sources.scratch import materialize
 
 ROW_KEY = [*LINE, REVISION]
 
@@ -33,31 +34,28 @@ def load_outcomes(warehouse: Warehouse) -> DataFrame:
     Rows are judged on a few narrow columns, so whole rows are shuffled only when they are written.
     """
     declared = WAREHOUSE[SALES]
-    real_dates = reduce(and_, (DateKey(name).is_real for name in declared.date_keys))
-    own_faults = {
-        "cancelled": ~F.expr(NOT_CANCELLED),
-        "bad_value": declared.columns.any_broken(),
-        "bad_date": ~real_dates,
-    }
     dimensions = {
         "unknown_customer": warehouse.customers.select("customer_key"),
         "unknown_product": warehouse.products.select("product_key"),
         "unknown_territory": warehouse.territories.select("sales_territory_key"),
     }
-    rows = warehouse.sales.withColumn("fault", first_name_where(own_faults))
+    rows = warehouse.sales
     for fault, keys in dimensions.items():
-        rows = splittable_join(rows, keys.withColumn("known", F.lit(True)), keys.columns, "left")
-        unknown = F.when(F.col("known").isNull(), fault)
-        rows = rows.withColumn("fault", F.coalesce("fault", unknown)).drop("known")
+        rows = splittable_join(rows, keys.withColumn(fault, F.lit(False)), keys.columns, "left")
+    own_faults = {"cancelled": ~F.expr(NOT_CANCELLED), "bad_value": declared.columns.any_broken()}
+    revisions = rows.select(*ROW_KEY, *declared.date_keys, *dimensions, *named(**own_faults))
 
     # Without its copies a line has one row per revision number, which bounds the window.
-    superseded = F.expr(f"{REVISION} < max({REVISION}) OVER (PARTITION BY {', '.join(LINE)})")
-    outcome = F.coalesce(F.when(superseded, "superseded"), "fault", F.lit("loaded"))
+    faults = {
+        "superseded": F.col(REVISION) < F.max(REVISION).over(Window.partitionBy(*LINE)),
+        **{fault: F.col(fault) for fault in own_faults},
+        "bad_date": ~reduce(and_, (DateKey(name).is_real for name in declared.date_keys)),
+        **{fault: F.col(fault).isNull() for fault in dimensions},
+    }
     month = F.when(F.col("outcome") == "loaded", DateKey("order_date_key").year_month)
     return (
-        rows.select(*ROW_KEY, "fault", "order_date_key")
-        .distinct()
-        .withColumn("outcome", outcome)
+        revisions.distinct()
+        .withColumn("outcome", first_name_where(faults, otherwise="loaded"))
         .select(*ROW_KEY, "outcome", month.alias("order_month"))
     )
 
@@ -73,7 +71,8 @@ def quarantined_rows(sales: DataFrame, outcomes: DataFrame) -> DataFrame:
     # Keys are compared as structs so that a row refused for a null key is found too.
     key = F.struct(*ROW_KEY).alias("row_key")
     faulty = outcomes.filter(~F.col("outcome").isin("loaded", *NOT_FAULTS))
-    reasons = faulty.select(key, F.col("outcome").alias("reason"))
+    # Once stored, a short list of faults is known to be small and spares the facts a shuffle.
+    reasons = materialize(faulty.select(key, F.col("outcome").alias("reason")))
     return splittable_join(sales.select("*", key), reasons, ["row_key"]).drop("row_key").distinct()
 
 
@@ -91,24 +90,12 @@ class MergedFacts:
         """Apply arriving rows in one commit, rewriting only the months that lines enter or leave."""
         ordered = DateKey("order_date_key")
         arrivals = sales.withColumn("order_month", F.when(ordered.is_real, ordered.year_month))
-        if not self._table.exists:
-            self._table.replace(first_per_key(arrivals, LINE, [F.desc(REVISION)]))
-            return
-        stored = self._table.read().select(*ROW_KEY, "order_month")
-        with intermediates():
-            changes = materialize(newer_revisions(arrivals, stored, LINE, REVISION))
-            left = F.expr("IF(replaced IS NULL, order_month, replaced.order_month)")
-            merge_into_partitions(self._table, changes, _replace_lines, ["order_month", left])
+        merge_revisions(self._table, arrivals, LINE, REVISION)
 
     def read(self) -> DataFrame:
         return self._table.read().filter(NOT_CANCELLED)
 
 
-def _replace_lines(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    replacing = changes.filter("replaced IS NOT NULL").select(*LINE)
-    return stored.join(replacing, list(LINE), "left_anti").unionByName(changes.drop("replaced"))
-
-
 def merge_actions(before: DataFrame, after: DataFrame) -> DataFrame:
     """The lines in ``after``, each with its ``action``: inserted, updated or kept."""
     earlier = before.select(*LINE, F.col(REVISION).alias("earlier_revision"))

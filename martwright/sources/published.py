@@ -65,20 +65,29 @@ class PublishedTable:
         return self._open(self._folders_of(values))
 
     def read_appended(self, since_version: int) -> DataFrame:
-        """The rows written after an earlier version."""
+        """The rows appended after an earlier version."""
         earlier = set(self._state_at(since_version)["folders"])
+        if not earlier.issubset(self._state["folders"]):
+            raise ValueError(f"{self.path} has been rewritten since version {since_version}")
         return self._open([folder for folder in self._state["folders"] if folder not in earlier])
 
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """Gather the rows of each partition into few files, while splitting an oversized one."""
+        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+
     def replace(self, rows: DataFrame, **notes: Any) -> PublishedTable:
-        return self._write(rows, [], notes)
+        return self._write(self.arranged(rows), [], notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> PublishedTable:
-        return self._write(rows, self._state["folders"], notes)
+        return self._write(self.arranged(rows), self._state["folders"], notes)
 
     def replace_partitions(
         self, rows: DataFrame, values: Collection[int | None], **notes: Any
     ) -> PublishedTable:
-        """Make ``rows`` the content of the given partitions; the others are not rewritten."""
+        """Make ``rows`` the content of the given partitions; the others are not rewritten.
+
+        Rows are written as they lie, so any that were not read from the table should be ``arranged``.
+        """
         replaced = set(self._folders_of(values))
         kept = [folder for folder in self._state["folders"] if folder not in replaced]
         return self._write(rows, kept, notes)
@@ -114,9 +123,7 @@ class PublishedTable:
         folder = f"_write={uuid.uuid4().hex}"
         target = f"{self.path}/{folder}"
         if self.partition_by:
-            # Rebalancing gathers each partition into few files but splits an oversized one.
-            arranged = rows.hint("rebalance", self.partition_by)
-            arranged.write.partitionBy(self.partition_by).parquet(target)
+            rows.write.partitionBy(self.partition_by).parquet(target)
             names = Location(self.spark, target).names()
             added = [f"{folder}/{name}" for name in names if name.startswith(self.partition_by)]
         else:

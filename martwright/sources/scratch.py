@@ -33,13 +33,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/martwright-{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and reopen them, in ``spark`` if given.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder and reopen them.
 
     This cuts lineage, fixes values that a retried task might compute differently, and tells later
     joins the true size. The files go when the application or an ``intermediates`` block ends.
     """
-    spark = spark or rows.sparkSession
+    spark = rows.sparkSession
     path = new_folder(spark, "intermediate")
     rows.write.parquet(path)
     written = Location(spark, path)

@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.operators.updates import add_totals, merge_into_partitions
+from martwright.operators.updates import add_totals, merge_aggregates
 from martwright.plans.audit.log import AuditLog, accepted, parse_events
 from martwright.plans.audit.summaries import add_activity, daily_activity
 from martwright.plans.cards.printing import serve
@@ -21,7 +21,7 @@ from martwright.session import together
 from martwright.sources.catalog import AGENTS, CARD_REQUESTS, CASE_STORE, CLAIMS, DDL_EVENTS, SALES
 from martwright.sources.published import OutputFolder
 from martwright.sources.scratch import materialize
-from martwright.streaming.runner import Pace, is_new_batch, run_stream
+from martwright.streaming.runner import Pace, is_new_batch, once_per, run_stream
 
 DRAIN = Pace()
 
@@ -83,7 +83,8 @@ def stream_id_cards(
         together(spark, *appends)
 
     requests = CARD_REQUESTS.read_stream(spark, data_dir, pace.files_per_batch)
-    run_stream("id_cards", requests, serve_batch, output, pace, once_per="request_id")
+    serve_new = once_per("request_id", output.table("handled_requests"), serve_batch)
+    run_stream("id_cards", requests, serve_new, output, pace)
     return tables[0].read()
 
 
@@ -132,9 +133,10 @@ def stream_audit_activity(
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         if is_new_batch(table, batch_id):
-            merge_into_partitions(table, daily_activity(batch), add_activity, batch_id=batch_id)
+            merge_aggregates(table, daily_activity(batch), add_activity, batch_id=batch_id)
 
     events = accepted(parse_events(DDL_EVENTS.read_stream(spark, data_dir, pace.files_per_batch)))
     events = events.select("event_id", "posted_at", "db_user", "event")
-    run_stream("audit_activity", events, add_batch, output, pace, once_per="event_id")
+    add_new = once_per("event_id", output.table("counted_events"), add_batch)
+    run_stream("audit_activity", events, add_new, output, pace)
     return table.read().drop("post_month")

@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from martwright.operators.updates import first_deliveries
 from martwright.sources.published import OutputFolder, PublishedTable
 from martwright.sources.scratch import intermediates, materialize
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 BatchHandler = Callable[[DataFrame, int], None]
 
 
@@ -34,46 +31,41 @@ def is_new_batch(table: PublishedTable, batch_id: int) -> bool:
     return batch_id > table.notes.get("batch_id", -1)
 
 
+def once_per(key: str, ledger: PublishedTable, handle: BatchHandler) -> BatchHandler:
+    """Pass each ``key`` on to ``handle`` once, however often and however late it is delivered.
+
+    Handled keys are kept in the ``ledger`` table. Streaming ``dropDuplicates`` would hold them all
+    in executor state for ever, and would send every copy of a key to one task.
+    """
+
+    def handle_new(batch: DataFrame, batch_id: int) -> None:
+        if is_new_batch(ledger, batch_id):
+            new = materialize(first_deliveries(batch, key, ledger))
+            handle(new, batch_id)
+            ledger.append(new.select(key), batch_id=batch_id)
+
+    return handle_new
+
+
 def run_stream(
-    name: str,
-    rows: DataFrame,
-    handle: BatchHandler,
-    output: OutputFolder,
-    pace: Pace,
-    once_per: str | None = None,
+    name: str, rows: DataFrame, handle: BatchHandler, output: OutputFolder, pace: Pace
 ) -> None:
     """Give every micro-batch of ``rows`` to ``handle``, keeping progress beside the output.
 
-    After a stop the last batch is given again, so ``handle`` must be idempotent. With ``once_per``,
-    Spark remembers every value of that column and drops redeliveries however late they come.
+    After a stop the last batch is given again, so ``handle`` must be idempotent.
     """
-    spark = output.spark
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         with intermediates():
-            # Storing the batch updates the state once, and moves the work back to a session with
-            # adaptive execution, which Spark turns off for stateful streams.
-            handle(materialize(batch, spark) if once_per else batch, batch_id)
-
-    trigger = {"processingTime": pace.poll_interval} if pace.poll_interval else {"availableNow": True}
-    writer = (rows.dropDuplicates([once_per]) if once_per else rows).writeStream
-    writer = writer.foreachBatch(on_batch).trigger(**trigger)
-    with _state_on_disk(spark):
-        query = writer.start(checkpointLocation=f"{output.path}/checkpoints/{name}")
+            handle(batch, batch_id)
+
+    writer = rows.writeStream.foreachBatch(on_batch)
+    if pace.poll_interval:
+        writer = writer.trigger(processingTime=pace.poll_interval)
+    else:
+        writer = writer.trigger(availableNow=True)
+    query = writer.start(checkpointLocation=f"{output.path}/checkpoints/{name}")
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep the ever-growing state off the heap, unless the session has chosen a store itself."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ON_DISK)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)
