@@ -1,7 +1,7 @@
 """Walking parent links to any depth.
 
-Both operators double the length of every link in each step, so a hierarchy of depth d takes about
-log2(d) joins, and no step holds more than one row per node.
+In each step every link jumps over the links above it, so the number of steps is logarithmic in the
+depth, and no step holds more than one row per node.
 """
 
 from __future__ import annotations
@@ -11,54 +11,50 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions import named
 from martwright.operators.joins import splittable_join
 from martwright.sources.scratch import materialize
 
+# find_roots makes this many jumps between two stored states, which quadruples every link.
+_JUMPS_PER_STEP = 3
+
 
 def find_roots(links: DataFrame) -> DataFrame:
     """Give each (``node``, ``parent``) its ``root``, ``depth`` and ``status``.
 
     Nodes are unique, and one whose parent is null or itself is a root. The status is ``ok`` if the
     walk reaches a root, ``orphan`` if it reaches an unknown parent and ``cycle`` if it never ends.
-    Root and depth are null unless it is ``ok``.
+    Root and depth are null unless it is ``ok``. The roots, usually most nodes, stay out of the loop.
     """
-    is_root = F.col("parent").isNull() | (F.col("parent") == F.col("node"))
-    walkers = materialize(
-        links.select(
-            "node",
-            *named(
-                ancestor=F.coalesce("parent", "node"),
-                depth=(~is_root).cast("bigint"),
-                status=F.when(is_root, "ok"),
-            ),
-        )
-    )
-    settled = walkers.filter("status IS NOT NULL")
+    links = materialize(links.select("node", F.nullif("parent", "node").alias("ancestor")))
+    roots = links.filter("ancestor IS NULL")
+    walking = links.dropna().selectExpr("node", "ancestor", "1L AS depth", "false AS arrived")
+    stopped = walking.limit(0)
     while True:
-        walking = walkers.filter("status IS NULL")
-        above = settled.unionByName(walking).selectExpr(
-            "node AS ancestor", "struct(ancestor, depth, status) AS above"
+        jumps = stopped.union(walking).selectExpr(
+            "node AS ancestor", "struct(ancestor, depth, arrived) AS jump"
         )
-        walkers = materialize(
-            splittable_join(walking, above, ["ancestor"], "left").selectExpr(
+        for _ in range(_JUMPS_PER_STEP):
+            walking = splittable_join(walking, jumps, ["ancestor"], "left").selectExpr(
                 "node",
-                "above.ancestor",
-                "depth + above.depth AS depth",
-                "IF(above IS NULL, 'orphan', above.status) AS status",
+                "coalesce(jump.ancestor, ancestor) AS ancestor",
+                "depth + coalesce(jump.depth, 0) AS depth",
+                "coalesce(jump.arrived, true) AS arrived",
             )
-        )
-        walked, arrived = walkers.agg(F.count("*"), F.count("status")).first()
-        settled = settled.unionByName(walkers.filter("status IS NOT NULL"))
-        # The highest walker of any finite chain settles, so a step without one leaves only loops.
+        moved = materialize(walking)
+        stopped, walking = stopped.union(moved.filter("arrived")), moved.filter("NOT arrived")
+        walked, arrived = moved.agg(F.count("*"), F.count_if("arrived")).first()
+        # The highest walker of any finite chain arrives, so a step without one leaves only loops.
         if arrived in (0, walked):
             break
-    return settled.unionByName(walkers.filter("status IS NULL")).selectExpr(
+
+    known_roots = roots.selectExpr("node AS ancestor", "node AS root")
+    ended = splittable_join(stopped.union(walking), known_roots, ["ancestor"], "left")
+    return ended.selectExpr(
         "node",
-        "IF(status = 'ok', ancestor, NULL) AS root",
-        "IF(status = 'ok', int(depth), NULL) AS depth",
-        "coalesce(status, 'cycle') AS status",
-    )
+        "root",
+        "IF(root IS NULL, NULL, int(depth)) AS depth",
+        "CASE WHEN NOT arrived THEN 'cycle' WHEN root IS NULL THEN 'orphan' ELSE 'ok' END AS status",
+    ).union(roots.selectExpr("node", "node", "0", "'ok'"))
 
 
 def roll_up(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:

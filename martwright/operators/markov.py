@@ -35,7 +35,9 @@ _SOFT_PASSES = 2
 _UPDATES_PER_SOFT_PASS = 25
 _MAX_HARD_PASSES = 30
 _SETTLED_SHARE = 0.99
-_ATTEMPTS = 4
+
+# While the structure is being found, a sequence weighs no more than one of this many steps.
+_FULL_WEIGHT_STEPS = 32
 
 
 @dataclass(frozen=True)
@@ -80,8 +82,8 @@ def fit_markov_mixture(
     """Learn ``clusters`` chains from one row per step: sequence, ``from_state`` and ``to_state``.
 
     Passes with soft memberships find the structure. Passes with hard memberships then run until
-    nearly every sequence scores best in the cluster that it is counted in. If a cluster ends below
-    ``min_share`` of the sequences, other starting points are tried and the most even fit is kept.
+    nearly every sequence scores best in the cluster that it is counted in. A cluster that falls
+    below ``min_share`` of the sequences is given a fresh start, as in k-means.
     """
     commonest = steps.groupBy("from_state", "to_state").count()
     commonest = commonest.orderBy(F.desc("count"), "from_state", "to_state").limit(MAX_CELLS)
@@ -91,15 +93,10 @@ def fit_markov_mixture(
     )
     origins = _origins(kinds)
 
-    fits = []
-    for attempt in range(_ATTEMPTS):
-        start = np.random.default_rng(seed + attempt).uniform(0.5, 1.5, (len(origins), clusters))
-        counts = _fit_from(start, patterns, origins)
-        sizes = counts[origins == 0].sum(axis=0)
-        fits.append((sizes.min(), counts))
-        if sizes.min() >= min_share * sizes.sum():
-            break
-    return MarkovMixture(kinds, max(fits, key=lambda fit: fit[0])[1])
+    counts = np.random.default_rng(seed).uniform(0.5, 1.5, (len(origins), clusters))
+    for _ in range(_SOFT_PASSES):
+        counts = _add_up(patterns, partial(_soft_counts, counts, origins), counts.shape)
+    return MarkovMixture(kinds, _settle(counts, patterns, origins, min_share))
 
 
 def _encode(steps: DataFrame, sequence: str, kinds: list[tuple[str | None, str]]) -> DataFrame:
@@ -131,20 +128,35 @@ def _origins(kinds: list[tuple[str | None, str]]) -> np.ndarray:
     return np.array([*origins, len(numbers)])
 
 
-def _fit_from(counts: np.ndarray, patterns: DataFrame, origins: np.ndarray) -> np.ndarray:
-    for _ in range(_SOFT_PASSES):
-        counts = _add_up(patterns, partial(_soft_counts, counts, origins), counts.shape)
-    earlier = counts
+def _settle(
+    model: np.ndarray, patterns: DataFrame, origins: np.ndarray, min_share: float
+) -> np.ndarray:
+    """Reassign and recount until a model's clusters are confirmed by their own counts."""
+    on_trial = None
     for _ in range(_MAX_HARD_PASSES):
-        shape = (len(counts) + 2, counts.shape[1])
-        *recounted, stayed, everyone = _add_up(
-            patterns, partial(_hard_counts, earlier, counts, origins), shape
-        )
-        # The clusters that ``earlier`` assigns produced ``counts``, and ``counts`` confirms them.
-        if earlier is not counts and stayed.sum() >= _SETTLED_SHARE * everyone.sum():
-            return earlier
-        earlier, counts = counts, np.array(recounted)
+        count_batch = partial(_hard_counts, model if on_trial is None else on_trial, model, origins)
+        totals = _add_up(patterns, count_batch, (len(model) + 2, model.shape[1]))
+        counts, stayed, everyone = totals[:-2], totals[-2].sum(), totals[-1].sum()
+        if on_trial is not None and stayed >= _SETTLED_SHARE * everyone:
+            return on_trial
+        revived = _revived(counts, np.flatnonzero(origins == 0), min_share)
+        on_trial, model = (model if np.array_equal(revived, counts) else None), revived
     log.warning("sequence clusters had not settled after %d passes", _MAX_HARD_PASSES)
+    return model
+
+
+def _revived(counts: np.ndarray, first_steps: np.ndarray, min_share: float) -> np.ndarray:
+    """Give each cluster below ``min_share`` sole use of first steps that the others can spare."""
+    counts = counts.copy()
+    sizes = counts[first_steps].sum(axis=0)
+    needed = min_share * sizes.sum()
+    for cell in first_steps:
+        if sizes.min() >= needed:
+            break
+        handed_over = np.eye(len(sizes))[sizes.argmin()] * counts[cell].sum()
+        new_sizes = sizes - counts[cell] + handed_over
+        if (new_sizes >= np.minimum(sizes, needed)).all():
+            counts[cell], sizes = handed_over, new_sizes
     return counts
 
 
@@ -172,6 +184,7 @@ class _Sequences:
         self.size = len(cells)
         self.sequence = cells.value_parent_indices().to_numpy()
         self.cell, self.times = (field.to_numpy() for field in cells.flatten().flatten())
+        self.lengths = np.bincount(self.sequence, self.times, self.size)
 
     def score(self, log_probabilities: np.ndarray) -> np.ndarray:
         """The log-probability of each sequence together with each cluster."""
@@ -192,13 +205,16 @@ def _log_probabilities(counts: np.ndarray, origins: np.ndarray, smoothing: float
     leaving = np.zeros((origins.max() + 1, counts.shape[1]))
     np.add.at(leaving, origins, smoothed)
     leaving[0] = leaving[0].sum()
-    return np.log(smoothed / np.maximum(leaving, 1.0)[origins])
+    # A first step that a cluster never takes outweighs any ordinary run of unseen later steps.
+    smoothed[(origins == 0)[:, None] & (counts == 0)] = np.finfo(float).tiny
+    return np.log(smoothed) - np.log(np.maximum(leaving, 1.0))[origins]
 
 
 def _soft_counts(
     counts: np.ndarray, origins: np.ndarray, sequences: _Sequences, weights: np.ndarray
 ) -> np.ndarray:
     """Improve the model on one batch several times, which saves that many passes over the table."""
+    weights = weights * np.minimum(1, _FULL_WEIGHT_STEPS / sequences.lengths)
     for _ in range(_UPDATES_PER_SOFT_PASS):
         scores = sequences.score(_log_probabilities(counts, origins, smoothing=0.1))
         odds = np.exp(scores - scores.max(axis=1, keepdims=True))

@@ -19,6 +19,9 @@ TREND_MEMORY = 0.95
 # Each month ahead keeps this share of the previous month's growth.
 TREND_DAMPING = 0.97
 
+# No month is learned from as more than this many times the upper quartile of its series.
+FREAK_MONTH = 4
+
 
 def latest(rows: DataFrame, month: str) -> Column:
     """The latest month of the whole table, as a subquery."""
@@ -50,12 +53,15 @@ def forecast(history: DataFrame, series: str, pool: str, horizon: int) -> DataFr
     per series times a seasonal factor. One series is usually too thin to show its own seasons, so
     all series of a ``pool`` share the factors. Forecasts are never negative.
     """
-    in_time = Window.partitionBy(pool, series).orderBy("month")
+    whole_series = Window.partitionBy(pool, series)
+    busy_month = F.percentile(F.when(F.col("value") > 0, F.col("value")), 0.75).over(whole_series)
+    history = history.withColumn("value", F.least("value", FREAK_MONTH * busy_month))
+    in_time = whole_series.orderBy("month")
     year_around = [in_time.rowsBetween(-6, 5), in_time.rowsBetween(-5, 6)]
     history = history.withColumns(
         {
             "season": F.pmod("month", 12),
-            "age": F.max("month").over(Window.partitionBy(pool, series)) - F.col("month"),
+            "age": F.max("month").over(whole_series) - F.col("month"),
             "level": F.when(
                 F.count("*").over(in_time.rowsBetween(-6, 6)) == 13,
                 sum(F.avg("value").over(window) for window in year_around) / 2,

@@ -105,18 +105,27 @@ def _partitions_in(values: DataFrame) -> list[int | None]:
 def merge_aggregates(
     table: PublishedTable,
     changes: DataFrame,
+    keys: Sequence[str],
     combine: Callable[[DataFrame, DataFrame], DataFrame],
     **notes: Any,
 ) -> None:
-    """Replace only the partitions that ``changes`` touch with ``combine(stored rows, changes)``.
+    """Replace the groups that ``changes`` touch with ``combine(their stored rows, changes)``.
 
-    The first changes become the table as they are.
+    Only the partitions of those groups are rewritten, and when the changes are few, the other rows
+    there are never shuffled. Null keys are equal. The first changes become the table as they are.
     """
     if not table.exists:
         table.replace(changes, **notes)
-    elif touched := _partitions_in(changes.select(table.partition_by)):
-        combined = combine(table.read_partitions(touched), changes)
-        table.replace_partitions(table.arranged(combined), touched, **notes)
+        return
+    with intermediates():
+        changes = materialize(changes)
+        if touched := _partitions_in(changes.select(table.partition_by)):
+            stored = table.read_partitions(touched)
+            groups = changes.select(F.struct(*keys).alias("_group"))
+            is_changed = F.struct(*keys) == F.col("_group")
+            combined = combine(stored.join(groups, is_changed, "left_semi"), changes)
+            kept = stored.join(groups, is_changed, "left_anti")
+            table.replace_partitions(kept.unionByName(table.arranged(combined)), touched, **notes)
 
 
 def merge_revisions(

@@ -10,6 +10,8 @@ from martwright.functions.dates import year_month
 from martwright.functions.text import folded
 from martwright.plans.audit.log import accepted, parse_events
 
+ACTIVITY_KEY = ("post_date", "db_user", "event")
+
 
 def object_states(events: DataFrame) -> DataFrame:
     """Each database object's number of changes and users, and its latest change.
@@ -57,7 +59,7 @@ def add_activity(stored: DataFrame, more: DataFrame) -> DataFrame:
     """Combine two results of ``daily_activity`` over different events."""
     return (
         stored.unionByName(more)
-        .groupBy("post_month", "post_date", "db_user", "event")
+        .groupBy("post_month", *ACTIVITY_KEY)
         .agg(
             *named(
                 event_count=F.sum("event_count"),

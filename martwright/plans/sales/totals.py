@@ -73,7 +73,7 @@ class StoredTotals:
 
     def _catch_up(self) -> None:
         changes = signed_totals(self._log.read_appended(self._totals.notes.get("log_version", 0)))
-        merge_aggregates(self._totals, changes, _add, log_version=self._log.version)
+        merge_aggregates(self._totals, changes, GROUP, _add, log_version=self._log.version)
 
 
 def _add(stored: DataFrame, changes: DataFrame) -> DataFrame:

@@ -159,3 +159,9 @@ class OutputFolder:
         """Replace several independent tables side by side and return their stored rows."""
         writes = (partial(self.publish, name, rows) for name, rows in tables.items())
         return dict(zip(tables, together(self.spark, *writes)))
+
+    def create_views(self) -> None:
+        """Let SQL in this session read the current version of every table here by its name."""
+        for name in Location(self.spark, self.path).names():
+            if (table := self.table(name)).exists:
+                table.read().createOrReplaceTempView(name)

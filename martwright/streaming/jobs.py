@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.operators.updates import add_totals, merge_aggregates
 from martwright.plans.audit.log import AuditLog, accepted, parse_events
-from martwright.plans.audit.summaries import add_activity, daily_activity
+from martwright.plans.audit.summaries import ACTIVITY_KEY, add_activity, daily_activity
 from martwright.plans.cards.printing import serve
 from martwright.plans.cards.requests import screened
 from martwright.plans.cards.sources import CardSources
@@ -133,7 +133,8 @@ def stream_audit_activity(
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         if is_new_batch(table, batch_id):
-            merge_aggregates(table, daily_activity(batch), add_activity, batch_id=batch_id)
+            counts = daily_activity(batch)
+            merge_aggregates(table, counts, ACTIVITY_KEY, add_activity, batch_id=batch_id)
 
     events = accepted(parse_events(DDL_EVENTS.read_stream(spark, data_dir, pace.files_per_batch)))
     events = events.select("event_id", "posted_at", "db_user", "event")

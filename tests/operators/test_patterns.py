@@ -48,6 +48,21 @@ def test_a_mixture_separates_chains_that_differ_only_in_direction(spark):
     assert len(forwards) == len(backwards) == 1 and forwards != backwards
 
 
+def test_one_huge_sequence_does_not_starve_a_cluster(spark):
+    pick = random.Random(8)
+    sequences = [pick.choices("abcdefghij", k=length) for length in [20_000, *[2, 3, 4] * 100]]
+    steps = steps_of(spark, sequences)
+    model = fit_markov_mixture(steps, "id", clusters=4, min_share=0.15)
+    sizes = Counter(row.cluster_id for row in model.assign(steps, "id").collect())
+    assert len(sizes) == 4 and min(sizes.values()) >= 0.15 * len(sequences)
+
+
+def test_a_freak_month_does_not_take_over_a_forecast(spark):
+    rows = [("p", "s", month, 1e6 if month == 40 else 100.0) for month in range(54)]
+    history = literal_rows(spark, rows, "pool string, series string, month int, value double")
+    assert all(50 < row.forecast < 200 for row in forecast(history, "series", "pool", 12).collect())
+
+
 def test_forecasts_follow_trend_and_season_and_survive_short_series(spark):
     def truth(month):
         return (100 + month) * (1 + 0.3 * math.sin(month * math.pi / 6))

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.errors import PySparkException
 
-from martwright.sources.published import PublishedTable
+from martwright.sources.published import OutputFolder, PublishedTable
 from tests.support import assert_rows, final_plan
 
 
@@ -50,6 +50,14 @@ def test_partitions_are_pruned_and_can_be_emptied(spark, output_dir):
     assert_rows(table.replace(rows.limit(0)).read(), [])
 
 
+def test_another_session_can_read_the_tables_by_name(spark, output_dir):
+    OutputFolder(spark, output_dir).publish_all(ones=spark.range(1, 2), twos=spark.range(2, 3))
+    spark.range(1).write.parquet(f"{output_dir}/not-a-table")
+    reader = spark.newSession()
+    OutputFolder(reader, output_dir).create_views()
+    assert_rows(reader.sql("SELECT * FROM ones UNION ALL SELECT * FROM twos"), [(1,), (2,)])
+
+
 def test_reading_an_unpublished_table_fails(spark, output_dir):
     with pytest.raises(FileNotFoundError):
         PublishedTable(spark, output_dir).read()
