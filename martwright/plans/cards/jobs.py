@@ -68,9 +68,7 @@ def id_cards(
 def card_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every card request: served, empty or rejected, and how many cards are held."""
     requests, agents = read_tables(spark, data_dir, CARD_REQUESTS, AGENTS)
-    requests = screened(requests)
-    served = printing.serve(CardSources.read(spark, data_dir), agents, requests)
-    return printing.request_outcomes(requests, served)
+    return printing.request_outcomes(CardSources.read(spark, data_dir), agents, screened(requests))
 
 
 def split_party_lists(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from martwright.functions import named
 from martwright.functions.dates import card_date, day_first_date
 from martwright.functions.text import fixed_width_id, is_code
+from martwright.operators.integrity import with_groups
 from martwright.operators.joins import matching, splittable_join
 from martwright.plans.cards import roster, terms
 from martwright.plans.cards.agents import agent_blocks
@@ -161,19 +162,22 @@ def serve(
     return Served(cards.select("request_id", *CARD_FIELDS), rejects)
 
 
-def request_outcomes(requests: DataFrame, served: Served) -> DataFrame:
-    """The ``outcome`` of every screened request, with its cards and how many are held back."""
+def request_outcomes(sources: CardSources, agents: DataFrame, requests: DataFrame) -> DataFrame:
+    """The ``outcome`` of every screened request, with its cards and how many are held back.
+
+    Requests for the same certificate and list are served once, so a large group that is asked for
+    again and again is not multiplied out just to be counted.
+    """
+    alike = materialize(with_groups(requests, "request_id", [CERTIFICATE, "party_id_list"], min_size=1))
+    served = serve(sources, agents, alike.filter("request_id = group_key"))
     counts = served.cards.groupBy("request_id").agg(
         *named(card_count=F.count("*"), held_count=F.count_if(~F.col("can_send_id_card")))
     )
-    return (
-        requests.select("request_id")
-        .join(served.rejects.select("request_id", "reason"), "request_id", "left")
-        .join(counts, "request_id", "left")
-        .selectExpr(
-            "request_id",
-            "coalesce(reason, IF(card_count IS NULL, 'no_cards', 'served')) AS outcome",
-            "coalesce(card_count, 0) AS card_count",
-            "coalesce(held_count, 0) AS held_count",
-        )
+    results = counts.unionByName(served.rejects.select("request_id", "reason"), allowMissingColumns=True)
+    results = results.withColumnRenamed("request_id", "group_key")
+    return splittable_join(alike.drop("reason"), results, ["group_key"], "left").selectExpr(
+        "request_id",
+        "coalesce(reason, IF(card_count IS NULL, 'no_cards', 'served')) AS outcome",
+        "coalesce(card_count, 0) AS card_count",
+        "coalesce(held_count, 0) AS held_count",
     )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.functions.dates import as_date
 from martwright.plans.policies.book import VERSION, keyed_members, keyed_products, keyed_versions
 from martwright.plans.policies.members import (
+    STAGED_MEMBERS,
     dependants_with_primaries,
     holders_of_outdated_cards,
     in_force_by_month,
@@ -35,7 +36,7 @@ def stage_typed_members(
     """
     tested = with_failed_columns(POLICY_MEMBERS.read(spark, data_dir))
     stored = OutputFolder(spark, output_dir).publish_all(
-        staged_members=tested.filter("failed_columns = ''").drop("failed_columns"),
+        staged_members=STAGED_MEMBERS.conform(tested.filter("failed_columns = ''")),
         rejected_members=tested.filter("failed_columns <> ''"),
     )
     return stored["rejected_members"].select(

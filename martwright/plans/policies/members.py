@@ -11,8 +11,17 @@ from martwright.operators.census import monthly_census
 from martwright.operators.integrity import BYTE_RANGE, ColumnRules
 from martwright.operators.joins import at_latest_version, matching, splittable_join
 from martwright.plans.policies.book import CERTIFICATE, IS_DEPENDANT, IS_INSURED, VERSION
+from martwright.sources.tables import Table
 
-# What a member row must fit to be staged for the card roster.
+# The flat table in which members are staged for the card roster, and what a row must fit to enter it.
+STAGED_MEMBERS = Table(
+    "staged_members",
+    """
+    party_id bigint, cert_nbr string, seq_nbr int, member_role string, ext_id string,
+    insrd_id bigint, mst_insrd_id bigint, name string, dob timestamp_ntz, gender string,
+    ssn_passport string, effect_dt timestamp_ntz, expire_dt timestamp_ntz, id_card_ind smallint
+    """,
+)
 STAGING_RULES = ColumnRules(
     required=("party_id",),
     widths={"cert_nbr": 13, "ext_id": 100, "name": 100},

@@ -61,8 +61,9 @@ class StoredTotals:
 
     def apply(self, sales: DataFrame) -> None:
         arrivals = sales.select(*self.INPUT_COLUMNS)
-        known = self._log.read().drop("replaced") if self._log.exists else arrivals.limit(0)
-        self._log.append(newer_revisions(arrivals, known, LINE, REVISION))
+        known = self._log.read() if self._log.exists else arrivals.limit(0)
+        changes = newer_revisions(arrivals, known.select(*self.INPUT_COLUMNS), LINE, REVISION)
+        self._log.append(changes.withColumn("log_version", F.lit(self._log.version + 1)))
         self._catch_up()
 
     def read(self) -> DataFrame:
@@ -72,7 +73,8 @@ class StoredTotals:
         return totals.select(*TOTALS, *GROUP, "record_count")
 
     def _catch_up(self) -> None:
-        changes = signed_totals(self._log.read_appended(self._totals.notes.get("log_version", 0)))
+        included = self._totals.notes.get("log_version", 0)
+        changes = signed_totals(self._log.read().filter(F.col("log_version") > included))
         merge_aggregates(self._totals, changes, GROUP, _add, log_version=self._log.version)
 
 

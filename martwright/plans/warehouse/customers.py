@@ -68,7 +68,7 @@ class CustomerDimension:
     def start_with(self, customers: DataFrame) -> None:
         """Take over customers who already have their keys. Does nothing to a started dimension."""
         if not self._table.exists:
-            self._table.replace(with_account(customers))
+            self._table.replace(with_account(customers).withColumn("is_new", F.lit(False)))
 
     def load(self, arrivals: DataFrame) -> None:
         """Append the acceptable arrivals, and replace the side table with this load's rejects."""
@@ -78,7 +78,7 @@ class CustomerDimension:
             together(
                 arrivals.sparkSession,
                 lambda: self._rejects.replace(admission.rejected),
-                lambda: self._table.append(admission.accepted),
+                lambda: self._table.append(admission.accepted.withColumn("is_new", F.lit(True))),
             )
 
     def read(self) -> DataFrame:
@@ -86,10 +86,7 @@ class CustomerDimension:
 
     def keys(self) -> DataFrame:
         """Every row's keys and account. ``is_new`` marks the rows that a load added."""
-        loaded = self._table.read_appended(since_version=1)
-        first_new_key = loaded.agg(F.min("customer_key")).scalar()
-        is_new = F.coalesce(F.col("customer_key") >= first_new_key, F.lit(False))
-        return self.read().select("customer_key", "source_key", "account", is_new.alias("is_new"))
+        return self.read().select("customer_key", "source_key", "account", "is_new")
 
 
 def first_purchase_corrections(customers: DataFrame, sales: DataFrame) -> DataFrame:

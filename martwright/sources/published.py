@@ -45,7 +45,9 @@ class PublishedTable:
         self._versions = Location(spark, f"{self.path}/_versions")
         names = [name for name in self._versions.names() if name.endswith(".json")]
         self.version = int(names[-1].removesuffix(".json")) if names else 0
-        self._state = self._state_at(self.version)
+        self._state = {"folders": [], "notes": {}}
+        if names:
+            self._state = json.loads(self._versions.read_text(names[-1]))
         self.partition_by = self._state.get("partition_by", partition_by)
 
     @property
@@ -64,13 +66,6 @@ class PublishedTable:
         """The current rows of some partitions, without listing the others."""
         return self._open(self._folders_of(values))
 
-    def read_appended(self, since_version: int) -> DataFrame:
-        """The rows appended after an earlier version."""
-        earlier = set(self._state_at(since_version)["folders"])
-        if not earlier.issubset(self._state["folders"]):
-            raise ValueError(f"{self.path} has been rewritten since version {since_version}")
-        return self._open([folder for folder in self._state["folders"] if folder not in earlier])
-
     def arranged(self, rows: DataFrame) -> DataFrame:
         """Gather the rows of each partition into few files, while splitting an oversized one."""
         return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
@@ -92,10 +87,16 @@ class PublishedTable:
         kept = [folder for folder in self._state["folders"] if folder not in replaced]
         return self._write(rows, kept, notes)
 
-    def _state_at(self, version: int) -> dict[str, Any]:
-        if version == 0:
-            return {"folders": [], "notes": {}}
-        return json.loads(self._versions.read_text(f"{version:08d}.json"))
+    def compact(self) -> PublishedTable:
+        """Rewrite the same rows into evenly sized files, after many small appends."""
+        rows = self.read()
+        return self.replace(rows if self.partition_by else rows.hint("rebalance"))
+
+    def unused_folders(self) -> list[str]:
+        """The folders of earlier versions and failed writes, for the owner to remove when idle."""
+        used = {folder.split("/")[0] for folder in self._state["folders"]}
+        written = [name for name in Location(self.spark, self.path).names() if name.startswith("_write=")]
+        return [f"{self.path}/{name}" for name in written if name not in used]
 
     def _folders_of(self, values: Collection[int | None]) -> list[str]:
         endings = tuple(

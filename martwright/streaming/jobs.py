@@ -133,11 +133,16 @@ def stream_audit_activity(
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         if is_new_batch(table, batch_id):
-            counts = daily_activity(batch)
+            counts = daily_activity(accepted(batch))
             merge_aggregates(table, counts, ACTIVITY_KEY, add_activity, batch_id=batch_id)
 
-    events = accepted(parse_events(DDL_EVENTS.read_stream(spark, data_dir, pace.files_per_batch)))
-    events = events.select("event_id", "posted_at", "db_user", "event")
     add_new = once_per("event_id", output.table("counted_events"), add_batch)
-    run_stream("audit_activity", events, add_new, output, pace)
+
+    def parse_batch(batch: DataFrame, batch_id: int) -> None:
+        # Documents are parsed where they lie, so only a few short fields are shuffled.
+        fields = parse_events(batch).select("event_id", "posted_at", "db_user", "event", "reason")
+        add_new(fields, batch_id)
+
+    events = DDL_EVENTS.read_stream(spark, data_dir, pace.files_per_batch)
+    run_stream("audit_activity", events, parse_batch, output, pace)
     return table.read().drop("post_month")

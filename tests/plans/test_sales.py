@@ -73,6 +73,7 @@ def test_stored_totals_equal_a_recompute_after_every_batch(spark, tmp_path, outp
             with monkeypatch.context() as patch, pytest.raises(OSError):
                 stop_before_commit(patch, "current_totals")
                 StoredTotals(OutputFolder(spark, output_dir)).apply(batch)
+            OutputFolder(spark, output_dir).table("line_changes").compact()
         totals = StoredTotals(OutputFolder(spark, output_dir))
         totals.apply(batch)
         assert_matches_sql(totals.read(), so_far, duckdb_sql.CURRENT_SALES_TOTALS)

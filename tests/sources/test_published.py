@@ -9,15 +9,21 @@ def test_a_reader_keeps_its_version_while_the_table_moves_on(spark, output_dir):
     table = PublishedTable(spark, output_dir).replace(spark.range(1), first="kept")
     reader = table.read()
     table.append(spark.range(1, 2), second=2)
-    assert_rows(table.read_appended(since_version=1), [(1,)])
+    assert_rows(table.read(), [(0,), (1,)])
     table.replace(spark.range(5, 6))
 
     reopened = PublishedTable(spark, output_dir)
     assert_rows(reader, [(0,)])
     assert_rows(reopened.read(), [(5,)])
     assert reopened.notes == {"first": "kept", "second": 2}
-    with pytest.raises(ValueError, match="rewritten"):
-        reopened.read_appended(since_version=1)
+
+
+def test_compaction_keeps_the_rows_and_frees_the_old_folders(spark, output_dir):
+    table = PublishedTable(spark, output_dir).append(spark.range(2)).append(spark.range(1))
+    assert table.unused_folders() == []
+    (file,) = table.compact().read().inputFiles()
+    assert_rows(table.read(), [(0,), (0,), (1,)])
+    assert [folder in file for folder in table.unused_folders()] == [False, False]
 
 
 def test_a_failed_write_changes_nothing_and_does_not_block_the_next(spark, output_dir):

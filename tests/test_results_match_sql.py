@@ -1,5 +1,7 @@
 """Every job whose result SQL can state must equal that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from martwright.plans.cards import duckdb_sql as cards_sql
@@ -90,9 +92,23 @@ STATEMENTS = {
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+@pytest.fixture(scope="module", params=["sample_dir", "scrambled_dir"])
+def comparisons(request, spark):
+    """Start the selected comparisons side by side, as each spends its time planning on one core."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+
+    def compare(job):
+        result = job(spark, data_dir)
+        assert assert_matches_sql(result, data_dir, STATEMENTS[job]) > 0
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert not [step for step in UNSCALABLE if step in plan]
+
+    with ThreadPoolExecutor(4) as pool:
+        yield {job: pool.submit(compare, job) for job in dict.fromkeys(each["job"] for each in selected)}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_matches_its_statement(spark, data_dir, job):
-    result = job(spark, data_dir)
-    assert assert_matches_sql(result, data_dir, STATEMENTS[job]) > 0
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [step for step in UNSCALABLE if step in plan]
+def test_job_matches_its_statement(comparisons, job):
+    comparisons[job].result()
