@@ -1,8 +1,19 @@
-"""The people whom each request covers: primaries, group dependants and global dependants.
+"""The people whom each request covers.
+
+A member row gets onto the roster in one of three ways:
+
+``primary``
+    An insured, through every version of the certificate that is not global or is its own master.
+``dependant``
+    A dependant on a group or travel certificate, through their own version. Their row names their
+    primary.
+``global_dependant``
+    An insured whose own version is global and hangs under another certificate. The primary is the
+    insured on that certificate's latest version.
 
 A party must come out as exactly one row per version, or its request cannot be served. That only
-requires knowing whether the candidate rows differ, not listing them. So a certificate's versions and
-a master's insureds are each summarised in one row, and members are never multiplied by either.
+requires knowing whether the candidate rows differ, not listing them. So the versions behind each way
+and the insureds of a master are summarised in one row, and members are never multiplied by either.
 """
 
 from __future__ import annotations
@@ -18,26 +29,52 @@ from martwright.plans.cards.terms import issued_versions
 from martwright.plans.policies.book import CERTIFICATE, IS_DEPENDANT, IS_INSURED, VERSION
 from martwright.plans.policies.members import latest_insureds
 
+_PLACEMENT = [CERTIFICATE, "way", "on_version"]
+
 
 def candidate_roster(
     sources: CardSources, requests: DataFrame, match_sequence: bool = False
 ) -> DataFrame:
     """One row per screened request, party and version, flagged ``ambiguous`` if it has rivals.
 
-    A primary is looked up on every version of the certificate, so a renamed group makes all its
-    primaries ambiguous. With ``match_sequence``, only the member's own version is consulted.
+    As a primary is looked up on every version, a renamed group makes all its primaries ambiguous.
+    With ``match_sequence``, only the member's own version is consulted.
     """
-    issued = issued_versions(sources.versions, sources.products)
-    members = sources.members.dropna(subset=["party_id", "insrd_id", "person"])
-    insureds = members.filter(IS_INSURED)
-    placed = (
-        _primaries(insureds, issued, VERSION if match_sequence else [CERTIFICATE])
-        .unionByName(_group_dependants(members.filter(IS_DEPENDANT), issued))
-        .unionByName(_global_dependants(insureds, issued, sources))
+    on_version = F.expr("seq_nbr" if match_sequence else "IF(way = 'primary', 0, seq_nbr)")
+    ways = F.expr(
+        f"CASE WHEN {IS_INSURED} THEN array('primary', 'global_dependant') "
+        f"WHEN {IS_DEPENDANT} THEN array('dependant') END"
     )
-    entries = placed.groupBy(*VERSION, "party_id").agg(
-        F.min("entry").alias("entry"),
-        F.expr("max(ambiguous) OR min(entry) <> max(entry)").alias("ambiguous"),
+    members = (
+        sources.members.dropna(subset=["party_id", "insrd_id", "person"])
+        .withColumn("way", F.explode(ways))
+        .withColumn("on_version", on_version)
+    )
+    entry = F.expr(
+        """struct(
+            ext_id AS external_id,
+            insrd_id AS insured_id,
+            IF(way = 'primary', 'I', 'D') AS insured_type,
+            group_name,
+            IF(way = 'dependant', mst_insrd_id, master_id) AS master_insured_id,
+            person.name,
+            person.dob AS date_of_birth,
+            coalesce(first_cover, effect_dt) AS effective_date,
+            expire_dt AS expire_date,
+            id_card_ind AS id_card_indicator
+        )"""
+    )
+    has_rivals = F.expr("differs OR (partly_dated AND first_cover IS DISTINCT FROM effect_dt)")
+    entries = (
+        splittable_join(members, _placements(sources, on_version), _PLACEMENT)
+        .withColumn("entry", entry)
+        .groupBy(*VERSION, "party_id")
+        .agg(
+            *named(
+                entry=F.min("entry"),
+                ambiguous=F.max(has_rivals) | (F.min("entry") != F.max("entry")),
+            )
+        )
     )
     parties = requested_parties(requests, sources.members)
     return splittable_join(parties, entries, [CERTIFICATE, "party_id"]).selectExpr(
@@ -56,75 +93,48 @@ def without_requests(candidates: DataFrame, rejected: DataFrame) -> DataFrame:
     return not_matching(candidates, rejected, ["request_id"]).drop("ambiguous")
 
 
-def _varies(column: str) -> Column:
-    """An aggregate: whether a group has several values of the column, null being one of them."""
-    return F.expr(f"min(array({column})) <> max(array({column}))")
-
-
-def _place(
-    members: DataFrame,
-    insured_type: str,
-    group_name: str = "NULL",
-    master: str = "NULL",
-    effective_date: str = "effect_dt",
-    ambiguous: str = "false",
-) -> DataFrame:
-    """The roster ``entry`` of each member row. The last four arguments are SQL expressions."""
-    entry = f"""struct(
-        ext_id AS external_id, insrd_id AS insured_id, '{insured_type}' AS insured_type,
-        string({group_name}) AS group_name, bigint({master}) AS master_insured_id,
-        person.name, person.dob AS date_of_birth, {effective_date} AS effective_date,
-        expire_dt AS expire_date, id_card_ind AS id_card_indicator
-    )"""
-    return members.selectExpr(*VERSION, "party_id", f"{entry} AS entry", f"{ambiguous} AS ambiguous")
+def _varies(*columns: str) -> Column:
+    """An aggregate: whether a group has several values of the columns, null being one of them."""
+    return F.min(F.struct(*columns)) != F.max(F.struct(*columns))
 
 
-def _primaries(insureds: DataFrame, issued: DataFrame, keys: list[str]) -> DataFrame:
-    """Insureds as seen through every version with their ``keys`` that is not a global dependant's.
+def _placements(sources: CardSources, on_version: Column) -> DataFrame:
+    """What the versions give a member in each way, and whether that ``differs`` among them.
 
-    A global version dates cover from the certificate's original date, where it has one.
+    A global version dates an insured's cover from the certificate's original date, its
+    ``first_cover``. ``partly_dated`` says that only some of the versions have one.
     """
-    versions = issued.filter(f"NOT is_global OR (is_global AND master_number = {CERTIFICATE})")
-    first_cover = F.when(F.col("is_global"), F.col("detail.orig_dt"))
-    summaries = versions.groupBy(*keys).agg(
-        *named(
-            group_name=F.min("group_name"),
-            first_cover=F.min(first_cover),
-            versions_differ=_varies("group_name") | (F.min(first_cover) < F.max(first_cover)),
-            own_date_too=F.max(first_cover.isNull()),
-        )
-    )
-    effective_date = "coalesce(first_cover, effect_dt)"
-    dates_differ = f"own_date_too AND {effective_date} IS DISTINCT FROM effect_dt"
-    return _place(
-        splittable_join(insureds, summaries, keys),
-        "I",
-        group_name="group_name",
-        effective_date=effective_date,
-        ambiguous=f"(versions_differ OR ({dates_differ})) IS TRUE",
-    )
-
-
-def _group_dependants(dependants: DataFrame, issued: DataFrame) -> DataFrame:
-    """Dependants on group and travel certificates, whose own row names their primary."""
-    groups = issued.select(*VERSION, "group_name").distinct()
-    placed = splittable_join(dependants, groups, VERSION)
-    return _place(placed, "D", group_name="group_name", master="mst_insrd_id")
-
-
-def _global_dependants(insureds: DataFrame, issued: DataFrame, sources: CardSources) -> DataFrame:
-    """Insureds whose global certificate hangs under another, whose latest insured is the primary."""
     masters = (
         latest_insureds(sources.members, sources.versions)
-        .groupBy(F.col(CERTIFICATE).alias("master_number"))
+        .groupBy(F.col(CERTIFICATE).alias("hangs_under"))
         .agg(*named(master_id=F.min("insrd_id"), masters_differ=_varies("insrd_id")))
     )
-    versions = issued.filter(f"is_global AND master_number <> {CERTIFICATE}")
-    versions = versions.select(*VERSION, "master_number", "detail.orig_dt").distinct()
-    return _place(
-        splittable_join(insureds, splittable_join(versions, masters, ["master_number"]), VERSION),
-        "D",
-        master="master_id",
-        effective_date="coalesce(orig_dt, effect_dt)",
-        ambiguous="masters_differ",
+    versions = issued_versions(sources.versions, sources.products).selectExpr(
+        *VERSION,
+        "group_name",
+        f"NOT is_global OR (is_global AND master_number = {CERTIFICATE}) AS stands_alone",
+        f"IF(is_global, nullif(master_number, {CERTIFICATE}), NULL) AS hangs_under",
+        "IF(is_global, detail.orig_dt, NULL) AS orig_dt",
+    )
+    ways = """stack(3,
+        'primary',          stands_alone,               group_name, NULL,      false,          orig_dt,
+        'dependant',        true,                       group_name, NULL,      false,          NULL,
+        'global_dependant', masters_differ IS NOT NULL, NULL,       master_id, masters_differ, orig_dt
+    ) AS (way, applies, group_name, master_id, masters_differ, first_cover)"""
+    dates_differ = F.expr("min(first_cover) IS DISTINCT FROM max(first_cover)")
+    return (
+        splittable_join(versions, masters, ["hangs_under"], "left")
+        .selectExpr(*VERSION, ways)
+        .filter("applies")
+        .withColumn("on_version", on_version)
+        .groupBy(*_PLACEMENT)
+        .agg(
+            *named(
+                group_name=F.min("group_name"),
+                master_id=F.min("master_id"),
+                first_cover=F.min("first_cover"),
+                differs=_varies("group_name", "master_id") | F.max("masters_differ") | dates_differ,
+                partly_dated=F.expr("count(first_cover) NOT IN (0, count(*))"),
+            )
+        )
     )
