@@ -23,7 +23,8 @@ def join_valid_at(
 
     ``history`` is a slowly changing dimension whose periods may overlap. It is first flattened into
     disjoint periods with one winner each, so every row meets at most one period, and ``rows`` is
-    neither multiplied nor regrouped.
+    neither multiplied nor regrouped. Flattening compares a key's periods with its records, which
+    suits a catalogue's few versions per key but not a history that grows with the facts.
     """
     versions = history.select(key, start, end, value).toDF("_key", "_start", "_end", value)
     periods = (

@@ -135,7 +135,9 @@ def serve(
     sources: CardSources, agents: DataFrame, requests: DataFrame, match_sequence: bool = False
 ) -> Served:
     """Make the cards for screened requests. A faulty request never affects another."""
-    sources = sources.for_requests(requests)
+    if sources.far_exceed(requests):
+        sources = sources.narrowed(requests)
+        agents = matching(agents, sources.versions, ["agent_id"])
     candidates, variants = together(
         agents.sparkSession,
         lambda: materialize(roster.candidate_roster(sources, requests, match_sequence)),

@@ -41,10 +41,10 @@ class CardSources(NamedTuple):
         tables = (POLICY_VERSIONS, POLICY_MEMBERS, POLICY_PRODUCTS)
         return cls.of(*read_tables(spark, data_dir, *tables))
 
-    def for_requests(self, requests: DataFrame) -> CardSources:
-        """Sources that give the same cards for ``requests``, narrowed if these are few."""
+    def far_exceed(self, requests: DataFrame) -> bool:
+        """Whether ``requests`` can concern only a small part of the book."""
         asked, held = together(self.versions.sparkSession, requests.count, self.versions.count)
-        return self.narrowed(requests) if asked * SELECTIVE_RATIO < held else self
+        return asked * SELECTIVE_RATIO < held
 
     def narrowed(self, requests: DataFrame) -> CardSources:
         """Only the requested certificates, their masters, and the people on those.

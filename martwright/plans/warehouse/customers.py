@@ -65,14 +65,16 @@ class CustomerDimension:
         self._table = output.table("customer_dimension")
         self._rejects = output.table("rejected_customers")
 
+    @property
+    def exists(self) -> bool:
+        return self._table.exists
+
     def start_with(self, customers: DataFrame) -> None:
-        """Take over customers who already have their keys. Does nothing to a started dimension."""
-        if not self._table.exists:
-            self._table.replace(with_account(customers).withColumn("is_new", F.lit(False)))
+        """Create the dimension from customers who already have their keys; there may be none."""
+        self._table.replace(with_account(customers).withColumn("is_new", F.lit(False)))
 
     def load(self, arrivals: DataFrame) -> None:
         """Append the acceptable arrivals, and replace the side table with this load's rejects."""
-        self.start_with(arrivals.limit(0))
         with intermediates():
             admission = admit(with_account(arrivals), self._table.read())
             together(

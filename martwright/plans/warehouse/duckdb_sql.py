@@ -35,6 +35,21 @@ LEFT JOIN ({current_lines("recorded_at < TIMESTAMP '2008-01-01'")}) earlier
 USING (sales_order_number, sales_order_line_number)
 """
 
+LOADED_CUSTOMER_KEYS = """
+WITH customers AS (
+    SELECT customer_key AS source_key, upper(rtrim(customer_alternate_key, ' ')) AS account,
+           (date_first_purchase < DATE '2008-01-01') IS NOT TRUE AS is_new
+    FROM dim_customer),
+existing AS (SELECT * FROM customers WHERE NOT is_new)
+SELECT source_key AS customer_key, * FROM existing
+UNION ALL
+SELECT (SELECT coalesce(max(source_key), 0) FROM existing) + row_number() OVER (ORDER BY account),
+       min(source_key), account, true
+FROM customers ANTI JOIN existing USING (account)
+WHERE is_new AND account IS NOT NULL
+GROUP BY account
+"""
+
 FIRST_PURCHASE_CORRECTIONS = f"""
 SELECT customer_key, date_first_purchase AS old_date, min(day) AS new_date
 FROM dim_customer JOIN ({DATED_SALES}) USING (customer_key)

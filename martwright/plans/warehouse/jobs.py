@@ -8,7 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import DateKey
+from martwright.functions.dates import DateKey, as_date
 from martwright.functions.sql import register_sql_functions
 from martwright.operators.integrity import column_violations
 from martwright.operators.updates import update_from
@@ -16,6 +16,7 @@ from martwright.plans.sales.features import Warehouse
 from martwright.plans.sales.lines import in_recorded_batches
 from martwright.plans.warehouse import constraints, customers, exports, facts, matching
 from martwright.plans.warehouse.constraints import WAREHOUSE
+from martwright.session import together
 from martwright.sources.catalog import CUSTOMERS, PRODUCTS, SALES, TERRITORIES
 from martwright.sources.published import OutputFolder
 from martwright.sources.tables import Table, literal_rows, read_tables
@@ -34,8 +35,12 @@ def sales_fact_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     output = OutputFolder(spark, output_dir)
     warehouse = Warehouse.read(spark, data_dir)
     outcomes = output.publish("sales_load_outcomes", facts.load_outcomes(warehouse))
-    output.publish("sales_quarantine", facts.quarantined_rows(warehouse.sales, outcomes))
-    output.table("sales_facts", "order_month").replace(facts.loaded_rows(warehouse.sales, outcomes))
+    fact_table = output.table("sales_facts", partition_by="order_month")
+    together(
+        spark,
+        lambda: fact_table.replace(facts.loaded_rows(warehouse.sales, outcomes)),
+        lambda: output.publish("sales_quarantine", facts.quarantined_rows(warehouse.sales, outcomes)),
+    )
     return outcomes
 
 
@@ -59,14 +64,24 @@ def sales_fact_upsert(
 
 
 def customer_dimension_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cut_over: date | str = "2008-01-01",
 ) -> DataFrame:
     """Add the extract's new accounts to the stored dimension under consecutive keys.
 
-    Customers without an account number, or with one that is taken, go to ``rejected_customers``.
+    The first run takes over the customers who first bought before ``cut_over`` with the keys they
+    have. Everyone else is an arrival, and goes to ``rejected_customers`` if their account number is
+    missing or taken.
     """
     dimension = customers.CustomerDimension(OutputFolder(spark, output_dir))
-    dimension.load(CUSTOMERS.read(spark, data_dir))
+    arrivals = CUSTOMERS.read(spark, data_dir)
+    if not dimension.exists:
+        established = F.coalesce(F.col("date_first_purchase") < as_date(cut_over), F.lit(False))
+        dimension.start_with(arrivals.filter(established))
+        arrivals = arrivals.filter(~established)
+    dimension.load(arrivals)
     return dimension.keys()
 
 

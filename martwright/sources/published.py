@@ -3,7 +3,7 @@
 Spark writes each change to a new folder, and a small numbered file then names the folders that make
 up the table::
 
-    <table>/_write=<id>/[<partition>=<value>/]*.parquet
+    <table>/write_id=<id>/[<partition>=<value>/]*.parquet
     <table>/_versions/00000003.json
 
 A job that stops before that file exists has changed nothing. Nothing is overwritten or removed, so a
@@ -28,6 +28,9 @@ from martwright.sources.scratch import new_folder
 
 log = logging.getLogger(__name__)
 
+# Naming a write's folder like a partition lets Spark discover the real partitions beneath it.
+_WRITE = "write_id="
+
 # The folder name under which Spark files a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -95,7 +98,7 @@ class PublishedTable:
     def unused_folders(self) -> list[str]:
         """The folders of earlier versions and failed writes, for the owner to remove when idle."""
         used = {folder.split("/")[0] for folder in self._state["folders"]}
-        written = [name for name in Location(self.spark, self.path).names() if name.startswith("_write=")]
+        written = [name for name in Location(self.spark, self.path).names() if name.startswith(_WRITE)]
         return [f"{self.path}/{name}" for name in written if name not in used]
 
     def _folders_of(self, values: Collection[int | None]) -> list[str]:
@@ -121,7 +124,7 @@ class PublishedTable:
     def _write(self, rows: DataFrame, kept: list[str], notes: dict[str, Any]) -> PublishedTable:
         if kept and rows.schema.simpleString() != self._schema().simpleString():
             raise ValueError(f"the new rows do not have the columns of {self.path}")
-        folder = f"_write={uuid.uuid4().hex}"
+        folder = f"{_WRITE}{uuid.uuid4().hex}"
         target = f"{self.path}/{folder}"
         if self.partition_by:
             rows.write.partitionBy(self.partition_by).parquet(target)

@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.operators.joins import matching
 from martwright.operators.updates import add_totals, merge_aggregates
 from martwright.plans.audit.log import AuditLog, accepted, parse_events
 from martwright.plans.audit.summaries import ACTIVITY_KEY, add_activity, daily_activity
@@ -42,8 +43,8 @@ def stream_model_series(
 ) -> DataFrame:
     """Keep the monthly bike-model series current as sales rows arrive.
 
-    Each batch is summed on its own and added to the stored series, which is small: one row per
-    model code, region and month.
+    Each batch is joined to only its own customers, summed, and added to the stored series, which is
+    small: one row per model code, region and month.
     """
     output = OutputFolder(spark, output_dir)
     table = output.table("model_series")
@@ -52,7 +53,8 @@ def stream_model_series(
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         if is_new_batch(table, batch_id):
-            series = model_series(feature_base(warehouse._replace(sales=batch)))
+            buyers = matching(warehouse.customers, batch, ["customer_key"])
+            series = model_series(feature_base(warehouse._replace(sales=batch, customers=buyers)))
             series = series.select(*keys, "quantity", "amount")
             if table.exists:
                 series = add_totals(table.read(), series, keys)

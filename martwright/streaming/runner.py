@@ -28,7 +28,10 @@ class Pace:
 
 def is_new_batch(table: PublishedTable, batch_id: int) -> bool:
     """Whether a table that notes its ``batch_id`` with each write still lacks this batch."""
-    return batch_id > table.notes.get("batch_id", -1)
+    last_id = table.notes.get("batch_id", -1)
+    if batch_id < last_id:
+        raise RuntimeError(f"{table.path} is ahead of the stream; was its checkpoint lost?")
+    return batch_id > last_id
 
 
 def once_per(key: str, ledger: PublishedTable, handle: BatchHandler) -> BatchHandler:

@@ -67,13 +67,14 @@ def test_a_party_list_needs_a_certificate(spark, renamed_group_dir):
         jobs.id_cards(spark, renamed_group_dir, party_ids="1")
 
 
-def test_a_few_requests_get_the_same_cards_from_the_narrowed_book(spark, scrambled_dir):
+def test_a_few_requests_get_the_same_cards_from_the_narrowed_book(spark, scrambled_dir, monkeypatch):
+    monkeypatch.setattr("martwright.plans.cards.sources.SELECTIVE_RATIO", 2)
     requests = screened(CARD_REQUESTS.read(spark, scrambled_dir).filter("request_id < 60"))
     sources = CardSources.read(spark, scrambled_dir)
-    narrowed = sources.narrowed(requests)
-    assert narrowed.versions.count() < sources.versions.count()
+    assert sources.far_exceed(requests)
+    assert sources.narrowed(requests).versions.count() < sources.versions.count()
 
-    served = serve(narrowed, AGENTS.read(spark, scrambled_dir), requests)
+    served = serve(sources, AGENTS.read(spark, scrambled_dir), requests)
     cards = f"FROM ({duckdb_sql.ID_CARDS}) WHERE request_id < 60"
     rejects = f"""SELECT request_id, outcome AS reason FROM ({duckdb_sql.CARD_REQUEST_OUTCOMES})
                   WHERE request_id < 60 AND outcome NOT IN ('served', 'no_cards')"""

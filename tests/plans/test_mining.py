@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 
 from martwright.plans.mining import duckdb_sql, jobs
+from martwright.plans.mining.buyers import labelled_customers
 from martwright.plans.sales.duckdb_sql import BASKET_LINES, TARGET_MAIL
+from martwright.plans.sales.features import AS_OF, Warehouse
 from martwright.sources.catalog import CUSTOMERS, PRODUCTS, SALES, TERRITORIES
 from tests.support import assert_matches_sql, assert_rows, read_rows, run_sql, stored, write_tables
 
@@ -16,6 +18,11 @@ def realistic_dir(request, data_root):
     return str(data_root / request.param)
 
 
+@pytest.fixture(params=["sf0.01", "sf0.1", "scrambled"])
+def any_dir(request, data_root, scrambled_dir):
+    return scrambled_dir if request.param == "scrambled" else str(data_root / request.param)
+
+
 def with_sales(folder, data_dir, change):
     """A copy of the warehouse in which ``change`` gives new values for each sales row."""
     tables = {table: read_rows(data_dir, table) for table in (SALES, PRODUCTS, CUSTOMERS, TERRITORIES)}
@@ -23,14 +30,14 @@ def with_sales(folder, data_dir, change):
     return write_tables(folder, tables)
 
 
-def test_orders_score_best_in_their_own_cluster(spark, realistic_dir, output_dir):
+def test_orders_score_best_in_their_own_cluster(spark, any_dir, output_dir):
     sequences = run_sql(
-        realistic_dir,
+        any_dir,
         f"""SELECT order_number, list(name ORDER BY line_number, name)
             FROM (SELECT DISTINCT order_number, line_number, upper(rtrim(model, ' ')) AS name
                   FROM ({BASKET_LINES})) GROUP BY ALL""",
     ).fetchall()
-    result = jobs.basket_sequence_clusters(spark, realistic_dir, output_dir).collect()
+    result = jobs.basket_sequence_clusters(spark, any_dir, output_dir).collect()
     assert sorted(row[:2] for row in result) == sorted((n, len(models)) for n, models in sequences)
     cluster_of = {row.order_number: row.cluster_id for row in result}
     orders = [(cluster_of[number], tuple(zip([None, *models], models))) for number, models in sequences]
@@ -45,7 +52,7 @@ def test_orders_score_best_in_their_own_cluster(spark, realistic_dir, output_dir
     assert at_home >= 0.95 * len(orders)
     assert set(sizes) == {0, 1, 2, 3} and min(sizes.values()) >= 0.02 * len(orders)
     assert len(set(orders)) == len({steps for _, steps in orders})
-    assert_rows(jobs.basket_sequence_clusters(spark, realistic_dir, output_dir, refit=False), result)
+    assert_rows(jobs.basket_sequence_clusters(spark, any_dir, output_dir, refit=False), result)
 
 
 def test_the_buyer_model_ranks_held_out_customers(spark, realistic_dir, output_dir):
@@ -103,6 +110,20 @@ def test_rules_cover_everyone_once_and_attributes_are_counted_exactly(spark, sam
     assert attributes[0][3:6] == ("cars >= 2", *with_cars)
 
 
+def test_rules_select_the_customers_they_count(spark, scrambled_dir):
+    customers = labelled_customers(Warehouse.read(spark, scrambled_dir), AS_OF).collect()
+
+    def meets(traits, condition):
+        parts = condition.split(" and ")
+        return all((part.removeprefix("not ") in traits) != part.startswith("not ") for part in parts)
+
+    explained = jobs.bike_buyer_drivers(spark, scrambled_dir).collect()
+    assert {row.kind for row in explained} == {"rule", "attribute"}
+    for row in explained:
+        labels = [each.bike_buyer for each in customers if meets(each.traits, row.condition)]
+        assert (row.customers, row.buyers) == (len(labels), sum(labels))
+
+
 def scaled_features(customers):
     def measures(row):
         counts = (row[name] for name in ("total_children", "number_children_at_home", "number_cars_owned"))
@@ -114,10 +135,10 @@ def scaled_features(customers):
     return centred / centred.std(axis=0)
 
 
-def test_segments_halve_the_spread_and_distances_are_to_their_means(spark, realistic_dir, output_dir):
-    customers = sorted(read_rows(realistic_dir, CUSTOMERS), key=lambda row: row["customer_key"])
+def test_segments_halve_the_spread_and_distances_are_to_their_means(spark, any_dir, output_dir):
+    customers = sorted(read_rows(any_dir, CUSTOMERS), key=lambda row: row["customer_key"])
     points = scaled_features(customers)
-    result = jobs.customer_segments(spark, realistic_dir, output_dir).orderBy("customer_key").toPandas()
+    result = jobs.customer_segments(spark, any_dir, output_dir).orderBy("customer_key").toPandas()
     means = np.array([points[result.segment_id == segment].mean(axis=0) for segment in range(8)])
     distances = np.linalg.norm(points - means[result.segment_id], axis=1)
     assert result.distance.to_numpy() == pytest.approx(distances)

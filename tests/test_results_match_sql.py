@@ -38,6 +38,7 @@ STATEMENTS = {
     sales.sales_month_restatements: sales_sql.SALES_MONTH_RESTATEMENTS,
     warehouse.sales_fact_load: warehouse_sql.SALES_LOAD_OUTCOMES,
     warehouse.sales_fact_upsert: warehouse_sql.MERGED_SALES,
+    warehouse.customer_dimension_load: warehouse_sql.LOADED_CUSTOMER_KEYS,
     warehouse.customer_first_purchase_update: warehouse_sql.FIRST_PURCHASE_CORRECTIONS,
     warehouse.check_primary_key: warehouse_sql.REPEATED_LINES,
     warehouse.check_unique_keys: warehouse_sql.SHARED_UNIQUE_KEYS,

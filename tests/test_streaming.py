@@ -4,12 +4,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from martwright.sources.catalog import CARD_REQUESTS, CLAIMS, DDL_EVENTS, SALES
+from martwright.sources.published import OutputFolder, PublishedTable
 from martwright.streaming import duckdb_sql, jobs, runner
 from tests.events import grouped, log_and_rejects
 from tests.support import (
     ALL_TABLES,
     assert_matches_sql,
     assert_rows,
+    final_plan,
     read_rows,
     stop_before_commit,
     stored,
@@ -92,3 +94,26 @@ def test_one_run_can_take_its_files_one_at_a_time(spark, sample_dir, tmp_path, o
     activity = jobs.stream_audit_activity(spark, data_dir, output_dir, runner.Pace(files_per_batch=1))
     assert_rows(activity, daily_activity(sample_dir))
     assert len(list(tmp_path.glob("output/counted_events/_versions/*.json"))) == 3
+
+
+def test_a_stream_that_restarts_from_scratch_is_not_silently_skipped(spark, output_dir):
+    table = PublishedTable(spark, output_dir).replace(spark.range(1), batch_id=3)
+    assert [runner.is_new_batch(table, batch_id) for batch_id in (3, 4)] == [False, True]
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        runner.is_new_batch(table, 0)
+
+
+def test_a_polling_stream_takes_new_files_with_adaptive_execution_on(spark, tmp_path, output_dir):
+    data_dir = write_tables(tmp_path / "data", {CLAIMS: [{"claim_id": 0}]})
+    seen = []
+
+    def handle(batch, batch_id):
+        seen.append((batch.first().claim_id, "AdaptiveSparkPlan" in final_plan(batch.distinct())))
+        if batch_id == 1:
+            raise OSError("stopped for the test")
+        write_tables(data_dir, {CLAIMS: [{"claim_id": 1}]})
+
+    claims, pace = CLAIMS.read_stream(spark, data_dir), runner.Pace(poll_interval="100 milliseconds")
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        runner.run_stream("polling", claims, handle, OutputFolder(spark, output_dir), pace)
+    assert seen == [(0, True), (1, True)]
