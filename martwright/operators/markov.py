@@ -8,7 +8,7 @@ current model and return step counts, which Spark adds up into the next model.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -31,10 +31,16 @@ MAX_CELLS = 200_000
 # The count given to a step that a cluster never takes, so that any new sequence can be scored.
 _NEVER = 1e-9
 
+# The origin of a sequence's first step.
+_START = 0
+
+# Each soft pass improves the model on every batch this many times before the batches are added up.
 _SOFT_PASSES = 2
 _UPDATES_PER_SOFT_PASS = 25
-_MAX_HARD_PASSES = 30
+
+# Hard passes end once this share of the sequences stays in its cluster.
 _SETTLED_SHARE = 0.99
+_MAX_HARD_PASSES = 30
 
 # While the structure is being found, a sequence weighs no more than one of this many steps.
 _FULL_WEIGHT_STEPS = 32
@@ -69,6 +75,7 @@ class MarkovMixture:
         scores = _log_probabilities(self.counts, _origins(self.steps), _NEVER)
 
         @F.arrow_udf("int")
+        @runs_in_tasks
         def likeliest(cells: pa.Array) -> pa.Array:
             return pa.array(_Sequences(cells).score(scores).argmax(axis=1), pa.int32())
 
@@ -122,8 +129,8 @@ def _encode(steps: DataFrame, sequence: str, kinds: list[tuple[str | None, str]]
 
 
 def _origins(kinds: list[tuple[str | None, str]]) -> np.ndarray:
-    """For each cell, a number that the cells leaving the same state share; 0 for first steps."""
-    numbers: dict[str | None, int] = {None: 0}
+    """For each cell, a number that the cells leaving the same state share."""
+    numbers: dict[str | None, int] = {None: _START}
     origins = [numbers.setdefault(state, len(numbers)) for state, _ in kinds]
     return np.array([*origins, len(numbers)])
 
@@ -132,15 +139,15 @@ def _settle(
     model: np.ndarray, patterns: DataFrame, origins: np.ndarray, min_share: float
 ) -> np.ndarray:
     """Reassign and recount until a model's clusters are confirmed by their own counts."""
-    on_trial = None
+    earlier, counted_from_earlier = model, False
     for _ in range(_MAX_HARD_PASSES):
-        count_batch = partial(_hard_counts, model if on_trial is None else on_trial, model, origins)
+        count_batch = partial(_hard_counts, earlier, model, origins)
         totals = _add_up(patterns, count_batch, (len(model) + 2, model.shape[1]))
         counts, stayed, everyone = totals[:-2], totals[-2].sum(), totals[-1].sum()
-        if on_trial is not None and stayed >= _SETTLED_SHARE * everyone:
-            return on_trial
-        revived = _revived(counts, np.flatnonzero(origins == 0), min_share)
-        on_trial, model = (model if np.array_equal(revived, counts) else None), revived
+        if counted_from_earlier and stayed >= _SETTLED_SHARE * everyone:
+            return earlier
+        earlier, model = model, _revived(counts, np.flatnonzero(origins == _START), min_share)
+        counted_from_earlier = np.array_equal(model, counts)
     log.warning("sequence clusters had not settled after %d passes", _MAX_HARD_PASSES)
     return model
 
@@ -160,9 +167,10 @@ def _revived(counts: np.ndarray, first_steps: np.ndarray, min_share: float) -> n
     return counts
 
 
-def _add_up(patterns: DataFrame, count_batch: partial, shape: tuple[int, int]) -> np.ndarray:
+def _add_up(patterns: DataFrame, count_batch: Callable, shape: tuple[int, int]) -> np.ndarray:
     """The sum of the matrices that ``count_batch`` gives for all batches of patterns."""
 
+    @runs_in_tasks
     def as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
         for batch in batches:
@@ -198,15 +206,14 @@ class _Sequences:
         return np.stack([np.bincount(groups, each * self.times, size) for each in values.T], axis=1)
 
 
-@runs_in_tasks
 def _log_probabilities(counts: np.ndarray, origins: np.ndarray, smoothing: float) -> np.ndarray:
     """Step probabilities given the state left. First steps also carry the cluster's share."""
     smoothed = counts + smoothing
     leaving = np.zeros((origins.max() + 1, counts.shape[1]))
     np.add.at(leaving, origins, smoothed)
-    leaving[0] = leaving[0].sum()
+    leaving[_START] = leaving[_START].sum()
     # A first step that a cluster never takes outweighs any ordinary run of unseen later steps.
-    smoothed[(origins == 0)[:, None] & (counts == 0)] = np.finfo(float).tiny
+    smoothed[(origins == _START)[:, None] & (counts == 0)] = np.finfo(float).tiny
     return np.log(smoothed) - np.log(np.maximum(leaving, 1.0))[origins]
 
 

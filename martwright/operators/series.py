@@ -55,52 +55,59 @@ def forecast(history: DataFrame, series: str, pool: str, horizon: int) -> DataFr
     """
     whole_series = Window.partitionBy(pool, series)
     busy_month = F.percentile(F.when(F.col("value") > 0, F.col("value")), 0.75).over(whole_series)
-    history = history.withColumn("value", F.least("value", FREAK_MONTH * busy_month))
-    in_time = whole_series.orderBy("month")
-    year_around = [in_time.rowsBetween(-6, 5), in_time.rowsBetween(-5, 6)]
     history = history.withColumns(
         {
-            "season": F.pmod("month", 12),
+            "value": F.least("value", FREAK_MONTH * busy_month),
             "age": F.max("month").over(whole_series) - F.col("month"),
-            "level": F.when(
-                F.count("*").over(in_time.rowsBetween(-6, 6)) == 13,
-                sum(F.avg("value").over(window) for window in year_around) / 2,
-            ),
         }
     )
-    # One imagined average month pulls thinly observed factors towards 1.
-    seasons = (
-        history.filter("level > 0")
-        .groupBy(pool, "season")
-        .agg(F.expr("(greatest(sum(value), 0) + avg(level)) / (sum(level) + avg(level)) AS factor"))
-    )
+    factors = _seasonal_factors(history, series, pool)
 
     def with_factor(rows: DataFrame) -> DataFrame:
-        return rows.join(seasons, [pool, "season"], "left").fillna({"factor": 1.0})
-
-    def mean(term: str) -> Column:
-        weight = f"factor * pow({TREND_MEMORY}D, age)"
-        return F.expr(f"sum({weight} * {term}) / sum({weight})")
-
-    moments = with_factor(history).groupBy(pool, series)
-    moments = moments.agg(
-        *named(
-            last_month=F.max("month"),
-            mean_age=mean("age"),
-            mean_value=mean("value / factor"),
-            mean_square=mean("age * age"),
-            mean_product=mean("age * value / factor"),
-        )
-    )
-    # Widening the spread of ages by a quarter of a year flattens the trend of a very short series.
-    growth = "(mean_age * mean_value - mean_product) / (mean_square - mean_age * mean_age + 9)"
-    months_grown = f"{TREND_DAMPING}D * (1 - pow({TREND_DAMPING}D, horizon)) / (1 - {TREND_DAMPING}D)"
+        seasoned = rows.withColumn("season", F.pmod("month", 12))
+        return seasoned.join(factors, [pool, "season"], "left").fillna({"factor": 1.0})
+
     ahead = (
-        moments.withColumn("horizon", F.expr(f"explode(sequence(1, {horizon}))"))
-        .withColumn("month", F.expr("last_month + horizon"))
-        .withColumn("season", F.pmod("month", 12))
+        _trends(with_factor(history), [pool, series])
+        .withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+        .withColumn("month", F.col("last_month") + F.col("horizon"))
     )
-    trend = f"mean_value + {growth} * (mean_age + {months_grown})"
+    months_grown = TREND_DAMPING * (1 - TREND_DAMPING ** F.col("horizon")) / (1 - TREND_DAMPING)
+    expected = (F.col("level") + F.col("growth") * months_grown) * F.col("factor")
     return with_factor(ahead).select(
-        pool, series, "month", "horizon", F.expr(f"greatest(({trend}) * factor, 0) AS forecast")
+        pool, series, "month", "horizon", F.greatest(expected, F.lit(0.0)).alias("forecast")
+    )
+
+
+def _seasonal_factors(history: DataFrame, series: str, pool: str) -> DataFrame:
+    """The ``factor`` by which each ``season``, a month of the year, exceeds the year around it."""
+    in_time = Window.partitionBy(pool, series).orderBy("month")
+    centred_mean = sum(F.avg("value").over(in_time.rowsBetween(n, n + 11)) for n in (-6, -5)) / 2
+    has_whole_year = F.count("*").over(in_time.rowsBetween(-6, 6)) == 13
+    # One imagined usual month pulls thinly observed factors towards 1.
+    factor = F.expr("(greatest(sum(value), 0) + avg(usual)) / (sum(usual) + avg(usual))")
+    return (
+        history.withColumn("usual", F.when(has_whole_year, centred_mean))
+        .filter("usual > 0")
+        .groupBy(pool, F.pmod("month", 12).alias("season"))
+        .agg(factor.alias("factor"))
+    )
+
+
+def _trends(history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each series' seasonless ``level`` at its ``last_month`` and monthly ``growth``.
+
+    This is a least-squares line in which recent and busy months weigh more.
+    """
+    age, value = F.col("age"), F.col("value") / F.col("factor")
+    weight = F.col("factor") * TREND_MEMORY**age
+
+    def mean(term: Column) -> Column:
+        return F.sum(weight * term) / F.sum(weight)
+
+    # Widening the spread of ages by three months flattens the trend of a very short series.
+    spread = mean(age**2) - mean(age) ** 2 + 3**2
+    growth = (mean(age) * mean(value) - mean(age * value)) / spread
+    return history.groupBy(*keys).agg(
+        *named(last_month=F.max("month"), level=mean(value) + growth * mean(age), growth=growth)
     )

@@ -112,7 +112,7 @@ def card_member_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = CardSources.read(spark, data_dir)
     requests = screened(CARD_REQUESTS.read(spark, data_dir))
     candidates = materialize(roster.candidate_roster(sources, requests))
-    covered = roster.without_requests(candidates, roster.conflicts(candidates))
+    covered = roster.without_requests(candidates, materialize(roster.conflicts(candidates)))
     return printing.member_fields(sources, covered).drop(*printing.UNPRINTED)
 
 

@@ -54,6 +54,6 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 
 def runs_in_tasks(function: Callable) -> Callable:
-    """Send a function to executors as code, so that they need not have this package installed."""
+    """Send a function and the helpers in its module as code, so executors need no copy of them."""
     cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
     return function

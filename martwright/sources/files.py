@@ -5,16 +5,22 @@ from __future__ import annotations
 import uuid
 from contextlib import closing
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-class Location:
-    """A file or folder on a Hadoop-compatible file system."""
+def resolve(spark: SparkSession, url: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path of ``url``."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(url)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+class Folder:
+    """A folder on a Hadoop-compatible file system."""
 
     def __init__(self, spark: SparkSession, url: str) -> None:
-        self._as_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._path = self._as_path(url)
-        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.url = url
+        self._system, self._path = resolve(spark, url)
 
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
@@ -23,21 +29,14 @@ class Location:
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
     def read_text(self, name: str) -> str:
-        with closing(self._system.open(self._as_path(self._path, name))) as stream:
+        with closing(self._system.open(self._path.suffix(f"/{name}"))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
     def create_text(self, name: str, text: str) -> None:
         """Make a new file appear in this folder complete; fail if the name is taken."""
-        target = self._as_path(self._path, name)
-        draft = self._as_path(self._path, f"_draft-{uuid.uuid4().hex}")
+        target = self._path.suffix(f"/{name}")
+        draft = self._path.suffix(f"/_draft-{uuid.uuid4().hex}")
         with closing(self._system.create(draft, False)) as stream:
             stream.write(bytearray(text.encode()))
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(target.toString())
-
-    def remove(self) -> None:
-        self._system.delete(self._path, True)
-        self._system.cancelDeleteOnExit(self._path)
-
-    def remove_at_exit(self) -> None:
-        self._system.deleteOnExit(self._path)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from martwright.session import together
-from martwright.sources.files import Location
+from martwright.sources.files import Folder
 from martwright.sources.scratch import new_folder
 
 log = logging.getLogger(__name__)
@@ -45,7 +45,7 @@ class PublishedTable:
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._versions = Location(spark, f"{self.path}/_versions")
+        self._versions = Folder(spark, f"{self.path}/_versions")
         names = [name for name in self._versions.names() if name.endswith(".json")]
         self.version = int(names[-1].removesuffix(".json")) if names else 0
         self._state = {"folders": [], "notes": {}}
@@ -98,7 +98,7 @@ class PublishedTable:
     def unused_folders(self) -> list[str]:
         """The folders of earlier versions and failed writes, for the owner to remove when idle."""
         used = {folder.split("/")[0] for folder in self._state["folders"]}
-        written = [name for name in Location(self.spark, self.path).names() if name.startswith(_WRITE)]
+        written = [name for name in Folder(self.spark, self.path).names() if name.startswith(_WRITE)]
         return [f"{self.path}/{name}" for name in written if name not in used]
 
     def _folders_of(self, values: Collection[int | None]) -> list[str]:
@@ -128,7 +128,7 @@ class PublishedTable:
         target = f"{self.path}/{folder}"
         if self.partition_by:
             rows.write.partitionBy(self.partition_by).parquet(target)
-            names = Location(self.spark, target).names()
+            names = Folder(self.spark, target).names()
             added = [f"{folder}/{name}" for name in names if name.startswith(self.partition_by)]
         else:
             rows.write.parquet(target)
@@ -166,6 +166,6 @@ class OutputFolder:
 
     def create_views(self) -> None:
         """Let SQL in this session read the current version of every table here by its name."""
-        for name in Location(self.spark, self.path).names():
+        for name in Folder(self.spark, self.path).names():
             if (table := self.table(name)).exists:
                 table.read().createOrReplaceTempView(name)

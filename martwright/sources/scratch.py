@@ -11,9 +11,9 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.sources.files import Location
+from martwright.sources.files import resolve
 
-_scope: ContextVar[list[Location] | None] = ContextVar("intermediates", default=None)
+_scope: ContextVar[list[_Intermediate] | None] = ContextVar("intermediates", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,30 +33,40 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/martwright-{label}-{uuid.uuid4().hex}"
 
 
+class _Intermediate:
+    """Rows in a folder that this object creates itself; the only thing the package ever removes."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        self.url = new_folder(rows.sparkSession, "intermediate")
+        rows.write.parquet(self.url)
+        self._system, self._path = resolve(rows.sparkSession, self.url)
+        self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and reopen them.
 
     This cuts lineage, fixes values that a retried task might compute differently, and tells later
     joins the true size. The files go when the application or an ``intermediates`` block ends.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "intermediate")
-    rows.write.parquet(path)
-    written = Location(spark, path)
-    written.remove_at_exit()
+    written = _Intermediate(rows)
     if (scope := _scope.get()) is not None:
         scope.append(written)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(written.url)
 
 
 @contextmanager
 def intermediates() -> Iterator[None]:
     """Remove what ``materialize`` writes inside the block as soon as the block ends."""
-    written: list[Location] = []
+    written: list[_Intermediate] = []
     token = _scope.set(written)
     try:
         yield
     finally:
         _scope.reset(token)
-        for location in written:
-            location.remove()
+        for intermediate in written:
+            intermediate.remove()

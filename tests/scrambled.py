@@ -114,7 +114,7 @@ def _warehouse(pick):
         return {
             "product_key": index,
             "product_alternate_key": pick.code("P1", "P2", "P3", "P4", "P5"),
-            "english_product_name": pick.one("Road-150", ' a, "b" ', "", "two\r\nlines\n", "ü\\", '"'),
+            "english_product_name": pick.one("Road-150", ' a, "b" ', "", "two\r\nlines\n", "ü\\", '"\0'),
             "model_name": pick.code(*MODELS),
             "subcategory_name": pick.code("Road", "Locks"),
             "category_name": pick.code("Bikes", "Gear", "Gear", "Gear"),

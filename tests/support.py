@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from martwright.sources import catalog
-from martwright.sources.files import Location
+from martwright.sources.files import Folder
 from martwright.sources.published import PublishedTable
 from martwright.sources.tables import Table, literal_rows
 
@@ -110,11 +110,11 @@ def final_plan(frame):
 
 def stop_before_commit(monkeypatch, table_name):
     """Make jobs fail after writing the files of the named table but before publishing them."""
-    create_text = Location.create_text
+    create_text = Folder.create_text
 
     def failing(self, name, text):
-        if self._path.getParent().getName() == table_name:
+        if self.url.endswith(f"/{table_name}/_versions"):
             raise OSError("stopped for the test")
         create_text(self, name, text)
 
-    monkeypatch.setattr(Location, "create_text", failing)
+    monkeypatch.setattr(Folder, "create_text", failing)
