@@ -12,20 +12,20 @@ from martwright.functions import ColumnOrName, as_column
 # Fiscal year N runs from July of N - 1 to June of N.
 FISCAL_YEAR_FIRST_MONTH = 7
 
+# The days up to the 31st that no year has, written mmdd.
+_ABSENT_DAYS = (230, 231, 431, 631, 931, 1131)
 
-def real_day_sql(year: str, month: str, day: str) -> str:
-    """SQL that tests three integer expressions for being a day of the Gregorian calendar.
+
+def real_day_sql(key: str) -> str:
+    """SQL that tests whether the month and day of a positive yyyymmdd number exist in its year.
 
     Plain arithmetic is far cheaper than parsing, and cheaper than joining a calendar table.
     """
-    leap_year = f"{year} % 4 = 0 AND ({year} % 100 <> 0 OR {year} % 400 = 0)"
-    month_length = (
-        f"CASE WHEN {month} = 2 THEN IF({leap_year}, 29, 28) "
-        f"WHEN {month} IN (4, 6, 9, 11) THEN 30 ELSE 31 END"
-    )
+    month_day, day, year = f"{key} % 10000", f"{key} % 100", f"({key} div 10000)"
+    leap_year = f"{year} % IF({year} % 100 = 0, 400, 4) = 0"
     return (
-        f"({year} >= 1 AND {year} <= 9999 AND {month} >= 1 AND {month} <= 12 "
-        f"AND {day} >= 1 AND {day} <= {month_length})"
+        f"({month_day} >= 101 AND {month_day} <= 1231 AND {day} >= 1 AND {day} <= 31 "
+        f"AND {month_day} NOT IN {_ABSENT_DAYS} AND ({month_day} <> 229 OR {leap_year}))"
     )
 
 
@@ -67,7 +67,7 @@ class DateKey:
 
     @property
     def is_real(self) -> Column:
-        return self.has_eight_digits & F.expr(real_day_sql(self._year, self._month, self._day))
+        return self.has_eight_digits & F.expr(real_day_sql(self._key))
 
     @property
     def date(self) -> Column:

@@ -16,7 +16,10 @@ DEFINITIONS = (
     f"""
     build_date(y INT, m INT, d INT) RETURNS TIMESTAMP_NTZ
     COMMENT 'Midnight on the given day; null if there is no such day'
-    RETURN IF({real_day_sql("y", "m", "d")}, CAST(make_date(y, m, d) AS TIMESTAMP_NTZ), NULL)
+    RETURN CASE
+        WHEN least(y, m, d) >= 1 AND y <= 9999 AND m <= 12 AND d <= 31
+         AND {real_day_sql("(y * 10000L + m * 100L + d)")}
+        THEN CAST(make_date(y, m, d) AS TIMESTAMP_NTZ) END
     """,
     """
     minimum_date(x TIMESTAMP_NTZ, y TIMESTAMP_NTZ) RETURNS TIMESTAMP_NTZ

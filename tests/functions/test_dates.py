@@ -69,6 +69,8 @@ def test_printed_dates_do_not_depend_on_the_time_zone(spark, settings, zone):
         ("two_digits(100)", None),
         ("build_date(2008, 2, 29)", datetime(2008, 2, 29)),
         ("build_date(2008, 2, 30)", None),
+        ("build_date(2008, 1, 101)", None),
+        ("build_date(1900, 2, 29)", None),
         ("build_date(2008, NULL, 25)", None),
         ("minimum_date(TIMESTAMP_NTZ '2008-01-01', NULL)", None),
         ("minimum_date(NULL, TIMESTAMP_NTZ '2008-01-01')", datetime(2008, 1, 1)),
