@@ -7,6 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.operators.frequent import heavy_values
+
+# From this share of the rows on, scanning a second time for a key costs less than shuffling it.
+DOMINANT_SHARE = 0.2
+
+_BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+_TASK_LIMIT = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
+
 
 def splittable_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -29,6 +37,38 @@ def splittable_join(
     )
 
 
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows that may be full of copies to a ``lookup`` with one row, or a few, per key.
+
+    Adaptive execution splits by compressed size, and so underrates a mass of identical rows. When
+    both sides are large, one pass over the keys therefore looks for dominant ones, of which there can
+    be only a handful. Their rows meet a broadcast of just those keys and are never shuffled.
+    """
+    if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
+        raise TypeError(f"{', '.join(keys)} must have the same types on both sides")
+    digest, dominant = F.xxhash64(*keys), []
+    if _exceeds(rows, _TASK_LIMIT) and _exceeds(lookup, _BROADCAST_LIMIT):
+        heavy = heavy_values(rows.select(digest.alias("digest")), ["digest"], DOMINANT_SHARE)
+        dominant = [row.key_value for row in heavy.collect()]
+    if not dominant:
+        return splittable_join(rows, lookup, keys, how)
+    is_dominant = digest.isin(dominant)
+    direct = rows.filter(is_dominant).join(F.broadcast(lookup.filter(is_dominant)), list(keys), how)
+    return direct.unionByName(splittable_join(rows.filter(~is_dominant), lookup, keys, how))
+
+
+def _exceeds(rows: DataFrame, setting: str) -> bool:
+    """Whether Spark's estimate of the size of ``rows`` is above a size setting."""
+    spark = rows.sparkSession
+    limit = spark.conf.get(setting)
+    if limit.startswith("-"):
+        return True
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate > spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(limit)
+
+
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``others``. Either side may have a hot key."""
     return splittable_join(rows, others.select(*keys).distinct(), keys, "left_semi")
@@ -46,4 +86,4 @@ def at_latest_version(details: DataFrame, versions: DataFrame, key: str, sequenc
     do not stand in for them.
     """
     latest = versions.groupBy(key).agg(F.max(sequence).alias(sequence))
-    return splittable_join(details, latest, [key, sequence], "left_semi")
+    return lookup_join(details, latest, [key, sequence], "left_semi")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions import ColumnOrName, as_column
-from martwright.operators.joins import splittable_join
+from martwright.operators.joins import lookup_join, splittable_join
 from martwright.operators.ordering import first_per_key
 from martwright.sources.published import PublishedTable
 from martwright.sources.scratch import intermediates, materialize
@@ -67,7 +67,7 @@ def first_deliveries(arrivals: DataFrame, key: str, *seen: PublishedTable) -> Da
         # Ids mostly rise with time, so their range lets Parquet skip nearly all of a long history.
         low, high = arrivals.agg(F.min(key), F.max(key)).first()
         known = reduce(DataFrame.union, stored).filter(F.col(key).between(low, high))
-        arrivals = splittable_join(arrivals, known, [key], "left_anti")
+        arrivals = lookup_join(arrivals, known, [key], "left_anti")
     return arrivals.dropDuplicates([key])
 
 

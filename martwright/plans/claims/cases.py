@@ -11,7 +11,7 @@ from martwright.functions.text import folded, is_code
 from martwright.operators.attributes import Attribute, attributes_to_columns
 from martwright.operators.components import connected_components
 from martwright.operators.integrity import with_groups
-from martwright.operators.joins import splittable_join
+from martwright.operators.joins import lookup_join, splittable_join
 
 # The attributes that a complete case has, and those that describe an insured person.
 CASE_ATTRIBUTES = ("CLIENT_CODE", "PRODUCT", "APPT_TYPE", "REG_NUMBER", "APPT_DATE")
@@ -123,7 +123,7 @@ def linked_groups(store: DataFrame) -> DataFrame:
         .agg(*named(is_case=F.max(is_record("case")), node=F.min(insured), last=F.max(insured)))
         .filter("is_case")
     )
-    bridges = splittable_join(store.filter(is_insured), cases.filter("node < last"), ["source_id"])
+    bridges = lookup_join(store.filter(is_insured), cases.filter("node < last"), ["source_id"])
     components = connected_components(bridges.selectExpr("node AS a", "entity_id AS b"))
     grouped = with_groups(
         splittable_join(cases, components, ["node"], "left"),

@@ -24,10 +24,10 @@ def _splits(ruled: DataFrame) -> DataFrame:
         .groupBy("rule", "trait")
         .agg(*named(customers=F.count("*"), buyers=F.sum("bike_buyer")))
     )
-    totals = counts.filter(F.col("trait") == EVERYONE).selectExpr(
-        "rule", "customers AS all_customers", "buyers AS all_buyers"
+    totals = ruled.groupBy("rule").agg(
+        *named(all_customers=F.count("*"), all_buyers=F.sum("bike_buyer"))
     )
-    difference = "buyers / customers - (all_buyers - buyers) / others"
+    difference = "buyers / customers - try_divide(all_buyers - buyers, others)"
     return (
         counts.join(totals, "rule")
         .withColumn("others", F.expr("all_customers - customers"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.census import monthly_census
 from martwright.operators.integrity import BYTE_RANGE, ColumnRules
-from martwright.operators.joins import at_latest_version, matching, splittable_join
+from martwright.operators.joins import at_latest_version, lookup_join, matching, splittable_join
 from martwright.plans.policies.book import CERTIFICATE, IS_DEPENDANT, IS_INSURED, VERSION
 from martwright.sources.tables import Table
 
@@ -52,7 +52,8 @@ def dependants_with_primaries(members: DataFrame) -> DataFrame:
     primaries = members.filter(IS_INSURED).selectExpr(
         *VERSION, "insrd_id AS primary_id", "struct(person.name, expire_dt) AS insured"
     )
-    paired = splittable_join(dependants, primaries.distinct(), [*VERSION, "primary_id"], "left")
+    keys = [*VERSION, "primary_id"]
+    paired = splittable_join(dependants.distinct(), primaries.distinct(), keys, "left")
     return paired.selectExpr(
         *VERSION,
         "dependant_id",
@@ -70,7 +71,7 @@ def in_force_by_month(
 ) -> DataFrame:
     """Distinct people and certificates in force at the start of each month, per product."""
     products = versions.select(*VERSION, "product_code").distinct()
-    covered = splittable_join(members.filter("insrd_id IS NOT NULL"), products, VERSION)
+    covered = lookup_join(members.filter("insrd_id IS NOT NULL"), products, VERSION)
     # Each row counts once for its person and once for its certificate, so one census gives both.
     periods = covered.selectExpr(
         "product_code",

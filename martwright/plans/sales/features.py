@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from martwright.functions import MONEY_TOTAL, named
 from martwright.functions.dates import DateKey, age_in_years
 from martwright.functions.text import abbreviated, folded, is_code, recode
-from martwright.operators.joins import splittable_join
+from martwright.operators.joins import lookup_join
 from martwright.sources.catalog import CUSTOMERS, PRODUCTS, SALES, TERRITORIES
 from martwright.sources.tables import read_tables
 
@@ -75,12 +75,12 @@ class Warehouse(NamedTuple):
     def read(cls, spark: SparkSession, data_dir: str) -> Warehouse:
         return cls(*read_tables(spark, data_dir, SALES, PRODUCTS, CUSTOMERS, TERRITORIES))
 
+    def regions(self) -> DataFrame:
+        return self.territories.selectExpr("sales_territory_key", "sales_territory_group AS region")
+
     def customers_with_region(self, how: str = "inner") -> DataFrame:
         """Customers with the ``region`` they live in, which need not be where they buy."""
-        regions = self.territories.selectExpr(
-            "sales_territory_key", "sales_territory_group AS region"
-        )
-        return self.customers.join(regions, "sales_territory_key", how)
+        return self.customers.join(self.regions(), "sales_territory_key", how)
 
 
 def income_group(yearly_income: Column) -> Column:
@@ -103,19 +103,21 @@ def product_lines(warehouse: Warehouse) -> DataFrame:
 def qualifying_lines(warehouse: Warehouse, as_of: date | str = AS_OF) -> DataFrame:
     """The product lines of customers with a known territory, with customer and calendar features.
 
-    Repeats and revisions all stay. The small dimensions are joined first, so the only join that
-    needs a shuffle at scale is the one to customers, where a hot customer is split.
+    Repeats and revisions all stay. Products and territories are small, so the only join that needs a
+    shuffle at scale is the one to customers.
     """
-    customers = warehouse.customers_with_region().select(
+    customers = warehouse.customers.select(
         "customer_key",
-        "region",
         *named(
+            home_territory="sales_territory_key",
             age=age_in_years("birth_date", as_of),
             income_group=income_group(F.col("yearly_income")),
         ),
     )
+    regions = warehouse.regions().withColumnRenamed("sales_territory_key", "home_territory")
+    lines = lookup_join(product_lines(warehouse), customers, ["customer_key"])
     ordered = DateKey("order_date_key")
-    return splittable_join(product_lines(warehouse), customers, ["customer_key"]).withColumns(
+    return lines.join(regions, "home_territory").withColumns(
         {"calendar_year": ordered.year, "fiscal_year": ordered.fiscal_year, "month": ordered.month}
     )
 

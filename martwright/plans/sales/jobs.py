@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.functions import MONEY_TOTAL
+from martwright.operators.frequent import heavy_values
 from martwright.plans.sales import estimates, features, reports, totals
 from martwright.plans.sales.features import (
     AS_OF,
@@ -184,7 +185,7 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str, min_share: float = 0.0
     """
     sales, versions, store = read_tables(spark, data_dir, SALES, POLICY_VERSIONS, CASE_STORE)
     return (
-        estimates.heavy_values(sales, ["customer_key", "product_key"], min_share)
-        .union(estimates.heavy_values(versions, ["agent_id"], min_share))
-        .union(estimates.heavy_values(store, ["entity_id"], min_share))
+        heavy_values(sales, ["customer_key", "product_key"], min_share)
+        .union(heavy_values(versions, ["agent_id"], min_share))
+        .union(heavy_values(store, ["entity_id"], min_share))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martwright.functions import MONEY_TOTAL, named
 from martwright.functions.dates import DateKey, year_month
 from martwright.functions.text import first_name_where, folded
-from martwright.operators.joins import splittable_join
+from martwright.operators.joins import lookup_join
 from martwright.operators.ordering import top_per_key
 from martwright.plans.sales.features import Warehouse, qualifying_lines
 from martwright.plans.sales.lines import LINE, NOT_CANCELLED, REVISION
@@ -161,23 +161,26 @@ def feature_coverage(warehouse: Warehouse) -> DataFrame:
     """All sales rows and their amount per fiscal year, by what keeps them out of the feature base."""
     ordered = DateKey("order_date_key")
     products = warehouse.products.selectExpr("product_key", "category_name IS NOT NULL AS categorised")
-    territories = warehouse.territories.selectExpr("sales_territory_key", "true AS placed")
-    customers = warehouse.customers.join(territories, "sales_territory_key", "left").selectExpr(
-        "customer_key", "placed IS NOT NULL AS placed"
+    customers = warehouse.customers.selectExpr(
+        "customer_key", "true AS known", "sales_territory_key AS home_territory"
+    )
+    territories = warehouse.territories.selectExpr(
+        "sales_territory_key AS home_territory", "true AS placed"
     )
-    lines = warehouse.sales.join(products, "product_key", "left")
     fate = first_name_where(
         {
             "bad_date": ~ordered.is_real,
             "unknown_product": F.col("categorised").isNull(),
             "no_category": ~F.col("categorised"),
-            "unknown_customer": F.col("placed").isNull(),
-            "no_territory": ~F.col("placed"),
+            "unknown_customer": F.col("known").isNull(),
+            "no_territory": F.col("placed").isNull(),
         },
         otherwise="included",
     )
     return (
-        splittable_join(lines, customers, ["customer_key"], "left")
+        lookup_join(warehouse.sales, customers, ["customer_key"], "left")
+        .join(territories, "home_territory", "left")
+        .join(products, "product_key", "left")
         .groupBy(*named(fiscal_year=F.when(ordered.is_real, ordered.fiscal_year), fate=fate))
         .agg(*named(row_count=F.count("*"), amount=F.sum("extended_amount")))
     )

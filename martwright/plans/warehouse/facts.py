@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from martwright.functions import named
 from martwright.functions.dates import DateKey
 from martwright.functions.text import first_name_where, folded
-from martwright.operators.joins import splittable_join
+from martwright.operators.joins import lookup_join
 from martwright.operators.ordering import first_per_key
 from martwright.operators.updates import merge_revisions
 from martwright.operators.validity import join_valid_at
@@ -41,7 +41,7 @@ def load_outcomes(warehouse: Warehouse) -> DataFrame:
     }
     rows = warehouse.sales
     for fault, keys in dimensions.items():
-        rows = splittable_join(rows, keys.withColumn(fault, F.lit(False)), keys.columns, "left")
+        rows = lookup_join(rows, keys.withColumn(fault, F.lit(False)), keys.columns, "left")
     own_faults = {"cancelled": ~F.expr(NOT_CANCELLED), "bad_value": declared.columns.any_broken()}
     revisions = rows.select(*ROW_KEY, *declared.date_keys, *dimensions, *named(**own_faults))
 
@@ -73,7 +73,7 @@ def quarantined_rows(sales: DataFrame, outcomes: DataFrame) -> DataFrame:
     faulty = outcomes.filter(~F.col("outcome").isin("loaded", *NOT_FAULTS))
     # Once stored, a short list of faults is known to be small and spares the facts a shuffle.
     reasons = materialize(faulty.select(key, F.col("outcome").alias("reason")))
-    return splittable_join(sales.select("*", key), reasons, ["row_key"]).drop("row_key").distinct()
+    return lookup_join(sales.select("*", key), reasons, ["row_key"]).drop("row_key").distinct()
 
 
 class MergedFacts:

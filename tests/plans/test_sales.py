@@ -4,8 +4,9 @@ from datetime import datetime
 import pyarrow.parquet as pq
 import pytest
 
+from martwright.operators.frequent import heavy_values
 from martwright.plans.sales import duckdb_sql, jobs
-from martwright.plans.sales.estimates import active_customers, heavy_values
+from martwright.plans.sales.estimates import active_customers
 from martwright.plans.sales.totals import GROUP, StoredTotals
 from martwright.sources.catalog import SALES
 from martwright.sources.published import OutputFolder
