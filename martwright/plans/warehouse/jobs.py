@@ -13,7 +13,7 @@ from martwright.functions.sql import register_sql_functions
 from martwright.operators.integrity import column_violations
 from martwright.operators.updates import update_from
 from martwright.plans.sales.features import Warehouse
-from martwright.plans.sales.lines import in_recorded_batches
+from martwright.plans.sales.lines import LINE, in_recorded_batches
 from martwright.plans.warehouse import constraints, customers, exports, facts, matching
 from martwright.plans.warehouse.constraints import WAREHOUSE
 from martwright.session import together
@@ -35,7 +35,7 @@ def sales_fact_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     output = OutputFolder(spark, output_dir)
     warehouse = Warehouse.read(spark, data_dir)
     outcomes = output.publish("sales_load_outcomes", facts.load_outcomes(warehouse))
-    fact_table = output.table("sales_facts", partition_by="order_month")
+    fact_table = output.table("sales_facts", partition_by="order_month", sort_by=LINE)
     together(
         spark,
         lambda: fact_table.replace(facts.loaded_rows(warehouse.sales, outcomes)),

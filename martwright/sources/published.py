@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from functools import partial
 from typing import Any
 
@@ -38,11 +38,19 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 class PublishedTable:
     """A table as of its latest version, optionally partitioned by one integer column.
 
+    The new files of a partition are ordered by ``sort_by``, so that readers can skip within them.
+
     ``notes`` are small values committed together with the rows, such as the last batch applied.
     Each write takes new ones as keyword arguments and keeps the others.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        sort_by: Sequence[str] = (),
+    ) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._versions = Folder(spark, f"{self.path}/_versions")
@@ -52,6 +60,7 @@ class PublishedTable:
         if names:
             self._state = json.loads(self._versions.read_text(names[-1]))
         self.partition_by = self._state.get("partition_by", partition_by)
+        self.sort_by = self._state.get("sort_by", list(sort_by))
 
     @property
     def exists(self) -> bool:
@@ -71,7 +80,12 @@ class PublishedTable:
 
     def arranged(self, rows: DataFrame) -> DataFrame:
         """Gather the rows of each partition into few files, while splitting an oversized one."""
-        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+        if not self.partition_by:
+            return rows
+        gathered = rows.hint("rebalance", self.partition_by)
+        if not self.sort_by:
+            return gathered
+        return gathered.sortWithinPartitions(self.partition_by, *self.sort_by)
 
     def replace(self, rows: DataFrame, **notes: Any) -> PublishedTable:
         return self._write(self.arranged(rows), [], notes)
@@ -136,6 +150,7 @@ class PublishedTable:
         state = {
             "schema": rows.schema.jsonValue(),
             "partition_by": self.partition_by,
+            "sort_by": self.sort_by,
             "folders": kept + added,
             "notes": {**self.notes, **notes},
         }
@@ -152,8 +167,10 @@ class OutputFolder:
         self.spark = spark
         self.path = str(path).rstrip("/") if path else new_folder(spark, "output")
 
-    def table(self, name: str, partition_by: str | None = None) -> PublishedTable:
-        return PublishedTable(self.spark, f"{self.path}/{name}", partition_by)
+    def table(
+        self, name: str, partition_by: str | None = None, sort_by: Sequence[str] = ()
+    ) -> PublishedTable:
+        return PublishedTable(self.spark, f"{self.path}/{name}", partition_by, sort_by)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return its stored rows."""

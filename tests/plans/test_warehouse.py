@@ -6,6 +6,7 @@ from datetime import datetime
 from itertools import product
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -46,6 +47,9 @@ def test_a_rerun_load_stores_each_valid_and_invalid_row_once(spark, scrambled_di
     }
     for name, statement in expected.items():
         assert assert_matches_sql(stored(spark, output_dir, name), scrambled_dir, statement)
+    for file in stored(spark, output_dir, "sales_facts").inputFiles():
+        orders = pq.ParquetFile(file).read()["sales_order_number"].to_pylist()
+        assert "/order_month=" in file and orders == sorted(orders)
 
 
 def test_merging_again_keeps_every_line_whole(spark, scrambled_dir, output_dir):
