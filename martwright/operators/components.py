@@ -35,7 +35,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         proper = edges.filter("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
         edges = materialize(proper.distinct())
         tasks = max(1, math.ceil(edges.count() / edges_per_task))
-        labels = materialize(_label_nodes(edges.repartition(tasks, "a", "b"), step))
+        dealt = edges.repartition(tasks, "a", "b") if tasks > 1 else edges.coalesce(1)
+        labels = materialize(_label_nodes(dealt, step))
         labellings.append(labels)
         if tasks == 1:
             break
@@ -74,10 +75,15 @@ def _propose_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     nodes, hashes = nodes[by_hash], hashes[by_hash]
     left, right = np.argsort(by_hash)[ends].reshape(2, -1)
 
-    leader = np.arange(len(nodes))
+    leader = join_leaders(np.arange(len(nodes)), left, right)
+    yield pa.record_batch({"node": nodes, "label": nodes[leader], "hash": hashes[leader]})
+
+
+def join_leaders(leader: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Merge the sets that the pairs connect. ``leader`` maps each index to the least of its set."""
     while (leader[left] != leader[right]).any():
         lower, higher = np.sort([leader[left], leader[right]], axis=0)
         np.minimum.at(leader, higher, lower)
         while (leader != leader[leader]).any():
             leader = leader[leader]
-    yield pa.record_batch({"node": nodes, "label": nodes[leader], "hash": hashes[leader]})
+    return leader
