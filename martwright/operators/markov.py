@@ -1,13 +1,13 @@
 """Clustering sequences with a mixture of first-order Markov chains (Cadez and others, 2000).
 
 A sequence is described by its steps: how often it went from one state to another, its first state
-counting as a step from null. Fitting makes a few passes over the distinct sequences. Tasks see the
-current model and return step counts, which Spark adds up into the next model.
+counting as a step from null. Fitting makes passes over the distinct sequences. In each, all tasks
+see the same model and return step counts, which are added up into the next model, so the result does
+not depend on how the rows are divided.
 """
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -20,37 +20,33 @@ from pyspark.sql import functions as F
 from martwright.functions import named
 from martwright.operators.joins import splittable_join
 from martwright.session import runs_in_tasks
-from martwright.sources.scratch import materialize
+from martwright.sources.scratch import in_one_task_if_tiny, materialize
 from martwright.sources.tables import literal_rows
 
-log = logging.getLogger(__name__)
-
-# The size bound of a model: the commonest kinds of step get a cell each, and all others share one.
-MAX_CELLS = 200_000
-
 # The count given to a step that a cluster never takes, so that any new sequence can be scored.
 _NEVER = 1e-9
 
 # The origin of a sequence's first step.
 _START = 0
 
-# Each soft pass improves the model on every batch this many times before the batches are added up.
-_SOFT_PASSES = 2
-_UPDATES_PER_SOFT_PASS = 25
-
-# Hard passes end once this share of the sequences stays in its cluster.
+# Hard passes end once the first share of the sequences stays in its cluster. The second will do if
+# that never happens.
 _SETTLED_SHARE = 0.99
-_MAX_HARD_PASSES = 30
+_REQUIRED_SHARE = 0.95
+
+# From this many distinct sequences on, every cluster must reach its minimum share.
+_MANY_SEQUENCES = 1_000
 
-# While the structure is being found, a sequence weighs no more than one of this many steps.
-_FULL_WEIGHT_STEPS = 32
+
+class UnsettledClusters(RuntimeError):
+    """No model was found whose clusters are stable and large enough."""
 
 
 @dataclass(frozen=True)
 class MarkovMixture:
     """A fitted model: ``counts[cell, cluster]`` says how often the cluster takes ``steps[cell]``.
 
-    The last cell has no entry in ``steps`` and stands for every other step.
+    The last cell has no entry in ``steps``. It stands for steps that only new sequences take.
     """
 
     steps: list[tuple[str | None, str]]
@@ -84,26 +80,36 @@ class MarkovMixture:
 
 
 def fit_markov_mixture(
-    steps: DataFrame, sequence: str, clusters: int, min_share: float = 0.02, seed: int = 0
+    steps: DataFrame,
+    sequence: str,
+    clusters: int,
+    min_share: float = 0.02,
+    seed: int = 0,
+    soft_passes: int = 10,
+    max_hard_passes: int = 60,
+    max_kinds: int = 2_000_000,
 ) -> MarkovMixture:
     """Learn ``clusters`` chains from one row per step: sequence, ``from_state`` and ``to_state``.
 
     Passes with soft memberships find the structure. Passes with hard memberships then run until
     nearly every sequence scores best in the cluster that it is counted in. A cluster that falls
     below ``min_share`` of the sequences is given a fresh start, as in k-means.
+
+    Raises ``UnsettledClusters`` rather than return a model that fails either aim. The model has a
+    cell for every kind of step and must fit in a task, so more than ``max_kinds`` are a ``ValueError``.
     """
-    commonest = steps.groupBy("from_state", "to_state").count()
-    commonest = commonest.orderBy(F.desc("count"), "from_state", "to_state").limit(MAX_CELLS)
-    kinds = [(row.from_state, row.to_state) for row in commonest.collect()]
-    patterns = materialize(
-        _encode(steps, sequence, kinds).groupBy("cells").agg(F.count("*").alias("weight"))
-    )
+    distinct = steps.select("from_state", "to_state").distinct()
+    if distinct.count() > max_kinds:
+        raise ValueError(f"there are more than {max_kinds} kinds of step")
+    kinds = [tuple(row) for row in distinct.orderBy("from_state", "to_state").collect()]
+    patterns = _encode(steps, sequence, kinds).groupBy("cells").agg(F.count("*").alias("weight"))
+    patterns = in_one_task_if_tiny(materialize(patterns))
     origins = _origins(kinds)
 
     counts = np.random.default_rng(seed).uniform(0.5, 1.5, (len(origins), clusters))
-    for _ in range(_SOFT_PASSES):
+    for _ in range(soft_passes):
         counts = _add_up(patterns, partial(_soft_counts, counts, origins), counts.shape)
-    return MarkovMixture(kinds, _settle(counts, patterns, origins, min_share))
+    return MarkovMixture(kinds, _settle(counts, patterns, origins, min_share, max_hard_passes))
 
 
 def _encode(steps: DataFrame, sequence: str, kinds: list[tuple[str | None, str]]) -> DataFrame:
@@ -136,20 +142,26 @@ def _origins(kinds: list[tuple[str | None, str]]) -> np.ndarray:
 
 
 def _settle(
-    model: np.ndarray, patterns: DataFrame, origins: np.ndarray, min_share: float
+    model: np.ndarray, patterns: DataFrame, origins: np.ndarray, min_share: float, max_passes: int
 ) -> np.ndarray:
     """Reassign and recount until a model's clusters are confirmed by their own counts."""
-    earlier, counted_from_earlier = model, False
-    for _ in range(_MAX_HARD_PASSES):
+    required_size = min_share if patterns.count() >= _MANY_SEQUENCES else 0
+    earlier, is_candidate, acceptable = model, False, None
+    for done in range(max_passes):
         count_batch = partial(_hard_counts, earlier, model, origins)
         totals = _add_up(patterns, count_batch, (len(model) + 2, model.shape[1]))
-        counts, stayed, everyone = totals[:-2], totals[-2].sum(), totals[-1].sum()
-        if counted_from_earlier and stayed >= _SETTLED_SHARE * everyone:
+        counts, stayed, sizes = totals[:-2], totals[-2].sum(), totals[-1]
+        if is_candidate and stayed >= _SETTLED_SHARE * sizes.sum():
             return earlier
-        earlier, model = model, _revived(counts, np.flatnonzero(origins == _START), min_share)
-        counted_from_earlier = np.array_equal(model, counts)
-    log.warning("sequence clusters had not settled after %d passes", _MAX_HARD_PASSES)
-    return model
+        if is_candidate and stayed >= _REQUIRED_SHARE * sizes.sum():
+            acceptable = earlier
+        # Fresh starts can keep a few sequences from settling, so they end if they are optional.
+        wanted_size = min_share if 2 * done < max_passes else required_size
+        earlier, model = model, _revived(counts, np.flatnonzero(origins == _START), wanted_size)
+        is_candidate = np.array_equal(model, counts) and sizes.min() >= required_size * sizes.sum()
+    if acceptable is None:
+        raise UnsettledClusters(f"the sequence clusters had not settled after {max_passes} passes")
+    return acceptable
 
 
 def _revived(counts: np.ndarray, first_steps: np.ndarray, min_share: float) -> np.ndarray:
@@ -220,13 +232,11 @@ def _log_probabilities(counts: np.ndarray, origins: np.ndarray, smoothing: float
 def _soft_counts(
     counts: np.ndarray, origins: np.ndarray, sequences: _Sequences, weights: np.ndarray
 ) -> np.ndarray:
-    """Improve the model on one batch several times, which saves that many passes over the table."""
-    weights = weights * np.minimum(1, _FULL_WEIGHT_STEPS / sequences.lengths)
-    for _ in range(_UPDATES_PER_SOFT_PASS):
-        scores = sequences.score(_log_probabilities(counts, origins, smoothing=0.1))
-        odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-        counts = sequences.count(odds * (weights / odds.sum(axis=1))[:, None], len(counts))
-    return counts
+    """Step counts by each cluster's chance. Every sequence has one vote, shared among its steps."""
+    scores = sequences.score(_log_probabilities(counts, origins, smoothing=0.01))
+    odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+    votes = weights / sequences.lengths / odds.sum(axis=1)
+    return sequences.count(odds * votes[:, None], len(counts))
 
 
 def _hard_counts(

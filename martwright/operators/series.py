@@ -19,9 +19,6 @@ TREND_MEMORY = 0.95
 # Each month ahead keeps this share of the previous month's growth.
 TREND_DAMPING = 0.97
 
-# No month is learned from as more than this many times the upper quartile of its series.
-FREAK_MONTH = 4
-
 
 def latest(rows: DataFrame, month: str) -> Column:
     """The latest month of the whole table, as a subquery."""
@@ -51,16 +48,11 @@ def forecast(history: DataFrame, series: str, pool: str, horizon: int) -> DataFr
 
     ``history`` has a ``value`` for every ``month`` of a series. The model is a damped linear trend
     per series times a seasonal factor. One series is usually too thin to show its own seasons, so
-    all series of a ``pool`` share the factors. Forecasts are never negative.
+    all series of a ``pool`` share the factors. Every month is learned from at its full size, and
+    forecasts are never negative.
     """
-    whole_series = Window.partitionBy(pool, series)
-    busy_month = F.percentile(F.when(F.col("value") > 0, F.col("value")), 0.75).over(whole_series)
-    history = history.withColumns(
-        {
-            "value": F.least("value", FREAK_MONTH * busy_month),
-            "age": F.max("month").over(whole_series) - F.col("month"),
-        }
-    )
+    last_month = F.max("month").over(Window.partitionBy(pool, series))
+    history = history.withColumn("age", last_month - F.col("month"))
     factors = _seasonal_factors(history, series, pool)
 
     def with_factor(rows: DataFrame) -> DataFrame:

@@ -49,8 +49,8 @@ CATEGORIES = {
 # The trait that all customers have. Its weight is the intercept.
 EVERYONE = "everyone"
 
-# The size bound of a model. Rarer traits than these carry no weight.
-MAX_TRAITS = 1_000
+# CountVectorizer keeps only its commonest terms unless told otherwise; every trait gets a weight.
+_ALL_TRAITS = 2**31 - 1
 
 # Held-out quality is measured on probabilities in this many equal bands.
 _BANDS = 10_000
@@ -115,7 +115,7 @@ class BuyerModel:
             prior.selectExpr("int(id)", f"array('{EVERYONE}')")
         )
         vectorizer = CountVectorizer(
-            inputCol="traits", outputCol="features", binary=True, vocabSize=MAX_TRAITS
+            inputCol="traits", outputCol="features", binary=True, vocabSize=_ALL_TRAITS
         ).fit(examples)
         regression = LogisticRegression(labelCol="bike_buyer", regParam=0.02, maxIter=50, tol=1e-4)
         fitted = regression.fit(vectorizer.transform(examples))

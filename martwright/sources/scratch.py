@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.sources.files import resolve
 
+# Rows of fewer bytes than this cost more to shuffle than to process in one task.
+_TINY_BYTES = 1 << 20
+
 _scope: ContextVar[list[_Intermediate] | None] = ContextVar("intermediates", default=None)
 
 
@@ -59,6 +62,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(written.url)
 
 
+def in_one_task_if_tiny(rows: DataFrame) -> DataFrame:
+    """Put stored rows in one partition if their files are tiny; grouping them then needs no shuffle."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return rows.coalesce(1) if size < _TINY_BYTES else rows
+
+
 @contextmanager
 def intermediates() -> Iterator[None]:
     """Remove what ``materialize`` writes inside the block as soon as the block ends."""
