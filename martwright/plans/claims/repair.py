@@ -24,7 +24,7 @@ Patch = DataFrame | Iterable[tuple[str, str]]
 
 
 class StoredClaims:
-    """The claims table. Until a patch has been committed, it is the extract itself.
+    """The claims as last patched, together with those of the extract that have arrived since.
 
     Each committed patch publishes the whole table, with ``updated`` marking the claims it touched.
     Every attempt, committed or not, is added to ``patch_log``.
@@ -34,9 +34,15 @@ class StoredClaims:
         self._output = output
         self._table = output.table("claims")
         self._extract = extract.withColumn("updated", F.lit(False))
+        self._opened_version = self._table.version
 
     def read(self) -> DataFrame:
-        return self._table.read() if self._table.exists else self._extract
+        if not self._table.exists:
+            return self._extract
+        stored = self._table.read()
+        if self._table.version > self._opened_version:
+            return stored
+        return stored.unionByName(self._extract.join(stored, "claim_id", "left_anti"))
 
     def apply(self, patch: Patch, expected_rows: int | None) -> GuardedUpdate:
         """Give every claim of a patched form its number, if that makes ``expected_rows`` claims.
