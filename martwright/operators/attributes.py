@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import reduce
-from operator import or_
+from operator import mul, or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +16,9 @@ from martwright.sources.scratch import materialize
 # The most rows of one entity that a task gathers in memory.
 GATHER_LIMIT = 10_000
 
+# The most combinations of one entity that are made in one place.
+EXPAND_LIMIT = 50_000
+
 
 class Attribute(NamedTuple):
     """The rows that hold an attribute, the column with its value, and whether it must be there."""
@@ -26,43 +29,82 @@ class Attribute(NamedTuple):
 
 
 def attributes_to_columns(
-    rows: DataFrame, key: str, attributes: Mapping[str, Attribute], gather_limit: int = GATHER_LIMIT
+    rows: DataFrame,
+    key: str,
+    attributes: Mapping[str, Attribute],
+    gather_limit: int = GATHER_LIMIT,
+    expand_limit: int = EXPAND_LIMIT,
 ) -> DataFrame:
     """One row per entity and combination of its attribute rows, exact repeats included.
 
     An entity that lacks a required attribute is dropped, and a missing optional one gives null. The
     first attribute must be required.
 
-    The result equals that of one join per attribute, but costs a counting pass and one shuffle
-    however many attributes there are. Only entities with more than ``gather_limit`` rows go through
-    actual joins, which can spill and split.
+    The result equals that of one join per attribute, but costs one shuffle of the values however many
+    attributes there are. A pass over the keys alone first finds the entities that are too large for
+    that. Those with more than ``expand_limit`` combinations are expanded in parts, by many tasks.
+    Those with more than ``gather_limit`` rows go through actual joins, which can spill and split.
     """
     if not next(iter(attributes.values())).required:
         raise ValueError("the first attribute must be required")
     rows = rows.filter(reduce(or_, (attribute.rows for attribute in attributes.values())))
-    crowded = rows.groupBy(key).count().filter(F.col("count") > gather_limit).select(key)
-    if crowded.isEmpty():
-        return _by_gathering(rows, key, attributes)
-    crowded = materialize(crowded)
-    usual_rows = splittable_join(rows, crowded, [key], "left_anti")
-    crowded_rows = materialize(splittable_join(rows, crowded, [key], "left_semi"))
-    return _by_gathering(usual_rows, key, attributes).unionByName(
-        _by_joining(crowded_rows, key, attributes)
+    sizes = (F.greatest(F.count_if(attribute.rows), F.lit(1.0)) for attribute in attributes.values())
+    large = materialize(
+        rows.groupBy(key)
+        .agg((F.count("*") > gather_limit).alias("_crowded"), reduce(mul, sizes).alias("_combinations"))
+        .filter(F.col("_crowded") | (F.col("_combinations") > expand_limit))
+    )
+    if large.isEmpty():
+        return _expanded(_gathered(rows, key, attributes), attributes)
+    usual = _gathered(splittable_join(rows, large, [key], "left_anti"), key, attributes)
+    large_rows = materialize(splittable_join(rows, large, [key]))
+    prolific = _gathered(large_rows.filter("NOT _crowded"), key, attributes)
+    return (
+        _expanded(usual, attributes)
+        .unionByName(_expanded_in_parts(prolific, key, attributes, expand_limit))
+        .unionByName(_by_joining(large_rows.filter("_crowded"), key, attributes))
     )
 
 
-def _by_gathering(rows: DataFrame, key: str, attributes: Mapping[str, Attribute]) -> DataFrame:
+def _gathered(rows: DataFrame, key: str, attributes: Mapping[str, Attribute]) -> DataFrame:
     # collect_list skips nulls, so each value is wrapped to let a null value count as present.
-    combined = rows.groupBy(key).agg(
+    return rows.groupBy(key).agg(
         *(
-            F.collect_list(F.when(attribute.rows, F.array(attribute.value))).alias(name)
+            F.flatten(F.collect_list(F.when(attribute.rows, F.array(attribute.value)))).alias(name)
             for name, attribute in attributes.items()
         )
     )
+
+
+def _expanded(gathered: DataFrame, attributes: Mapping[str, Attribute]) -> DataFrame:
     for name, attribute in attributes.items():
         explode = F.explode if attribute.required else F.explode_outer
-        combined = combined.withColumn(name, explode(F.flatten(name)))
-    return combined
+        gathered = gathered.withColumn(name, explode(name))
+    return gathered
+
+
+def _expanded_in_parts(
+    gathered: DataFrame, key: str, attributes: Mapping[str, Attribute], part_size: int
+) -> DataFrame:
+    """Number each entity's combinations, deal out ranges of numbers, and read a number as positions.
+
+    The lists are sorted, so that a task that runs again gives each number the same combination.
+    """
+    total, values = F.lit(1).cast("long"), []
+    for name, attribute in attributes.items():
+        size = F.greatest(F.size(name), F.lit(0 if attribute.required else 1))
+        position = F.call_function("div", F.col("_number"), total) % size
+        values.append(F.get(name, position.cast("int")).alias(name))
+        total = total * size
+    firsts = F.when(total > 0, F.sequence(F.lit(0), total - 1, F.lit(part_size)))
+    tasks = int(gathered.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        gathered.withColumns({name: F.sort_array(name) for name in attributes})
+        .withColumn("_first", F.explode(firsts))
+        .repartition(tasks, key, "_first")
+        .withColumn("_number", F.explode(F.sequence("_first", F.least(F.col("_first") + part_size, total) - 1)))
+        .select(key, *values)
+    )
 
 
 def _by_joining(rows: DataFrame, key: str, attributes: Mapping[str, Attribute]) -> DataFrame:
