@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +23,9 @@ COLLATIONS = {
     "turkish": "tr_CI",
 }
 
+# The Arabic vowel signs and marks, each with a private-use character to stand in for it.
+_ARABIC_MARKS = {mark: 0xF0000 + mark for mark in (*range(0x064B, 0x0660), 0x0670)}
+
 
 def folded(text: ColumnOrName) -> Column:
     """The form in which text is matched: upper case without trailing spaces.
@@ -46,6 +51,21 @@ def in_language(text: ColumnOrName, language: str) -> Column:
     return F.collate(F.rtrim(text), COLLATIONS[language])
 
 
+def with_arabic_marks(text: ColumnOrName) -> Column:
+    """The text in canonical order, with its vowel signs turned into characters that no collation skips.
+
+    The Arabic collation ranks these signs with case, so ignoring case would ignore them too. Spark
+    has no Unicode normalisation of its own.
+    """
+
+    @F.arrow_udf("string")
+    def spell_out(texts: pa.Array) -> pa.Array:
+        decomposed = (text and unicodedata.normalize("NFD", text) for text in texts.to_pylist())
+        return pa.array([text and text.translate(_ARABIC_MARKS) for text in decomposed], pa.string())
+
+    return spell_out(text)
+
+
 def cut(text: ColumnOrName, width: int) -> Column:
     """The text as a column declared ``width`` characters wide would store it."""
     return F.substring(text, 1, width)

@@ -36,7 +36,8 @@ def xml_children(document: ColumnOrName, children: Sequence[str]) -> Column:
     """A struct of the ``root`` name and all text inside the first child of each given name.
 
     An absent child is null and an empty one is empty text. For a null or malformed document every
-    field is null. External entities are never fetched.
+    field is null. External entities are never fetched. As in XPath, an element in a namespace is not
+    the element of that plain name: it is called ``{namespace}name``.
     """
     names = ["root", *children]
     arrow_type = pa.struct([(name, pa.string()) for name in names])

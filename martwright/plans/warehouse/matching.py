@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.text import COLLATIONS, folded, in_language, null_if_blank
+from martwright.functions.text import COLLATIONS, folded, in_language, null_if_blank, with_arabic_marks
 from martwright.operators.integrity import with_groups
 
 
@@ -36,6 +36,8 @@ def equal_descriptions(products: DataFrame) -> DataFrame:
         in_language(F.when(F.col("language") == language, F.col("description")), language)
         for language in COLLATIONS
     ]
+    arabic = F.when(F.col("language") == "arabic", F.col("description"))
+    keys.append(in_language(with_arabic_marks(arabic), "arabic"))
     return with_groups(descriptions, "product_key", keys, min_size=1).select(
         "language", "product_key", "group_key", "group_size"
     )
