@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions import ColumnOrName, as_column
 
-# Fiscal year N runs from July of N - 1 to June of N.
+# Unless a job is told otherwise, fiscal year N runs from July of N - 1 to June of N.
 FISCAL_YEAR_FIRST_MONTH = 7
 
 # The days up to the 31st that no year has, written mmdd.
@@ -32,10 +32,15 @@ def real_day_sql(key: str) -> str:
 class DateKey:
     """The calendar attributes of an integer column written yyyymmdd.
 
-    The parts are plain digits of the key, and mean something only where ``is_real`` holds.
+    The parts are plain digits of the key, and mean something only where ``is_real`` holds. A fiscal
+    year starts in ``first_month`` and is named after the calendar year in which it ends.
     """
 
-    def __init__(self, column: str) -> None:
+    def __init__(self, column: str, first_month: int = FISCAL_YEAR_FIRST_MONTH) -> None:
+        if first_month not in range(1, 13):
+            raise ValueError("a fiscal year must start in a month from 1 to 12")
+        # The month from which a calendar year belongs to the next fiscal year; 13 is never.
+        self._turn = first_month if first_month > 1 else 13
         self._key = f"`{column}`"
         self._year = f"int({self._key} div 10000)"
         self._month = f"int({self._key} div 100 % 100)"
@@ -59,7 +64,7 @@ class DateKey:
 
     @property
     def fiscal_year(self) -> Column:
-        return F.expr(f"{self._year} + int({self._month} >= {FISCAL_YEAR_FIRST_MONTH})")
+        return F.expr(f"{self._year} + int({self._month} >= {self._turn})")
 
     @property
     def has_eight_digits(self) -> Column:
@@ -76,7 +81,7 @@ class DateKey:
 
     def in_fiscal_year(self, fiscal_year: int | str) -> Column:
         """A range test on the key itself, which Parquet can use to skip data."""
-        end = int(fiscal_year) * 10000 + FISCAL_YEAR_FIRST_MONTH * 100
+        end = int(fiscal_year) * 10000 + self._turn * 100
         return F.expr(f"{self._key} >= {end - 10000} AND {self._key} < {end}")
 
 

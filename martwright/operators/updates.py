@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions import ColumnOrName, as_column
-from martwright.operators.joins import lookup_join, splittable_join
+from martwright.operators.joins import splittable_join
 from martwright.operators.ordering import first_per_key
+from martwright.sources.keyed import KeyedTable
 from martwright.sources.published import PublishedTable
 from martwright.sources.scratch import intermediates, materialize
 
@@ -67,7 +68,7 @@ def first_deliveries(arrivals: DataFrame, key: str, *seen: PublishedTable) -> Da
         # Ids mostly rise with time, so their range lets Parquet skip nearly all of a long history.
         low, high = arrivals.agg(F.min(key), F.max(key)).first()
         known = reduce(DataFrame.union, stored).filter(F.col(key).between(low, high))
-        arrivals = lookup_join(arrivals, known, [key], "left_anti")
+        arrivals = splittable_join(arrivals, known, [key], "left_anti")
     return arrivals.dropDuplicates([key])
 
 
@@ -77,13 +78,12 @@ def newer_revisions(
     """Each key's highest arriving revision, unless ``stored`` has it or a higher one.
 
     The struct ``replaced`` holds the key's highest stored row, or null for a new key. ``stored`` is
-    cut down to the arriving keys first, so for a small batch it is scanned but not shuffled.
+    shuffled, so it should be cut down to about the arriving keys first.
     """
     newest_first = [F.desc(revision)]
     newest = first_per_key(arrivals, keys, newest_first)
-    affected = stored.join(arrivals.select(*keys).distinct(), list(keys), "left_semi")
     values = [column for column in stored.columns if column not in keys]
-    current = first_per_key(affected, keys, newest_first).select(
+    current = first_per_key(stored, keys, newest_first).select(
         *keys, F.struct(*values).alias("replaced")
     )
     return newest.join(current, list(keys), "left").filter(
@@ -129,23 +129,38 @@ def merge_aggregates(
 
 
 def merge_revisions(
-    table: PublishedTable, arrivals: DataFrame, keys: Sequence[str], revision: str
+    table: PublishedTable, index: KeyedTable, arrivals: DataFrame, keys: Sequence[str], revision: str
 ) -> None:
     """Keep the highest revision of each key in a partitioned table, in one commit.
 
+    ``index`` lists the partitions that each value of one of the keys has been in, so a batch opens
+    only those. It is written before the table: a stop in between leaves a needless entry, never a
+    missing one.
+
     Only partitions that a row enters or leaves are rewritten. The replaced keys are stored first, so
     when they are few Spark broadcasts them and the rows that stay are never shuffled.
     """
     partition = table.partition_by
+
+    def note_places(rows: DataFrame) -> None:
+        index.append(rows.select(index.key, partition).distinct())
+
     if not table.exists:
+        note_places(arrivals)
         table.replace(first_per_key(arrivals, keys, [F.desc(revision)]))
         return
+    if not index.table.exists:
+        note_places(table.read())
     with intermediates():
-        stored = table.read().select(*keys, revision, partition)
+        arriving = materialize(arrivals.select(*keys).distinct())
+        places = _partitions_in(index.rows_for(arriving.select(index.key)).select(partition))
+        stored = table.read_partitions(places).select(*keys, revision, partition)
+        stored = stored.join(arriving, list(keys), "left_semi")
         changes = materialize(newer_revisions(arrivals, stored, keys, revision))
         replaced = changes.filter("replaced IS NOT NULL").select(*keys, f"replaced.{partition}")
         replaced = materialize(replaced)
         if touched := _partitions_in(changes.select(partition).union(replaced.select(partition))):
             kept = table.read_partitions(touched).join(replaced, list(keys), "left_anti")
             merged = kept.unionByName(table.arranged(changes.drop("replaced")))
+            note_places(changes)
             table.replace_partitions(merged.select(*arrivals.columns), touched)

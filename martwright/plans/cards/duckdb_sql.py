@@ -43,6 +43,8 @@ WHERE party_id_list IS NULL AND role = 'INSURED' AND party_id IS NOT NULL
 
 _ISSUED = f"(SELECT * FROM {VERSIONS} JOIN {PRODUCTS} USING (product_code) WHERE detail IS NOT NULL)"
 
+_ANY_VERSION = "v.certificate_number = r.certificate_number"
+
 _ROSTER_CANDIDATES = f"""(
 WITH pairs AS (
     SELECT request_id, m.*, v.group_name, v.master_number,
@@ -55,7 +57,7 @@ WITH pairs AS (
            CASE WHEN role = 'INSURED' AND product_type = 'GLOBAL' THEN v.detail.orig_dt END AS since
     FROM ({REQUEST_PARTIES}) r
     JOIN {MEMBERS} m ON m.certificate_number = r.certificate_number AND m.party_id = r.party_id
-    JOIN {_ISSUED} v ON v.certificate_number = r.certificate_number
+    JOIN {_ISSUED} v ON {_ANY_VERSION}
     WHERE m.person IS NOT NULL AND m.insrd_id IS NOT NULL)
 SELECT DISTINCT request_id, p.party_id, p.certificate_number, p.seq_nbr AS sequence_number,
        ext_id AS external_id, p.insrd_id AS insured_id,
@@ -226,6 +228,8 @@ FROM (
     LEFT JOIN ({AGENT_CARD_BLOCK}) USING (agent_id))
 """
 
+ID_CARDS_BY_OWN_VERSION = ID_CARDS.replace(_ANY_VERSION, f"{_ANY_VERSION} AND v.seq_nbr = m.seq_nbr")
+
 CARD_REQUEST_OUTCOMES = f"""
 SELECT request_id,
        CASE WHEN certificate_number IS NULL THEN 'no_certificate'
@@ -238,3 +242,15 @@ FROM {_REQUESTS}
 LEFT JOIN (SELECT request_id, count(*) AS cards, count(*) FILTER (NOT can_send_id_card) AS held
            FROM ({ID_CARDS}) GROUP BY request_id) USING (request_id)
 """
+
+CERTIFICATE_SUMMARIES = f"""
+SELECT certificate_number, count(DISTINCT seq_nbr) AS version_count, max(seq_nbr) AS latest_sequence,
+       count(DISTINCT master_number) FILTER (master_number <> certificate_number) AS master_count,
+       count(DISTINCT product_code) FILTER (product_code IN (SELECT product_code FROM {PRODUCTS}))
+           AS product_count,
+       count(DISTINCT agent_id) FILTER (agent_id IN (SELECT agent_id FROM agents)) AS agent_count,
+       count(DISTINCT party_id) AS party_count, count(DISTINCT insrd_id) AS person_count
+FROM (SELECT certificate_number, seq_nbr, master_number, product_code, agent_id FROM {VERSIONS}
+      UNION ALL BY NAME SELECT certificate_number, party_id, insrd_id FROM {MEMBERS})
+GROUP BY certificate_number
+"""

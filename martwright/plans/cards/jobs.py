@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.functions.sql import register_sql_functions
-from martwright.functions.text import is_code
+from martwright.functions.text import fold, is_code
 from martwright.operators.joins import not_matching
 from martwright.plans.cards import printing, roster, terms
 from martwright.plans.cards.agents import agent_blocks
 from martwright.plans.cards.requests import bad_lists, list_items, requested_parties, screened
-from martwright.plans.cards.sources import CardSources
+from martwright.plans.cards.sources import CardSources, PolicyBook, certificate_summaries
 from martwright.plans.policies.book import (
     CERTIFICATE,
     keyed_members,
@@ -24,6 +24,7 @@ from martwright.sources.catalog import (
     POLICY_PRODUCTS,
     POLICY_VERSIONS,
 )
+from martwright.sources.keyed import BUCKETS
 from martwright.sources.published import OutputFolder
 from martwright.sources.scratch import materialize
 from martwright.sources.tables import literal_rows, read_tables
@@ -34,6 +35,18 @@ def _versions_and_products(spark: SparkSession, data_dir: str) -> tuple[DataFram
     return keyed_versions(versions), keyed_products(products)
 
 
+def policy_book_publish(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int = BUCKETS
+) -> DataFrame:
+    """Publish the policy tables as a book keyed for lookup, and summarise each stored certificate.
+
+    Given ``output_dir`` as their ``book_dir``, the card jobs serve a certificate from one of the
+    ``buckets`` instead of scanning the extracts. A rerun replaces the book whole or not at all.
+    """
+    book = PolicyBook.publish(data_dir, OutputFolder(spark, output_dir), buckets)
+    return certificate_summaries(book.whole())
+
+
 def id_cards(
     spark: SparkSession,
     data_dir: str,
@@ -42,33 +55,53 @@ def id_cards(
     party_ids: str | None = None,
     requests: DataFrame | None = None,
     match_sequence: bool = False,
+    book_dir: str | None = None,
 ) -> DataFrame:
     """Produce the 51 printed fields of the ID cards for a table of requests.
 
     The requests are ``requests``, or one request for ``certificate`` with an optional
     comma-separated ``party_ids``, or else the whole request extract. Cards are stored in
     ``id_cards``, and requests that cannot be served in ``rejected_requests``. ``match_sequence`` also
-    serves certificates whose group name or original date changed between versions.
+    serves certificates whose group name or original date changed between versions. With ``book_dir``
+    the policy tables come from the book published there.
     """
     if certificate is not None and requests is None:
         ddl = "request_id bigint, cert_nbr string, party_id_list string"
-        requests = literal_rows(spark, [(1, certificate, party_ids)], ddl)
+        requests = literal_rows(spark, [(1, certificate, party_ids)], ddl).coalesce(1)
     elif certificate is not None or party_ids is not None:
         raise ValueError("give either requests, or a certificate with optional party_ids")
     elif requests is None:
         requests = CARD_REQUESTS.read(spark, data_dir)
-    sources, agents = CardSources.read(spark, data_dir), AGENTS.read(spark, data_dir)
-    served = printing.serve(sources, agents, screened(requests), match_sequence)
+    book = PolicyBook.open(OutputFolder(spark, book_dir)) if book_dir else CardSources.read(spark, data_dir)
+    served = printing.serve(book, screened(requests), match_sequence)
     stored = OutputFolder(spark, output_dir).publish_all(
         id_cards=served.cards, rejected_requests=served.rejects
     )
     return stored["id_cards"]
 
 
+def id_cards_by_own_version(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    certificate: str | None = None,
+    party_ids: str | None = None,
+    requests: DataFrame | None = None,
+    book_dir: str | None = None,
+) -> DataFrame:
+    """Produce the ID cards with each primary looked up only on their own certificate version.
+
+    A group that was renamed between versions is then served. All else is as in ``id_cards``.
+    """
+    return id_cards(
+        spark, data_dir, output_dir, certificate, party_ids, requests, match_sequence=True, book_dir=book_dir
+    )
+
+
 def card_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every card request: served, empty or rejected, and how many cards are held."""
-    requests, agents = read_tables(spark, data_dir, CARD_REQUESTS, AGENTS)
-    return printing.request_outcomes(CardSources.read(spark, data_dir), agents, screened(requests))
+    requests = screened(CARD_REQUESTS.read(spark, data_dir))
+    return printing.request_outcomes(CardSources.read(spark, data_dir), requests)
 
 
 def split_party_lists(
@@ -117,16 +150,28 @@ def card_member_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def certificate_terms(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, certificate: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    certificate: str | None = None,
+    book_dir: str | None = None,
 ) -> DataFrame:
     """Give the terms of every version of one certificate, or of all certificates.
 
     A certificate with two sets of terms for one version is left out and stored in
-    ``rejected_certificates``.
+    ``rejected_certificates``. With ``book_dir`` the versions come from the book published there.
     """
-    versions, products = _versions_and_products(spark, data_dir)
-    if certificate is not None:
-        versions = versions.filter(is_code("cert_nbr", certificate))
+    if book_dir:
+        book = PolicyBook.open(OutputFolder(spark, book_dir))
+        products = book.products()
+        if certificate is None:
+            versions = book.versions.read()
+        else:
+            versions = book.versions.rows_for(literal_rows(spark, [(fold(certificate),)], "key string"))
+    else:
+        versions, products = _versions_and_products(spark, data_dir)
+        if certificate is not None:
+            versions = versions.filter(is_code("cert_nbr", certificate))
     candidates = terms.version_terms(versions, products)
     output = OutputFolder(spark, output_dir)
     rejected = output.publish("rejected_certificates", terms.conflicting_terms(candidates))

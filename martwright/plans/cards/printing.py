@@ -14,10 +14,10 @@ from martwright.operators.integrity import with_groups
 from martwright.operators.joins import matching, splittable_join
 from martwright.plans.cards import roster, terms
 from martwright.plans.cards.agents import agent_blocks
-from martwright.plans.cards.sources import CardSources
+from martwright.plans.cards.sources import CardSources, PolicyBook
 from martwright.plans.policies.book import CERTIFICATE, IS_INSURED
 from martwright.session import together
-from martwright.sources.scratch import materialize
+from martwright.sources.scratch import in_one_task_if_tiny, materialize
 
 # The care network requires member ids of exactly this many digits.
 MEMBER_ID_WIDTH = 11
@@ -131,23 +131,23 @@ class Served(NamedTuple):
     rejects: DataFrame
 
 
-def serve(
-    sources: CardSources, agents: DataFrame, requests: DataFrame, match_sequence: bool = False
-) -> Served:
+def _stored(rows: DataFrame) -> DataFrame:
+    return in_one_task_if_tiny(materialize(rows))
+
+
+def serve(book: CardSources | PolicyBook, requests: DataFrame, match_sequence: bool = False) -> Served:
     """Make the cards for screened requests. A faulty request never affects another."""
-    if sources.far_exceed(requests):
-        sources = sources.narrowed(requests)
-        agents = matching(agents, sources.versions, ["agent_id"])
+    sources = book.for_requests(requests)
     candidates, variants = together(
-        agents.sparkSession,
-        lambda: materialize(roster.candidate_roster(sources, requests, match_sequence)),
-        lambda: materialize(terms.version_variants(sources.versions, sources.products)),
+        requests.sparkSession,
+        lambda: _stored(roster.candidate_roster(sources, requests, match_sequence)),
+        lambda: _stored(terms.version_variants(sources.versions, sources.products)),
     )
     usable = requests.filter("reason IS NULL")
     conflicting = matching(usable, roster.conflicts(candidates), ["request_id"]).unionByName(
         matching(usable, variants.filter("size(terms) > 1"), [CERTIFICATE])
     )
-    rejects = materialize(
+    rejects = _stored(
         conflicting.withColumn("reason", F.lit("key_conflict"))
         .unionByName(requests.filter("reason IS NOT NULL"))
         .distinct()
@@ -155,7 +155,8 @@ def serve(
 
     members = member_fields(sources, roster.without_requests(candidates, rejects))
     opted_out = F.col("honours_opt_out") & (F.col("id_card_indicator") == 0)
-    cards = splittable_join(members, version_fields(variants, agents), _CARD_VERSION).withColumns(
+    versions = version_fields(variants, sources.agents)
+    cards = splittable_join(members, versions, _CARD_VERSION).withColumns(
         {
             "network_effective_date": card_date(F.greatest("effective_date", "network_from")),
             "can_send_id_card": F.coalesce(~opted_out, F.lit(True)),
@@ -164,14 +165,14 @@ def serve(
     return Served(cards.select("request_id", *CARD_FIELDS), rejects)
 
 
-def request_outcomes(sources: CardSources, agents: DataFrame, requests: DataFrame) -> DataFrame:
+def request_outcomes(sources: CardSources, requests: DataFrame) -> DataFrame:
     """The ``outcome`` of every screened request, with its cards and how many are held back.
 
     Requests for the same certificate and list are served once, so a large group that is asked for
     again and again is not multiplied out just to be counted.
     """
     alike = materialize(with_groups(requests, "request_id", [CERTIFICATE, "party_id_list"], min_size=1))
-    served = serve(sources, agents, alike.filter("request_id = group_key"))
+    served = serve(sources, alike.filter("request_id = group_key"))
     counts = served.cards.groupBy("request_id").agg(
         *named(card_count=F.count("*"), held_count=F.count_if(~F.col("can_send_id_card")))
     )

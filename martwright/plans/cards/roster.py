@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions import named
-from martwright.operators.joins import lookup_join, not_matching, splittable_join
+from martwright.operators.joins import matching, not_matching, splittable_join
 from martwright.plans.cards.requests import requested_parties
 from martwright.plans.cards.sources import CardSources
 from martwright.plans.cards.terms import issued_versions
@@ -46,7 +46,8 @@ def candidate_roster(
         f"WHEN {IS_DEPENDANT} THEN array('dependant') END"
     )
     members = (
-        sources.members.dropna(subset=["party_id", "insrd_id", "person"])
+        matching(sources.members, requests, [CERTIFICATE])
+        .dropna(subset=["party_id", "insrd_id", "person"])
         .withColumn("way", F.explode(ways))
         .withColumn("on_version", on_version)
     )
@@ -66,7 +67,7 @@ def candidate_roster(
     )
     has_rivals = F.expr("differs OR (partly_dated AND first_cover IS DISTINCT FROM effect_dt)")
     entries = (
-        lookup_join(members, _placements(sources, on_version), _PLACEMENT)
+        splittable_join(members, _placements(sources, on_version), _PLACEMENT)
         .withColumn("entry", entry)
         .groupBy(*VERSION, "party_id")
         .agg(

@@ -20,6 +20,7 @@ from martwright.plans.sales.features import (
     feature_base,
     model_series,
 )
+from martwright.plans.sales.fiscal import FROM_JULY, FiscalYears
 from martwright.sources.catalog import CUSTOMERS
 from martwright.sources.published import OutputFolder
 from martwright.sources.scratch import materialize
@@ -48,9 +49,10 @@ def basket_frequent_itemsets(
     fiscal_year: int | str = BASKET_FISCAL_YEAR,
     min_baskets: int = MIN_BASKETS,
     min_support: float = MIN_SUPPORT,
+    fiscal: FiscalYears = FROM_JULY,
 ) -> DataFrame:
     """Find the sets of up to three models that are often bought in one order."""
-    lines = baskets.model_lines(Warehouse.read(spark, data_dir), fiscal_year)
+    lines = baskets.model_lines(Warehouse.read(spark, data_dir, fiscal), fiscal_year)
     return baskets.frequent_models(lines, min_baskets, min_support)
 
 
@@ -61,9 +63,10 @@ def basket_association_rules(
     min_baskets: int = MIN_BASKETS,
     min_support: float = MIN_SUPPORT,
     min_confidence: float = 0.25,
+    fiscal: FiscalYears = FROM_JULY,
 ) -> DataFrame:
     """Mine the rules that say which model is bought together with one or two others."""
-    lines = baskets.model_lines(Warehouse.read(spark, data_dir), fiscal_year)
+    lines = baskets.model_lines(Warehouse.read(spark, data_dir, fiscal), fiscal_year)
     return baskets.model_rules(lines, min_baskets, min_support, min_confidence)
 
 
@@ -73,17 +76,21 @@ def basket_recommendations(
     fiscal_year: int | str = BASKET_FISCAL_YEAR,
     min_baskets: int = MIN_BASKETS,
     count: int = 3,
+    fiscal: FiscalYears = FROM_JULY,
 ) -> DataFrame:
     """Recommend to each customer the models that others bought together with theirs."""
-    lines = baskets.model_lines(Warehouse.read(spark, data_dir), fiscal_year)
+    lines = baskets.model_lines(Warehouse.read(spark, data_dir, fiscal), fiscal_year)
     return baskets.recommendations(lines, min_baskets, count)
 
 
 def basket_transitions(
-    spark: SparkSession, data_dir: str, fiscal_year: int | str = BASKET_FISCAL_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    fiscal_year: int | str = BASKET_FISCAL_YEAR,
+    fiscal: FiscalYears = FROM_JULY,
 ) -> DataFrame:
     """Count which model follows which within an order, the statistics behind sequence mining."""
-    return baskets.transitions(baskets.model_lines(Warehouse.read(spark, data_dir), fiscal_year))
+    return baskets.transitions(baskets.model_lines(Warehouse.read(spark, data_dir, fiscal), fiscal_year))
 
 
 def basket_sequence_clusters(
@@ -93,13 +100,14 @@ def basket_sequence_clusters(
     fiscal_year: int | str = BASKET_FISCAL_YEAR,
     clusters: int = 4,
     refit: bool = True,
+    fiscal: FiscalYears = FROM_JULY,
 ) -> DataFrame:
     """Cluster a fiscal year's orders by the sequence in which their models were added.
 
     The model is stored as ``sequence_model``. With ``refit`` off, the orders are assigned by the
     stored model instead, which is how new orders are placed.
     """
-    lines = baskets.model_lines(Warehouse.read(spark, data_dir), fiscal_year)
+    lines = baskets.model_lines(Warehouse.read(spark, data_dir, fiscal), fiscal_year)
     steps = materialize(baskets.order_steps(lines))
     stored = OutputFolder(spark, output_dir).table("sequence_model")
     if refit:

@@ -31,7 +31,8 @@ def keyed_members(members: DataFrame) -> DataFrame:
     return members.withColumns({CERTIFICATE: folded("cert_nbr"), "role": folded("member_role")})
 
 
-def keyed_products(products: DataFrame) -> DataFrame:
+def keyed_products(products: DataFrame, keep_spelling: bool = False) -> DataFrame:
     """Replace ``prod_cd`` by ``product_code``, and add ``is_global``, null for an unknown type."""
     codes = {"product_code": folded("prod_cd"), "is_global": folded("prod_type") == "GLOBAL"}
-    return products.withColumns(codes).drop("prod_cd")
+    keyed = products.withColumns(codes)
+    return keyed if keep_spelling else keyed.drop("prod_cd")

@@ -204,3 +204,29 @@ FROM (SELECT strftime(order_date, '%Y%m')::INT AS order_month, currency_key,
              coalesce(sum(sales_amount) FILTER (is_final), 0)::DECIMAL(29,4) AS final_amount
       FROM judged GROUP BY ALL)
 """
+
+SALES_BY_FISCAL_DAY = f"""
+WITH lines AS ({current_lines()}),
+keys AS (SELECT unnest([order_date_key, due_date_key, ship_date_key]) AS key FROM fact_internet_sales),
+days AS (
+    SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS full_date
+    FROM (SELECT {day_of("key")} AS day FROM keys)),
+calendar AS (
+    SELECT strftime(full_date, '%Y%m%d')::INT AS date_key, full_date,
+           year(full_date + INTERVAL 3 MONTH)::INT AS fiscal_year,
+           ((quarter(full_date + INTERVAL 3 MONTH) + 1) // 2)::INT AS fiscal_semester,
+           quarter(full_date + INTERVAL 3 MONTH)::INT AS fiscal_quarter
+    FROM days),
+booked AS (
+    SELECT *,
+           (SELECT coalesce(sum(sales_amount), 0) FROM lines WHERE order_date_key = date_key)
+               ::DECIMAL(29,4) AS ordered_amount,
+           (SELECT coalesce(sum(sales_amount), 0) FROM lines WHERE due_date_key = date_key)
+               ::DECIMAL(29,4) AS due_amount,
+           (SELECT coalesce(sum(sales_amount), 0) FROM lines WHERE ship_date_key = date_key)
+               ::DECIMAL(29,4) AS shipped_amount
+    FROM calendar)
+SELECT *, (sum(ordered_amount) OVER (PARTITION BY fiscal_year ORDER BY full_date))::DECIMAL(29,4)
+              AS ordered_year_to_date
+FROM booked
+"""

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions import named
+from martwright.functions import MONEY_TOTAL, named
 from martwright.functions.dates import DateKey
+from martwright.operators.joins import splittable_join
+from martwright.plans.sales.fiscal import FROM_JULY, FiscalYears
+from martwright.sources.scratch import materialize
 
 # 2**14 HyperLogLog registers give a standard error under 1%.
 SKETCH_BITS = 14
@@ -16,6 +19,9 @@ QUANTILE_ACCURACY = 10_000
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+# The sketch works in doubles, which hold amounts below this to their last digit.
+_EXACT_AMOUNT = 10**10
+
 
 def active_customers(sales: DataFrame) -> DataFrame:
     """Distinct customers and orders per territory and month; a null month stands for all time.
@@ -44,19 +50,30 @@ def active_customers(sales: DataFrame) -> DataFrame:
     )
 
 
-def order_value_quantiles(sales: DataFrame) -> DataFrame:
+def order_value_quantiles(sales: DataFrame, fiscal: FiscalYears = FROM_JULY) -> DataFrame:
     """The exact number of orders and estimated ``QUANTILES`` of their value.
 
-    Each estimate is the value of an actual order, to the 15 digits that the sketch keeps.
+    Each estimate is the value of an actual order. Amounts that the sketch rounds take a second pass.
     """
-    ordered = DateKey("order_date_key")
+    group = ["fiscal_year", "currency_key"]
     orders = (
-        sales.filter(ordered.is_real)
-        .groupBy(ordered.fiscal_year.alias("fiscal_year"), "currency_key", "sales_order_number")
+        fiscal.of_orders(sales.filter(DateKey("order_date_key").is_real))
+        .groupBy(*group, "sales_order_number")
         .agg(F.sum("sales_amount").alias("value"))
     )
+    count = F.count("*").alias("order_count")
     quantiles = F.percentile_approx("value", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    return orders.groupBy("fiscal_year", "currency_key").agg(
-        F.count("*").alias("order_count"),
-        *(quantiles[index].alias(name) for index, name in enumerate(QUANTILES)),
-    )
+    estimates = (quantiles[index].alias(name) for index, name in enumerate(QUANTILES))
+    rough = materialize(orders.groupBy(*group).agg(count, *estimates))
+    if rough.filter(F.greatest(*map(F.abs, QUANTILES)) >= _EXACT_AMOUNT).isEmpty():
+        return rough
+    exact = {name: _actual_value(F.col(name), share) for name, share in QUANTILES.items()}
+    return splittable_join(orders, rough, group).groupBy(*group).agg(count, *named(**exact))
+
+
+def _actual_value(estimate: Column, share: float) -> Column:
+    """An aggregate: the same quantile, taken of the small and so exact distances from its estimate."""
+    distance, reach = F.col("value") - estimate, F.lit(_EXACT_AMOUNT)
+    near = F.when(F.abs(distance) < reach, F.col("value"))
+    found = F.percentile_approx(F.least(F.greatest(distance, -reach), reach), share, QUANTILE_ACCURACY)
+    return F.least(F.greatest(F.min(estimate) + found, F.min(near)), F.max(near)).cast(MONEY_TOTAL)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from martwright.functions import MONEY_TOTAL, named
 from martwright.functions.dates import DateKey, age_in_years
 from martwright.functions.text import abbreviated, folded, is_code, recode
-from martwright.operators.joins import lookup_join
+from martwright.operators.joins import splittable_join
+from martwright.plans.sales.fiscal import FROM_JULY, FiscalYears
 from martwright.sources.catalog import CUSTOMERS, PRODUCTS, SALES, TERRITORIES
 from martwright.sources.tables import read_tables
 
@@ -64,16 +65,17 @@ ModelCodes = Mapping[str, str | None] | Iterable[tuple[str, str | None]]
 
 
 class Warehouse(NamedTuple):
-    """The sales facts and their three dimensions."""
+    """The sales facts and their three dimensions, and the fiscal years that they are reported in."""
 
     sales: DataFrame
     products: DataFrame
     customers: DataFrame
     territories: DataFrame
+    fiscal: FiscalYears = FROM_JULY
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> Warehouse:
-        return cls(*read_tables(spark, data_dir, SALES, PRODUCTS, CUSTOMERS, TERRITORIES))
+    def read(cls, spark: SparkSession, data_dir: str, fiscal: FiscalYears = FROM_JULY) -> Warehouse:
+        return cls(*read_tables(spark, data_dir, SALES, PRODUCTS, CUSTOMERS, TERRITORIES), fiscal)
 
     def regions(self) -> DataFrame:
         return self.territories.selectExpr("sales_territory_key", "sales_territory_group AS region")
@@ -115,11 +117,10 @@ def qualifying_lines(warehouse: Warehouse, as_of: date | str = AS_OF) -> DataFra
         ),
     )
     regions = warehouse.regions().withColumnRenamed("sales_territory_key", "home_territory")
-    lines = lookup_join(product_lines(warehouse), customers, ["customer_key"])
+    lines = splittable_join(product_lines(warehouse), customers, ["customer_key"])
     ordered = DateKey("order_date_key")
-    return lines.join(regions, "home_territory").withColumns(
-        {"calendar_year": ordered.year, "fiscal_year": ordered.fiscal_year, "month": ordered.month}
-    )
+    lines = warehouse.fiscal.of_orders(lines.join(regions, "home_territory"))
+    return lines.withColumns({"calendar_year": ordered.year, "month": ordered.month})
 
 
 def feature_base(
@@ -127,8 +128,7 @@ def feature_base(
 ) -> DataFrame:
     """One row per qualifying line, optionally reading only one fiscal year of the facts."""
     if fiscal_year is not None:
-        in_year = DateKey("order_date_key").in_fiscal_year(fiscal_year)
-        warehouse = warehouse._replace(sales=warehouse.sales.filter(in_year))
+        warehouse = warehouse._replace(sales=warehouse.fiscal.around(warehouse.sales, fiscal_year))
     return qualifying_lines(warehouse, as_of).selectExpr(
         "category_name",
         "model",

@@ -18,26 +18,39 @@ from martwright.plans.sales.features import (
     ModelCodes,
     Warehouse,
 )
+from martwright.plans.sales.fiscal import (
+    CALENDAR,
+    FROM_JULY,
+    FiscalYears,
+    booked_by_day,
+    calendar_spanning,
+    supplied_calendar,
+)
 from martwright.plans.sales.lines import in_recorded_batches
 from martwright.sources.catalog import CASE_STORE, CUSTOMERS, POLICY_VERSIONS, SALES, TERRITORIES
+from martwright.sources.keyed import BUCKETS
 from martwright.sources.published import OutputFolder
 from martwright.sources.tables import read_tables
 
 
-def sales_features(spark: SparkSession, data_dir: str, as_of: date | str = AS_OF) -> DataFrame:
+def sales_features(
+    spark: SparkSession, data_dir: str, as_of: date | str = AS_OF, fiscal: FiscalYears = FROM_JULY
+) -> DataFrame:
     """Give every sales line its product, customer, region and calendar features.
 
     This is the base of all mining tables, and other queries can read it as the view
     ``sales_features``. Ages are as of ``as_of``, so a rerun gives the same rows.
     """
-    base = features.feature_base(Warehouse.read(spark, data_dir), as_of)
+    base = features.feature_base(Warehouse.read(spark, data_dir, fiscal), as_of)
     base.createOrReplaceTempView("sales_features")
     return base
 
 
-def sales_feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_feature_coverage(
+    spark: SparkSession, data_dir: str, fiscal: FiscalYears = FROM_JULY
+) -> DataFrame:
     """Reconcile the feature base with the facts: what its joins leave out each year, and why."""
-    return reports.feature_coverage(Warehouse.read(spark, data_dir))
+    return reports.feature_coverage(Warehouse.read(spark, data_dir, fiscal))
 
 
 def monthly_model_series(
@@ -61,18 +74,24 @@ def target_mail(
 
 
 def basket_orders(
-    spark: SparkSession, data_dir: str, fiscal_year: int | str = BASKET_FISCAL_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    fiscal_year: int | str = BASKET_FISCAL_YEAR,
+    fiscal: FiscalYears = FROM_JULY,
 ) -> DataFrame:
     """List a fiscal year's orders with the buyer's region and income, for basket mining."""
-    base = features.feature_base(Warehouse.read(spark, data_dir), fiscal_year=fiscal_year)
+    base = features.feature_base(Warehouse.read(spark, data_dir, fiscal), fiscal_year=fiscal_year)
     return features.order_cases(base, fiscal_year)
 
 
 def basket_lines(
-    spark: SparkSession, data_dir: str, fiscal_year: int | str = BASKET_FISCAL_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    fiscal_year: int | str = BASKET_FISCAL_YEAR,
+    fiscal: FiscalYears = FROM_JULY,
 ) -> DataFrame:
     """List the model on each line of a fiscal year's orders, for basket mining."""
-    base = features.feature_base(Warehouse.read(spark, data_dir), fiscal_year=fiscal_year)
+    base = features.feature_base(Warehouse.read(spark, data_dir, fiscal), fiscal_year=fiscal_year)
     return features.order_lines(base, fiscal_year)
 
 
@@ -82,6 +101,7 @@ def mining_views_publish(
     output_dir: str | None = None,
     as_of: date | str = AS_OF,
     fiscal_year: int | str = BASKET_FISCAL_YEAR,
+    fiscal: FiscalYears = FROM_JULY,
 ) -> DataFrame:
     """Store the feature base and its four mining tables, and report their rows and amounts.
 
@@ -89,7 +109,7 @@ def mining_views_publish(
     agree. Once all are stored, each becomes a view of its name. A rerun replaces them.
     """
     output = OutputFolder(spark, output_dir)
-    warehouse = Warehouse.read(spark, data_dir)
+    warehouse = Warehouse.read(spark, data_dir, fiscal)
     base = output.publish("sales_features", features.feature_base(warehouse, as_of))
     derived = output.publish_all(
         monthly_model_series=features.model_series(base),
@@ -126,13 +146,14 @@ def sales_totals_incremental(
     data_dir: str,
     output_dir: str | None = None,
     batch_starts: tuple[date | str, ...] = ("2008-01-01", "2009-01-01"),
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Keep the totals of current order lines up to date as lines are added, revised and cancelled.
 
     The extract is applied in batches, cut where ``recorded_at`` reaches each of ``batch_starts``.
     After every batch the stored totals equal a recompute over the rows applied so far.
     """
-    stored = totals.StoredTotals(OutputFolder(spark, output_dir))
+    stored = totals.StoredTotals(OutputFolder(spark, output_dir), buckets)
     for batch in in_recorded_batches(SALES.read(spark, data_dir), batch_starts):
         stored.apply(batch)
     return stored.read()
@@ -143,14 +164,36 @@ def territory_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.places_by_territory(*read_tables(spark, data_dir, CUSTOMERS, TERRITORIES))
 
 
-def fiscal_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def fiscal_calendar_sales(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_month: int = 10,
+    calendar: DataFrame | str | None = None,
+) -> DataFrame:
+    """Store a fiscal calendar and book the current sales lines on it by order, due and ship day.
+
+    The calendar is the user's own ``calendar``, or else has every day that the sales span, in years
+    from ``first_month``. It is stored as ``fiscal_calendar``; other jobs take their fiscal years from
+    it when given ``fiscal=FiscalYears(calendar=<that table's path>)``.
+    """
+    sales = SALES.read(spark, data_dir)
+    days = calendar_spanning(sales, first_month) if calendar is None else supplied_calendar(spark, calendar)
+    return booked_by_day(sales, OutputFolder(spark, output_dir).publish(CALENDAR.name, days))
+
+
+def fiscal_sales_rollup(
+    spark: SparkSession, data_dir: str, fiscal: FiscalYears = FROM_JULY
+) -> DataFrame:
     """Report sales and margin by fiscal year, category and subcategory, with subtotals."""
-    return reports.fiscal_rollup(Warehouse.read(spark, data_dir))
+    return reports.fiscal_rollup(Warehouse.read(spark, data_dir, fiscal))
 
 
-def top_models_by_segment(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+def top_models_by_segment(
+    spark: SparkSession, data_dir: str, count: int = 5, fiscal: FiscalYears = FROM_JULY
+) -> DataFrame:
     """Rank the best-selling models in each fiscal year, customer region and income group."""
-    return reports.top_models(features.feature_base(Warehouse.read(spark, data_dir)), count)
+    return reports.top_models(features.feature_base(Warehouse.read(spark, data_dir, fiscal)), count)
 
 
 def shipping_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,9 +216,11 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.active_customers(SALES.read(spark, data_dir))
 
 
-def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_order_value_quantiles(
+    spark: SparkSession, data_dir: str, fiscal: FiscalYears = FROM_JULY
+) -> DataFrame:
     """Estimate the median and upper percentiles of order value per fiscal year and currency."""
-    return estimates.order_value_quantiles(SALES.read(spark, data_dir))
+    return estimates.order_value_quantiles(SALES.read(spark, data_dir), fiscal)
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martwright.functions import MONEY_TOTAL, named
 from martwright.functions.dates import DateKey, year_month
 from martwright.functions.text import first_name_where, folded
-from martwright.operators.joins import lookup_join
+from martwright.operators.joins import splittable_join
 from martwright.operators.ordering import top_per_key
 from martwright.plans.sales.features import Warehouse, qualifying_lines
 from martwright.plans.sales.lines import LINE, NOT_CANCELLED, REVISION
@@ -178,9 +178,9 @@ def feature_coverage(warehouse: Warehouse) -> DataFrame:
         otherwise="included",
     )
     return (
-        lookup_join(warehouse.sales, customers, ["customer_key"], "left")
+        splittable_join(warehouse.fiscal.of_orders(warehouse.sales, "left"), customers, ["customer_key"], "left")
         .join(territories, "home_territory", "left")
         .join(products, "product_key", "left")
-        .groupBy(*named(fiscal_year=F.when(ordered.is_real, ordered.fiscal_year), fate=fate))
+        .groupBy(*named(fiscal_year=F.when(ordered.is_real, F.col("fiscal_year")), fate=fate))
         .agg(*named(row_count=F.count("*"), amount=F.sum("extended_amount")))
     )

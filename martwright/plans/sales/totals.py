@@ -8,14 +8,19 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import year_month
 from martwright.operators.updates import add_totals, merge_aggregates, newer_revisions
 from martwright.plans.sales.lines import LINE, NOT_CANCELLED, REVISION
+from martwright.sources.keyed import BUCKETS, KeyedTable
 from martwright.sources.published import OutputFolder
 
 GROUP = ("order_date", "customer_key", "currency_key")
 MEASURES = ("discount_amount", "product_standard_cost", "total_product_cost", "sales_amount")
 TOTALS = tuple(f"total_{measure}" for measure in MEASURES)
 
-# Discounts are floating point. Adding and withdrawing them as decimals leaves no residue.
-_EXACT_DISCOUNT = "decimal(38,18)"
+# Discounts are floating point. Adding and withdrawing them as decimals leaves no residue. One
+# decimal is too narrow for that, so whole multiples of this power of two are summed in a second one.
+_DISCOUNT_UNIT = f"{2**30}D"
+_FINITE_DISCOUNT = "IF(abs(discount_amount) < double('inf'), discount_amount, 0)"
+_DISCOUNT_REST = f"{_FINITE_DISCOUNT} % {_DISCOUNT_UNIT}"
+MAX_DISCOUNT = 1e36
 
 # Decimals have no infinities, so those are counted instead. NaN counts as both.
 _INFINITIES = {"plus_infinities": "double('inf')", "minus_infinities": "double('-inf')"}
@@ -33,7 +38,9 @@ def signed_totals(changes: DataFrame) -> DataFrame:
     values = ", ".join(changes.schema["replaced"].dataType.names)
     both = f"inline(array(struct(1 AS sign, {values}), struct(-1 AS sign, replaced.*)))"
     amounts = dict(zip(TOTALS, MEASURES), record_count="1")
-    amounts["total_discount_amount"] = f"coalesce(CAST(discount_amount AS {_EXACT_DISCOUNT}), 0)"
+    amounts["total_discount_amount"] = f"CAST({_DISCOUNT_REST} AS decimal(38,18))"
+    units = f"({_FINITE_DISCOUNT} - {_DISCOUNT_REST}) / {_DISCOUNT_UNIT}"
+    amounts["discount_units"] = f"CAST({units} AS decimal(38,0))"
     for name, infinity in _INFINITIES.items():
         amounts[name] = f"int(discount_amount = {infinity} OR isnan(discount_amount))"
     sums = [
@@ -47,34 +54,42 @@ class StoredTotals:
     """The totals of the current, uncancelled lines, updated from each batch of arriving rows.
 
     ``line_changes`` is an append-only log of the revisions that took effect, each with the one it
-    replaced. ``current_totals`` is partitioned by order month and notes how much of that log it
-    includes. A batch is first logged, and the totals then catch up with the log, rewriting only the
-    months that changed. So a repeated batch logs nothing, and a stop between the two steps is made
-    good by the next call.
+    replaced. It is keyed by order, so a batch opens only the ``buckets`` of its own orders.
+    ``current_totals`` is partitioned by order month and notes how much of that log it includes. A
+    batch is first logged, and the totals then catch up with the newer part of the log, rewriting only
+    the months that changed. So a repeated batch logs nothing, and a stop between the two steps is
+    made good by the next call. A batch with a finite discount beyond ``MAX_DISCOUNT`` fails before
+    anything is logged.
     """
 
     INPUT_COLUMNS = (*LINE, REVISION, "order_quantity", *GROUP, *MEASURES)
 
-    def __init__(self, output: OutputFolder) -> None:
-        self._log = output.table("line_changes")
+    def __init__(self, output: OutputFolder, buckets: int = BUCKETS) -> None:
+        self._lines = KeyedTable(output, "line_changes", "sales_order_number", buckets)
+        self._log = self._lines.table
         self._totals = output.table("current_totals", partition_by="order_month")
 
     def apply(self, sales: DataFrame) -> None:
         arrivals = sales.select(*self.INPUT_COLUMNS)
-        known = self._log.read() if self._log.exists else arrivals.limit(0)
+        known = arrivals.limit(0)
+        if self._log.exists:
+            known = self._lines.rows_for(arrivals.select("sales_order_number"))
         changes = newer_revisions(arrivals, known.select(*self.INPUT_COLUMNS), LINE, REVISION)
-        self._log.append(changes.withColumn("log_version", F.lit(self._log.version + 1)))
+        refusal = "raise_error('the discount of order ' || sales_order_number || ' is too large')"
+        version = f"IF(abs({_FINITE_DISCOUNT}) > {MAX_DISCOUNT}, {refusal}, {self._log.version + 1})"
+        self._lines.append(changes.withColumn("log_version", F.expr(version)))
         self._catch_up()
 
     def read(self) -> DataFrame:
+        finite = f"double(total_discount_amount) + discount_units * {_DISCOUNT_UNIT}"
         infinities = [f"IF({name} > 0, {infinity}, 0)" for name, infinity in _INFINITIES.items()]
-        discount = F.expr(" + ".join(["double(total_discount_amount)", *infinities]))
+        discount = F.expr(" + ".join([finite, *infinities]))
         totals = self._totals.read().withColumn("total_discount_amount", discount)
         return totals.select(*TOTALS, *GROUP, "record_count")
 
     def _catch_up(self) -> None:
         included = self._totals.notes.get("log_version", 0)
-        changes = signed_totals(self._log.read().filter(F.col("log_version") > included))
+        changes = signed_totals(self._log.read_since(included).filter(F.col("log_version") > included))
         merge_aggregates(self._totals, changes, GROUP, _add, log_version=self._log.version)
 
 

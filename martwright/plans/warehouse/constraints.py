@@ -131,7 +131,7 @@ WAREHOUSE = {
 }
 
 
-def _compared(rows: DataFrame, key: Sequence[str]) -> list[Column]:
+def compared(rows: DataFrame, key: Sequence[str]) -> list[Column]:
     """The columns of a key in the form in which they are compared."""
     kinds = dict(rows.dtypes)
     return [folded(name).alias(name) if kinds[name] == "string" else F.col(name) for name in key]
@@ -141,8 +141,8 @@ def _missing_parents(
     tables: Tables, declared: Mapping[Table, Constraints], table: Table, key: tuple[str, ...]
 ) -> DataFrame:
     parent = declared[table].foreign_keys[key]
-    parents = tables[parent].select(*_compared(tables[parent], declared[parent].primary_key))
-    return orphans(tables[table].select(*_compared(tables[table], key)), parents.toDF(*key), key)
+    parents = tables[parent].select(*compared(tables[parent], declared[parent].primary_key))
+    return orphans(tables[table].select(*compared(tables[table], key)), parents.toDF(*key), key)
 
 
 def _impossible_dates(rows: DataFrame, date_keys: Sequence[str]) -> DataFrame:
@@ -155,7 +155,7 @@ def repeated_lines(sales: DataFrame) -> DataFrame:
     """The order lines that occur more than once. One revision among them means redelivery."""
     return repeated_keys(
         sales,
-        _compared(sales, WAREHOUSE[SALES].primary_key),
+        compared(sales, WAREHOUSE[SALES].primary_key),
         revision_count=F.count_distinct(REVISION),
         latest_revision=F.max(REVISION),
     )
@@ -168,7 +168,7 @@ def shared_unique_keys(tables: Tables) -> DataFrame:
         for key in WAREHOUSE[table].unique_keys:
             (row_id,) = WAREHOUSE[table].primary_key
             findings.append(
-                with_groups(rows, row_id, _compared(rows, key)).selectExpr(
+                with_groups(rows, row_id, compared(rows, key)).selectExpr(
                     f"'{table.name}' AS table_name", f"{row_id} AS row_key", "group_key", "group_size"
                 )
             )
@@ -217,7 +217,7 @@ def _violations_of(
     rows, own = tables[table], declared[table]
     keys = [("primary_key", own.primary_key), *(("unique_key", key) for key in own.unique_keys)]
     for kind, key in keys:
-        repeated = repeated_keys(rows, _compared(rows, key))
+        repeated = repeated_keys(rows, compared(rows, key))
         yield finding(repeated, F.lit(kind), F.lit(",".join(key)), *key)
     for key in own.foreign_keys:
         missing = _missing_parents(tables, declared, table, key)

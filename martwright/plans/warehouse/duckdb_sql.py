@@ -151,3 +151,71 @@ WINDOW same AS (
     PARTITION BY birth_date, upper(rtrim(first_name, ' ')), upper(rtrim(last_name, ' ')))
 QUALIFY group_size > 1
 """
+
+WAREHOUSE_LOAD_COUNTS = f"""
+WITH bad AS (SELECT customer_key FROM ({CUSTOMER_COLUMN_VIOLATIONS})),
+territories AS (
+    SELECT sales_territory_key, CASE WHEN EXISTS (
+        FROM dim_sales_territory o WHERE o.sales_territory_key < t.sales_territory_key
+         AND o.sales_territory_alternate_key IS NOT DISTINCT FROM t.sales_territory_alternate_key)
+        THEN 'duplicate_key' ELSE 'loaded' END AS outcome
+    FROM dim_sales_territory t),
+products AS (
+    SELECT product_key, CASE WHEN EXISTS (
+        FROM dim_product o WHERE o.product_key < p.product_key
+         AND o.start_date IS NOT DISTINCT FROM p.start_date
+         AND upper(rtrim(o.product_alternate_key, ' '))
+             IS NOT DISTINCT FROM upper(rtrim(p.product_alternate_key, ' ')))
+        THEN 'duplicate_key' ELSE 'loaded' END AS outcome
+    FROM dim_product p),
+customers AS (
+    SELECT customer_key, CASE
+        WHEN customer_key IN (FROM bad) THEN 'bad_value'
+        WHEN EXISTS (
+            FROM dim_customer o WHERE o.customer_key < c.customer_key
+             AND o.customer_key NOT IN (FROM bad)
+             AND upper(rtrim(o.customer_alternate_key, ' ')) = upper(rtrim(c.customer_alternate_key, ' ')))
+            THEN 'duplicate_key'
+        WHEN c.sales_territory_key IS NOT NULL AND t.outcome IS NULL THEN 'unknown_territory'
+        WHEN t.outcome <> 'loaded' THEN 'rejected_parent' ELSE 'loaded' END AS outcome
+    FROM dim_customer c LEFT JOIN territories t USING (sales_territory_key)),
+sales AS (
+    SELECT sales_amount, CASE
+        WHEN own.outcome = 'loaded' AND [c.outcome, p.outcome, t.outcome] <> ['loaded', 'loaded', 'loaded']
+        THEN 'rejected_parent' ELSE own.outcome END AS outcome
+    FROM (SELECT DISTINCT * FROM fact_internet_sales)
+    JOIN ({SALES_LOAD_OUTCOMES}) own USING (sales_order_number, sales_order_line_number, revision_number)
+    LEFT JOIN customers c USING (customer_key)
+    LEFT JOIN products p USING (product_key)
+    LEFT JOIN territories t USING (sales_territory_key))
+SELECT table_name, outcome, count(*) AS row_count, sum(sales_amount)::DECIMAL(29,4) AS sales_amount
+FROM (SELECT 'fact_internet_sales' AS table_name, outcome, sales_amount FROM sales
+      UNION ALL SELECT 'dim_product', outcome, NULL FROM products
+      UNION ALL SELECT 'dim_customer', outcome, NULL FROM customers
+      UNION ALL SELECT 'dim_sales_territory', outcome, NULL FROM territories)
+GROUP BY ALL
+"""
+
+PRODUCT_VERSION_PROBLEMS = """
+WITH versions AS (
+    SELECT upper(rtrim(product_alternate_key, ' ')) AS product, product_key, start_date, end_date,
+           coalesce(start_date, '-infinity') AS since, coalesce(end_date, 'infinity') AS until
+    FROM dim_product WHERE product_alternate_key IS NOT NULL),
+pairs AS (
+    SELECT v.*, o AS other FROM versions v JOIN versions o
+      ON o.product = v.product AND (o.since, o.product_key) < (v.since, v.product_key)),
+latest AS (
+    FROM pairs WHERE since < until AND other.since < other.until
+    QUALIFY row_number() OVER (PARTITION BY product_key ORDER BY other.until DESC, other.product_key) = 1)
+SELECT product AS product_alternate_key, product_key, 'gap' AS problem,
+       other.product_key AS other_product_key, other.end_date AS from_date, start_date AS to_date
+FROM latest WHERE other.until < since
+UNION ALL
+SELECT product, product_key, 'overlap', other.product_key, start_date, least(other.end_date, end_date)
+FROM latest WHERE other.until > since
+UNION ALL
+SELECT product, product_key, 'equal_start', min(other.product_key), NULL, NULL
+FROM pairs WHERE other.since = since GROUP BY product, product_key
+UNION ALL
+SELECT product, product_key, 'empty', NULL, NULL, NULL FROM versions WHERE until <= since
+"""

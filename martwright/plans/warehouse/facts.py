@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from martwright.functions import named
 from martwright.functions.dates import DateKey
 from martwright.functions.text import first_name_where, folded
-from martwright.operators.joins import lookup_join
+from martwright.operators.joins import splittable_join
 from martwright.operators.ordering import first_per_key
 from martwright.operators.updates import merge_revisions
 from martwright.operators.validity import join_valid_at
@@ -19,6 +20,7 @@ from martwright.plans.sales.features import Warehouse
 from martwright.plans.sales.lines import LINE, NOT_CANCELLED, REVISION
 from martwright.plans.warehouse.constraints import WAREHOUSE
 from martwright.sources.catalog import SALES
+from martwright.sources.keyed import BUCKETS, KeyedTable
 from martwright.sources.published import OutputFolder
 from martwright.sources.scratch import materialize
 
@@ -28,22 +30,25 @@ ROW_KEY = [*LINE, REVISION]
 NOT_FAULTS = ("superseded", "cancelled")
 
 
-def load_outcomes(warehouse: Warehouse) -> DataFrame:
+def load_outcomes(
+    warehouse: Warehouse, is_rejected: str = "false", carried: Sequence[str] = ()
+) -> DataFrame:
     """The ``outcome`` of each distinct sales row, and the ``order_month`` of those that load.
 
     Rows are judged on a few narrow columns, so whole rows are shuffled only when they are written.
+    ``is_rejected`` is SQL for the dimension rows that take their sales rows with them.
     """
     declared = WAREHOUSE[SALES]
     dimensions = {
-        "unknown_customer": warehouse.customers.select("customer_key"),
-        "unknown_product": warehouse.products.select("product_key"),
-        "unknown_territory": warehouse.territories.select("sales_territory_key"),
+        "unknown_customer": (warehouse.customers, "customer_key"),
+        "unknown_product": (warehouse.products, "product_key"),
+        "unknown_territory": (warehouse.territories, "sales_territory_key"),
     }
     rows = warehouse.sales
-    for fault, keys in dimensions.items():
-        rows = lookup_join(rows, keys.withColumn(fault, F.lit(False)), keys.columns, "left")
+    for fault, (parents, key) in dimensions.items():
+        rows = splittable_join(rows, parents.selectExpr(key, f"{is_rejected} AS {fault}"), [key], "left")
     own_faults = {"cancelled": ~F.expr(NOT_CANCELLED), "bad_value": declared.columns.any_broken()}
-    revisions = rows.select(*ROW_KEY, *declared.date_keys, *dimensions, *named(**own_faults))
+    revisions = rows.select(*ROW_KEY, *carried, *declared.date_keys, *dimensions, *named(**own_faults))
 
     # Without its copies a line has one row per revision number, which bounds the window.
     faults = {
@@ -51,12 +56,13 @@ def load_outcomes(warehouse: Warehouse) -> DataFrame:
         **{fault: F.col(fault) for fault in own_faults},
         "bad_date": ~reduce(and_, (DateKey(name).is_real for name in declared.date_keys)),
         **{fault: F.col(fault).isNull() for fault in dimensions},
+        "rejected_parent": reduce(or_, map(F.col, dimensions)),
     }
     month = F.when(F.col("outcome") == "loaded", DateKey("order_date_key").year_month)
     return (
         revisions.distinct()
         .withColumn("outcome", first_name_where(faults, otherwise="loaded"))
-        .select(*ROW_KEY, "outcome", month.alias("order_month"))
+        .select(*ROW_KEY, "outcome", month.alias("order_month"), *carried)
     )
 
 
@@ -73,7 +79,7 @@ def quarantined_rows(sales: DataFrame, outcomes: DataFrame) -> DataFrame:
     faulty = outcomes.filter(~F.col("outcome").isin("loaded", *NOT_FAULTS))
     # Once stored, a short list of faults is known to be small and spares the facts a shuffle.
     reasons = materialize(faulty.select(key, F.col("outcome").alias("reason")))
-    return lookup_join(sales.select("*", key), reasons, ["row_key"]).drop("row_key").distinct()
+    return splittable_join(sales.select("*", key), reasons, ["row_key"]).drop("row_key").distinct()
 
 
 class MergedFacts:
@@ -83,14 +89,15 @@ class MergedFacts:
     bring it back.
     """
 
-    def __init__(self, output: OutputFolder) -> None:
+    def __init__(self, output: OutputFolder, buckets: int = BUCKETS) -> None:
         self._table = output.table("merged_sales", partition_by="order_month")
+        self._months = KeyedTable(output, "order_months", "sales_order_number", buckets)
 
     def merge(self, sales: DataFrame) -> None:
-        """Apply arriving rows in one commit, rewriting only the months that lines enter or leave."""
+        """Apply arriving rows in one commit, touching only the months of their orders."""
         ordered = DateKey("order_date_key")
         arrivals = sales.withColumn("order_month", F.when(ordered.is_real, ordered.year_month))
-        merge_revisions(self._table, arrivals, LINE, REVISION)
+        merge_revisions(self._table, self._months, arrivals, LINE, REVISION)
 
     def read(self) -> DataFrame:
         return self._table.read().filter(NOT_CANCELLED)

@@ -14,11 +14,13 @@ from martwright.operators.integrity import column_violations
 from martwright.operators.updates import update_from
 from martwright.plans.sales.features import Warehouse
 from martwright.plans.sales.lines import LINE, in_recorded_batches
-from martwright.plans.warehouse import constraints, customers, exports, facts, matching
+from martwright.plans.warehouse import constraints, customers, exports, facts, loading, matching
 from martwright.plans.warehouse.constraints import WAREHOUSE
+from martwright.plans.warehouse.products import version_problems
 from martwright.session import together
 from martwright.sources.catalog import CUSTOMERS, PRODUCTS, SALES, TERRITORIES
-from martwright.sources.published import OutputFolder
+from martwright.sources.keyed import BUCKETS
+from martwright.sources.published import OutputFolder, PublishedSet
 from martwright.sources.tables import Table, literal_rows, read_tables
 
 
@@ -26,6 +28,17 @@ def _read(spark: SparkSession, data_dir: str, *tables: Table) -> constraints.Tab
     return dict(zip(tables, read_tables(spark, data_dir, *tables)))
 
 
+def warehouse_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load facts and dimensions as one warehouse whose keys hold, and count rows by outcome.
+
+    A row that breaks a rule goes to its table's quarantine, and so does every row that depends on
+    it. The tables form the set ``warehouse``, which a rerun replaces whole or not at all.
+    """
+    raw = Warehouse.read(spark, data_dir)
+    with PublishedSet(OutputFolder(spark, output_dir), "warehouse").replacing() as draft:
+        return loading.load(raw, draft)
+
+
 def sales_fact_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the raw sales extract under the declared keys and types, and account for every row.
 
@@ -49,13 +62,14 @@ def sales_fact_upsert(
     data_dir: str,
     output_dir: str | None = None,
     changes_from: date | str = "2008-01-01",
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Merge new, revised and cancelled order lines into the stored fact table.
 
     The rows recorded before ``changes_from`` are merged first and the rest after them. Returns the
     final lines with what that second merge did to each. Merging a row twice changes nothing.
     """
-    stored = facts.MergedFacts(OutputFolder(spark, output_dir))
+    stored = facts.MergedFacts(OutputFolder(spark, output_dir), buckets)
     history, changes = in_recorded_batches(SALES.read(spark, data_dir), [changes_from])
     stored.merge(history)
     before = stored.read()
@@ -136,6 +150,11 @@ def sales_product_version_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.outdated_product_versions(*read_tables(spark, data_dir, SALES, PRODUCTS))
 
 
+def product_version_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find gaps, overlaps, equal starts and empty periods among the versions of each product."""
+    return version_problems(PRODUCTS.read(spark, data_dir))
+
+
 def sales_date_functions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -15,7 +15,8 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 from typing import Any
 
@@ -35,6 +36,17 @@ _WRITE = "write_id="
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def _latest_version(versions: Folder) -> int:
+    names = [name for name in versions.names() if name.endswith(".json")]
+    return int(names[-1].removesuffix(".json")) if names else 0
+
+
+def _state_at(versions: Folder, version: int) -> dict[str, Any]:
+    if not version:
+        return {"folders": [], "notes": {}}
+    return json.loads(versions.read_text(f"{version:08d}.json"))
+
+
 class PublishedTable:
     """A table as of its latest version, optionally partitioned by one integer column.
 
@@ -54,11 +66,8 @@ class PublishedTable:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._versions = Folder(spark, f"{self.path}/_versions")
-        names = [name for name in self._versions.names() if name.endswith(".json")]
-        self.version = int(names[-1].removesuffix(".json")) if names else 0
-        self._state = {"folders": [], "notes": {}}
-        if names:
-            self._state = json.loads(self._versions.read_text(names[-1]))
+        self.version = _latest_version(self._versions)
+        self._state = _state_at(self._versions, self.version)
         self.partition_by = self._state.get("partition_by", partition_by)
         self.sort_by = self._state.get("sort_by", list(sort_by))
 
@@ -78,6 +87,11 @@ class PublishedTable:
         """The current rows of some partitions, without listing the others."""
         return self._open(self._folders_of(values))
 
+    def read_since(self, version: int) -> DataFrame:
+        """The current rows that were written after ``version``, without listing the others."""
+        earlier = set(_state_at(self._versions, version)["folders"])
+        return self._open([folder for folder in self._state["folders"] if folder not in earlier])
+
     def arranged(self, rows: DataFrame) -> DataFrame:
         """Gather the rows of each partition into few files, while splitting an oversized one."""
         if not self.partition_by:
@@ -186,3 +200,25 @@ class OutputFolder:
         for name in Folder(self.spark, self.path).names():
             if (table := self.table(name)).exists:
                 table.read().createOrReplaceTempView(name)
+
+
+class PublishedSet:
+    """Tables that must agree with each other, and so are replaced all together or not at all."""
+
+    def __init__(self, output: OutputFolder, name: str) -> None:
+        self._spark, self._path = output.spark, f"{output.path}/{name}"
+        self._editions = Folder(self._spark, f"{self._path}/_editions")
+
+    def current(self) -> OutputFolder:
+        """The tables as last published. Later replacements do not affect them."""
+        folders = _state_at(self._editions, _latest_version(self._editions))["folders"]
+        if not folders:
+            raise FileNotFoundError(f"nothing has been published at {self._path}")
+        return OutputFolder(self._spark, f"{self._path}/{folders[0]}")
+
+    @contextmanager
+    def replacing(self) -> Iterator[OutputFolder]:
+        """An empty folder whose tables become the current ones if the block ends without an error."""
+        edition, folder = _latest_version(self._editions) + 1, f"{_WRITE}{uuid.uuid4().hex}"
+        yield OutputFolder(self._spark, f"{self._path}/{folder}")
+        self._editions.create_text(f"{edition:08d}.json", json.dumps({"folders": [folder]}))

@@ -12,27 +12,32 @@ from martwright.plans.audit.log import AuditLog, accepted, parse_events
 from martwright.plans.audit.summaries import ACTIVITY_KEY, add_activity, daily_activity
 from martwright.plans.cards.printing import serve
 from martwright.plans.cards.requests import screened
-from martwright.plans.cards.sources import CardSources
+from martwright.plans.cards.sources import PolicyBook
 from martwright.plans.claims.jobs import DEFAULT_RULES
 from martwright.plans.claims.recovery import RecoveryRules, qualified_numbers, sole_numbers
 from martwright.plans.claims.repair import fill_missing
 from martwright.plans.sales.features import FEATURE_INPUTS, Warehouse, feature_base, model_series
 from martwright.plans.sales.totals import StoredTotals
 from martwright.session import together
-from martwright.sources.catalog import AGENTS, CARD_REQUESTS, CASE_STORE, CLAIMS, DDL_EVENTS, SALES
+from martwright.sources.catalog import CARD_REQUESTS, CASE_STORE, CLAIMS, DDL_EVENTS, SALES
+from martwright.sources.keyed import BUCKETS
 from martwright.sources.published import OutputFolder
 from martwright.sources.scratch import materialize
-from martwright.streaming.runner import Pace, is_new_batch, once_per, run_stream
+from martwright.streaming.runner import Pace, Progress, is_new_batch, once_per, run_stream
 
 DRAIN = Pace()
 
 
 def stream_sales_totals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = DRAIN
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = DRAIN,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Keep the sales totals current from a stream of new, revised and cancelled order lines."""
     output = OutputFolder(spark, output_dir)
-    totals = StoredTotals(output)
+    totals = StoredTotals(output, buckets)
     sales = SALES.read_stream(spark, data_dir, pace.files_per_batch).select(*totals.INPUT_COLUMNS)
     run_stream("sales_totals", sales, lambda batch, _: totals.apply(batch), output, pace)
     return totals.read()
@@ -51,14 +56,14 @@ def stream_model_series(
     warehouse = Warehouse.read(spark, data_dir)
     keys = ["model_region", "time_index"]
 
-    def add_batch(batch: DataFrame, batch_id: int) -> None:
-        if is_new_batch(table, batch_id):
+    def add_batch(batch: DataFrame, progress: Progress) -> None:
+        if is_new_batch(table, progress):
             buyers = matching(warehouse.customers, batch, ["customer_key"])
             series = model_series(feature_base(warehouse._replace(sales=batch, customers=buyers)))
             series = series.select(*keys, "quantity", "amount")
             if table.exists:
                 series = add_totals(table.read(), series, keys)
-            table.replace(series, batch_id=batch_id)
+            table.replace(series, **progress)
 
     sales = SALES.read_stream(spark, data_dir, pace.files_per_batch).select(*FEATURE_INPUTS)
     run_stream("model_series", sales, add_batch, output, pace)
@@ -66,21 +71,27 @@ def stream_model_series(
 
 
 def stream_id_cards(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = DRAIN
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = DRAIN,
+    book_dir: str | None = None,
 ) -> DataFrame:
     """Serve card requests as they arrive, appending the cards of each request exactly once.
 
-    Cards go to ``served_cards``, and requests that cannot be served to ``unserved_requests``.
+    Cards go to ``served_cards``, and requests that cannot be served to ``unserved_requests``. A batch
+    reads only its own certificates from the policy book in ``book_dir``. Without one, a book is
+    prepared once when the stream starts.
     """
     output = OutputFolder(spark, output_dir)
     tables = (output.table("served_cards"), output.table("unserved_requests"))
-    sources, agents = CardSources.read(spark, data_dir), AGENTS.read(spark, data_dir)
+    book = PolicyBook.open(OutputFolder(spark, book_dir)) if book_dir else PolicyBook.publish(data_dir, output)
 
-    def serve_batch(batch: DataFrame, batch_id: int) -> None:
+    def serve_batch(batch: DataFrame, progress: Progress) -> None:
         appends = [
-            partial(table.append, rows, batch_id=batch_id)
-            for table, rows in zip(tables, serve(sources, agents, screened(batch)))
-            if is_new_batch(table, batch_id)
+            partial(table.append, rows, **progress)
+            for table, rows in zip(tables, serve(book, screened(batch)))
+            if is_new_batch(table, progress)
         ]
         together(spark, *appends)
 
@@ -106,9 +117,9 @@ def stream_claims_repair(
     found = qualified_numbers(CASE_STORE.read(spark, data_dir), rules)
     numbers = materialize(sole_numbers(found.select("tag", "number")))
 
-    def append_batch(batch: DataFrame, batch_id: int) -> None:
-        if is_new_batch(table, batch_id):
-            table.append(fill_missing(batch, numbers, rules), batch_id=batch_id)
+    def append_batch(batch: DataFrame, progress: Progress) -> None:
+        if is_new_batch(table, progress):
+            table.append(fill_missing(batch, numbers, rules), **progress)
 
     claims = CLAIMS.read_stream(spark, data_dir, pace.files_per_batch)
     run_stream("claims_repair", claims, append_batch, output, pace)
@@ -133,14 +144,14 @@ def stream_audit_activity(
     output = OutputFolder(spark, output_dir)
     table = output.table("audit_activity", partition_by="post_month")
 
-    def add_batch(batch: DataFrame, batch_id: int) -> None:
-        if is_new_batch(table, batch_id):
+    def add_batch(batch: DataFrame, progress: Progress) -> None:
+        if is_new_batch(table, progress):
             counts = daily_activity(accepted(batch))
-            merge_aggregates(table, counts, ACTIVITY_KEY, add_activity, batch_id=batch_id)
+            merge_aggregates(table, counts, ACTIVITY_KEY, add_activity, **progress)
 
     add_new = once_per("event_id", output.table("counted_events"), add_batch)
 
-    def parse_batch(batch: DataFrame, batch_id: int) -> None:
+    def parse_batch(batch: DataFrame, progress: Progress) -> None:
         # Documents are parsed where they lie, so only a few short fields are shuffled.
         fields = parse_events(batch).select("event_id", "posted_at", "db_user", "event", "reason")
         add_new(fields, batch_id)

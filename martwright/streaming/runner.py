@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import TypedDict
 
 from pyspark.sql import DataFrame
 
 from martwright.operators.updates import first_deliveries
+from martwright.sources.files import Folder
 from martwright.sources.published import OutputFolder, PublishedTable
 from martwright.sources.scratch import intermediates, materialize
 
-BatchHandler = Callable[[DataFrame, int], None]
+
+class Progress(TypedDict):
+    """Names a micro-batch. Numbers start again with every new checkpoint, which has its own id."""
+
+    stream_id: str
+    batch_id: int
+
+
+BatchHandler = Callable[[DataFrame, Progress], None]
 
 
 @dataclass(frozen=True)
@@ -26,12 +37,19 @@ class Pace:
     poll_interval: str | None = None
 
 
-def is_new_batch(table: PublishedTable, batch_id: int) -> bool:
-    """Whether a table that notes its ``batch_id`` with each write still lacks this batch."""
-    last_id = table.notes.get("batch_id", -1)
-    if batch_id < last_id:
-        raise RuntimeError(f"{table.path} is ahead of the stream; was its checkpoint lost?")
-    return batch_id > last_id
+def is_new_batch(table: PublishedTable, progress: Progress) -> bool:
+    """Whether a table that notes its ``progress`` with each write still lacks this batch.
+
+    Raises if the table was written under another checkpoint, because nothing then says which of the
+    input files it already holds.
+    """
+    last = {"stream_id": progress["stream_id"], "batch_id": -1} | table.notes
+    if progress["stream_id"] != last["stream_id"] or progress["batch_id"] < last["batch_id"]:
+        raise RuntimeError(
+            f"the checkpoint that {table.path} was written under is lost; "
+            "restore it, or start again in a new output folder"
+        )
+    return progress["batch_id"] > last["batch_id"]
 
 
 def once_per(key: str, ledger: PublishedTable, handle: BatchHandler) -> BatchHandler:
@@ -41,11 +59,11 @@ def once_per(key: str, ledger: PublishedTable, handle: BatchHandler) -> BatchHan
     in executor state for ever, and would send every copy of a key to one task.
     """
 
-    def handle_new(batch: DataFrame, batch_id: int) -> None:
-        if is_new_batch(ledger, batch_id):
+    def handle_new(batch: DataFrame, progress: Progress) -> None:
+        if is_new_batch(ledger, progress):
             new = materialize(first_deliveries(batch, key, ledger))
-            handle(new, batch_id)
-            ledger.append(new.select(key), batch_id=batch_id)
+            handle(new, progress)
+            ledger.append(new.select(key), **progress)
 
     return handle_new
 
@@ -57,17 +75,19 @@ def run_stream(
 
     After a stop the last batch is given again, so ``handle`` must be idempotent.
     """
+    checkpoint = Folder(output.spark, f"{output.path}/checkpoints/{name}")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        stream_id = json.loads(checkpoint.read_text("metadata"))["id"]
         with intermediates():
-            handle(batch, batch_id)
+            handle(batch, Progress(stream_id=stream_id, batch_id=batch_id))
 
     writer = rows.writeStream.foreachBatch(on_batch)
     if pace.poll_interval:
         writer = writer.trigger(processingTime=pace.poll_interval)
     else:
         writer = writer.trigger(availableNow=True)
-    query = writer.start(checkpointLocation=f"{output.path}/checkpoints/{name}")
+    query = writer.start(checkpointLocation=checkpoint.url)
     try:
         query.awaitTermination()
     finally:

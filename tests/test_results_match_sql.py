@@ -31,11 +31,13 @@ STATEMENTS = {
     sales.sales_totals: sales_sql.SALES_TOTALS,
     sales.sales_totals_incremental: sales_sql.CURRENT_SALES_TOTALS,
     sales.territory_geography: sales_sql.TERRITORY_GEOGRAPHY,
+    sales.fiscal_calendar_sales: sales_sql.SALES_BY_FISCAL_DAY,
     sales.fiscal_sales_rollup: sales_sql.FISCAL_SALES_ROLLUP,
     sales.top_models_by_segment: sales_sql.TOP_MODELS_BY_SEGMENT,
     sales.shipping_timeliness: sales_sql.SHIPPING_TIMELINESS,
     sales.customer_cohort_retention: sales_sql.CUSTOMER_COHORT_RETENTION,
     sales.sales_month_restatements: sales_sql.SALES_MONTH_RESTATEMENTS,
+    warehouse.warehouse_load: warehouse_sql.WAREHOUSE_LOAD_COUNTS,
     warehouse.sales_fact_load: warehouse_sql.SALES_LOAD_OUTCOMES,
     warehouse.sales_fact_upsert: warehouse_sql.MERGED_SALES,
     warehouse.customer_dimension_load: warehouse_sql.LOADED_CUSTOMER_KEYS,
@@ -45,6 +47,7 @@ STATEMENTS = {
     warehouse.check_foreign_keys: warehouse_sql.MISSING_TARGETS,
     warehouse.check_columns: warehouse_sql.CUSTOMER_COLUMN_VIOLATIONS,
     warehouse.sales_product_version_asof: warehouse_sql.OUTDATED_PRODUCT_VERSIONS,
+    warehouse.product_version_problems: warehouse_sql.PRODUCT_VERSION_PROBLEMS,
     warehouse.sales_date_functions: warehouse_sql.SALES_DATE_PARTS,
     warehouse.match_case_insensitive: warehouse_sql.DUPLICATE_CUSTOMERS,
     mining.basket_frequent_itemsets: mining_sql.FREQUENT_ITEMSETS,
@@ -52,7 +55,9 @@ STATEMENTS = {
     mining.basket_recommendations: mining_sql.RECOMMENDATIONS,
     mining.basket_transitions: mining_sql.TRANSITIONS,
     mining.model_series_filled: mining_sql.FILLED_MODEL_SERIES,
+    cards.policy_book_publish: cards_sql.CERTIFICATE_SUMMARIES,
     cards.id_cards: cards_sql.ID_CARDS,
+    cards.id_cards_by_own_version: cards_sql.ID_CARDS_BY_OWN_VERSION,
     cards.card_request_outcomes: cards_sql.CARD_REQUEST_OUTCOMES,
     cards.split_party_lists: cards_sql.PARTY_LIST_ITEMS,
     cards.request_parties: cards_sql.REQUEST_PARTIES,
