@@ -21,7 +21,8 @@ def splittable_join(
 
     Outer, semi and anti joins split only their left side, so ``right`` should have few rows per key.
     """
-    own_shuffle = F.expr(f"pmod(hash(`{keys[0]}`), 1)")
+    # Never null, or inner joins would add a filter and so not share a shuffle with outer ones.
+    own_shuffle = F.expr(f"coalesce(pmod(hash(`{keys[0]}`), 1), 0)")
     return (
         left.withColumn("_own_shuffle", own_shuffle)
         .join(right.withColumn("_own_shuffle", own_shuffle), [*keys, "_own_shuffle"], how)
