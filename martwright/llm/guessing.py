@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, product
 from math import comb, inf, log2
 from typing import NamedTuple
 
@@ -29,6 +29,10 @@ SHIFTED_ROWS = ("!@#$%^&*()_+", "QWERTYUIOP{}", 'ASDFGHJKL:"', "ZXCVBNM<>?")
 # Characters that stand in for letters, and the letters they stand for.
 LOOKALIKES = str.maketrans("@4301!$57", "aaeoiisst")
 
+# What joins the words of a phrase, or encloses a placeholder.
+SEPARATORS = " _-.<>[]{}"
+_SEPARATOR_BITS = 2
+
 _KEY_PLACES = {
     key: (row, column)
     for rows in (KEYBOARD_ROWS, SHIFTED_ROWS)
@@ -107,7 +111,7 @@ class GuessModel:
                 for start in range(len(value) - length + 1):
                     if rank := self._ranks.get(spelling[start : start + length]):
                         bits = log2(rank) + extra + _case_bits(value[start : start + length])
-                        yield Piece("word", start, start + length, bits)
+                        yield from _with_separators(value, Piece("word", start, start + length, bits))
 
     def _repeats(self, value: str) -> Iterator[Piece]:
         for repeat in _REPEAT.finditer(value):
@@ -116,6 +120,14 @@ class GuessModel:
             yield Piece("repeat", *repeat.span(), unit_bits + log2(len(repeat[0]) / len(unit)))
 
 
+def _with_separators(value: str, word: Piece) -> Iterator[Piece]:
+    """The word alone, and with the separator on either side of it for a little more."""
+    before = word.start > 0 and value[word.start - 1] in SEPARATORS
+    after = word.end < len(value) and value[word.end] in SEPARATORS
+    for left, right in product(range(1 + before), range(1 + after)):
+        yield Piece("word", word.start - left, word.end + right, word.bits + _SEPARATOR_BITS * (left + right))
+
+
 def _case_bits(word: str) -> float:
     capitals = sum(map(str.isupper, word))
     if not capitals:

@@ -42,8 +42,9 @@ def ngram_indicators(texts: pa.Array) -> pa.ListArray:
     A shape is the class of a word's first and last byte, and whether it repeats the word before.
     """
     words = Words.of(texts)
-    pairs = np.where(words.inside, words.data, 0).astype(np.uint16)
+    pairs = words.data.astype(np.uint16)
     pairs[1:] |= pairs[:-1] << 8
+    pairs[words.starts] &= 0xFF
     spellings = np.add.reduceat(_BYTE_PAIR_HASHES.take(pairs) * words.inside, words.starts)
     owners = words.owners()
     repeats = np.zeros(len(owners), bool)
