@@ -33,6 +33,7 @@ from martwright.operators.joins import splittable_join
 from martwright.sources.scratch import materialize
 
 _ID = np.dtype("<u4")
+_DIGEST_BYTES = 16
 
 # A space that follows a visible byte and precedes a letter or digit. Lead bytes C2 and E1 to E3 are
 # left out because Unicode's other blanks begin with them. No supported tokenizer merges across one.
@@ -161,25 +162,29 @@ def _check_supported(definition: str) -> None:
         raise ValueError("the tokenizer must be deterministic and split its input before each word")
 
 
-def _inflated(packed: pa.Array) -> pa.Array:
-    return pa.array(map(zstandard.ZstdDecompressor().decompress, packed.to_pylist()), pa.large_binary())
+def _inflated(packed: Iterable[bytes]) -> list[bytes]:
+    return list(map(zstandard.ZstdDecompressor().decompress, packed))
 
 
-def _deflated(texts: pa.Array) -> list[bytes]:
-    return list(map(zstandard.ZstdCompressor().compress, texts.cast(pa.large_binary()).to_pylist()))
+def _deflated(values: Iterable[bytes]) -> list[bytes]:
+    return list(map(zstandard.ZstdCompressor().compress, values))
+
+
+def _route(chunk: bytes) -> int:
+    """Half of a chunk's digest. It is enough to bring ids to a document, which checks the whole."""
+    return int.from_bytes(xxh3_128_digest(chunk)[:8], "big", signed=True)
 
 
 @dataclass(frozen=True)
 class _Steps:
-    """What tasks do with a batch of documents."""
+    """What tasks do with a batch of documents. An ``entry`` is a chunk's digest and compressed ids."""
 
     definition: str
     mean_chunk_bytes: int
     with_decoded: bool
 
-    def digests(self, texts: pa.Array) -> list[list[bytes]]:
-        chunked = cut_chunks(texts, self.mean_chunk_bytes)
-        return [sorted(set(map(xxh3_128_digest, chunks))) for chunks in chunked]
+    def routes(self, texts: pa.Array) -> list[list[int]]:
+        return [sorted(set(map(_route, chunks))) for chunks in cut_chunks(texts, self.mean_chunk_bytes)]
 
     def _chunked(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list]]:
         for batch in batches:
@@ -188,30 +193,34 @@ class _Steps:
             firsts = np.unique((np.cumsum(sizes) - sizes) // SLICE_BYTES, return_index=True)[1]
             for first, following in pairwise([*firsts.tolist(), len(batch)]):
                 rows = batch.slice(first, following - first)
-                yield rows, cut_chunks(_inflated(rows["packed"]), self.mean_chunk_bytes)
+                texts = pa.array(_inflated(rows["packed"].to_pylist()), pa.large_binary())
+                yield rows, cut_chunks(texts, self.mean_chunk_bytes)
 
     def encode_shared(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Encode the chunks that each document was chosen to supply."""
         codec = None
         for rows, chunked in self._chunked(batches):
             codec = codec or Codec(self.definition)
-            by_digest = {xxh3_128_digest(chunk): chunk for chunk in chain.from_iterable(chunked)}
-            digests = rows["supplies"].flatten()
-            ids = codec.encode(by_digest[digest] for digest in digests.to_pylist())
-            yield pa.record_batch({"digest": digests, "ids": pa.array(ids, pa.binary())})
+            by_route = {_route(chunk): chunk for chunk in chain.from_iterable(chunked)}
+            routes = pa.array(by_route.keys() & rows["supplies"].flatten().to_pylist(), pa.int64())
+            chunks = [by_route[route] for route in routes.to_pylist()]
+            entries = map(bytes.__add__, map(xxh3_128_digest, chunks), _deflated(codec.encode(chunks)))
+            yield pa.record_batch({"route": routes, "entry": pa.array(entries, pa.binary())})
 
     def encode_documents(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Encode the chunks that only one document has, and stitch them to the shared ones."""
         codec = None
         for rows, chunked in self._chunked(batches):
             codec = codec or Codec(self.definition)
-            shared = dict(zip(*(field.to_pylist() for field in rows["shared"].flatten().flatten())))
+            entries = rows["entries"].flatten().unique().to_pylist()
+            shared_ids = _inflated(entry[_DIGEST_BYTES:] for entry in entries)
+            shared = {entry[:_DIGEST_BYTES]: ids for entry, ids in zip(entries, shared_ids)}
             encoded = {chunk: shared.get(xxh3_128_digest(chunk)) for own in chunked for chunk in own}
             single = [chunk for chunk, ids in encoded.items() if ids is None]
             encoded.update(zip(single, codec.encode(single)))
             ids = pa.array([codec.stitch(chunks, encoded) for chunks in chunked], pa.binary())
-            reused = pc.list_value_length(rows["shared"]).fill_null(0)
-            result = {"row": rows["row"], "token_ids": ids, "n_shared_chunks": reused}
+            reused = pc.list_value_length(rows["entries"]).fill_null(0)
+            result = {"key": rows["key"], "token_ids": ids, "n_shared_chunks": reused}
             yield pa.record_batch(result | ({"decoded": codec.decode(ids)} if self.with_decoded else {}))
 
 
@@ -234,29 +243,24 @@ def encode(
     """
     _check_supported(definition)
     steps = _Steps(definition, mean_chunk_bytes, with_decoded)
-    row = F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("content")).alias("row")
-
-    digests = docs.select(row, text_function(steps.digests, "array<binary>")(text).alias("digests"))
-    uses = materialize(digests.select("row", F.explode("digests").alias("digest")))
-    repeated = uses.groupBy("digest").agg(F.min("row").alias("row"), F.count("*").alias("uses"))
-    supplies = repeated.filter("uses > 1").groupBy("row").agg(F.collect_list("digest").alias("supplies"))
-
-    # Both joins of ``packed`` read one shuffle, as long as they use the same columns of it.
-    packed = docs.select(row, text_function(_deflated, "binary", filtered=False)(text).alias("packed"))
-    shared = splittable_join(packed, supplies, ["row"]).mapInArrow(
-        steps.encode_shared, "digest binary, ids binary"
-    )
-    reuses = (
-        splittable_join(uses, shared, ["digest"])
-        .groupBy("row")
-        .agg(F.collect_set(F.struct("digest", "ids")).alias("shared"))
-    )
-    returns = f"row {dict(uses.dtypes)['row']}, token_ids binary, n_shared_chunks int"
-    encoded = splittable_join(packed, reuses, ["row"], "left").mapInArrow(
-        steps.encode_documents, returns + ", decoded string" * with_decoded
-    )
+    row = F.xxhash64(key, text).alias("row")
+
+    routes = docs.select(row, text_function(steps.routes, "array<long>")(text).alias("routes"))
+    uses = materialize(routes.select("row", F.explode("routes").alias("route")))
+    repeated = uses.groupBy("route").agg(F.min("row").alias("row"), F.count("*").alias("uses"))
+    supplies = repeated.filter("uses > 1").groupBy("row").agg(F.collect_list("route").alias("supplies"))
+
+    # Both joins of ``packed`` read the same shuffle.
+    pack = text_function(lambda texts: _deflated(texts.cast("large_binary").to_pylist()), "binary", False)
+    packed = docs.select(row, F.col(key).alias("key"), pack(text).alias("packed"))
+    suppliers = splittable_join(packed, supplies, ["row"])
+    shared = suppliers.mapInArrow(steps.encode_shared, "route long, entry binary")
+    reuses = splittable_join(uses, shared, ["route"]).groupBy("row")
+    planned = splittable_join(packed, reuses.agg(F.collect_set("entry").alias("entries")), ["row"], "left")
+    returns = f"key {dict(packed.dtypes)['key']}, token_ids binary, n_shared_chunks int"
+    encoded = planned.mapInArrow(steps.encode_documents, returns + ", decoded string" * with_decoded)
     n_tokens = (F.length("token_ids") / _ID.itemsize).cast("long").alias("n_tokens")
-    return encoded.select(F.col("row.key").alias(key), n_tokens, *encoded.columns[1:])
+    return encoded.select(F.col("key").alias(key), n_tokens, *encoded.columns[1:])
 
 
 def decode(token_ids: Column, definition: str) -> Column:
