@@ -1,12 +1,13 @@
 """Language identification by compression.
 
-Each language has a zstandard raw-content dictionary made of passages in that language, and a text
-belongs to the language whose dictionary compresses it best. A text is compressed block by block,
+Each language has a zstandard raw-content dictionary made of its words, and a text belongs to the
+language whose dictionary compresses it best. A text is compressed block by block,
 because a long text would otherwise become its own dictionary and hide the differences.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
@@ -25,6 +26,8 @@ UNDETERMINED = "und"
 _BLOCK_BYTES = 2048
 _PASSAGE_CHARS = 384
 _LEVEL = 5
+# zstandard stores a block as it is unless it can save some bytes, and then all languages would tie.
+_SURE_SAVING = bytes(64)
 _LETTERS_ONLY = np.where(LOWER_CASE | NON_ASCII, np.arange(256), ord(" ")).astype(np.uint8).tobytes()
 # The margin that scores one half.
 _HALFWAY_MARGIN = 0.02
@@ -68,7 +71,16 @@ def learn_dictionaries(
         by_language.setdefault(row.lang, []).append(row.passage)
     if len(by_language) > max_languages:
         raise ValueError(f"{lang} has more than {max_languages} values")
-    return {name: b" ".join(_normalised(pa.array(own))) for name, own in by_language.items()}
+    return {name: _word_list(own) for name, own in by_language.items()}
+
+
+def _word_list(passages: list[str]) -> bytes:
+    """The distinct words, with the commonest last, where they are cheapest to refer to.
+
+    Whole passages would let boilerplate that one dictionary happens to hold decide a text's language.
+    """
+    counts = Counter(b" ".join(_normalised(pa.array(passages))).split())
+    return b" ".join(sorted(counts, key=lambda word: (counts[word], word)))
 
 
 @dataclass
@@ -92,7 +104,10 @@ class _Classifier:
         ]
 
     def _classify(self, text: bytes) -> tuple:
-        blocks = [text[at : at + _BLOCK_BYTES] for at in range(0, len(text), _BLOCK_BYTES)]
+        blocks = [
+            b" %b %b" % (text[at : at + _BLOCK_BYTES], _SURE_SAVING)
+            for at in range(0, len(text), _BLOCK_BYTES)
+        ]
         (best, name), *others = sorted(
             (sum(len(compressor.compress(block)) for block in blocks), name)
             for name, compressor in self._compressors.items()

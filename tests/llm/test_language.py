@@ -28,6 +28,11 @@ def test_unseen_texts_get_their_language_by_the_whole_text(spark, dictionaries):
     assert verdicts(spark, texts, dictionaries) == [(name, False) for name in (*SYLLABLES, "cc")]
 
 
+def test_a_few_words_are_enough(spark, dictionaries):
+    texts = [prose(101, 4, name) for name in SYLLABLES]
+    assert verdicts(spark, texts, dictionaries) == [(name, False) for name in SYLLABLES]
+
+
 def test_letterless_texts_are_undetermined_and_ties_are_rejected(spark, dictionaries):
     texts = [None, "", "12 !? 😀", "東京都"]
     assert verdicts(spark, texts, dictionaries) == [*[("und", True)] * 3, ("aa", True)]
