@@ -30,8 +30,8 @@ PACKAGES = (
 )
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    modules = [import_module(f"martwright.{package}.jobs") for package in PACKAGES]
+def all_jobs(packages: Sequence[str] = PACKAGES) -> dict[str, Callable[..., DataFrame]]:
+    modules = [import_module(f"martwright.{package}.jobs") for package in packages]
     return {
         name: job
         for module in modules
@@ -58,10 +58,10 @@ def _option_for(annotation: Any) -> dict[str, Any] | None:
     return {"type": json.loads, "metavar": "JSON"}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(packages: Sequence[str] = PACKAGES) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="martwright", description="Run one job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(packages).items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -81,9 +81,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, packages: Sequence[str] = PACKAGES) -> None:
     """Run a job, and save its result as Parquet or show the first rows."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(packages).parse_args(argv))
     job, save_to = arguments.pop("job"), arguments.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("martwright").setLevel(logging.INFO)

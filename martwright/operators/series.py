@@ -76,8 +76,8 @@ def _seasonal_factors(history: DataFrame, series: str, pool: str) -> DataFrame:
     in_time = Window.partitionBy(pool, series).orderBy("month")
     centred_mean = sum(F.avg("value").over(in_time.rowsBetween(n, n + 11)) for n in (-6, -5)) / 2
     has_whole_year = F.count("*").over(in_time.rowsBetween(-6, 6)) == 13
-    # One imagined usual month pulls thinly observed factors towards 1.
-    factor = F.expr("(greatest(sum(value), 0) + avg(usual)) / (sum(usual) + avg(usual))")
+    # An imagined quarter of a usual month pulls thinly observed factors towards 1.
+    factor = F.expr("(greatest(sum(value), 0) + avg(usual) / 4) / (sum(usual) + avg(usual) / 4)")
     return (
         history.withColumn("usual", F.when(has_whole_year, centred_mean))
         .filter("usual > 0")

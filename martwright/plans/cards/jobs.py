@@ -9,8 +9,9 @@ from martwright.functions.text import fold, is_code
 from martwright.operators.joins import not_matching
 from martwright.plans.cards import printing, roster, terms
 from martwright.plans.cards.agents import agent_blocks
+from martwright.plans.cards.book import PolicyBook, certificate_summaries
 from martwright.plans.cards.requests import bad_lists, list_items, requested_parties, screened
-from martwright.plans.cards.sources import CardSources, PolicyBook, certificate_summaries
+from martwright.plans.cards.sources import CardSources
 from martwright.plans.policies.book import (
     CERTIFICATE,
     keyed_members,
@@ -72,8 +73,10 @@ def id_cards(
         raise ValueError("give either requests, or a certificate with optional party_ids")
     elif requests is None:
         requests = CARD_REQUESTS.read(spark, data_dir)
-    book = PolicyBook.open(OutputFolder(spark, book_dir)) if book_dir else CardSources.read(spark, data_dir)
-    served = printing.serve(book, screened(requests), match_sequence)
+    if book_dir:
+        served = PolicyBook.open(OutputFolder(spark, book_dir)).serve(screened(requests), match_sequence)
+    else:
+        served = printing.serve(CardSources.read(spark, data_dir), screened(requests), match_sequence)
     stored = OutputFolder(spark, output_dir).publish_all(
         id_cards=served.cards, rejected_requests=served.rejects
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,8 @@ from martwright.operators.integrity import with_groups
 from martwright.operators.joins import matching, splittable_join
 from martwright.plans.cards import roster, terms
 from martwright.plans.cards.agents import agent_blocks
-from martwright.plans.cards.sources import CardSources, PolicyBook
+from martwright.plans.cards.requests import requested_parties
+from martwright.plans.cards.sources import CardSources
 from martwright.plans.policies.book import CERTIFICATE, IS_INSURED
 from martwright.session import together
 from martwright.sources.scratch import in_one_task_if_tiny, materialize
@@ -39,12 +41,15 @@ CARD_FIELDS = """
 """.split()
 
 _CARD_VERSION = [CERTIFICATE, "certificate_sequence"]
+_HAS_RIVAL_TERMS = "size(terms) > 1"
 
 # Roster columns that member_fields carries along because the card needs them unformatted.
 UNPRINTED = ("effective_date", "id_card_indicator")
 
 
-def member_fields(sources: CardSources, covered: DataFrame) -> DataFrame:
+def member_fields(
+    sources: CardSources, covered: DataFrame, carried: Sequence[str] = ("request_id",)
+) -> DataFrame:
     """The printed names, ids and dates of each roster row's member and of their primary insured.
 
     Every lookup is made distinct on the fields it adds, so the result is distinct without a shuffle
@@ -77,7 +82,7 @@ def member_fields(sources: CardSources, covered: DataFrame) -> DataFrame:
     insured_id = F.expr("coalesce(external_id, string(insured_id))")
     master_id = F.expr("coalesce(master_external_id, string(master_insured_id))")
     return covered.select(
-        "request_id",
+        *carried,
         *named(
             insured_party_id="party_id",
             insured_id=insured_id,
@@ -131,37 +136,77 @@ class Served(NamedTuple):
     rejects: DataFrame
 
 
+class PartyCards(NamedTuple):
+    """The ``cards`` of every party, and the ``conflicts`` that keep a request from being served.
+
+    A conflict names a certificate and a party; a null party stands for the whole certificate.
+    """
+
+    cards: DataFrame
+    conflicts: DataFrame
+
+
 def _stored(rows: DataFrame) -> DataFrame:
     return in_one_task_if_tiny(materialize(rows))
 
 
-def serve(book: CardSources | PolicyBook, requests: DataFrame, match_sequence: bool = False) -> Served:
-    """Make the cards for screened requests. A faulty request never affects another."""
-    sources = book.for_requests(requests)
-    candidates, variants = together(
-        requests.sparkSession,
-        lambda: _stored(roster.candidate_roster(sources, requests, match_sequence)),
+def _with_variants(sources: CardSources, entries: Callable[[], DataFrame]) -> list[DataFrame]:
+    """Roster entries and version variants, worked out side by side and stored."""
+    return together(
+        sources.versions.sparkSession,
+        lambda: _stored(entries()),
         lambda: _stored(terms.version_variants(sources.versions, sources.products)),
     )
-    usable = requests.filter("reason IS NULL")
-    conflicting = matching(usable, roster.conflicts(candidates), ["request_id"]).unionByName(
-        matching(usable, variants.filter("size(terms) > 1"), [CERTIFICATE])
-    )
-    rejects = _stored(
-        conflicting.withColumn("reason", F.lit("key_conflict"))
-        .unionByName(requests.filter("reason IS NOT NULL"))
-        .distinct()
-    )
 
-    members = member_fields(sources, roster.without_requests(candidates, rejects))
+
+def _cards(sources: CardSources, covered: DataFrame, variants: DataFrame, *keys: str) -> DataFrame:
+    members, versions = member_fields(sources, covered, keys), version_fields(variants, sources.agents)
     opted_out = F.col("honours_opt_out") & (F.col("id_card_indicator") == 0)
-    versions = version_fields(variants, sources.agents)
     cards = splittable_join(members, versions, _CARD_VERSION).withColumns(
         {
             "network_effective_date": card_date(F.greatest("effective_date", "network_from")),
             "can_send_id_card": F.coalesce(~opted_out, F.lit(True)),
         }
     )
+    return cards.select(*keys, *CARD_FIELDS)
+
+
+def _rejects(requests: DataFrame, rival_rows: DataFrame, rival_terms: DataFrame) -> DataFrame:
+    """The unusable requests, those in ``rival_rows``, and those for a certificate in ``rival_terms``."""
+    flagged = requests
+    for flag, key, faulty in (("rows", "request_id", rival_rows), ("terms", CERTIFICATE, rival_terms)):
+        flags = faulty.selectExpr(key, f"true AS rival_{flag}").distinct()
+        flagged = splittable_join(flagged, flags, [key], "left")
+    reason = F.expr("coalesce(reason, IF(rival_rows OR rival_terms, 'key_conflict', NULL))")
+    return _stored(flagged.withColumn("reason", reason).select(requests.columns).dropna(subset="reason"))
+
+
+def serve(sources: CardSources, requests: DataFrame, match_sequence: bool = False) -> Served:
+    """Make the cards for screened requests. A faulty request never affects another."""
+    sources = sources.for_requests(requests)
+    candidates, variants = _with_variants(
+        sources, lambda: roster.candidate_roster(sources, requests, match_sequence)
+    )
+    rejects = _rejects(requests, roster.conflicts(candidates), variants.filter(_HAS_RIVAL_TERMS))
+    covered = roster.without_requests(candidates, rejects)
+    return Served(_cards(sources, covered, variants, "request_id"), rejects)
+
+
+def party_cards(sources: CardSources) -> PartyCards:
+    """Make the cards of all parties ahead of any request."""
+    entries, variants = _with_variants(sources, lambda: roster.party_entries(sources, sources.members))
+    conflicts = entries.filter("ambiguous").select(CERTIFICATE, "party_id")
+    conflicts = conflicts.union(variants.filter(_HAS_RIVAL_TERMS).selectExpr(CERTIFICATE, "NULL"))
+    return PartyCards(_cards(sources, entries.filter("NOT ambiguous"), variants), conflicts.distinct())
+
+
+def hand_out(made: PartyCards, members: DataFrame, requests: DataFrame) -> Served:
+    """What ``serve`` gives for the screened requests, from cards that were made beforehand."""
+    parties = _stored(requested_parties(requests, members))
+    rival_rows = matching(parties, made.conflicts, [CERTIFICATE, "party_id"])
+    rejects = _rejects(requests, rival_rows, made.conflicts.filter("party_id IS NULL"))
+    served = roster.without_requests(parties, rejects).withColumnRenamed("party_id", "insured_party_id")
+    cards = splittable_join(served, made.cards, [CERTIFICATE, "insured_party_id"])
     return Served(cards.select("request_id", *CARD_FIELDS), rejects)
 
 

@@ -35,7 +35,15 @@ _PLACEMENT = [CERTIFICATE, "way", "on_version"]
 def candidate_roster(
     sources: CardSources, requests: DataFrame, match_sequence: bool = False
 ) -> DataFrame:
-    """One row per screened request, party and version, flagged ``ambiguous`` if it has rivals.
+    """The ``party_entries`` of each screened request's parties, after its ``request_id``."""
+    requested = matching(sources.members, requests, [CERTIFICATE]) if sources.is_whole else sources.members
+    entries = party_entries(sources, requested, match_sequence)
+    parties = requested_parties(requests, sources.members)
+    return splittable_join(parties, entries, [CERTIFICATE, "party_id"]).select("request_id", *entries.columns)
+
+
+def party_entries(sources: CardSources, members: DataFrame, match_sequence: bool = False) -> DataFrame:
+    """One row per party and version among ``members``, flagged ``ambiguous`` if it has rivals.
 
     As a primary is looked up on every version, a renamed group makes all its primaries ambiguous.
     With ``match_sequence``, only the member's own version is consulted.
@@ -46,8 +54,7 @@ def candidate_roster(
         f"WHEN {IS_DEPENDANT} THEN array('dependant') END"
     )
     members = (
-        matching(sources.members, requests, [CERTIFICATE])
-        .dropna(subset=["party_id", "insrd_id", "person"])
+        members.dropna(subset=["party_id", "insrd_id", "person"])
         .withColumn("way", F.explode(ways))
         .withColumn("on_version", on_version)
     )
@@ -77,10 +84,7 @@ def candidate_roster(
             )
         )
     )
-    parties = requested_parties(requests, sources.members)
-    return splittable_join(parties, entries, [CERTIFICATE, "party_id"]).selectExpr(
-        "request_id", "party_id", CERTIFICATE, "seq_nbr AS sequence_number", "entry.*", "ambiguous"
-    )
+    return entries.selectExpr("party_id", CERTIFICATE, "seq_nbr AS sequence_number", "entry.*", "ambiguous")
 
 
 def conflicts(candidates: DataFrame) -> DataFrame:

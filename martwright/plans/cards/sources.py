@@ -1,14 +1,13 @@
-"""The policy tables that cards are made from: the raw extracts, or a book keyed for lookup."""
+"""The policy tables that cards are made from, whole or cut down to a few certificates."""
 
 from __future__ import annotations
 
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import matching, splittable_join
+from martwright.operators.joins import matching
 from martwright.plans.policies.book import (
     CERTIFICATE,
     keyed_members,
@@ -17,8 +16,6 @@ from martwright.plans.policies.book import (
 )
 from martwright.session import together
 from martwright.sources.catalog import AGENTS, POLICY_MEMBERS, POLICY_PRODUCTS, POLICY_VERSIONS
-from martwright.sources.keyed import BUCKETS, KeyedTable
-from martwright.sources.published import OutputFolder, PublishedSet
 from martwright.sources.scratch import materialize
 from martwright.sources.tables import read_tables
 
@@ -28,7 +25,7 @@ SELECTIVE_RATIO = 20
 _EXTRACTS = (POLICY_VERSIONS, POLICY_MEMBERS, POLICY_PRODUCTS, AGENTS)
 
 
-def _people_on(members: DataFrame) -> DataFrame:
+def people_on(members: DataFrame) -> DataFrame:
     return members.select(F.explode(F.array("insrd_id", "mst_insrd_id")).alias("insrd_id"))
 
 
@@ -40,6 +37,7 @@ class CardSources(NamedTuple):
     products: DataFrame
     persons: DataFrame
     agents: DataFrame
+    is_whole: bool = True
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> CardSources:
@@ -49,7 +47,7 @@ class CardSources(NamedTuple):
 
     def for_requests(self, requests: DataFrame) -> CardSources:
         """Enough of the tables for screened ``requests``: all, unless those concern a small part."""
-        return self.narrowed(requests) if self.far_exceed(requests) else self
+        return self.narrowed(requests) if self.is_whole and self.far_exceed(requests) else self
 
     def far_exceed(self, requests: DataFrame) -> bool:
         asked, held = together(self.versions.sparkSession, requests.count, self.versions.count)
@@ -68,91 +66,6 @@ class CardSources(NamedTuple):
             lambda: materialize(matching(self.versions, wanted, [CERTIFICATE])),
             lambda: materialize(matching(self.members, wanted, [CERTIFICATE])),
         )
-        persons = materialize(matching(self.persons, _people_on(members), ["insrd_id"]).distinct())
+        persons = materialize(matching(self.persons, people_on(members), ["insrd_id"]).distinct())
         agents = matching(self.agents, versions, ["agent_id"])
-        return CardSources(versions, members, self.products, persons, agents)
-
-
-class PolicyBook:
-    """The policy tables, stored so that a few certificates are read without touching the rest.
-
-    Every source row and column is kept beside its keyed codes. Person records are stored once more
-    by person, because a card may print one that only another certificate carries.
-    """
-
-    def __init__(self, folder: OutputFolder, buckets: int = BUCKETS) -> None:
-        self.versions = KeyedTable(folder, POLICY_VERSIONS.name, CERTIFICATE, buckets)
-        self._members = KeyedTable(folder, POLICY_MEMBERS.name, CERTIFICATE, buckets)
-        self._persons = KeyedTable(folder, "persons", "insrd_id", buckets)
-        self._agents = KeyedTable(folder, AGENTS.name, "agent_id", buckets)
-        self._products = folder.table(POLICY_PRODUCTS.name)
-
-    @classmethod
-    def open(cls, output: OutputFolder) -> PolicyBook:
-        return cls(PublishedSet(output, "policy_book").current())
-
-    @classmethod
-    def publish(cls, data_dir: str, output: OutputFolder, buckets: int = BUCKETS) -> PolicyBook:
-        """Replace the book in ``output`` by the extracts' present rows, whole or not at all."""
-        sources = CardSources.read(output.spark, data_dir)
-        products = keyed_products(POLICY_PRODUCTS.read(output.spark, data_dir), keep_spelling=True)
-        with PublishedSet(output, "policy_book").replacing() as draft:
-            book = cls(draft, buckets)
-            together(
-                output.spark,
-                partial(book.versions.append, sources.versions, rows_held=sources.versions.count()),
-                partial(book._members.append, sources.members),
-                partial(book._persons.append, sources.persons.distinct()),
-                partial(book._agents.append, sources.agents),
-                partial(book._products.replace, products),
-            )
-        return book
-
-    def products(self) -> DataFrame:
-        return self._products.read().drop("prod_cd")
-
-    def whole(self) -> CardSources:
-        versions, members = self.versions.read(), self._members.read()
-        return CardSources(versions, members, self.products(), self._persons.read(), self._agents.read())
-
-    def part(self, certificates: DataFrame) -> CardSources:
-        """The keyed ``certificates`` with their masters, and the people and agents on those."""
-        masters = self.versions.rows_for(certificates).select("master_number")
-        wanted = certificates.union(masters)
-        spark = wanted.sparkSession
-        versions, members = together(
-            spark, partial(self.versions.rows_for, wanted), partial(self._members.rows_for, wanted)
-        )
-        persons, agents = together(
-            spark,
-            partial(self._persons.rows_for, _people_on(members)),
-            partial(self._agents.rows_for, versions.select("agent_id")),
-        )
-        return CardSources(versions, members, self.products(), persons, agents)
-
-    def for_requests(self, requests: DataFrame) -> CardSources:
-        """Enough of the book for screened ``requests``: all, unless those concern a small part."""
-        if requests.count() * SELECTIVE_RATIO < self.versions.table.notes["rows_held"]:
-            return self.part(requests.select(CERTIFICATE))
-        return self.whole()
-
-
-def certificate_summaries(sources: CardSources) -> DataFrame:
-    """Per certificate, how many distinct versions, masters, products, agents, parties and persons it has."""
-    versions = sources.versions
-    for known, key in ((sources.products, "product_code"), (sources.agents, "agent_id")):
-        found = known.select(key, F.col(key).alias(f"known_{key}")).distinct()
-        versions = splittable_join(versions, found, [key], "left")
-    of_versions = versions.groupBy(CERTIFICATE).agg(
-        F.count_distinct("seq_nbr").alias("version_count"),
-        F.max("seq_nbr").alias("latest_sequence"),
-        F.count_distinct(F.nullif("master_number", CERTIFICATE)).alias("master_count"),
-        F.count_distinct("known_product_code").alias("product_count"),
-        F.count_distinct("known_agent_id").alias("agent_count"),
-    )
-    of_members = sources.members.groupBy(CERTIFICATE).agg(
-        F.count_distinct("party_id").alias("party_count"),
-        F.count_distinct("insrd_id").alias("person_count"),
-    )
-    both = of_versions.join(of_members, CERTIFICATE, "full")
-    return both.fillna(0, [name for name in both.columns if name.endswith("_count")])
+        return CardSources(versions, members, self.products, persons, agents, is_whole=False)

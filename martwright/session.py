@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The rows of one key compress well, so a partition that looks twice as large is far larger.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Above 2,000 partitions Spark reports average block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Keeps one sketch per territory and month in memory instead of sorting the input.

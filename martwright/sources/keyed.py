@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from martwright.sources.published import OutputFolder
 from martwright.sources.scratch import in_one_task_if_tiny
+from martwright.sources.tables import literal_rows
 
 # Enough for some gigabytes. A larger table should have a bucket for about every gigabyte.
 BUCKETS = 16
@@ -19,6 +20,15 @@ _LISTED_KEYS = 1_000
 _BUCKET = "key_bucket"
 
 
+def listed_if_few(keys: DataFrame) -> DataFrame:
+    """The distinct non-null values of one column; if they are few, as a frame that ``isLocal``."""
+    if keys.isLocal():
+        return keys
+    keys = in_one_task_if_tiny(keys).dropna().distinct()
+    listed = keys.take(_LISTED_KEYS + 1)
+    return literal_rows(keys.sparkSession, listed, keys.schema.toDDL()) if len(listed) <= _LISTED_KEYS else keys
+
+
 class KeyedTable:
     """Rows in a fixed number of buckets, each sorted by ``key``.
 
@@ -43,11 +53,13 @@ class KeyedTable:
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
         """The rows whose key is in the one column of ``keys``. Other buckets are not opened."""
-        keys = keys.toDF(self.key).dropna().distinct().withColumn(_BUCKET, self._bucket)
-        listed = keys.take(_LISTED_KEYS + 1)
-        if len(listed) <= _LISTED_KEYS:
-            rows = self.table.read_partitions({bucket for _, bucket in listed}).drop(_BUCKET)
-            return in_one_task_if_tiny(rows.filter(F.col(self.key).isin([key for key, _ in listed])))
+        keys = listed_if_few(keys)
+        is_listed = keys.isLocal()
+        keys = keys.toDF(self.key).withColumn(_BUCKET, self._bucket)
+        if is_listed:
+            buckets = dict(keys.collect())
+            rows = self.table.read_partitions(set(buckets.values())).drop(_BUCKET)
+            return in_one_task_if_tiny(rows.filter(F.col(self.key).isin(list(buckets))))
         buckets, low, high = keys.agg(F.collect_set(_BUCKET), F.min(self.key), F.max(self.key)).first()
         rows = self.table.read_partitions(buckets).drop(_BUCKET)
         near = rows.filter(F.col(self.key).between(low, high))

@@ -10,9 +10,8 @@ from martwright.operators.joins import matching
 from martwright.operators.updates import add_totals, merge_aggregates
 from martwright.plans.audit.log import AuditLog, accepted, parse_events
 from martwright.plans.audit.summaries import ACTIVITY_KEY, add_activity, daily_activity
-from martwright.plans.cards.printing import serve
+from martwright.plans.cards.book import PolicyBook
 from martwright.plans.cards.requests import screened
-from martwright.plans.cards.sources import PolicyBook
 from martwright.plans.claims.jobs import DEFAULT_RULES
 from martwright.plans.claims.recovery import RecoveryRules, qualified_numbers, sole_numbers
 from martwright.plans.claims.repair import fill_missing
@@ -90,7 +89,7 @@ def stream_id_cards(
     def serve_batch(batch: DataFrame, progress: Progress) -> None:
         appends = [
             partial(table.append, rows, **progress)
-            for table, rows in zip(tables, serve(book, screened(batch)))
+            for table, rows in zip(tables, book.serve(screened(batch)))
             if is_new_batch(table, progress)
         ]
         together(spark, *appends)

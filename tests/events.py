@@ -22,8 +22,8 @@ def _read(document):
         root = minidom.parseString(document).documentElement
     except ExpatError:
         return "malformed"
-    first = {child.nodeName: _text(child) for child in reversed(root.childNodes)}
-    if root.tagName != "EVENT_INSTANCE":
+    first = {child.nodeName: _text(child) for child in reversed(root.childNodes) if not child.namespaceURI}
+    if root.tagName != "EVENT_INSTANCE" or root.namespaceURI:
         return "wrong_root"
     if "EventType" not in first:
         return "no_event_type"

@@ -14,6 +14,8 @@ EXTERNAL_ENTITY = '<!DOCTYPE R [<!ENTITY e SYSTEM "file:///made/up">]><R><A>&e;<
         ("<R><A/></R>", "R", ""),
         ("<R><B><A>deep</A></B><a>lower</a></R>", "R", None),
         ("<R><A> a<B>&lt;b</B><![CDATA[&c]]><!-- no --> </A>tail</R>", "R", " a<b&c "),
+        ('<R xmlns="urn:x"><A>x</A></R>', "{urn:x}R", None),
+        ('<R xmlns:n="urn:x"><n:A>other</n:A><A>x</A></R>', "R", "x"),
         ("<R><A>cut off", None, None),
         ("<R/><R/>", None, None),
         (EXTERNAL_ENTITY, None, None),

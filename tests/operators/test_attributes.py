@@ -9,8 +9,8 @@ from martwright.sources.tables import literal_rows
 from tests.support import assert_rows
 
 
-@pytest.mark.parametrize("gather_limit", [0, 5, 1000])
-def test_gathered_and_joined_entities_give_every_combination(spark, gather_limit):
+@pytest.mark.parametrize(("gather_limit", "expand_limit"), [(0, 1000), (5, 2), (1000, 3), (1000, 1000)])
+def test_gathered_and_joined_entities_give_every_combination(spark, gather_limit, expand_limit):
     pick = random.Random(4)
     rows = [(pick.randrange(40), pick.choice("abcz"), pick.choice(["x", "y", None])) for _ in range(260)]
     expected = []
@@ -20,4 +20,15 @@ def test_gathered_and_joined_entities_give_every_combination(spark, gather_limit
 
     attributes = {name: Attribute(F.col("t") == name, "value", required=name != "b") for name in "abc"}
     frame = literal_rows(spark, rows, "k int, t string, value string")
-    assert_rows(attributes_to_columns(frame, "k", attributes, gather_limit), expected)
+    assert_rows(attributes_to_columns(frame, "k", attributes, gather_limit, expand_limit), expected)
+
+
+def test_a_case_with_millions_of_combinations_is_expanded_by_many_tasks(spark):
+    rows = [(1, "tag", 0), *((1, name, value) for name in "abcde" for value in range(25))]
+    attributes = {name: Attribute(F.col("t") == name, "value") for name in ("tag", *"abcde")}
+    combined = attributes_to_columns(literal_rows(spark, rows, "k int, t string, value int"), "k", attributes)
+    number = F.expr("(((a * 25 + b) * 25 + c) * 25 + d) * 25 + e")
+    tasks = combined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum(F.hash(number))).collect()
+    _, sizes, checksums = zip(*tasks)
+    assert sum(sizes) == 25**5 and max(sizes) < 25**5 / 4
+    assert sum(checksums) == spark.range(25**5).selectExpr("sum(hash(int(id)))").first()[0]

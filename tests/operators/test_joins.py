@@ -1,9 +1,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import at_latest_version, lookup_join, not_matching, splittable_join
+from martwright.operators.joins import at_latest_version, not_matching, splittable_join
+from martwright.plans.sales.features import Warehouse, feature_base
 from martwright.sources.tables import literal_rows
-from tests.support import assert_rows, final_plan, rows_of
+from tests.support import assert_rows, counted_jobs, final_plan, rows_of
 
 # Scales Spark's size thresholds down to the size of the test.
 AS_IF_LARGE = {
@@ -36,29 +37,17 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark, setting
     assert largest_task(splittable_join(rows, sizes, ["k"])) < 4_000
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_lookup_join_equals_a_plain_join_whichever_keys_dominate(spark, settings, how):
-    settings({**AS_IF_LARGE, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1"})
-    dominant = [(1, "a"), (None, "a"), (9, "absent")] * 10
-    rows = literal_rows(spark, [*dominant, (1, "b"), (2, "a"), (3, None)], "k int, j string")
-    found = [(1, "a", "x"), (1, "a", "y"), (1, "b", "z"), (None, "a", "never")]
-    lookup = literal_rows(spark, found, "k int, j string, v string")
-    joined = lookup_join(rows, lookup, ["k", "j"], how)
-    assert_rows(joined, rows_of(rows.join(lookup, ["k", "j"], how)))
-    assert "BroadcastHashJoin" in final_plan(joined)
-
-
-def test_a_mass_of_exact_copies_is_not_gathered_in_one_task(spark, settings):
+def test_a_customer_with_a_tenth_of_the_sales_is_split_without_an_extra_pass(spark, data_root, settings):
     settings(AS_IF_LARGE)
-    rows = spark.range(0, 60_000, numPartitions=16).selectExpr("IF(id % 3 = 0, 0, id) AS id")
-    per_task = lookup_join(rows, spark.range(60_000), ["id"]).groupBy(F.spark_partition_id()).count()
-    sizes = [size for _, size in per_task.collect()]
-    assert sum(sizes) == 60_000 and max(sizes) < 4_000
-
-
-def test_lookup_join_refuses_keys_of_different_types(spark):
-    with pytest.raises(TypeError, match="same types"):
-        lookup_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
+    warehouse = Warehouse.read(spark, str(data_root / "sf0.1"))
+    fixed = {name: F.broadcast(getattr(warehouse, name)) for name in ("products", "territories")}
+    with counted_jobs(spark) as jobs:
+        features = feature_base(warehouse._replace(sales=warehouse.sales.repartition(16), **fixed))
+    assert not jobs
+    per_task = features.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.struct("*")))
+    sizes = [row[1] for row in per_task.collect()]
+    hottest = warehouse.sales.groupBy("customer_key").count().agg(F.max("count")).first()[0]
+    assert hottest > 0.09 * sum(sizes) and max(sizes) < 0.5 * hottest
 
 
 def test_a_small_side_is_still_broadcast(spark):

@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 
 from martwright.operators.itemsets import distinct_baskets, frequent_itemsets
-from martwright.operators.markov import MarkovMixture, fit_markov_mixture
+from martwright.operators.markov import MarkovMixture, UnsettledClusters, fit_markov_mixture
 from martwright.operators.series import forecast
 from martwright.sources.tables import literal_rows
 from tests.support import assert_rows
@@ -57,10 +57,29 @@ def test_one_huge_sequence_does_not_starve_a_cluster(spark):
     assert len(sizes) == 4 and min(sizes.values()) >= 0.15 * len(sequences)
 
 
-def test_a_freak_month_does_not_take_over_a_forecast(spark):
-    rows = [("p", "s", month, 1e6 if month == 40 else 100.0) for month in range(54)]
+def test_clusters_do_not_depend_on_the_batch_size(spark, settings):
+    pick = random.Random(9)
+    steps = steps_of(spark, [pick.choices("abcdefgh", k=pick.randint(1, 60)) for _ in range(700)])
+    assignments = []
+    for size in ("200", "10000"):
+        settings({"spark.sql.execution.arrow.maxRecordsPerBatch": size})
+        assignments.append(sorted(fit_markov_mixture(steps, "id", 4).assign(steps, "id").collect()))
+    assert assignments[0] == assignments[1]
+
+
+def test_a_model_that_is_unsettled_or_too_large_is_not_returned(spark):
+    steps = steps_of(spark, ["ab", "ba"])
+    with pytest.raises(UnsettledClusters):
+        fit_markov_mixture(steps, "id", 2, soft_passes=0, max_hard_passes=1)
+    with pytest.raises(ValueError, match="kinds of step"):
+        fit_markov_mixture(steps, "id", 2, max_kinds=3)
+
+
+def test_a_recurring_peak_is_forecast_at_its_full_size(spark):
+    rows = [("p", "s", month, 1000.0 if month % 12 == 11 else 100.0) for month in range(48)]
     history = literal_rows(spark, rows, "pool string, series string, month int, value double")
-    assert all(50 < row.forecast < 200 for row in forecast(history, "series", "pool", 12).collect())
+    for row in forecast(history, "series", "pool", 12).collect():
+        assert row.forecast == pytest.approx(1000 if row.month % 12 == 11 else 100, rel=0.2)
 
 
 def test_forecasts_follow_trend_and_season_and_survive_short_series(spark):

@@ -3,6 +3,7 @@ from datetime import datetime
 import pytest
 
 from martwright.plans.cards import duckdb_sql, jobs
+from martwright.plans.cards.book import PolicyBook
 from martwright.plans.cards.printing import CARD_FIELDS, serve
 from martwright.plans.cards.requests import screened
 from martwright.plans.cards.sources import CardSources
@@ -13,7 +14,17 @@ from martwright.sources.catalog import (
     POLICY_PRODUCTS,
     POLICY_VERSIONS,
 )
-from tests.support import assert_matches_sql, assert_rows, stored, write_tables
+from martwright.sources.published import OutputFolder
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    counted_jobs,
+    record_opened_folders,
+    run_sql,
+    stop_before_commit,
+    stored,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -74,7 +85,7 @@ def test_a_few_requests_get_the_same_cards_from_the_narrowed_book(spark, scrambl
     assert sources.far_exceed(requests)
     assert sources.narrowed(requests).versions.count() < sources.versions.count()
 
-    served = serve(sources, AGENTS.read(spark, scrambled_dir), requests)
+    served = serve(sources, requests)
     cards = f"FROM ({duckdb_sql.ID_CARDS}) WHERE request_id < 60"
     rejects = f"""SELECT request_id, outcome AS reason FROM ({duckdb_sql.CARD_REQUEST_OUTCOMES})
                   WHERE request_id < 60 AND outcome NOT IN ('served', 'no_cards')"""
@@ -97,3 +108,117 @@ def test_terms_of_one_certificate_and_the_rejected_ones(spark, scrambled_dir, ou
     number = min(row.certificate_number for row in everything)
     one = jobs.certificate_terms(spark, scrambled_dir, output_dir, certificate=f"{number.lower()} ")
     assert_rows(one, [row for row in everything if row.certificate_number == number])
+
+
+def test_one_certificate_is_served_from_a_small_part_of_the_book(spark, sample_dir, output_dir, monkeypatch):
+    jobs.policy_book_publish(spark, sample_dir, output_dir)
+    fewest_cards = f"SELECT certificate_number FROM ({duckdb_sql.ID_CARDS}) WHERE insured_type = 'I'"
+    (number,) = run_sql(sample_dir, f"{fewest_cards} GROUP BY 1 ORDER BY count(*), 1").fetchone()
+    cards, terms = (job(spark, sample_dir, certificate=number).collect() for job in (jobs.id_cards, jobs.certificate_terms))
+
+    opened, request = record_opened_folders(monkeypatch), {"certificate": number.lower(), "book_dir": output_dir}
+    with counted_jobs(spark) as spark_jobs:
+        served = jobs.id_cards(spark, "no extracts needed", **request)
+    assert cards and len(spark_jobs) <= 16
+    assert_rows(served, cards)
+    assert_rows(jobs.certificate_terms(spark, "no extracts needed", **request), terms)
+    assert [len(opened[name]) for name in ("policy_versions", "policy_members", "party_cards")] == [1] * 3
+
+
+def test_the_book_gives_the_same_cards_and_rejects(spark, scrambled_dir, output_dir, monkeypatch):
+    book = PolicyBook.publish(scrambled_dir, OutputFolder(spark, output_dir))
+    requests, some = screened(CARD_REQUESTS.read(spark, scrambled_dir)), "request_id % 4 = 0"
+    from_part = book.serve(requests.filter(some), match_sequence=True).cards
+    assert assert_matches_sql(from_part, scrambled_dir, f"FROM ({duckdb_sql.ID_CARDS_BY_OWN_VERSION}) WHERE {some}")
+
+    monkeypatch.setattr("martwright.sources.keyed._LISTED_KEYS", 1)
+    served = book.serve(requests)
+    rejects = f"""SELECT request_id, outcome AS reason FROM ({duckdb_sql.CARD_REQUEST_OUTCOMES})
+                  WHERE outcome NOT IN ('served', 'no_cards')"""
+    assert assert_matches_sql(served.cards, scrambled_dir, duckdb_sql.ID_CARDS)
+    assert assert_matches_sql(served.rejects.select("request_id", "reason"), scrambled_dir, rejects)
+
+
+def test_a_stopped_publication_leaves_the_old_book_whole(spark, renamed_group_dir, output_dir, monkeypatch):
+    summaries = jobs.policy_book_publish(spark, renamed_group_dir, output_dir)
+    assert_rows(summaries, [("G1", 2, 2, 0, 1, 1, 2, 2)])
+    write_tables(renamed_group_dir, {POLICY_MEMBERS: [{"cert_nbr": "new ", "seq_nbr": 1, "party_id": 5}]})
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        stop_before_commit(patch, "agents")
+        jobs.policy_book_publish(spark, renamed_group_dir, output_dir)
+    assert PolicyBook.open(OutputFolder(spark, output_dir)).whole().members.count() == 2
+    summaries = jobs.policy_book_publish(spark, renamed_group_dir, output_dir)
+    assert_rows(summaries, [("G1", 2, 2, 0, 1, 1, 2, 2), ("NEW", 0, None, 0, 0, 0, 1, 0)])
+
+
+def test_the_three_ways_onto_the_roster_and_a_conflict(spark, tmp_path, output_dir):
+    first_cover, own_cover = datetime(2010, 1, 1), datetime(2018, 1, 1)
+
+    def version(number, sequence, product, master):
+        detail = {"mst_cert_nbr": master, "orig_dt": first_cover}
+        return {"cert_nbr": number, "seq_nbr": sequence, "prod_cd": product, "group_name": "Works", "detail": detail}
+
+    def member(party, number, sequence, role="INSURED", **more):
+        own = {"party_id": party, "insrd_id": party * 10, "person": {"name": "N"}, "effect_dt": own_cover}
+        return {"cert_nbr": number, "seq_nbr": sequence, "member_role": role} | own | more
+
+    lists = {"head": None, "child": None, "group": "4,5", "twice": None}
+    tables = {
+        POLICY_PRODUCTS: [{"prod_cd": "GL", "prod_type": "GLOBAL"}, {"prod_cd": "GR", "prod_type": "GROUP"}],
+        POLICY_VERSIONS: [
+            *(version("HEAD", sequence, "GL", "head") for sequence in (1, 2)),
+            version("CHILD", 1, "GL", "HEAD"),
+            *(version(number, 1, "GR", None) for number in ("GROUP", "TWICE")),
+        ],
+        POLICY_MEMBERS: [
+            member(1, "HEAD", 1),
+            member(2, "HEAD", 2),
+            member(3, "CHILD", 1),
+            member(4, "GROUP", 1),
+            *(member(party, "GROUP", 1, "DEPENDANT", mst_insrd_id=40) for party in (5, 6)),
+            *(member(7, "TWICE", 1, effect_dt=day) for day in (first_cover, own_cover)),
+        ],
+        CARD_REQUESTS: [
+            {"request_id": n, "cert_nbr": number, "party_id_list": lists[number]} for n, number in enumerate(lists)
+        ],
+        AGENTS: [],
+    }
+    roster = jobs.insured_roster(spark, write_tables(tmp_path / "data", tables), output_dir)
+    assert_rows(
+        roster.select("request_id", "party_id", "insured_type", "group_name", "master_insured_id", "effective_date"),
+        [
+            (0, 1, "I", "Works", None, first_cover),
+            (0, 2, "I", "Works", None, first_cover),
+            (1, 3, "D", None, 20, first_cover),
+            (2, 4, "I", "Works", None, own_cover),
+            (2, 5, "D", "Works", 40, own_cover),
+        ],
+    )
+    assert_rows(stored(spark, output_dir, "roster_conflicts"), [(3, 7, "TWICE", 1)])
+
+
+def test_the_area_may_have_expired_but_its_description_and_the_plan_may_not(spark, tmp_path):
+    change = datetime(2015, 1, 1)
+    properties = [
+        {"val_id": 1, "prop_id": 2, "prop_value": "Old", "prop_desc": "Old area", "effect_dt": datetime(2010, 1, 1), "expire_dt": change},
+        {"val_id": 2, "prop_id": 2, "prop_value": "New", "prop_desc": "New area", "effect_dt": change},
+        {"val_id": 3, "prop_id": 66, "prop_value": "Other", "app_type": "R"},
+        {"val_id": 4, "prop_id": 66, "prop_value": "Early", "app_type": "n ", "expire_dt": change},
+        {"val_id": 5, "prop_id": 66, "prop_value": "Always", "app_type": "N"},
+    ]
+    sold = [datetime(2009, 1, 1), datetime(2012, 1, 1), change, None]
+    tables = {
+        POLICY_PRODUCTS: [{"prod_cd": "P", "properties": properties}],
+        POLICY_VERSIONS: [
+            {"cert_nbr": "C", "seq_nbr": n, "prod_cd": "P", "app_type": "N", "sold_dt": day} for n, day in enumerate(sold)
+        ],
+    }
+    assert_rows(
+        jobs.card_cover_lookups(spark, write_tables(tmp_path, tables)),
+        [
+            ("C", 0, "Early", "New", None),
+            ("C", 1, "Early", "Old", "Old area"),
+            ("C", 2, "Always", "Old", "New area"),
+            ("C", 3, "Always", "New", None),
+        ],
+    )

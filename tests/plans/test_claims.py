@@ -63,3 +63,55 @@ def test_a_rerun_finishes_a_stopped_backfill(spark, scrambled_dir, output_dir, m
     assert_matches_sql(refused, scrambled_dir, "SELECT *, false AS updated FROM claim_authorizations")
     repaired = jobs.claims_backfill(spark, scrambled_dir, output_dir)
     assert_matches_sql(repaired, scrambled_dir, duckdb_sql.BACKFILLED_CLAIMS)
+
+
+def case(source_id, tag, *numbers, client="KSTL", without=None):
+    """The rows of a made-up appointment case, optionally lacking those of one type."""
+    values = [("CLIENT_CODE", client), ("PRODUCT", "p"), ("APPT_TYPE", "t"), ("APPT_DATE", None)]
+    rows = [("case", "APPOINTMENT", tag), ("relation", "INSURED", None)]
+    rows += [("case_prop", *value) for value in (*values, *(("REG_NUMBER", number) for number in numbers))]
+    return [dict(zip(CASE_STORE.schema.names, (source_id, *row))) for row in rows if row[1] != without]
+
+
+def claim(number, form_id, reg_num=None):
+    return {"claim_id": number, "form_id": form_id, "claim_source_id": 26, "reg_num": reg_num}
+
+
+def test_a_later_backfill_takes_in_new_claims_and_keeps_earlier_patches(spark, tmp_path, output_dir):
+    first = write_tables(tmp_path / "first", {CLAIMS: [claim(1, "a")], CASE_STORE: case(1, "A", "n1")})
+    jobs.claims_backfill(spark, first, output_dir)
+    claims = [claim(1, "a"), claim(2, "b"), claim(3, "c", "given")]
+    second = write_tables(tmp_path / "second", {CLAIMS: claims, CASE_STORE: case(2, "B", "n2")})
+    result = jobs.claims_backfill(spark, second, output_dir, expected_rows=1)
+    expected = [(1, "N1"), (2, "N2"), (3, "given")]
+    assert_rows(result.select("claim_id", "reg_num"), expected)
+    assert_rows(numbers(spark, output_dir), expected)
+
+
+def test_each_claim_is_blocked_by_the_test_that_drops_its_last_case(spark, tmp_path):
+    cases = {
+        "no_case": [],
+        "wrong_type": [{"source_id": 1, "record_kind": "case", "type_id": "APPEAL", "pak_value": "wrong_type"}],
+        "missing_attribute": case(2, "missing_attribute", "n", without="PRODUCT"),
+        "other_client": case(3, "other_client", "n", client="ACME") + case(4, "OTHER_CLIENT"),
+        "no_insured": case(5, "no_insured", "n", without="INSURED"),
+        "blank_number": case(6, "blank_number", None, " " * 20 + "n"),
+        "recovered": case(7, "recovered ", "n", "N "),
+        "conflict": case(8, "conflict", "n") + case(9, "conflict", "m"),
+    }
+    tables = {CLAIMS: [claim(*each) for each in enumerate(cases)], CASE_STORE: sum(cases.values(), [])}
+    counts = {"recovered": 1, "conflict": 2}
+    assert_rows(
+        jobs.claims_repair_outcomes(spark, write_tables(tmp_path, tables)),
+        [(number, outcome, outcome, counts.get(outcome, 0)) for number, outcome in enumerate(cases)],
+    )
+
+
+def test_rows_of_absent_cases_and_entities_are_counted(spark, tmp_path):
+    rows = [(1, "case", None), (1, "relation", 5), (1, "relation", 6), (5, "entity", None)]
+    rows += [(2, "case_prop", None), (2, "case_prop", None), (2, "relation", 6), (1, "entity_prop", None)]
+    store = [dict(zip(("source_id", "record_kind", "entity_id"), row)) for row in rows]
+    assert_rows(
+        jobs.check_case_store(spark, write_tables(tmp_path, {CASE_STORE: store})),
+        [("case", 2, 2, 1), ("entity", 6, 0, 2), ("entity", 1, 1, 0)],
+    )

@@ -22,3 +22,12 @@ def test_cover_counts_from_its_first_instant_until_just_before_its_last(spark, t
         jobs.members_in_force(spark, data_dir, "2020-01-01", "2020-04-01"),
         [(date(2020, month, 1), "P1", people, 1) for month, people in enumerate([1, 2, 2, 1], 1)],
     )
+
+
+def test_only_those_who_stayed_through_a_change_need_a_new_card(spark, tmp_path):
+    currencies, parties = {1: "EUR", 2: "eur ", 4: "USD"}, {1: [1, 2], 2: [1, 2], 4: [1, 3]}
+    tables = {
+        POLICY_VERSIONS: [{"cert_nbr": "C", "seq_nbr": n, "curr_cd": code} for n, code in currencies.items()],
+        POLICY_MEMBERS: [{"cert_nbr": "c", "seq_nbr": n, "party_id": p} for n in parties for p in parties[n]],
+    }
+    assert_rows(jobs.card_reissue_list(spark, write_tables(tmp_path, tables)), [("C", 4, 1, "curr_cd")])

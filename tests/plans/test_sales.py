@@ -1,19 +1,24 @@
 from bisect import bisect_left, bisect_right
-from datetime import datetime
+from datetime import date, datetime
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from martwright.operators.frequent import heavy_values
 from martwright.plans.sales import duckdb_sql, jobs
-from martwright.plans.sales.estimates import active_customers
+from martwright.plans.sales.estimates import active_customers, order_value_quantiles
+from martwright.plans.sales.fiscal import CALENDAR, FiscalYears, calendar_spanning
 from martwright.plans.sales.totals import GROUP, StoredTotals
-from martwright.sources.catalog import SALES
+from martwright.sources.catalog import CUSTOMERS, PRODUCTS, SALES, TERRITORIES
 from martwright.sources.published import OutputFolder
+from martwright.sources.tables import literal_rows
 from tests.support import (
     assert_matches_sql,
     assert_rows,
     final_plan,
+    record_opened_folders,
     run_sql,
     sale,
     stop_before_commit,
@@ -81,6 +86,97 @@ def test_stored_totals_equal_a_recompute_after_every_batch(spark, tmp_path, outp
     assert [row.total_discount_amount for row in totals.read().collect()] == [0.0, 0.0]
 
 
+def apply_to_totals(spark, folder, *rows):
+    totals = StoredTotals(OutputFolder(spark, folder / "output"))
+    totals.apply(literal_rows(spark, [[*map(row.get, SALES.schema.names)] for row in rows], SALES.ddl))
+    return totals.read()
+
+
+def test_a_one_line_batch_opens_only_its_own_part_of_the_totals(spark, tmp_path, monkeypatch):
+    apply_to_totals(spark, tmp_path, *(sale(f"SO{n}00", order_date=datetime(2008, 1 + n % 6, 1)) for n in range(60)))
+    with monkeypatch.context() as patch:
+        opened = record_opened_folders(patch)
+        patch.setattr(StoredTotals, "read", lambda self: None)
+        apply_to_totals(spark, tmp_path, sale("SO600", revision=2, order_quantity=0))
+    assert {name: len(folders) for name, folders in opened.items()} == {"line_changes": 1, "current_totals": 1}
+    assert sum(row.record_count for row in apply_to_totals(spark, tmp_path).collect()) == 59
+
+
+def test_a_huge_discount_is_summed_exactly_or_refused_before_it_is_logged(spark, tmp_path):
+    def total_after(*rows):
+        return apply_to_totals(spark, tmp_path, *rows).first().total_discount_amount
+
+    assert total_after(sale("A", discount_amount=1e21), sale("B", discount_amount=0.1)) == 1e21
+    with pytest.raises(PySparkException, match="order C is too large"):
+        total_after(sale("C", discount_amount=-1e300))
+    assert total_after(sale("A", revision=2)) == 0.1
+
+
+def test_quantiles_keep_every_digit_of_an_order_value(spark):
+    base = Decimal("123456789012345.6789")
+    rows = [(20080101, 1, str(n), base + Decimal(n) / 10_000) for n in range(100)] + [(20080101, 2, "x", base)]
+    ddl = "order_date_key int, currency_key long, sales_order_number string, sales_amount decimal(19,4)"
+    expected = [(2008, 1, 100, rows[49][3], rows[89][3], rows[98][3]), (2008, 2, 1, base, base, base)]
+    assert_rows(order_value_quantiles(literal_rows(spark, rows, ddl)), expected)
+
+
+def test_sales_are_booked_on_each_of_their_days(spark, tmp_path):
+    days = {"order_date_key": 20080930, "due_date_key": 20081001, "ship_date_key": 20080230}
+    rows = [sale("A", **days), sale("A", **days), sale("B", **days), sale("B", revision=2, order_quantity=0, **days)]
+    rows.append(sale("C", **dict.fromkeys(days, 20081001) | {"ship_date_key": 20081002}))
+    data_dir = write_tables(tmp_path, {SALES: rows})
+    assert_rows(
+        jobs.fiscal_calendar_sales(spark, data_dir).drop("full_date"),
+        [(20080930, 2008, 2, 4, 10, 0, 0, 10), (20081001, 2009, 1, 1, 10, 20, 0, 10), (20081002, 2009, 1, 1, 0, 0, 10, 10)],
+    )
+    from_january = calendar_spanning(SALES.read(spark, data_dir), first_month=1)
+    assert_rows(from_january.drop("date_key", "full_date"), [(2008, 2, 3), (2008, 2, 4), (2008, 2, 4)])
+
+
+def test_a_supplied_calendar_is_used_as_stored_unless_its_keys_are_broken(spark, tmp_path):
+    data_dir, day = write_tables(tmp_path, {SALES: [sale()]}), (20080115, date(2008, 1, 15), 53, 7, 9)
+    booked = jobs.fiscal_calendar_sales(spark, data_dir, calendar=literal_rows(spark, [day], CALENDAR.ddl))
+    assert_rows(booked, [(*day, 10, 10, 10, 10)])
+    for broken in ((1, *day[1:]), (None, date(2008, 1, 16), *day[2:])):
+        with pytest.raises(ValueError, match="null or repeated"):
+            jobs.fiscal_calendar_sales(spark, data_dir, calendar=literal_rows(spark, [day, broken], CALENDAR.ddl))
+
+
+def test_mining_tables_take_their_year_from_a_first_month_or_a_stored_calendar(spark, sample_dir, output_dir):
+    jobs.fiscal_calendar_sales(spark, sample_dir, output_dir, first_month=3)
+    expected = f"""SELECT order_number, line_number, model FROM ({duckdb_sql.SALES_FEATURES})
+                   WHERE calendar_year * 100 + month BETWEEN 200703 AND 200802"""
+    for fiscal in (FiscalYears(3), FiscalYears(calendar=f"{output_dir}/fiscal_calendar")):
+        assert assert_matches_sql(jobs.basket_lines(spark, sample_dir, fiscal=fiscal), sample_dir, expected)
+
+
+def test_a_month_is_restated_by_what_was_recorded_after_it_closed(spark, tmp_path):
+    late = {"recorded_at": datetime(2008, 2, 1)}
+    rows = [sale("revised"), sale("revised", revision=2, sales_amount=Decimal(15), **late)]
+    rows += [sale("cancelled"), sale("cancelled", revision=2, order_quantity=0, **late)]
+    rows += [sale("late", sales_amount=Decimal(1), **late)] * 2
+    restated = jobs.sales_month_restatements(spark, write_tables(tmp_path, {SALES: rows}))
+    assert_rows(restated, [(200801, 1, 2, 20, 2, 16, -4)])
+
+
+def test_coverage_names_the_first_reason_that_a_row_is_left_out(spark, tmp_path):
+    faults = {
+        "included": {},
+        "unknown_product": {"product_key": 9, "customer_key": 9},
+        "no_category": {"product_key": 2},
+        "unknown_customer": {"customer_key": 9},
+        "no_territory": {"customer_key": 2},
+    }
+    tables = {
+        SALES: [sale(order_date_key=20080230, product_key=9), *(sale(**fault) for fault in faults.values())],
+        PRODUCTS: [{"product_key": 1, "category_name": "Bikes"}, {"product_key": 2}],
+        CUSTOMERS: [{"customer_key": 1, "sales_territory_key": 1}, {"customer_key": 2}],
+        TERRITORIES: [{"sales_territory_key": 1}],
+    }
+    coverage = jobs.sales_feature_coverage(spark, write_tables(tmp_path, tables))
+    assert_rows(coverage, [(None, "bad_date", 1, 10), *((2008, fate, 1, 10) for fate in faults)])
+
+
 def test_distinct_estimates_are_close(spark, data_dir):
     exact = run_sql(
         data_dir,

@@ -16,14 +16,16 @@ from martwright.plans.warehouse import duckdb_sql, jobs
 from martwright.plans.warehouse.constraints import Constraints, all_violations
 from martwright.plans.warehouse.facts import MergedFacts
 from martwright.plans.warehouse.teams import team_totals
-from martwright.sources.catalog import CUSTOMERS, PRODUCTS
-from martwright.sources.published import OutputFolder
+from martwright.sources.catalog import CUSTOMERS, PRODUCTS, SALES, TERRITORIES
+from martwright.sources.published import OutputFolder, PublishedSet
 from martwright.sources.tables import Table, literal_rows
 from tests.support import (
     assert_matches_sql,
     assert_rows,
     read_rows,
+    record_opened_folders,
     run_sql,
+    sale,
     stop_before_commit,
     stored,
     write_tables,
@@ -60,6 +62,66 @@ def test_merging_again_keeps_every_line_whole(spark, scrambled_dir, output_dir):
     assert assert_matches_sql(merged, scrambled_dir, current_lines())
 
 
+def test_a_one_line_merge_opens_only_its_own_bucket_and_months(spark, tmp_path, output_dir, monkeypatch):
+    def merge(name, rows):
+        facts.merge(SALES.read(spark, write_tables(tmp_path / name, {SALES: rows})))
+
+    facts = MergedFacts(OutputFolder(spark, output_dir))
+    merge("history", [sale(f"SO{n}00", order_date_key=20080101 + n % 6 * 100) for n in range(60)])
+    opened = record_opened_folders(monkeypatch)
+    merge("batch", [sale("SO600", revision=2, order_date_key=20080301)])
+    assert len(opened["order_months"]) == 1
+    assert opened["merged_sales"] == {"order_month=200801", "order_month=200803"}
+    assert_rows(facts.read().filter("sales_order_number = 'SO600'").select("order_month"), [(200803,)])
+
+
+def test_a_rejected_row_takes_its_dependants_into_quarantine(spark, tmp_path, output_dir, monkeypatch):
+    accounts = {1: ("a", 1, -1), 2: ("A ", None, 0), 3: ("a", 1, 0), 4: ("b", 2, 0), 5: ("c", 9, 0)}
+    fields = ("customer_key", "customer_alternate_key", "sales_territory_key", "total_children")
+    tables = {
+        TERRITORIES: [{"sales_territory_key": key} for key in (1, 2)],
+        PRODUCTS: [{"product_key": 1}],
+        CUSTOMERS: [dict(zip(fields, (key, *rest))) for key, rest in accounts.items()],
+        SALES: [sale(str(key), customer_key=key) for key in (2, 2, 4, 9)],
+    }
+    data_dir = write_tables(tmp_path / "data", tables)
+    jobs.warehouse_load(spark, data_dir, output_dir)
+    write_tables(data_dir, {SALES: [sale("later", customer_key=2)]})
+    with pytest.raises(OSError):
+        stop_before_commit(monkeypatch, "dim_product")
+        jobs.warehouse_load(spark, data_dir, output_dir)
+
+    warehouse = PublishedSet(OutputFolder(spark, output_dir), "warehouse").current()
+    reasons = {
+        CUSTOMERS: [(1, "bad_value"), (3, "duplicate_key"), (4, "rejected_parent"), (5, "unknown_territory")],
+        SALES: [(4, "rejected_parent"), (9, "unknown_customer")],
+    }
+    for table, expected in reasons.items():
+        assert_rows(table.conform(warehouse.table(table.name).read()).select("customer_key"), [(2,)])
+        assert_rows(warehouse.table(f"{table.name}_quarantine").read().select("customer_key", "reason"), expected)
+
+
+def test_a_version_is_compared_with_the_earlier_one_that_ends_last(spark, tmp_path):
+    def day(number):
+        return number and datetime(2008, 1, number)
+
+    periods = [(None, 10), (2, 3), (5, 5), (10, 12), (14, None), (14, None)]
+    products = [
+        {"product_key": key, "product_alternate_key": "p ", "start_date": day(start), "end_date": day(end)}
+        for key, (start, end) in enumerate(periods)
+    ]
+    assert_rows(
+        jobs.product_version_problems(spark, write_tables(tmp_path, {PRODUCTS: products})),
+        [
+            ("P", 1, "overlap", 0, day(2), day(3)),
+            ("P", 2, "empty", None, None, None),
+            ("P", 4, "gap", 3, day(12), day(14)),
+            ("P", 5, "equal_start", 4, None, None),
+            ("P", 5, "overlap", 4, day(14), None),
+        ],
+    )
+
+
 def test_new_accounts_number_on_and_a_reload_adds_nothing(spark, tmp_path, output_dir):
     def load(name, accounts):
         rows = [{"customer_key": key, "customer_alternate_key": text} for key, text in accounts.items()]
@@ -118,8 +180,7 @@ def test_descriptions_match_by_the_rules_of_their_language(spark, tmp_path):
         "japanese": (["くるま", "クルマ", "ぐるま", ""], [0, 0, 2]),
         "turkish": (["ışık", "IŞIK", "işik", "İŞİK"], [0, 0, 2, 2]),
         "german": (["Räder", "RÄDER", "Rader", " Räder"], [0, 0, 2, 3]),
-        # The standard Arabic collation ranks vowel signs with case, not with accents.
-        "arabic": (["كتب", "كَتَبَ", "Vélo", "velo"], [0, 0, 2, 3]),
+        "arabic": (["كتب", "كَتَبَ", "Vélo كَتَبَ", "VÉLO كَتَبَ "], [0, 1, 2, 2]),
         "hebrew": (["שלום", "שלום ", "Vélo", None], [0, 0, 2]),
         "thai": (["ไม", "ไม้", "ไม้", None], [0, 1, 1]),
     }
@@ -137,6 +198,14 @@ def test_descriptions_match_by_the_rules_of_their_language(spark, tmp_path):
     )
 
 
+def test_arabic_marks_match_in_any_equivalent_order_but_only_on_the_same_letter(spark, tmp_path):
+    fatha, shadda, madda = "\u064e", "\u0651", "\u0653"
+    texts = [f"ك{fatha}{shadda}ب", f"ك{shadda}{fatha}ب", f"كب{fatha}{shadda}", "آب", f"ا{madda}ب", "اب"]
+    products = [{"product_key": key, "arabic_description": text} for key, text in enumerate(texts)]
+    matched = jobs.match_locale(spark, write_tables(tmp_path, {PRODUCTS: products}))
+    assert_rows(matched.select("product_key", "group_key"), enumerate([0, 0, 2, 3, 3, 5]))
+
+
 def test_sample_descriptions_match_as_their_normal_forms_do(spark, sample_dir):
     to_hiragana = {katakana: katakana - 0x60 for katakana in range(0x30A1, 0x30F7)}
 

@@ -2,6 +2,7 @@
 
 import math
 import uuid
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -108,6 +109,31 @@ def final_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def counted_jobs(spark):
+    """Give a list that holds the ids of the Spark jobs run inside the block, once it has ended."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
+def record_opened_folders(monkeypatch):
+    """Give a mapping that collects, by table name, the partitions or writes opened from now on."""
+    opened, open_folders = {}, PublishedTable._open
+
+    def recording(self, folders):
+        opened.setdefault(Path(self.path).name, set()).update(Path(folder).name for folder in folders)
+        return open_folders(self, folders)
+
+    monkeypatch.setattr(PublishedTable, "_open", recording)
+    return opened
+
+
 def stop_before_commit(monkeypatch, table_name):
     """Make jobs fail after writing the files of the named table but before publishing them."""
     create_text = Folder.create_text

@@ -3,9 +3,11 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from martwright.plans.cards import duckdb_sql as cards_sql
 from martwright.plans.cards import jobs as cards
+from martwright.plans.cards import printing
 from martwright.plans.claims import duckdb_sql as claims_sql
 from martwright.plans.claims import jobs as claims
 from martwright.plans.mining import duckdb_sql as mining_sql
@@ -98,17 +100,35 @@ STATEMENTS = {
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+def assert_scalable(frame):
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    assert not [step for step in UNSCALABLE if step in plan]
+
+
+@pytest.fixture(scope="module", autouse=True)
+def checked_writes():
+    """Check the plan of all that a job stores, since what it returns may be only a scan of that."""
+    write = DataFrameWriter.parquet
+
+    def checking(self, *arguments, **options):
+        assert_scalable(self._df)
+        write(self, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checking)
+        yield
+
+
 @pytest.fixture(scope="module", params=["sample_dir", "scrambled_dir"])
 def comparisons(request, spark):
     """Start the selected comparisons side by side, as each spends its time planning on one core."""
     data_dir = request.getfixturevalue(request.param)
-    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    selected = (item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames)
 
     def compare(job):
         result = job(spark, data_dir)
         assert assert_matches_sql(result, data_dir, STATEMENTS[job]) > 0
-        plan = result._jdf.queryExecution().executedPlan().toString()
-        assert not [step for step in UNSCALABLE if step in plan]
+        assert_scalable(result)
 
     with ThreadPoolExecutor(4) as pool:
         yield {job: pool.submit(compare, job) for job in dict.fromkeys(each["job"] for each in selected)}
@@ -118,3 +138,10 @@ def comparisons(request, spark):
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 def test_job_matches_its_statement(comparisons, job):
     comparisons[job].result()
+
+
+def test_a_cross_join_inside_a_job_is_noticed(spark, scrambled_dir, monkeypatch):
+    blocks = printing.agent_blocks
+    monkeypatch.setattr(printing, "agent_blocks", lambda agents: blocks(agents).crossJoin(spark.range(2)))
+    with pytest.raises(AssertionError, match="NestedLoop|Cartesian"):
+        cards.id_cards(spark, scrambled_dir)

@@ -1,5 +1,7 @@
 """Streams must reach the batch result however their input is divided, and after any stop."""
 
+import shutil
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -28,8 +30,8 @@ def run_with_stops(spark, scrambled_dir, tmp_path, output_dir, monkeypatch):
     """
 
     def stop_after_handling(name, rows, handle, output, pace):
-        def handle_then_stop(batch, batch_id):
-            handle(batch, batch_id)
+        def handle_then_stop(batch, progress):
+            handle(batch, progress)
             raise OSError("stopped for the test")
 
         runner.run_stream(name, rows, handle_then_stop, output, pace)
@@ -96,20 +98,41 @@ def test_one_run_can_take_its_files_one_at_a_time(spark, sample_dir, tmp_path, o
     assert len(list(tmp_path.glob("output/counted_events/_versions/*.json"))) == 3
 
 
-def test_a_stream_that_restarts_from_scratch_is_not_silently_skipped(spark, output_dir):
-    table = PublishedTable(spark, output_dir).replace(spark.range(1), batch_id=3)
-    assert [runner.is_new_batch(table, batch_id) for batch_id in (3, 4)] == [False, True]
-    with pytest.raises(RuntimeError, match="checkpoint"):
-        runner.is_new_batch(table, 0)
+def test_a_table_knows_which_batches_it_has(spark, output_dir):
+    table = PublishedTable(spark, output_dir).replace(spark.range(1), stream_id="a", batch_id=3)
+    assert [runner.is_new_batch(table, {"stream_id": "a", "batch_id": n}) for n in (3, 4)] == [False, True]
+    for stream_id, batch_id in (("a", 0), ("b", 3), ("b", 4)):
+        with pytest.raises(RuntimeError, match="checkpoint"):
+            runner.is_new_batch(table, {"stream_id": stream_id, "batch_id": batch_id})
+
+
+@pytest.mark.parametrize(
+    ("job", "streamed"),
+    [
+        (jobs.stream_model_series, SALES),
+        (jobs.stream_claims_repair, CLAIMS),
+        (jobs.stream_id_cards, CARD_REQUESTS),
+        (jobs.stream_audit_activity, DDL_EVENTS),
+    ],
+    ids=["series", "claims", "cards", "activity"],
+)
+def test_tables_without_their_checkpoint_stop_the_stream(spark, scrambled_dir, tmp_path, output_dir, job, streamed):
+    first, second = read_rows(scrambled_dir, streamed)[:2]
+    data_dir = write_tables(tmp_path / "data", dict.fromkeys(ALL_TABLES, []) | {streamed: [first]})
+    job(spark, data_dir, output_dir)
+    write_tables(data_dir, {streamed: [second]})
+    restored = shutil.copytree(output_dir, tmp_path / "restored", ignore=shutil.ignore_patterns("checkpoints"))
+    with pytest.raises(StreamingQueryException, match="checkpoint that .* is lost"):
+        job(spark, data_dir, restored)
 
 
 def test_a_polling_stream_takes_new_files_with_adaptive_execution_on(spark, tmp_path, output_dir):
     data_dir = write_tables(tmp_path / "data", {CLAIMS: [{"claim_id": 0}]})
     seen = []
 
-    def handle(batch, batch_id):
+    def handle(batch, progress):
         seen.append((batch.first().claim_id, "AdaptiveSparkPlan" in final_plan(batch.distinct())))
-        if batch_id == 1:
+        if progress["batch_id"] == 1:
             raise OSError("stopped for the test")
         write_tables(data_dir, {CLAIMS: [{"claim_id": 1}]})
 
