@@ -1,7 +1,7 @@
 """Toxicity scores from the clauses that a weighted finite-state grammar matches.
 
 The grammar knows English cue words. Labels teach it further insults, in any language, as words or
-stems, and calibrate how the total weight of a text's clauses becomes a probability.
+stems, and calibrate how the joint weight of a text's clauses becomes a probability.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from martwright.llm.toxicity_grammar import CUES, INSULT, OTHER, THREAT, Grammar
 from martwright.operators.joins import splittable_join
 from martwright.sources.scratch import materialize
 
-# A stem is written with a star, and matches every word that starts with it.
+# A stem is written with a star, and matches every longer word that starts with it.
 STEM_LENGTHS = range(3, 9)
 
 _TOKEN = re.compile(r"""[^\W\d_]+(?:'[^\W\d_]+)?|[.!?,;:"“”«»]""")
@@ -37,7 +37,7 @@ def _lowered(texts: pa.Array) -> pa.Array:
 
 
 def _terms_of(word: str) -> list[str]:
-    return [word, *(word[:length] + "*" for length in STEM_LENGTHS if length <= len(word))]
+    return [word, *(word[:length] + "*" for length in STEM_LENGTHS if length < len(word))]
 
 
 def _terms(texts: pa.Array) -> list[list[str]]:
@@ -76,7 +76,8 @@ class ToxicityModel:
             classes.update({token: self._classified(token) for token in set(tokens) - classes.keys()})
             for first, end, weight in self.grammar.clauses([classes[token] for token in tokens]):
                 matched[owner].append((" ".join(tokens[first:end]), weight))
-        evidence = [sum(weight for _, weight in clauses) for clauses in matched]
+        # Adding squares keeps the many harmless clauses of a long text from amounting to an attack.
+        evidence = [math.hypot(*(weight for _, weight in clauses)) for clauses in matched]
         scores = _logistic(self.intercept + self.slope * np.log1p(evidence))
         return list(zip(scores.tolist(), evidence, matched))
 
@@ -114,8 +115,10 @@ def _learn_insults(sample: DataFrame, min_precision: float, min_texts: int) -> d
 
     precise = tally.filter((F.col("toxic") >= min_texts) & (F.expr("toxic / (toxic + clean)") >= min_precision))
     found = splittable_join(postings.filter("label = 1"), precise, ["term"])
-    held = found.groupBy("term", "clean").agg(F.collect_list("id").alias("ids")).toArrow()
-    held = held.sort_by("term").combine_chunks()
+    held = found.groupBy("term", "clean").agg(F.collect_list("id").alias("ids"))
+    # Of terms that explain the same texts the first is chosen, and the longest is the safest.
+    held = held.withColumn("brevity", -F.length("term")).toArrow()
+    held = held.sort_by([("brevity", "ascending"), ("term", "ascending")]).combine_chunks()
     if not len(held):
         return {}
     names, clean, ids = held["term"].to_pylist(), held["clean"].to_numpy(), held["ids"].chunk(0)

@@ -21,7 +21,7 @@ AIMED_END, PLAIN_END = 10, 11
 CUES = {
     INSULT: """idiot idiots moron morons imbecile cretin stupid dumb dumbass loser losers scum scumbag
         worthless pathetic disgusting jerk asshole bastard bitch""",
-    THREAT: "kill murder stab shoot strangle hurt beat punch smash destroy burn die",
+    THREAT: "kill murder stab shoot strangle hurt beat punch smash destroy burn",
     TARGET: "you your yours yourself you're you'll u he she him her they them he's she's they're",
     INTENT: "will i'll we'll gonna going should must hope deserve deserves go",
     NEGATION: """not never nobody neither nor hardly isn't aren't wasn't weren't don't doesn't didn't
@@ -36,9 +36,8 @@ REPORTED_WEIGHT = 0.15
 NEGATED_WEIGHT = 0.05
 NEGATION_SCOPE = 3
 AIMED_WEIGHT = 2.0
-# A violent verb without a stated intent, and the share left of a threat that has no target.
-IDLE_THREAT_WEIGHT = 0.1
-UNAIMED_THREAT_WEIGHT = 0.1
+# A violent verb that is aimed at someone, but without a stated intent.
+IDLE_THREAT_WEIGHT = 0.05
 
 
 @dataclass(frozen=True)
@@ -92,9 +91,9 @@ def _threat(intended: bool, symbol: int) -> tuple[bool, int, float]:
 
 
 def _insult(insulting: bool, symbol: int) -> tuple[bool, int, float]:
-    """Name-calling is abuse even without a target; a clause that has neither hardly counts."""
+    """Name-calling is abuse even without a target; a clause that has neither is no attack."""
     if symbol in (AIMED_END, PLAIN_END):
-        return False, symbol, 1.0 if insulting or symbol == AIMED_END else UNAIMED_THREAT_WEIGHT
+        return False, symbol, float(insulting or symbol == AIMED_END)
     return insulting or symbol == INSULT, symbol, 1.0
 
 
@@ -135,6 +134,6 @@ class Grammar:
             state, ends_clause, weight = self.arcs[state][symbol]
             attack += strength * weight
             if ends_clause:
-                if attack:
+                if attack * weight:
                     yield Clause(first, at, attack * weight)
                 first, attack = at + 1, 0.0

@@ -33,6 +33,10 @@ def test_the_clause_decides_and_not_the_word(attack, harmless):
     assert score(attack) >= 0.7 > score(harmless)
 
 
+def test_harmless_clauses_do_not_add_up_to_an_attack():
+    assert score("Kill the process. " * 5000 + "Those shoes hurt them. " * 20) < 0.5
+
+
 def test_an_aimed_insult_outweighs_a_plain_one():
     assert score("you idiot") > score("what an idiot") > score("idiotic idioms") == score("")
 
