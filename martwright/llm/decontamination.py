@@ -2,7 +2,7 @@
 
 The automaton accepts every run of words of any item. Streaming a document through it gives, at each
 word, the length of the longest such run that ends there, in time linear in the document whatever the
-size of the benchmark. The corpus is only scanned; nothing is shuffled.
+size of the benchmark. If that fits one automaton, the corpus is scanned once and never shuffled.
 """
 
 from __future__ import annotations
@@ -10,16 +10,18 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.batches import DIGITS, LOWER_CASE, NON_ASCII, Words, text_function
 from martwright.llm.corpus import private_name
 from martwright.llm.spans import covered, replaced
+from martwright.operators.joins import splittable_join
 from martwright.sources.scratch import materialize
 
 # About 200,000 words, whose automaton takes some 150 MB in a task.
@@ -191,13 +193,11 @@ def _matchers(benchmark: DataFrame, limits: Limits, shard_chars: int) -> Iterato
         yield BenchmarkMatcher(held["item_id"].to_pylist(), held["text"].combine_chunks(), limits)
 
 
-def _united(earlier: Column, later: Column) -> Column:
-    return F.struct(
-        earlier["n_words"].alias("n_words"),
-        F.concat(earlier["word_spans"], later["word_spans"]).alias("word_spans"),
-        F.concat(earlier["spans"], later["spans"]).alias("spans"),
-        F.sort_array(F.array_union(earlier["item_ids"], later["item_ids"])).alias("item_ids"),
-    )
+def _hits_by_text(docs: DataFrame, text: str, matcher: BenchmarkMatcher) -> DataFrame:
+    """One scan that stores what is ``found`` in the few texts with a hit, under their ``digest``."""
+    found = text_function(matcher, _FOUND)(text).alias("found")
+    scanned = docs.select(F.sha2(text, 256).alias("digest"), found)
+    return materialize(scanned.filter("size(found.spans) > 0"))
 
 
 def find_contamination(
@@ -216,15 +216,22 @@ def find_contamination(
     once. A benchmark of more than ``shard_chars`` characters is matched in several passes, with the
     same result, so memory does not grow with it.
     """
-    found, latest = private_name(), private_name()
-    for shard, matcher in enumerate(_matchers(benchmark, limits, shard_chars)):
-        hits = text_function(matcher, _FOUND)(text)
-        if shard:
-            docs = materialize(docs).withColumn(latest, hits)
-            hits = _united(F.col(found), F.col(latest))
-        docs = docs.withColumn(found, hits).drop(latest)
-    result = F.col(found).withField("n_hit", covered(F.col(found)["word_spans"]))
-    return docs.withColumn(output, result.dropFields("word_spans")).drop(found)
+    name, digest, more = private_name(), private_name(), private_name()
+    matchers = _matchers(benchmark, limits, shard_chars)
+    matched = docs.withColumn(name, F.array(text_function(next(matchers), _FOUND)(text)))
+    if later := [_hits_by_text(docs, text, matcher) for matcher in matchers]:
+        hits = reduce(DataFrame.union, later).groupBy("digest").agg(F.collect_set("found"))
+        matched = matched.withColumn(digest, F.sha2(text, 256))
+        matched = splittable_join(matched, hits.toDF(digest, more), [digest], "left")
+        matched = matched.withColumn(name, F.coalesce(F.concat(name, more), name))
+    found = F.col(name)
+    result = F.struct(
+        found[0]["n_words"].alias("n_words"),
+        covered(F.flatten(found["word_spans"])).alias("n_hit"),
+        F.flatten(found["spans"]).alias("spans"),
+        F.sort_array(F.array_distinct(F.flatten(found["item_ids"]))).alias("item_ids"),
+    )
+    return matched.withColumn(output, result).drop(name, digest, more)
 
 
 def decontaminate(
