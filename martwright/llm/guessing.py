@@ -125,7 +125,8 @@ def _with_separators(value: str, word: Piece) -> Iterator[Piece]:
     before = word.start > 0 and value[word.start - 1] in SEPARATORS
     after = word.end < len(value) and value[word.end] in SEPARATORS
     for left, right in product(range(1 + before), range(1 + after)):
-        yield Piece("word", word.start - left, word.end + right, word.bits + _SEPARATOR_BITS * (left + right))
+        bits = word.bits + _SEPARATOR_BITS * (left + right)
+        yield Piece("word", word.start - left, word.end + right, bits)
 
 
 def _case_bits(word: str) -> float:

@@ -70,8 +70,8 @@ def near_duplicates(
     spark: SparkSession, data_dir: str, shingle_words: int = 3, max_distance: int = 3
 ) -> DataFrame:
     """Give every document its SimHash fingerprint and the least id in its group of near copies."""
-    grids = simhash.PopcountGrids(max_distance)
-    return simhash.near_duplicate_groups(_texts(spark, data_dir), shingle_words=shingle_words, grids=grids)
+    docs, grids = _texts(spark, data_dir), simhash.PopcountGrids(max_distance)
+    return simhash.near_duplicate_groups(docs, shingle_words=shingle_words, grids=grids)
 
 
 def quality_verdicts(

@@ -7,7 +7,7 @@ the corpus is scored and redacted in a single scan, with no shuffle and no Pytho
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
@@ -49,7 +49,7 @@ def _thresholds(scored: DataFrame, min_precision: float) -> dict[str, float]:
     """
     hundredths = F.explode(F.sequence(F.lit(0), F.floor(F.col("probability") * 100))).alias("step")
     selected = scored.select("span.kind", "label", hundredths).groupBy("kind", "step")
-    options = selected.agg(F.avg("label").alias("precision"), F.sum(2 * F.col("label") - 1).alias("gain"))
+    options = selected.agg(F.expr("avg(label) AS precision"), F.expr("sum(2 * label - 1) AS gain"))
     best = (
         options.filter(F.col("precision") >= min_precision)
         .withColumn("most", F.max("gain").over(Window.partitionBy("kind")))
@@ -58,6 +58,10 @@ def _thresholds(scored: DataFrame, min_precision: float) -> dict[str, float]:
     return dict(best.groupBy("kind").agg(F.median("step") / 100).collect())
 
 
+def _identity(span: Column) -> Column:
+    return F.struct(span["kind"], span["start"], span["end"])
+
+
 def fit(
     annotated: DataFrame,
     min_precision: float = 0.97,
@@ -72,8 +76,7 @@ def fit(
     """
     sample = annotated.select("text", "spans").orderBy(F.xxhash64("text")).limit(max_rows)
     found = materialize(sample.withColumn("found", candidates(F.col("text"))))
-    identity = F.struct("span.kind", "span.start", "span.end")
-    is_real = F.exists("spans", lambda true: F.struct(true["kind"], true["start"], true["end"]) == identity)
+    is_real = F.exists("spans", lambda true: _identity(true) == _identity(F.col("span")))
     examples = found.withColumn("span", F.explode("found")).select(
         "span",
         is_real.eqNullSafe(True).cast("double").alias("label"),
@@ -100,7 +103,7 @@ def _selected(scored: Column, thresholds: Mapping[str, float]) -> Column:
     def rank(span: Column) -> Column:
         return (F.array_position(F.lit(list(KINDS)), span["kind"]) - 1).cast("int")
 
-    def sorted_by(spans: Column, key) -> Column:
+    def sorted_by(spans: Column, key: Callable[[Column], tuple]) -> Column:
         keyed = F.transform(spans, lambda span: F.struct(F.array(*key(span)), span.alias("span")))
         return F.sort_array(keyed)["span"]
 
@@ -112,7 +115,9 @@ def _selected(scored: Column, thresholds: Mapping[str, float]) -> Column:
         )
 
     likely = F.filter(scored, lambda span: span["is_base"] | (span["score"] >= least[rank(span)]))
-    by_start = sorted_by(likely, lambda span: (span["start"], -span["end"], -span["is_base"].cast("int")))
+    by_start = sorted_by(
+        likely, lambda span: (span["start"], -span["end"], -span["is_base"].cast("int"))
+    )
     return sorted_by(let(by_start, outermost), lambda span: (rank(span), span["start"], span["end"]))
 
 

@@ -28,6 +28,7 @@ TECHNICAL_CUES = (
 UNITS = "%|€|usd|eur|dollars|euros|km|kg|mb|gb|bytes|ms|people|items|units"
 
 _CONTEXT_CHARS = 32
+_COUNTED_MARKS = (" ", "-", r"\.", "::", ":", r"[\[(]", "(?i)dot")
 _LOCAL = r"[A-Za-z0-9._%+-]"
 _AT, _DOT = (rf" ?[\[(] ?(?i:{word}) ?[\])] ?| (?i:{word}) " for word in ("at", "dot"))
 
@@ -63,7 +64,7 @@ GENERATORS = (
     Generator("card", "[0-9]", r"(?<![0-9])[0-9]{4}([ .-]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9])"),
     Generator("phone", "[0-9]", r"(?<![0-9+])\(?[0-9](?:[ ()./-]{0,2}[0-9]){6,}+"),
     Generator("national_id", "[0-9]", r"(?<![0-9-])[0-9]{3}[ -][0-9]{2}[ -][0-9]{4}(?![0-9-])"),
-    Generator("iban", "[0-9]", r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?"),
+    Generator("iban", "[0-9]", r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?(?!\w)"),
 )
 
 
@@ -129,7 +130,7 @@ def _features(match: Column, valid: Column) -> Column:
         F.left(match["digits"], F.lit(1)).try_cast("int"),
         F.length(F.regexp_extract(value, "[0-9]+", 0)),
         F.length(F.regexp_extract(F.reverse(value), "[0-9]+", 0)),
-        *(F.regexp_count(value, F.lit(mark)) for mark in (" ", "-", r"\.", "::", ":", r"[\[(]", "(?i)dot")),
+        *(F.regexp_count(value, F.lit(mark)) for mark in _COUNTED_MARKS),
         value.rlike(r"^\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}$"),
         value.rlike(r"^(19|20)[0-9]{2}[ ./-]|[ ./-](19|20)[0-9]{2}$"),
         before.rlike(rf"(?i)\b({PERSONAL_CUES})\b"),

@@ -103,7 +103,8 @@ def text_counts(text: Column) -> Column:
         return let(F.regexp_replace(text, "[a-z ]+", ""), among)
 
     def hashed(words: Column) -> Column:
-        return let(F.transform(words, lambda word: F.xxhash64(word)), lambda hashes: count(words, hashes))
+        hashes = F.transform(words, lambda word: F.xxhash64(word))
+        return let(hashes, lambda hashes: count(words, hashes))
 
     return let(F.regexp_extract_all(text, F.lit(_WORD), 0), hashed)
 

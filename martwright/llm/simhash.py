@@ -146,7 +146,9 @@ def link_fingerprints(distinct: DataFrame, grids: PopcountGrids = PopcountGrids(
     return members.mapInArrow(grids.forests, "a bigint, b bigint")
 
 
-def _grouped(docs: DataFrame, key: Column, text: str, shingle_words: int, grids: PopcountGrids):
+def _grouped(
+    docs: DataFrame, key: Column, text: str, shingle_words: int, grids: PopcountGrids
+) -> DataFrame:
     """Each row's ``key`` and ``fingerprint``, and the ``leader``: the least key of its group."""
     fingerprint = text_function(lambda texts: fingerprints(texts, shingle_words).view(np.int64), "long")
     prints = materialize(docs.select(key.alias("key"), fingerprint(text).alias("fingerprint")))

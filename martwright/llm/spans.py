@@ -24,7 +24,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """For each integer, ``combine`` folded over it and those before it; 0 must be neutral.
 
-    Each round combines the array with a copy shifted twice as far as in the round before.
+    Each step combines the array with a copy shifted twice as far as in the step before.
     """
 
     def scan(values: Column) -> Column:

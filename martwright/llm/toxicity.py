@@ -113,7 +113,8 @@ def _learn_insults(sample: DataFrame, min_precision: float, min_texts: int) -> d
     if base_rate in (None, 0, 1):
         return {}
 
-    precise = tally.filter((F.col("toxic") >= min_texts) & (F.expr("toxic / (toxic + clean)") >= min_precision))
+    precision = F.expr("toxic / (toxic + clean)")
+    precise = tally.filter((F.col("toxic") >= min_texts) & (precision >= min_precision))
     found = splittable_join(postings.filter("label = 1"), precise, ["term"])
     held = found.groupBy("term", "clean").agg(F.collect_list("id").alias("ids"))
     # Of terms that explain the same texts the first is chosen, and the longest is the safest.

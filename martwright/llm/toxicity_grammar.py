@@ -26,7 +26,7 @@ CUES = {
     INTENT: "will i'll we'll gonna going should must hope deserve deserves go",
     NEGATION: """not never nobody neither nor hardly isn't aren't wasn't weren't don't doesn't didn't
         won't wouldn't ain't""",
-    REPORT: "said says wrote writes called calls claimed claims shouted tweeted quoted reported according",
+    REPORT: "said says wrote writes called calls claimed claims shouted tweeted quoted reported",
     QUOTE: '" “ ” « »',
     PAUSE: ", ; : but",
     STOP: ". ! ?",

@@ -95,8 +95,8 @@ def mine_rules(
     Tokens that occur in exactly the same URLs, as those of one site template do, are mined as one
     item. That changes no support or confidence, and spares FP-growth all their subsets.
     """
-    baskets = labelled.select("url", "blocked").dropna().groupBy("url").agg(F.max("blocked").alias("bad"))
-    baskets = materialize(baskets.select("url", "bad", url_tokens(F.col("url")).alias("tokens")))
+    urls = labelled.select("url", "blocked").dropna().groupBy("url").agg(F.max("blocked").alias("bad"))
+    baskets = materialize(urls.select("url", "bad", url_tokens(F.col("url")).alias("tokens")))
     total = baskets.count()
     least = max(min_urls, min_support * total)
     if least > total:
@@ -142,7 +142,7 @@ def _with_rarest_token(rules: DataFrame, items: DataFrame) -> DataFrame:
 def _surest_mined(urls: DataFrame, mined: DataFrame) -> DataFrame:
     """The ``mined_rule`` of highest ``confidence`` for each ``url`` that has all tokens of one."""
     probes = urls.withColumn("own", url_tokens(F.col("url"))).withColumn("rarest", F.explode("own"))
-    fits = splittable_join(probes, mined, ["rarest"]).filter(F.size(F.array_except("tokens", "own")) == 0)
+    fits = splittable_join(probes, mined, ["rarest"]).filter("size(array_except(tokens, own)) = 0")
     ranked = F.struct("confidence", "support", F.array_join("tokens", " & ").alias("mined_rule"))
     best = fits.groupBy("url").agg(F.max(ranked).alias("best"))
     return best.select("url", "best.mined_rule", "best.confidence")
@@ -151,11 +151,12 @@ def _surest_mined(urls: DataFrame, mined: DataFrame) -> DataFrame:
 def judge_urls(
     pages: DataFrame, listed: DataFrame, mined: DataFrame, url: str = "url", output: str = "judgement"
 ) -> DataFrame:
-    """Add the struct ``output``: ``host``, ``path``, ``rule``, ``verdict``, ``mined_rule``, ``confidence``.
+    """Add the struct ``output``: ``host``, ``path``, listed ``rule`` and ``verdict``.
 
     A listed rule fits its host and all subdomains if the path starts with the rule's. The longest
-    decides, and ``block`` wins a tie. Otherwise a URL is blocked if a mined rule fits. A null URL, or
-    one without ``://``, has an empty host and path; a null URL is allowed.
+    decides, and ``block`` wins a tie. Otherwise a URL is blocked if a mined rule fits; the surest is
+    given as ``mined_rule`` with its ``confidence``. A null URL, or one without ``://``, has an empty
+    host and path; a null URL is allowed.
     """
     urls, key, found = materialize(_distinct_urls(pages, url)), private_name(), private_name()
     decided = _longest_listed(urls, listed).join(_surest_mined(urls, mined), "url", "full")

@@ -39,7 +39,9 @@ def fingerprint(text):
 
 def least_reachable(prints, max_distance=3):
     """For each key of ``prints``, the least key that a chain of close fingerprints reaches."""
-    links = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= max_distance]
+    links = [
+        (a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= max_distance
+    ]
     return least_connected(prints, links)
 
 

@@ -11,7 +11,9 @@ from martwright.llm import bpe
 from tests.llm.texts import ODD_TEXTS, documents, prose
 from tests.support import final_plan
 
-AWKWARD = [*" \n\t'.,!s1Éßİ\u0301\u00a0\u3000\x1c😀Σ", "  ", "'ll", "ing", " the", "<|endoftext|>", "\u1100\u1161"]
+AWKWARD = [
+    *" \n\t'.,!s1Éßİ\u0301\u00a0\u3000\x1c😀Σ", "  ", "'ll", "ing", " the", "<|endoftext|>", "\u1100\u1161"
+]
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])

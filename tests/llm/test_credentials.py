@@ -31,7 +31,11 @@ def test_values_fall_into_their_patterns(value, patterns):
 
 
 @settings(deadline=None, database=None)
-@given(strategies.lists(strategies.sampled_from(["pass", "word", "1999", "asdf", "aa", "Q", "7", "İ"]), max_size=6))
+@given(
+    strategies.lists(
+        strategies.sampled_from(["pass", "word", "1999", "asdf", "aa", "Q", "7", "İ"]), max_size=6
+    )
+)
 def test_no_segmentation_is_cheaper_than_the_one_found(parts):
     value = "".join(parts)
     pieces, rate = list(MODEL.pieces(value)), bits_per_character(value)
@@ -47,7 +51,9 @@ def test_no_segmentation_is_cheaper_than_the_one_found(parts):
 
 def test_fixed_formats_equal_a_plain_search(spark):
     pick = random.Random(2)
-    parts = ["token", "API_KEY", "ſecret", "toKen", "=", ": ", '"', " ", "AKIA", "Z9" * 4, "0f" * 6, "é😀", "\n"]
+    parts = [
+        "token", "API_KEY", "ſecret", "toKen", "=", ": ", '"', " ", "AKIA", "Z9" * 4, "0f" * 6, "é😀", "\n"
+    ]
     texts = [*ODD_TEXTS, "token=token: abcdefg", "secret=" + "9f" * 20_000]
     texts += ["".join(pick.choices(parts, k=60)) for _ in range(400)]
     found = in_order(find_secrets(documents(spark, texts), MODEL), "secrets")

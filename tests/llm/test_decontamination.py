@@ -11,7 +11,9 @@ from tests.llm import plain
 from tests.llm.texts import ODD_TEXTS, documents, in_order, prose
 from tests.support import assert_rows
 
-TEXTS = strategies.lists(strategies.lists(strategies.sampled_from("aAbé"), max_size=25).map(" ".join), max_size=6)
+TEXTS = strategies.lists(
+    strategies.lists(strategies.sampled_from("aAbé"), max_size=25).map(" ".join), max_size=6
+)
 
 
 @settings(deadline=None, database=None, max_examples=300)

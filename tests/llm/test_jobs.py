@@ -99,7 +99,9 @@ def test_url_verdicts(spark, sample_dir):
     for page in read_rows(sample_dir, PAGES):
         *expected, verdict = plain.listed_url_verdict(page["url"], jobs.URL_RULES)
         row = result[page["page_id"]]
-        assert list(row[1:4]) == expected and row.verdict == (verdict or ("block" if row.mined_rule else "allow"))
+        assert list(row[1:4]) == expected and row.verdict == (
+            verdict or ("block" if row.mined_rule else "allow")
+        )
     assert any(row.mined_rule and not row.rule for row in result.values())
 
 

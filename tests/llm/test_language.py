@@ -8,7 +8,9 @@ from tests.llm.texts import SYLLABLES, documents, in_order, prose
 @pytest.fixture(scope="module")
 def examples(spark):
     rows = [(prose(n, language=name), name) for name in SYLLABLES for n in range(30)]
-    return literal_rows(spark, [*rows, (prose(99), None), (None, "dd"), ("123", "ee")], "text string, lang string")
+    return literal_rows(
+        spark, [*rows, (prose(99), None), (None, "dd"), ("123", "ee")], "text string, lang string"
+    )
 
 
 @pytest.fixture(scope="module")

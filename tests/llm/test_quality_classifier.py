@@ -30,7 +30,9 @@ def test_descent_reaches_the_minimum_of_the_hinge_objective():
         return weights @ weights / 2 + np.maximum(0, 1 - signs * (vectors @ weights)).sum()
 
     best = np.append(model.weights, model.bias)
-    assert all(objective(best) <= objective(best + step) + 0.01 for step in random.normal(0, 0.05, (2000, 13)))
+    assert all(
+        objective(best) <= objective(best + step) + 0.01 for step in random.normal(0, 0.05, (2000, 13))
+    )
     with pytest.raises(RuntimeError, match="converge"):
         descend(rows, signs, ratios, cost=1.0, max_epochs=1)
 
@@ -47,6 +49,8 @@ def test_junk_is_recognised_even_in_another_language(spark):
 
 def test_the_sample_is_bounded_and_skips_unusable_labels(spark):
     docs = documents(spark, ["a", "b", "c", None, "e"])
-    labels = literal_rows(spark, [(0, 1), (0, 1), (1, 0), (1, 1), (2, None), (3, 0), (4, 7), (None, 1)], LABELS)
+    labels = literal_rows(
+        spark, [(0, 1), (0, 1), (1, 0), (1, 1), (2, None), (3, 0), (4, 7), (None, 1)], LABELS
+    )
     assert_rows(labelled_sample(docs.union(docs), labels, "quality", 10), [("a", 1), ("", 0)])
     assert labelled_sample(docs, labels, "quality", 1).count() == 1

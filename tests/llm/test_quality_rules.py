@@ -40,8 +40,12 @@ def test_each_stratum_gets_the_cutoffs_that_its_holdout_supports(spark):
     sizes = {"prose": 600, None: 200, "code": 160, "rare": 20}
     rows = [(good(n, name), name, 1) for name, size in sizes.items() for n in range(size)]
     rows += [(junk(n), name, 0) for name in sizes for n in range(15)]
-    rows += [(good(n, "code"), "prose", 0) for n in range(300)] + [(None, "prose", None), ("short", "code", 1)]
-    docs = literal_rows(spark, [(n, *row) for n, row in enumerate(rows)], "doc_id long, text string, lang string, quality int")
+    rows += [
+        (good(n, "code"), "prose", 0) for n in range(300)
+    ] + [(None, "prose", None), ("short", "code", 1)]
+    docs = literal_rows(
+        spark, [(n, *row) for n, row in enumerate(rows)], "doc_id long, text string, lang string, quality int"
+    )
     measured = materialize(measure(docs))
     thresholds = calibrate(measured)
 
@@ -52,7 +56,9 @@ def test_each_stratum_gets_the_cutoffs_that_its_holdout_supports(spark):
         assert row.p_value == pytest.approx(exact_cdf(row.n_rejected, row.n_good)) and row.p_value <= 0.05 / 4
 
     judged = apply_rules(measured, thresholds)
-    rates = judged.filter("NOT verdict.base_failed").groupBy("lang", "quality").agg(F.expr("avg(int(verdict.kept))"))
+    rates = judged.filter("NOT verdict.base_failed").groupBy("lang", "quality").agg(
+        F.expr("avg(int(verdict.kept))")
+    )
     kept = {(name, label): rate for name, label, rate in rates.collect()}
     assert all(kept[name, 1] >= 0.95 for name in sizes)
     assert kept["prose", 0] <= 0.05 and kept[None, 0] == 0 and kept["rare", 0] == 1

@@ -25,7 +25,9 @@ def test_the_grids_lose_no_link_and_add_none(spark, grids):
     pick = random.Random(3)
     prints = [0, 2**64 - 1, *(pick.getrandbits(64) for _ in range(30))]
     for _ in range(500):
-        prints.append(pick.choice(prints) ^ sum(1 << bit for bit in pick.sample(range(64), pick.randint(1, 5))))
+        prints.append(
+            pick.choice(prints) ^ sum(1 << bit for bit in pick.sample(range(64), pick.randint(1, 5)))
+        )
     signed = {value - (value >> 63 << 64): value for value in prints}
     edges = link_fingerprints(literal_rows(spark, zip(signed), "fingerprint bigint"), grids)
     assert plain.least_connected(signed, rows_of(edges)) == plain.least_reachable(signed, grids.max_distance)
@@ -41,6 +43,8 @@ def test_exactly_one_row_of_each_group_stays(spark):
     long, other, third = prose(1, 3000), prose(2), prose(3)
     rows = [(5, long), (3, long.upper() + " more"), (None, long), (7, other), (7, other), (None, third)]
     rows += [(8, None), (9, ""), (3, prose(4))]
-    docs = literal_rows(spark, [(*row, "x", "y") for row in rows], "doc_id long, text string, key string, stays string")
+    docs = literal_rows(
+        spark, [(*row, "x", "y") for row in rows], "doc_id long, text string, key string, stays string"
+    )
     kept = [rows[1], (7, other), (None, third), (8, None), rows[-1]]
     assert_rows(drop_near_duplicates(docs), [(*row, "x", "y") for row in kept])

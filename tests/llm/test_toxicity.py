@@ -61,7 +61,9 @@ def test_a_foreign_stem_is_learned_but_not_the_words_of_a_much_copied_text(spark
     toxic = [f"{prose(n, 40)} zorg{endings[n % 4]} {prose(-n, 40)}" for n in range(1, 21)]
     toxic += [f"harmless rare words zorgum {prose(n, 5)}" for n in range(60)]
     texts = [*toxic, *(prose(n, 80) for n in range(100, 300)), None]
-    labels = literal_rows(spark, [(n, int(n < len(toxic))) for n in range(len(texts))], "doc_id long, toxic int")
+    labels = literal_rows(
+        spark, [(n, int(n < len(toxic))) for n in range(len(texts))], "doc_id long, toxic int"
+    )
     model = toxicity.fit(documents(spark, texts), labels)
     assert len(model.insults) == 1
 

@@ -25,13 +25,18 @@ def test_the_longest_listed_rule_decides_and_mined_rules_do_the_rest(spark):
     *found, partly, fully = (tuple(row.values()) for row in in_order(judged, "judgement"))
     expected = [plain.listed_url_verdict(url, URL_RULES) for url in urls]
     assert [row[:4] for row in found] == [(*row[:3], row[3] or "allow") for row in expected]
-    assert (partly[2:], fully[2:]) == ((None, "allow", None, None), (None, "block", "host:win & path:big", 1.0))
+    assert (partly[2:], fully[2:]) == (
+        (None, "allow", None, None), (None, "block", "host:win & path:big", 1.0)
+    )
 
 
 def test_mined_rules_equal_trying_every_combination(spark):
     parts = product(["shop", "news", "win"], ["com", "org"], ["cheap", "world"], ["pills", "maps"], range(3))
     rows = [
-        (f"http://{site}.{top}/{first}/{second}/{n}", site == "win" and n < 2 or (first, second) == ("cheap", "pills"))
+        (
+            f"http://{site}.{top}/{first}/{second}/{n}",
+            site == "win" and n < 2 or (first, second) == ("cheap", "pills"),
+        )
         for site, top, first, second, n in parts
     ]
     baskets = list(map(set, evaluate(spark, LABELLED, rows, url_tokens(F.col("url")))))
@@ -40,7 +45,9 @@ def test_mined_rules_equal_trying_every_combination(spark):
         labels = [blocked for own, (_, blocked) in zip(baskets, rows) if own.issuperset(tokens)]
         if sum(labels) >= 5 and sum(labels) / len(labels) >= 0.8:
             rules[tokens] = pytest.approx((sum(labels) / len(rows), sum(labels) / len(labels)))
-    simplest = {key: rule for key, rule in rules.items() if rules.keys().isdisjoint(combinations(key, len(key) - 1))}
+    simplest = {
+        key: rule for key, rule in rules.items() if rules.keys().isdisjoint(combinations(key, len(key) - 1))
+    }
     labelled = literal_rows(spark, [*rows, *rows[:9] * 20, (None, True), ("http://x/", None)], LABELLED)
     found = mine_rules(labelled, min_confidence=0.8).collect()
     assert len(simplest) == 3 and {tuple(row.tokens): row[2:] for row in found} == simplest
