@@ -35,7 +35,7 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the least id, of each group of copies. Null and blank texts are a group."""
+    """Keep the row with the least id of each group of copies. Null and blank texts are a group."""
     return simhash.drop_near_duplicates(docs, shingle_words=3, grids=simhash.PopcountGrids(3))
 
 
