@@ -97,12 +97,13 @@ def _expanded_in_parts(
         values.append(F.get(name, position.cast("int")).alias(name))
         total = total * size
     firsts = F.when(total > 0, F.sequence(F.lit(0), total - 1, F.lit(part_size)))
+    last = F.least(F.col("_first") + part_size, total) - 1
     tasks = int(gathered.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         gathered.withColumns({name: F.sort_array(name) for name in attributes})
         .withColumn("_first", F.explode(firsts))
         .repartition(tasks, key, "_first")
-        .withColumn("_number", F.explode(F.sequence("_first", F.least(F.col("_first") + part_size, total) - 1)))
+        .withColumn("_number", F.explode(F.sequence("_first", last)))
         .select(key, *values)
     )
 

@@ -93,7 +93,7 @@ class PolicyBook:
 
 
 def certificate_summaries(sources: CardSources) -> DataFrame:
-    """Per certificate, how many distinct versions, masters, products, agents, parties and persons it has."""
+    """Each certificate's number of versions, masters, products, agents, parties and persons."""
     versions = sources.versions
     for known, key in ((sources.products, "product_code"), (sources.agents, "agent_id")):
         found = known.select(key, F.col(key).alias(f"known_{key}")).distinct()

@@ -96,9 +96,8 @@ def id_cards_by_own_version(
 
     A group that was renamed between versions is then served. All else is as in ``id_cards``.
     """
-    return id_cards(
-        spark, data_dir, output_dir, certificate, party_ids, requests, match_sequence=True, book_dir=book_dir
-    )
+    asked = {"certificate": certificate, "party_ids": party_ids, "requests": requests}
+    return id_cards(spark, data_dir, output_dir, match_sequence=True, book_dir=book_dir, **asked)
 
 
 def card_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

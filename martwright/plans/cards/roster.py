@@ -36,10 +36,11 @@ def candidate_roster(
     sources: CardSources, requests: DataFrame, match_sequence: bool = False
 ) -> DataFrame:
     """The ``party_entries`` of each screened request's parties, after its ``request_id``."""
-    requested = matching(sources.members, requests, [CERTIFICATE]) if sources.is_whole else sources.members
+    members = sources.members
+    requested = matching(members, requests, [CERTIFICATE]) if sources.is_whole else members
     entries = party_entries(sources, requested, match_sequence)
-    parties = requested_parties(requests, sources.members)
-    return splittable_join(parties, entries, [CERTIFICATE, "party_id"]).select("request_id", *entries.columns)
+    covered = splittable_join(requested_parties(requests, members), entries, [CERTIFICATE, "party_id"])
+    return covered.select("request_id", *entries.columns)
 
 
 def party_entries(sources: CardSources, members: DataFrame, match_sequence: bool = False) -> DataFrame:
@@ -73,7 +74,7 @@ def party_entries(sources: CardSources, members: DataFrame, match_sequence: bool
         )"""
     )
     has_rivals = F.expr("differs OR (partly_dated AND first_cover IS DISTINCT FROM effect_dt)")
-    entries = (
+    return (
         splittable_join(members, _placements(sources, on_version), _PLACEMENT)
         .withColumn("entry", entry)
         .groupBy(*VERSION, "party_id")
@@ -83,8 +84,8 @@ def party_entries(sources: CardSources, members: DataFrame, match_sequence: bool
                 ambiguous=F.max(has_rivals) | (F.min("entry") != F.max("entry")),
             )
         )
+        .selectExpr("party_id", CERTIFICATE, "seq_nbr AS sequence_number", "entry.*", "ambiguous")
     )
-    return entries.selectExpr("party_id", CERTIFICATE, "seq_nbr AS sequence_number", "entry.*", "ambiguous")
 
 
 def conflicts(candidates: DataFrame) -> DataFrame:

@@ -43,7 +43,8 @@ class CardSources(NamedTuple):
     def read(cls, spark: SparkSession, data_dir: str) -> CardSources:
         versions, members, products, agents = read_tables(spark, data_dir, *_EXTRACTS)
         persons = members.select("insrd_id", "person").dropna()
-        return cls(keyed_versions(versions), keyed_members(members), keyed_products(products), persons, agents)
+        keyed = keyed_versions(versions), keyed_members(members), keyed_products(products)
+        return cls(*keyed, persons, agents)
 
     def for_requests(self, requests: DataFrame) -> CardSources:
         """Enough of the tables for screened ``requests``: all, unless those concern a small part."""

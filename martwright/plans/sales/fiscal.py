@@ -49,20 +49,25 @@ class FiscalYears:
     first_month: int = FISCAL_YEAR_FIRST_MONTH
     calendar: DataFrame | str | None = None
 
+    @property
+    def _ordered(self) -> DateKey:
+        return DateKey("order_date_key", self.first_month)
+
     def of_orders(self, sales: DataFrame, how: str = "inner") -> DataFrame:
         """Add the ``fiscal_year`` of the order day.
 
         Rows of days that a calendar lacks are dropped, or get null if ``how`` is ``left``.
         """
         if self.calendar is None:
-            return sales.withColumn("fiscal_year", DateKey("order_date_key", self.first_month).fiscal_year)
+            return sales.withColumn("fiscal_year", self._ordered.fiscal_year)
         days = supplied_calendar(sales.sparkSession, self.calendar)
-        return sales.join(days.selectExpr("date_key AS order_date_key", "fiscal_year"), "order_date_key", how)
+        years = days.selectExpr("date_key AS order_date_key", "fiscal_year")
+        return sales.join(years, "order_date_key", how)
 
     def around(self, sales: DataFrame, fiscal_year: int | str) -> DataFrame:
-        """The sales ordered from a fiscal year's first day to its last, by a test that Parquet can use."""
+        """The sales ordered from a fiscal year's first day to its last; Parquet skips the rest."""
         if self.calendar is None:
-            return sales.filter(DateKey("order_date_key", self.first_month).in_fiscal_year(fiscal_year))
+            return sales.filter(self._ordered.in_fiscal_year(fiscal_year))
         days = supplied_calendar(sales.sparkSession, self.calendar)
         days = days.filter(F.col("fiscal_year") == int(fiscal_year))
         first, last = days.agg(F.min("date_key"), F.max("date_key")).first()
@@ -76,7 +81,8 @@ def calendar_spanning(sales: DataFrame, first_month: int) -> DataFrame:
     """Every day from the earliest to the latest real date in any of the ``DATE_ROLES``."""
     real = [F.when(DateKey(role).is_real, F.col(role)) for role in DATE_ROLES]
     span = sales.agg(F.min(F.least(*real)).alias("first"), F.max(F.greatest(*real)).alias("last"))
-    days = span.select(F.explode(F.sequence(DateKey("first").date, DateKey("last").date)).alias("full_date"))
+    every_day = F.sequence(DateKey("first").date, DateKey("last").date)
+    days = span.select(F.explode(every_day).alias("full_date"))
     key = DateKey("date_key", first_month)
     months_in = F.pmod(key.month - first_month, F.lit(12))
     return days.withColumn("date_key", year_month("full_date") * 100 + F.dayofmonth("full_date")).select(

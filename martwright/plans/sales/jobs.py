@@ -178,7 +178,10 @@ def fiscal_calendar_sales(
     it when given ``fiscal=FiscalYears(calendar=<that table's path>)``.
     """
     sales = SALES.read(spark, data_dir)
-    days = calendar_spanning(sales, first_month) if calendar is None else supplied_calendar(spark, calendar)
+    if calendar is None:
+        days = calendar_spanning(sales, first_month)
+    else:
+        days = supplied_calendar(spark, calendar)
     return booked_by_day(sales, OutputFolder(spark, output_dir).publish(CALENDAR.name, days))
 
 

@@ -177,8 +177,9 @@ def feature_coverage(warehouse: Warehouse) -> DataFrame:
         },
         otherwise="included",
     )
+    sales = warehouse.fiscal.of_orders(warehouse.sales, "left")
     return (
-        splittable_join(warehouse.fiscal.of_orders(warehouse.sales, "left"), customers, ["customer_key"], "left")
+        splittable_join(sales, customers, ["customer_key"], "left")
         .join(territories, "home_territory", "left")
         .join(products, "product_key", "left")
         .groupBy(*named(fiscal_year=F.when(ordered.is_real, F.col("fiscal_year")), fate=fate))

@@ -43,4 +43,5 @@ def version_problems(products: DataFrame) -> DataFrame:
         follows AND (before.end_date <= start_date) IS NOT TRUE,
             'overlap', before.product_key, start_date, least(before.end_date, end_date)
     ) AS (found, problem, other_product_key, from_date, to_date)"""
-    return compared.selectExpr("product_alternate_key", "product_key", problems).filter("found").drop("found")
+    findings = compared.selectExpr("product_alternate_key", "product_key", problems)
+    return findings.filter("found").drop("found")

@@ -26,7 +26,9 @@ def listed_if_few(keys: DataFrame) -> DataFrame:
         return keys
     keys = in_one_task_if_tiny(keys).dropna().distinct()
     listed = keys.take(_LISTED_KEYS + 1)
-    return literal_rows(keys.sparkSession, listed, keys.schema.toDDL()) if len(listed) <= _LISTED_KEYS else keys
+    if len(listed) > _LISTED_KEYS:
+        return keys
+    return literal_rows(keys.sparkSession, listed, keys.schema.toDDL())
 
 
 class KeyedTable:

@@ -84,7 +84,10 @@ def stream_id_cards(
     """
     output = OutputFolder(spark, output_dir)
     tables = (output.table("served_cards"), output.table("unserved_requests"))
-    book = PolicyBook.open(OutputFolder(spark, book_dir)) if book_dir else PolicyBook.publish(data_dir, output)
+    if book_dir:
+        book = PolicyBook.open(OutputFolder(spark, book_dir))
+    else:
+        book = PolicyBook.publish(data_dir, output)
 
     def serve_batch(batch: DataFrame, progress: Progress) -> None:
         appends = [

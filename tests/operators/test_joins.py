@@ -26,7 +26,9 @@ def test_splittable_join_equals_a_plain_join(spark, how):
 
 def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark, settings):
     settings(AS_IF_LARGE)
-    rows = spark.range(0, 60_000, numPartitions=16).selectExpr("IF(id % 3 = 0, 0, id) AS k", "xxhash64(id) AS v")
+    rows = spark.range(0, 60_000, numPartitions=16).selectExpr(
+        "IF(id % 3 = 0, 0, id) AS k", "xxhash64(id) AS v"
+    )
     sizes = rows.groupBy("k").count()
 
     def largest_task(joined):

@@ -114,9 +114,14 @@ def test_one_certificate_is_served_from_a_small_part_of_the_book(spark, sample_d
     jobs.policy_book_publish(spark, sample_dir, output_dir)
     fewest_cards = f"SELECT certificate_number FROM ({duckdb_sql.ID_CARDS}) WHERE insured_type = 'I'"
     (number,) = run_sql(sample_dir, f"{fewest_cards} GROUP BY 1 ORDER BY count(*), 1").fetchone()
-    cards, terms = (job(spark, sample_dir, certificate=number).collect() for job in (jobs.id_cards, jobs.certificate_terms))
+    cards, terms = (
+        job(spark, sample_dir, certificate=number).collect()
+        for job in (jobs.id_cards, jobs.certificate_terms)
+    )
 
-    opened, request = record_opened_folders(monkeypatch), {"certificate": number.lower(), "book_dir": output_dir}
+    opened, request = record_opened_folders(monkeypatch), {
+        "certificate": number.lower(), "book_dir": output_dir
+    }
     with counted_jobs(spark) as spark_jobs:
         served = jobs.id_cards(spark, "no extracts needed", **request)
     assert cards and len(spark_jobs) <= 16
@@ -129,7 +134,9 @@ def test_the_book_gives_the_same_cards_and_rejects(spark, scrambled_dir, output_
     book = PolicyBook.publish(scrambled_dir, OutputFolder(spark, output_dir))
     requests, some = screened(CARD_REQUESTS.read(spark, scrambled_dir)), "request_id % 4 = 0"
     from_part = book.serve(requests.filter(some), match_sequence=True).cards
-    assert assert_matches_sql(from_part, scrambled_dir, f"FROM ({duckdb_sql.ID_CARDS_BY_OWN_VERSION}) WHERE {some}")
+    assert assert_matches_sql(
+        from_part, scrambled_dir, f"FROM ({duckdb_sql.ID_CARDS_BY_OWN_VERSION}) WHERE {some}"
+    )
 
     monkeypatch.setattr("martwright.sources.keyed._LISTED_KEYS", 1)
     served = book.serve(requests)
@@ -156,7 +163,13 @@ def test_the_three_ways_onto_the_roster_and_a_conflict(spark, tmp_path, output_d
 
     def version(number, sequence, product, master):
         detail = {"mst_cert_nbr": master, "orig_dt": first_cover}
-        return {"cert_nbr": number, "seq_nbr": sequence, "prod_cd": product, "group_name": "Works", "detail": detail}
+        return {
+            "cert_nbr": number,
+            "seq_nbr": sequence,
+            "prod_cd": product,
+            "group_name": "Works",
+            "detail": detail,
+        }
 
     def member(party, number, sequence, role="INSURED", **more):
         own = {"party_id": party, "insrd_id": party * 10, "person": {"name": "N"}, "effect_dt": own_cover}
@@ -179,13 +192,17 @@ def test_the_three_ways_onto_the_roster_and_a_conflict(spark, tmp_path, output_d
             *(member(7, "TWICE", 1, effect_dt=day) for day in (first_cover, own_cover)),
         ],
         CARD_REQUESTS: [
-            {"request_id": n, "cert_nbr": number, "party_id_list": lists[number]} for n, number in enumerate(lists)
+            {
+                "request_id": n, "cert_nbr": number, "party_id_list": lists[number]
+            } for n, number in enumerate(lists)
         ],
         AGENTS: [],
     }
     roster = jobs.insured_roster(spark, write_tables(tmp_path / "data", tables), output_dir)
     assert_rows(
-        roster.select("request_id", "party_id", "insured_type", "group_name", "master_insured_id", "effective_date"),
+        roster.select(
+            "request_id", "party_id", "insured_type", "group_name", "master_insured_id", "effective_date"
+        ),
         [
             (0, 1, "I", "Works", None, first_cover),
             (0, 2, "I", "Works", None, first_cover),
@@ -200,7 +217,14 @@ def test_the_three_ways_onto_the_roster_and_a_conflict(spark, tmp_path, output_d
 def test_the_area_may_have_expired_but_its_description_and_the_plan_may_not(spark, tmp_path):
     change = datetime(2015, 1, 1)
     properties = [
-        {"val_id": 1, "prop_id": 2, "prop_value": "Old", "prop_desc": "Old area", "effect_dt": datetime(2010, 1, 1), "expire_dt": change},
+        {
+            "val_id": 1,
+            "prop_id": 2,
+            "prop_value": "Old",
+            "prop_desc": "Old area",
+            "effect_dt": datetime(2010, 1, 1),
+            "expire_dt": change,
+        },
         {"val_id": 2, "prop_id": 2, "prop_value": "New", "prop_desc": "New area", "effect_dt": change},
         {"val_id": 3, "prop_id": 66, "prop_value": "Other", "app_type": "R"},
         {"val_id": 4, "prop_id": 66, "prop_value": "Early", "app_type": "n ", "expire_dt": change},
@@ -210,7 +234,9 @@ def test_the_area_may_have_expired_but_its_description_and_the_plan_may_not(spar
     tables = {
         POLICY_PRODUCTS: [{"prod_cd": "P", "properties": properties}],
         POLICY_VERSIONS: [
-            {"cert_nbr": "C", "seq_nbr": n, "prod_cd": "P", "app_type": "N", "sold_dt": day} for n, day in enumerate(sold)
+            {
+                "cert_nbr": "C", "seq_nbr": n, "prod_cd": "P", "app_type": "N", "sold_dt": day
+            } for n, day in enumerate(sold)
         ],
     }
     assert_rows(

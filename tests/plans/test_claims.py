@@ -91,7 +91,9 @@ def test_a_later_backfill_takes_in_new_claims_and_keeps_earlier_patches(spark, t
 def test_each_claim_is_blocked_by_the_test_that_drops_its_last_case(spark, tmp_path):
     cases = {
         "no_case": [],
-        "wrong_type": [{"source_id": 1, "record_kind": "case", "type_id": "APPEAL", "pak_value": "wrong_type"}],
+        "wrong_type": [
+            {"source_id": 1, "record_kind": "case", "type_id": "APPEAL", "pak_value": "wrong_type"}
+        ],
         "missing_attribute": case(2, "missing_attribute", "n", without="PRODUCT"),
         "other_client": case(3, "other_client", "n", client="ACME") + case(4, "OTHER_CLIENT"),
         "no_insured": case(5, "no_insured", "n", without="INSURED"),

@@ -68,8 +68,17 @@ def test_totals_are_stored_in_key_order_and_replaced_by_a_rerun(spark, scrambled
 def test_stored_totals_equal_a_recompute_after_every_batch(spark, tmp_path, output_dir, monkeypatch):
     march = datetime(2008, 3, 1)
     batches = [
-        [sale("A", discount_amount=0.1), sale("B", discount_amount=0.2), sale("C"), sale("D", order_date=None)],
-        [sale("A", revision=3, order_date=march), sale("B", revision=2), sale("D", revision=5, order_quantity=0)],
+        [
+            sale("A", discount_amount=0.1),
+            sale("B", discount_amount=0.2),
+            sale("C"),
+            sale("D", order_date=None),
+        ],
+        [
+            sale("A", revision=3, order_date=march),
+            sale("B", revision=2),
+            sale("D", revision=5, order_quantity=0),
+        ],
         [sale("A", revision=2), sale("D", revision=4), sale("B", revision=2)],
     ]
     for number, rows in enumerate(batches):
@@ -93,12 +102,16 @@ def apply_to_totals(spark, folder, *rows):
 
 
 def test_a_one_line_batch_opens_only_its_own_part_of_the_totals(spark, tmp_path, monkeypatch):
-    apply_to_totals(spark, tmp_path, *(sale(f"SO{n}00", order_date=datetime(2008, 1 + n % 6, 1)) for n in range(60)))
+    apply_to_totals(
+        spark, tmp_path, *(sale(f"SO{n}00", order_date=datetime(2008, 1 + n % 6, 1)) for n in range(60))
+    )
     with monkeypatch.context() as patch:
         opened = record_opened_folders(patch)
         patch.setattr(StoredTotals, "read", lambda self: None)
         apply_to_totals(spark, tmp_path, sale("SO600", revision=2, order_quantity=0))
-    assert {name: len(folders) for name, folders in opened.items()} == {"line_changes": 1, "current_totals": 1}
+    assert {
+        name: len(folders) for name, folders in opened.items()
+    } == {"line_changes": 1, "current_totals": 1}
     assert sum(row.record_count for row in apply_to_totals(spark, tmp_path).collect()) == 59
 
 
@@ -114,7 +127,9 @@ def test_a_huge_discount_is_summed_exactly_or_refused_before_it_is_logged(spark,
 
 def test_quantiles_keep_every_digit_of_an_order_value(spark):
     base = Decimal("123456789012345.6789")
-    rows = [(20080101, 1, str(n), base + Decimal(n) / 10_000) for n in range(100)] + [(20080101, 2, "x", base)]
+    rows = [
+        (20080101, 1, str(n), base + Decimal(n) / 10_000) for n in range(100)
+    ] + [(20080101, 2, "x", base)]
     ddl = "order_date_key int, currency_key long, sales_order_number string, sales_amount decimal(19,4)"
     expected = [(2008, 1, 100, rows[49][3], rows[89][3], rows[98][3]), (2008, 2, 1, base, base, base)]
     assert_rows(order_value_quantiles(literal_rows(spark, rows, ddl)), expected)
@@ -122,12 +137,21 @@ def test_quantiles_keep_every_digit_of_an_order_value(spark):
 
 def test_sales_are_booked_on_each_of_their_days(spark, tmp_path):
     days = {"order_date_key": 20080930, "due_date_key": 20081001, "ship_date_key": 20080230}
-    rows = [sale("A", **days), sale("A", **days), sale("B", **days), sale("B", revision=2, order_quantity=0, **days)]
+    rows = [
+        sale("A", **days),
+        sale("A", **days),
+        sale("B", **days),
+        sale("B", revision=2, order_quantity=0, **days),
+    ]
     rows.append(sale("C", **dict.fromkeys(days, 20081001) | {"ship_date_key": 20081002}))
     data_dir = write_tables(tmp_path, {SALES: rows})
     assert_rows(
         jobs.fiscal_calendar_sales(spark, data_dir).drop("full_date"),
-        [(20080930, 2008, 2, 4, 10, 0, 0, 10), (20081001, 2009, 1, 1, 10, 20, 0, 10), (20081002, 2009, 1, 1, 0, 0, 10, 10)],
+        [
+            (20080930, 2008, 2, 4, 10, 0, 0, 10),
+            (20081001, 2009, 1, 1, 10, 20, 0, 10),
+            (20081002, 2009, 1, 1, 0, 0, 10, 10),
+        ],
     )
     from_january = calendar_spanning(SALES.read(spark, data_dir), first_month=1)
     assert_rows(from_january.drop("date_key", "full_date"), [(2008, 2, 3), (2008, 2, 4), (2008, 2, 4)])
@@ -139,7 +163,9 @@ def test_a_supplied_calendar_is_used_as_stored_unless_its_keys_are_broken(spark,
     assert_rows(booked, [(*day, 10, 10, 10, 10)])
     for broken in ((1, *day[1:]), (None, date(2008, 1, 16), *day[2:])):
         with pytest.raises(ValueError, match="null or repeated"):
-            jobs.fiscal_calendar_sales(spark, data_dir, calendar=literal_rows(spark, [day, broken], CALENDAR.ddl))
+            jobs.fiscal_calendar_sales(
+                spark, data_dir, calendar=literal_rows(spark, [day, broken], CALENDAR.ddl)
+            )
 
 
 def test_mining_tables_take_their_year_from_a_first_month_or_a_stored_calendar(spark, sample_dir, output_dir):

@@ -98,7 +98,9 @@ def test_a_rejected_row_takes_its_dependants_into_quarantine(spark, tmp_path, ou
     }
     for table, expected in reasons.items():
         assert_rows(table.conform(warehouse.table(table.name).read()).select("customer_key"), [(2,)])
-        assert_rows(warehouse.table(f"{table.name}_quarantine").read().select("customer_key", "reason"), expected)
+        assert_rows(
+            warehouse.table(f"{table.name}_quarantine").read().select("customer_key", "reason"), expected
+        )
 
 
 def test_a_version_is_compared_with_the_earlier_one_that_ends_last(spark, tmp_path):
@@ -125,7 +127,9 @@ def test_a_version_is_compared_with_the_earlier_one_that_ends_last(spark, tmp_pa
 def test_new_accounts_number_on_and_a_reload_adds_nothing(spark, tmp_path, output_dir):
     def load(name, accounts):
         rows = [{"customer_key": key, "customer_alternate_key": text} for key, text in accounts.items()]
-        return jobs.customer_dimension_load(spark, write_tables(tmp_path / name, {CUSTOMERS: rows}), output_dir)
+        return jobs.customer_dimension_load(
+            spark, write_tables(tmp_path / name, {CUSTOMERS: rows}), output_dir
+        )
 
     load("first", {50: "m"})
     arrivals = {1: "z", 2: "Z ", 3: None, 4: "M", 5: "b"}

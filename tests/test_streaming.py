@@ -116,12 +116,16 @@ def test_a_table_knows_which_batches_it_has(spark, output_dir):
     ],
     ids=["series", "claims", "cards", "activity"],
 )
-def test_tables_without_their_checkpoint_stop_the_stream(spark, scrambled_dir, tmp_path, output_dir, job, streamed):
+def test_tables_without_their_checkpoint_stop_the_stream(
+    spark, scrambled_dir, tmp_path, output_dir, job, streamed
+):
     first, second = read_rows(scrambled_dir, streamed)[:2]
     data_dir = write_tables(tmp_path / "data", dict.fromkeys(ALL_TABLES, []) | {streamed: [first]})
     job(spark, data_dir, output_dir)
     write_tables(data_dir, {streamed: [second]})
-    restored = shutil.copytree(output_dir, tmp_path / "restored", ignore=shutil.ignore_patterns("checkpoints"))
+    restored = shutil.copytree(
+        output_dir, tmp_path / "restored", ignore=shutil.ignore_patterns("checkpoints")
+    )
     with pytest.raises(StreamingQueryException, match="checkpoint that .* is lost"):
         job(spark, data_dir, restored)
 
