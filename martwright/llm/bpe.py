@@ -18,33 +18,38 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain, pairwise
 from pathlib import Path
+from string import ascii_letters, digits
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh3_128_digest
 
-from martwright.llm.batches import SLICE_BYTES, mixed, slices, text_function, utf8
+from martwright.llm.batches import SLICE_BYTES, byte_class, mixed, slices, text_function, utf8
 from martwright.operators.joins import splittable_join
 from martwright.sources.scratch import materialize
 
 _ID = np.dtype("<u4")
 _DIGEST_BYTES = 16
 
-# A space that follows a visible byte and precedes a letter or digit. Lead bytes C2 and E1 to E3 are
-# left out because Unicode's other blanks begin with them. No supported tokenizer merges across one.
-_WORD_START = rb" (?<=[^\x00-\x20] )(?=[0-9A-Za-z\xc3-\xe0\xe4-\xf4])"
+# No supported tokenizer merges across the start of a word: a space after a visible byte and before a
+# letter or digit. Lead bytes C2 and E1 to E3 are left out because Unicode's other blanks have them.
+# Nor does one merge a letter with the stop that follows it.
+_OPENERS = (ascii_letters + digits).encode() + bytes([*range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+_IS_OPENER, _IS_LETTER, _IS_STOP = map(byte_class, (_OPENERS, ascii_letters.encode(), b".,;:!?"))
+_WORD_START = rb" (?<=[^\x00-\x20] )(?=[" + _OPENERS + b"])"
 _NEXT_WORD = re.compile(_WORD_START)
 _LAST_WORD = re.compile(rb"(?s:.*)" + _WORD_START)
-_PROBE = "It's 42 of the  élan,\n New York 東京 3.14 in a row ".encode()
+_PROBE = "It's 42 of the  élan,\n New York 東京 3.14 in a row... Yes!\nNo? a:b; U.S. ".encode()
 
 _GEAR = (mixed(np.arange(256)) >> np.uint64(48)).astype(np.uint16)
-# The encoded words that a task remembers, about 130 MB.
-_REMEMBERED_WORDS = 800_000
+# The encoded pieces that a worker remembers, about 130 MB.
+_REMEMBERED_PIECES = 800_000
 
 
 def load_tokenizer(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
@@ -77,8 +82,20 @@ def cut_chunks(texts: pa.Array, mean_bytes: int) -> list[list[bytes]]:
     return chunked
 
 
+def _pieces(fragments: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The fragments cut where no merge can cross, and the number of the first piece of each."""
+    data, offsets = utf8(fragments)
+    starts = np.zeros(len(data) + 1, bool)
+    starts[1:-1] = _IS_LETTER.take(data[:-1]) & _IS_STOP.take(data[1:])
+    starts[1:-2] |= (data[:-2] > 0x20) & (data[1:-1] == 0x20) & _IS_OPENER.take(data[2:])
+    starts[offsets] = True
+    bounds = np.flatnonzero(starts)
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers), bounds.searchsorted(offsets)
+
+
 class Codec:
-    """A tokenizer that remembers the ids of the words it has encoded."""
+    """A tokenizer that keeps the ids of the words and other pieces that it has encoded."""
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
@@ -87,15 +104,29 @@ class Codec:
         self._known: dict[bytes, bytes] = {}
         self._tokens: pa.Array | None = None
 
-    def encode(self, fragments: Iterable[bytes]) -> list[bytes]:
+    def encode(self, fragments: Sequence[bytes]) -> list[bytes]:
         """The ids of each UTF-8 fragment on its own."""
+        pieces, firsts = _pieces(pa.array(fragments, pa.large_binary()))
+        coded = pieces.dictionary_encode()
+        distinct = pa.array(self._recall(coded.dictionary.to_pylist()), pa.large_binary())
+        ids, offsets = utf8(distinct.take(coded.indices))
+        return [ids[start:end].tobytes() for start, end in pairwise(offsets[firsts].tolist())]
+
+    def _encode_short(self, fragment: bytes) -> bytes:
+        """``encode`` for a few words, where array code would cost more than it saves."""
         # Byte FF never occurs in UTF-8, so it can mark the places to split at.
-        pieces = [_NEXT_WORD.sub(b"\xff ", fragment).split(b"\xff") for fragment in fragments]
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        if new := list(set(chain.from_iterable(pieces)).difference(self._known)):
-            self._known.update(zip(new, self.encode_directly(new)))
-        return [b"".join(map(self._known.__getitem__, own)) for own in pieces]
+        return b"".join(self._recall(_NEXT_WORD.sub(b"\xff ", fragment).split(b"\xff")))
+
+    def _recall(self, pieces: list[bytes]) -> list[bytes]:
+        found = list(map(self._known.get, pieces))
+        if new := [at for at, ids in enumerate(found) if ids is None]:
+            if len(self._known) > _REMEMBERED_PIECES:
+                # Frequent pieces were met early, so the later half is the one to forget.
+                for _ in range(len(self._known) // 2):
+                    self._known.popitem()
+            for at, ids in zip(new, self.encode_directly([pieces[at] for at in new])):
+                found[at] = self._known[pieces[at]] = ids
+        return found
 
     def encode_directly(self, fragments: Sequence[bytes]) -> list[bytes]:
         texts = [fragment.decode() for fragment in fragments]
@@ -128,7 +159,7 @@ class Codec:
         while True:
             start = word.end() - 1 if (word := _LAST_WORD.match(text, 0, start)) else 0
             end = word.start() if (word := _NEXT_WORD.search(text, end + 1, limit)) else limit
-            parts = self.encode([text[start:join], text[start:end], text[join:end]])
+            parts = [*map(self._encode_short, (text[start:join], text[start:end], text[join:end]))]
             left, window, right = parts
             left_agrees = start == 0 or before.endswith(left) and window[:size] == left[:size]
             right_agrees = end == limit or after.startswith(right) and window[-size:] == right[-size:]
@@ -177,12 +208,23 @@ def _route(chunk: bytes) -> int:
 
 @dataclass(frozen=True)
 class _Steps:
-    """What tasks do with a batch of documents. An ``entry`` is a chunk's digest and compressed ids."""
+    """What tasks do with a batch of documents. An ``entry`` is a chunk's digest and compressed ids.
+
+    ``memory`` is a broadcast of an empty dictionary. A worker keeps its copy from task to task, and so
+    does not have to load the tokenizer or learn the common words again.
+    """
 
     definition: str
+    memory: Broadcast
     mean_chunk_bytes: int
     with_decoded: bool
 
+    @property
+    def codec(self) -> Codec:
+        if not self.memory.value:
+            self.memory.value["codec"] = Codec(self.definition)
+        return self.memory.value["codec"]
+
     def routes(self, texts: pa.Array) -> list[list[int]]:
         return [sorted(set(map(_route, chunks))) for chunks in cut_chunks(texts, self.mean_chunk_bytes)]
 
@@ -198,9 +240,8 @@ class _Steps:
 
     def encode_shared(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Encode the chunks that each document was chosen to supply."""
-        codec = None
         for rows, chunked in self._chunked(batches):
-            codec = codec or Codec(self.definition)
+            codec = self.codec
             by_route = {_route(chunk): chunk for chunk in chain.from_iterable(chunked)}
             routes = pa.array(by_route.keys() & rows["supplies"].flatten().to_pylist(), pa.int64())
             chunks = [by_route[route] for route in routes.to_pylist()]
@@ -209,9 +250,8 @@ class _Steps:
 
     def encode_documents(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Encode the chunks that only one document has, and stitch them to the shared ones."""
-        codec = None
         for rows, chunked in self._chunked(batches):
-            codec = codec or Codec(self.definition)
+            codec = self.codec
             entries = rows["entries"].flatten().unique().to_pylist()
             shared_ids = _inflated(entry[_DIGEST_BYTES:] for entry in entries)
             shared = {entry[:_DIGEST_BYTES]: ids for entry, ids in zip(entries, shared_ids)}
@@ -242,7 +282,7 @@ def encode(
     tasks. Nothing is collected, and a chunk that a third of the corpus shares is a splittable join.
     """
     _check_supported(definition)
-    steps = _Steps(definition, mean_chunk_bytes, with_decoded)
+    steps = _Steps(definition, docs.sparkSession.sparkContext.broadcast({}), mean_chunk_bytes, with_decoded)
     row = F.xxhash64(key, text).alias("row")
 
     routes = docs.select(row, text_function(steps.routes, "array<long>")(text).alias("routes"))
