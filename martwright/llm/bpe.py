@@ -48,8 +48,9 @@ _LAST_WORD = re.compile(rb"(?s:.*)" + _WORD_START)
 _PROBE = "It's 42 of the  élan,\n New York 東京 3.14 in a row... Yes!\nNo? a:b; U.S. ".encode()
 
 _GEAR = (mixed(np.arange(256)) >> np.uint64(48)).astype(np.uint16)
-# The encoded pieces that a worker remembers, about 130 MB.
+# How many encoded pieces a worker remembers, and up to what length: about 130 MB.
 _REMEMBERED_PIECES = 800_000
+_REMEMBERED_BYTES = 48
 
 
 def load_tokenizer(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
@@ -91,7 +92,8 @@ def _pieces(fragments: pa.Array) -> tuple[pa.Array, np.ndarray]:
     starts[offsets] = True
     bounds = np.flatnonzero(starts)
     buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers), bounds.searchsorted(offsets)
+    pieces = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+    return pieces, bounds.searchsorted(offsets)
 
 
 class Codec:
@@ -125,7 +127,9 @@ class Codec:
                 for _ in range(len(self._known) // 2):
                     self._known.popitem()
             for at, ids in zip(new, self.encode_directly([pieces[at] for at in new])):
-                found[at] = self._known[pieces[at]] = ids
+                found[at] = ids
+                if len(pieces[at]) <= _REMEMBERED_BYTES:
+                    self._known[pieces[at]] = ids
         return found
 
     def encode_directly(self, fragments: Sequence[bytes]) -> list[bytes]:
@@ -201,6 +205,10 @@ def _deflated(values: Iterable[bytes]) -> list[bytes]:
     return list(map(zstandard.ZstdCompressor().compress, values))
 
 
+def _packed(texts: pa.Array) -> list[bytes]:
+    return _deflated(texts.cast(pa.large_binary()).to_pylist())
+
+
 def _route(chunk: bytes) -> int:
     """Half of a chunk's digest. It is enough to bring ids to a document, which checks the whole."""
     return int.from_bytes(xxh3_128_digest(chunk)[:8], "big", signed=True)
@@ -282,7 +290,8 @@ def encode(
     tasks. Nothing is collected, and a chunk that a third of the corpus shares is a splittable join.
     """
     _check_supported(definition)
-    steps = _Steps(definition, docs.sparkSession.sparkContext.broadcast({}), mean_chunk_bytes, with_decoded)
+    memory = docs.sparkSession.sparkContext.broadcast({})
+    steps = _Steps(definition, memory, mean_chunk_bytes, with_decoded)
     row = F.xxhash64(key, text).alias("row")
 
     routes = docs.select(row, text_function(steps.routes, "array<long>")(text).alias("routes"))
@@ -291,12 +300,13 @@ def encode(
     supplies = repeated.filter("uses > 1").groupBy("row").agg(F.collect_list("route").alias("supplies"))
 
     # Both joins of ``packed`` read the same shuffle.
-    pack = text_function(lambda texts: _deflated(texts.cast("large_binary").to_pylist()), "binary", False)
+    pack = text_function(_packed, "binary", filtered=False)
     packed = docs.select(row, F.col(key).alias("key"), pack(text).alias("packed"))
     suppliers = splittable_join(packed, supplies, ["row"])
     shared = suppliers.mapInArrow(steps.encode_shared, "route long, entry binary")
-    reuses = splittable_join(uses, shared, ["route"]).groupBy("row")
-    planned = splittable_join(packed, reuses.agg(F.collect_set("entry").alias("entries")), ["row"], "left")
+    reuses = splittable_join(uses, shared, ["route"])
+    entries = reuses.groupBy("row").agg(F.collect_set("entry").alias("entries"))
+    planned = splittable_join(packed, entries, ["row"], "left")
     returns = f"key {dict(packed.dtypes)['key']}, token_ids binary, n_shared_chunks int"
     encoded = planned.mapInArrow(steps.encode_documents, returns + ", decoded string" * with_decoded)
     n_tokens = (F.length("token_ids") / _ID.itemsize).cast("long").alias("n_tokens")
@@ -306,9 +316,9 @@ def encode(
 def decode(token_ids: Column, definition: str) -> Column:
     """The text of a ``token_ids`` column, special tokens included; null decodes to the empty text."""
 
-    def run(batches):
+    @F.arrow_udf("string")
+    def decode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = Codec(definition)
         return (codec.decode(ids) for batch in batches for ids in slices(batch))
 
-    function = F.arrow_udf(run, "string", F.ArrowUDFType.SCALAR_ITER)
-    return function(F.coalesce(token_ids, F.lit(b"")))
+    return decode_batches(F.coalesce(token_ids, F.lit(b"")))
