@@ -156,7 +156,7 @@ def stream_audit_activity(
     def parse_batch(batch: DataFrame, progress: Progress) -> None:
         # Documents are parsed where they lie, so only a few short fields are shuffled.
         fields = parse_events(batch).select("event_id", "posted_at", "db_user", "event", "reason")
-        add_new(fields, batch_id)
+        add_new(fields, progress)
 
     events = DDL_EVENTS.read_stream(spark, data_dir, pace.files_per_batch)
     run_stream("audit_activity", events, parse_batch, output, pace)
