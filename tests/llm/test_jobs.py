@@ -21,11 +21,12 @@ from martwright.llm import (
     url_filter,
 )
 from martwright.llm.corpus import BENCHMARK, DOCUMENTS, LABELS, PAGES
+from martwright.llm.duckdb_sql import BENCHMARK_OVERLAP
 from martwright.sources.scratch import materialize
 from martwright.sources.tables import literal_rows
 from tests.llm import plain
 from tests.llm.texts import ODD_TEXTS, documents, prose
-from tests.support import assert_rows, read_rows, write_tables
+from tests.support import assert_matches_sql, assert_rows, read_rows, write_tables
 
 JOBS = [
     jobs.secret_scan,
@@ -110,7 +111,9 @@ def test_benchmark_overlap(spark, sample_dir, texts):
     for key, text in texts.items():
         n_words, n_hit, items = plain.overlap(text, windows)
         expected.append((key, n_words, n_hit, len(items), plain.sha256(",".join(items)), n_hit > 0))
-    assert_rows(jobs.benchmark_overlap(spark, sample_dir), expected)
+    result = jobs.benchmark_overlap(spark, sample_dir)
+    assert_rows(result, expected)
+    assert_matches_sql(result, sample_dir, BENCHMARK_OVERLAP)
 
 
 @pytest.mark.parametrize(
