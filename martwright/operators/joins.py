@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A column name that no input has.
+_OWN_SHUFFLE = f"_own_shuffle_{uuid.uuid4().hex[:8]}"
+
 
 def splittable_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -24,9 +28,9 @@ def splittable_join(
     # Never null, or inner joins would add a filter and so not share a shuffle with outer ones.
     own_shuffle = F.expr(f"coalesce(pmod(hash(`{keys[0]}`), 1), 0)")
     return (
-        left.withColumn("_own_shuffle", own_shuffle)
-        .join(right.withColumn("_own_shuffle", own_shuffle), [*keys, "_own_shuffle"], how)
-        .drop("_own_shuffle")
+        left.withColumn(_OWN_SHUFFLE, own_shuffle)
+        .join(right.withColumn(_OWN_SHUFFLE, own_shuffle), [*keys, _OWN_SHUFFLE], how)
+        .drop(_OWN_SHUFFLE)
     )
 
 

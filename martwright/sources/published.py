@@ -47,6 +47,12 @@ def _state_at(versions: Folder, version: int) -> dict[str, Any]:
     return json.loads(versions.read_text(f"{version:08d}.json"))
 
 
+def _unused_folders(parent: Folder, state: dict[str, Any]) -> list[str]:
+    used = {folder.split("/")[0] for folder in state["folders"]}
+    written = [name for name in parent.names() if name.startswith(_WRITE)]
+    return [f"{parent.url}/{name}" for name in written if name not in used]
+
+
 class PublishedTable:
     """A table as of its latest version, optionally partitioned by one integer column.
 
@@ -125,9 +131,7 @@ class PublishedTable:
 
     def unused_folders(self) -> list[str]:
         """The folders of earlier versions and failed writes, for the owner to remove when idle."""
-        used = {folder.split("/")[0] for folder in self._state["folders"]}
-        written = [name for name in Folder(self.spark, self.path).names() if name.startswith(_WRITE)]
-        return [f"{self.path}/{name}" for name in written if name not in used]
+        return _unused_folders(Folder(self.spark, self.path), self._state)
 
     def _folders_of(self, values: Collection[int | None]) -> list[str]:
         endings = tuple(
@@ -211,8 +215,7 @@ class PublishedSet:
 
     def current(self) -> OutputFolder:
         """The tables as last published. Later replacements do not affect them."""
-        folders = _state_at(self._editions, _latest_version(self._editions))["folders"]
-        if not folders:
+        if not (folders := self._latest()["folders"]):
             raise FileNotFoundError(f"nothing has been published at {self._path}")
         return OutputFolder(self._spark, f"{self._path}/{folders[0]}")
 
@@ -222,3 +225,10 @@ class PublishedSet:
         edition, folder = _latest_version(self._editions) + 1, f"{_WRITE}{uuid.uuid4().hex}"
         yield OutputFolder(self._spark, f"{self._path}/{folder}")
         self._editions.create_text(f"{edition:08d}.json", json.dumps({"folders": [folder]}))
+
+    def unused_folders(self) -> list[str]:
+        """The folders of earlier editions and failed ones, for the owner to remove when idle."""
+        return _unused_folders(Folder(self._spark, self._path), self._latest())
+
+    def _latest(self) -> dict[str, Any]:
+        return _state_at(self._editions, _latest_version(self._editions))

@@ -25,3 +25,4 @@ def test_a_set_of_tables_changes_together_or_not_at_all(spark, output_dir):
         draft.publish("a", spark.range(5))
         raise OSError("stopped for the test")
     assert [tables.current().table(name).read().count() for name in "ab"] == [1, 1]
+    assert tables.unused_folders() == [draft.path]
