@@ -143,7 +143,8 @@ def link_fingerprints(distinct: DataFrame, grids: PopcountGrids = PopcountGrids(
     )
     tiles = blocks.groupBy("cell", F.least("own", "other"), F.greatest("own", "other"))
     members = tiles.agg(F.collect_list("fingerprint").alias("members")).select("members")
-    return members.mapInArrow(grids.forests, "a bigint, b bigint")
+    # A task that runs again may pick another forest, so no shuffle may see part of each.
+    return materialize(members.mapInArrow(grids.forests, "a bigint, b bigint"))
 
 
 def _grouped(
