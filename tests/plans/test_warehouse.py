@@ -124,6 +124,15 @@ def test_a_version_is_compared_with_the_earlier_one_that_ends_last(spark, tmp_pa
     )
 
 
+def test_rows_with_an_impossible_order_day_are_stored_apart(spark, tmp_path, output_dir):
+    days = {"leap": 20080229, "common": 20070229, "zero": 0}
+    rows = [sale(order, order_date_key=key) for order, key in days.items()]
+    built = jobs.sales_date_functions(spark, write_tables(tmp_path / "data", {SALES: rows}), output_dir)
+    assert_rows(built.select("built_date"), [(datetime(2008, 2, 29),), (None,), (None,)])
+    impossible = stored(spark, output_dir, "impossible_dates")
+    assert_rows(impossible, [("common", 1, 1, 20070229), ("zero", 1, 1, 0)])
+
+
 def test_new_accounts_number_on_and_a_reload_adds_nothing(spark, tmp_path, output_dir):
     def load(name, accounts):
         rows = [{"customer_key": key, "customer_alternate_key": text} for key, text in accounts.items()]
