@@ -27,7 +27,8 @@ def _recounted(docs: DataFrame) -> DataFrame:
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose language is unclear, null texts and texts without letters among them.
 
-    ``lang`` only teaches the languages, so a document with a null ``lang`` can stay.
+    ``lang`` only teaches the languages, so a document with a null ``lang`` can stay. If no document
+    teaches one, nothing can be identified and none stays.
     """
     dictionaries, name = language.learn_dictionaries(docs.filter(~held_out())), private_name()
     identified = language.identify_language(docs, dictionaries, output=name)
