@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.sources.published import OutputFolder
-from martwright.sources.scratch import in_one_task_if_tiny
+from martwright.sources.scratch import in_one_task_if_tiny, materialize
 from martwright.sources.tables import literal_rows
 
 # Enough for some gigabytes. A larger table should have a bucket for about every gigabyte.
@@ -62,6 +62,8 @@ class KeyedTable:
             buckets = dict(keys.collect())
             rows = self.table.read_partitions(set(buckets.values())).drop(_BUCKET)
             return in_one_task_if_tiny(rows.filter(F.col(self.key).isin(list(buckets))))
+        # Stored, the keys have a known size, and the rows are not shuffled if that allows a broadcast.
+        keys = materialize(keys)
         buckets, low, high = keys.agg(F.collect_set(_BUCKET), F.min(self.key), F.max(self.key)).first()
         rows = self.table.read_partitions(buckets).drop(_BUCKET)
         near = rows.filter(F.col(self.key).between(low, high))
