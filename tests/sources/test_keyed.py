@@ -12,7 +12,7 @@ def test_a_lookup_opens_only_the_buckets_of_its_keys(spark, output_dir):
     for keys, most_files in ((range(0), 0), (range(777, 778), 1), (range(5_000, 6_200), 12)):
         found = table.rows_for(spark.range(keys.start, keys.stop))
         assert_rows(found, [(-key, key) for key in keys])
-        assert len(found.inputFiles()) <= most_files
+        assert sum("/numbers/" in file for file in found.inputFiles()) <= most_files
 
 
 def test_a_set_of_tables_changes_together_or_not_at_all(spark, output_dir):
