@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh3_128_digest
 
-from martwright.llm.batches import SLICE_BYTES, byte_class, mixed, slices, text_function, utf8
+from martwright.llm.batches import byte_class, mixed, slices, text_function, utf8
 from martwright.operators.joins import splittable_join
 from martwright.sources.scratch import materialize
 
@@ -48,9 +48,11 @@ _LAST_WORD = re.compile(rb"(?s:.*)" + _WORD_START)
 _PROBE = "It's 42 of the  élan,\n New York 東京 3.14 in a row... Yes!\nNo? a:b; U.S. ".encode()
 
 _GEAR = (mixed(np.arange(256)) >> np.uint64(48)).astype(np.uint16)
-# How many encoded pieces a worker remembers, and up to what length: about 130 MB.
-_REMEMBERED_PIECES = 800_000
+# How many encoded pieces a worker remembers, and up to what length: about 55 MB.
+_REMEMBERED_PIECES = 320_000
 _REMEMBERED_BYTES = 48
+# Encoding takes some two hundred times the text in working memory.
+_SLICE_BYTES = 1 << 18
 
 
 def load_tokenizer(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
@@ -240,7 +242,7 @@ class _Steps:
         for batch in batches:
             # Slices go by the size of the texts, which their compressed size says little about.
             sizes = np.fromiter(map(zstandard.frame_content_size, batch["packed"].to_pylist()), int)
-            firsts = np.unique((np.cumsum(sizes) - sizes) // SLICE_BYTES, return_index=True)[1]
+            firsts = np.unique((np.cumsum(sizes) - sizes) // _SLICE_BYTES, return_index=True)[1]
             for first, following in pairwise([*firsts.tolist(), len(batch)]):
                 rows = batch.slice(first, following - first)
                 texts = pa.array(_inflated(rows["packed"].to_pylist()), pa.large_binary())
