@@ -16,7 +16,7 @@ import os
 import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import chain, pairwise
+from itertools import accumulate, chain, count, pairwise
 from pathlib import Path
 from string import ascii_letters, digits
 
@@ -31,10 +31,10 @@ from tokenizers import Tokenizer
 from xxhash import xxh3_128_digest
 
 from martwright.llm.batches import byte_class, mixed, slices, text_function, utf8
+from martwright.llm.piece_memory import TOKEN_ID, PieceMemory
 from martwright.operators.joins import splittable_join
 from martwright.sources.scratch import materialize
 
-_ID = np.dtype("<u4")
 _DIGEST_BYTES = 16
 
 # No supported tokenizer merges across the start of a word: a space after a visible byte and before a
@@ -48,9 +48,6 @@ _LAST_WORD = re.compile(rb"(?s:.*)" + _WORD_START)
 _PROBE = "It's 42 of the  élan,\n New York 東京 3.14 in a row... Yes!\nNo? a:b; U.S. ".encode()
 
 _GEAR = (mixed(np.arange(256)) >> np.uint64(48)).astype(np.uint16)
-# How many encoded pieces a worker remembers, and up to what length: about 55 MB.
-_REMEMBERED_PIECES = 320_000
-_REMEMBERED_BYTES = 48
 # Encoding takes some two hundred times the text in working memory.
 _SLICE_BYTES = 1 << 18
 
@@ -98,6 +95,24 @@ def _pieces(fragments: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pieces, bounds.searchsorted(offsets)
 
 
+def _windows(text: bytes, join: int, limit: int) -> Iterator[tuple[int, int]]:
+    """Ever wider ranges around a join: the cut word and its neighbours, then a word more each side."""
+    start = end = join
+    for reach in count():
+        start = word.end() - 1 if (word := _LAST_WORD.match(text, 0, start)) else 0
+        end = word.start() if (word := _NEXT_WORD.search(text, end + 1, limit)) else limit
+        if reach:
+            yield start, end
+
+
+def _first_repairs(chunks: Sequence[bytes]) -> Iterator[bytes]:
+    """The narrowest window at each join and its halves, so that they can be encoded in bulk."""
+    text = b"".join(chunks)
+    for join, limit in pairwise(accumulate(map(len, chunks))):
+        start, end = next(_windows(text, join, limit))
+        yield from (text[start:join], text[start:end], text[join:end])
+
+
 class Codec:
     """A tokenizer that keeps the ids of the words and other pieces that it has encoded."""
 
@@ -105,67 +120,54 @@ class Codec:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._memory = PieceMemory(max(self._tokenizer.get_vocab().values()))
         self._tokens: pa.Array | None = None
 
     def encode(self, fragments: Sequence[bytes]) -> list[bytes]:
         """The ids of each UTF-8 fragment on its own."""
         pieces, firsts = _pieces(pa.array(fragments, pa.large_binary()))
-        coded = pieces.dictionary_encode()
-        distinct = pa.array(self._recall(coded.dictionary.to_pylist()), pa.large_binary())
-        ids, offsets = utf8(distinct.take(coded.indices))
+        found = self._memory.recall(pieces)
+        if found.null_count:
+            new = pieces.filter(found.is_null()).dictionary_encode()
+            learned = pa.array(self.encode_directly(new.dictionary.to_pylist()), pa.large_binary())
+            self._memory.remember(new.dictionary, learned)
+            found = pc.replace_with_mask(found, found.is_null(), learned.take(new.indices))
+        ids, offsets = utf8(found)
         return [ids[start:end].tobytes() for start, end in pairwise(offsets[firsts].tolist())]
 
-    def _encode_short(self, fragment: bytes) -> bytes:
-        """``encode`` for a few words, where array code would cost more than it saves."""
-        # Byte FF never occurs in UTF-8, so it can mark the places to split at.
-        return b"".join(self._recall(_NEXT_WORD.sub(b"\xff ", fragment).split(b"\xff")))
-
-    def _recall(self, pieces: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, pieces))
-        if new := [at for at, ids in enumerate(found) if ids is None]:
-            if len(self._known) > _REMEMBERED_PIECES:
-                # Frequent pieces were met early, so the later half is the one to forget.
-                for _ in range(len(self._known) // 2):
-                    self._known.popitem()
-            for at, ids in zip(new, self.encode_directly([pieces[at] for at in new])):
-                found[at] = ids
-                if len(pieces[at]) <= _REMEMBERED_BYTES:
-                    self._known[pieces[at]] = ids
-        return found
-
     def encode_directly(self, fragments: Sequence[bytes]) -> list[bytes]:
         texts = [fragment.decode() for fragment in fragments]
         encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, _ID).tobytes()
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(texts) + 1)) * _ID.itemsize
+        ids = np.array(encoding.ids, TOKEN_ID).tobytes()
+        bounds = np.searchsorted(encoding.word_ids, np.arange(len(texts) + 1)) * TOKEN_ID.itemsize
         return [ids[start:end] for start, end in pairwise(bounds.tolist())]
 
     def stitch(self, chunks: Sequence[bytes], encoded: Mapping[bytes, bytes]) -> bytes:
-        """The ids of the chunks' concatenation, from the ids of each chunk."""
+        """The ids of the chunks' concatenation. ``encoded`` has each chunk, and perhaps some windows."""
         text, ids, at = b"".join(chunks), bytearray(), 0
         for chunk in chunks:
             following = encoded[chunk]
             if at:
-                left, window, right = self._repair(text, at, at + len(chunk), ids, following)
+                left, window, right = self._repair(text, at, ids, chunk, encoded)
                 del ids[len(ids) - len(left) :]
                 following = window + following[len(right) :]
             ids += following
             at += len(chunk)
         return bytes(ids)
 
-    def _repair(self, text: bytes, join: int, limit: int, before: bytearray, after: bytes) -> list:
+    def _repair(
+        self, text: bytes, join: int, before: bytearray, chunk: bytes, encoded: Mapping[bytes, bytes]
+    ) -> list[bytes]:
         """The ids left of a join, those that replace both sides, and the ids right of it.
 
         The window grows by a word on each side until its halves, encoded apart, are what the chunks
         have there, and encoding it whole leaves its outermost tokens as they were.
         """
-        start = end = join
-        size = _ID.itemsize
-        while True:
-            start = word.end() - 1 if (word := _LAST_WORD.match(text, 0, start)) else 0
-            end = word.start() if (word := _NEXT_WORD.search(text, end + 1, limit)) else limit
-            parts = [*map(self._encode_short, (text[start:join], text[start:end], text[join:end]))]
+        after, limit, size = encoded[chunk], join + len(chunk), TOKEN_ID.itemsize
+        for start, end in _windows(text, join, limit):
+            fragments = text[start:join], text[start:end], text[join:end]
+            if None in (parts := list(map(encoded.get, fragments))):
+                parts = self.encode_directly(fragments)
             left, window, right = parts
             left_agrees = start == 0 or before.endswith(left) and window[:size] == left[:size]
             right_agrees = end == limit or after.startswith(right) and window[-size:] == right[-size:]
@@ -175,7 +177,7 @@ class Codec:
     def decode(self, token_ids: pa.Array) -> pa.Array:
         """The text of each binary value of ids, special tokens included."""
         data, offsets = utf8(token_ids)
-        ids, offsets = data.view(_ID), offsets // _ID.itemsize
+        ids, offsets = data.view(TOKEN_ID), offsets // TOKEN_ID.itemsize
         if self._tokenizer.decoder is not None:
             lists = [ids[start:end].tolist() for start, end in pairwise(offsets)]
             return pa.array([self._tokenizer.decode(own, False) for own in lists], pa.string())
@@ -241,7 +243,7 @@ class _Steps:
     def _chunked(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list]]:
         for batch in batches:
             # Slices go by the size of the texts, which their compressed size says little about.
-            sizes = np.fromiter(map(zstandard.frame_content_size, batch["packed"].to_pylist()), int)
+            sizes = np.array([zstandard.frame_content_size(own.as_py()) for own in batch["packed"]], int)
             firsts = np.unique((np.cumsum(sizes) - sizes) // _SLICE_BYTES, return_index=True)[1]
             for first, following in pairwise([*firsts.tolist(), len(batch)]):
                 rows = batch.slice(first, following - first)
@@ -267,6 +269,7 @@ class _Steps:
             shared = {entry[:_DIGEST_BYTES]: ids for entry, ids in zip(entries, shared_ids)}
             encoded = {chunk: shared.get(xxh3_128_digest(chunk)) for own in chunked for chunk in own}
             single = [chunk for chunk, ids in encoded.items() if ids is None]
+            single += chain.from_iterable(map(_first_repairs, chunked))
             encoded.update(zip(single, codec.encode(single)))
             ids = pa.array([codec.stitch(chunks, encoded) for chunks in chunked], pa.binary())
             reused = pc.list_value_length(rows["entries"]).fill_null(0)
@@ -311,7 +314,7 @@ def encode(
     planned = splittable_join(packed, entries, ["row"], "left")
     returns = f"key {dict(packed.dtypes)['key']}, token_ids binary, n_shared_chunks int"
     encoded = planned.mapInArrow(steps.encode_documents, returns + ", decoded string" * with_decoded)
-    n_tokens = (F.length("token_ids") / _ID.itemsize).cast("long").alias("n_tokens")
+    n_tokens = (F.length("token_ids") / TOKEN_ID.itemsize).cast("long").alias("n_tokens")
     return encoded.select(F.col("key").alias(key), n_tokens, *encoded.columns[1:])
 
 
