@@ -93,7 +93,8 @@ def mine_rules(
     must fit ``min_support`` of the URLs, and ``min_urls`` at least, with the label ``block``.
 
     Tokens that occur in exactly the same URLs, as those of one site template do, are mined as one
-    item. That changes no support or confidence, and spares FP-growth all their subsets.
+    item, and an item that is a rule on its own is not combined with others. Neither changes a
+    support, a confidence or a verdict, and both spare FP-growth exponentially many subsets.
     """
     urls = labelled.select("url", "blocked").dropna().groupBy("url").agg(F.max("blocked").alias("bad"))
     baskets = materialize(urls.select("url", "bad", url_tokens(F.col("url")).alias("tokens")))
@@ -106,13 +107,16 @@ def mine_rules(
     tokens = postings.groupBy("token").agg(
         F.count("*").alias("urls"), F.count_if("bad").alias("bad"), F.bit_xor(F.xxhash64("url")).alias("id")
     )
-    twins = tokens.filter(F.col("bad") >= least).groupBy("urls", "id")
+    decisive = (F.col("bad") / F.col("urls") >= min_confidence).alias("decisive")
+    twins = tokens.filter(F.col("bad") >= least).groupBy("urls", "id", decisive)
     items = twins.agg(F.array_join(F.sort_array(F.collect_list("token")), " ").alias("item"))
-    items = materialize(items.select("item", "urls", F.substring_index("item", " ", 1).alias("token")))
+    items = materialize(items.drop("id").withColumn("token", F.substring_index("item", " ", 1)))
 
-    held = splittable_join(postings, items, ["token"]).groupBy("url", "bad")
+    alone = F.when(F.col("decisive"), F.col("item")).alias("alone")
+    held = splittable_join(postings, items, ["token"]).groupBy("url", "bad", alone)
     label = F.array_repeat(F.lit(_BLOCK), F.col("bad").cast("int"))
-    transactions = materialize(held.agg(F.concat(F.collect_list("item"), label).alias("items")))
+    transactions = held.agg(F.concat(F.collect_list("item"), label).alias("items"))
+    transactions = materialize(transactions.select("items"))
     if not (size := transactions.count()):
         return literal_rows(labelled.sparkSession, [], MINED_RULES)
     tasks = int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -58,3 +58,13 @@ def test_a_long_template_does_not_explode_into_its_subsets(spark):
     rows = [(f"http://spam.com/{template}/{n}", True) for n in range(9)] + [("http://fine.com/", False)]
     (rule,) = mine_rules(literal_rows(spark, rows, LABELLED)).collect()
     assert len(rule.tokens) == 65
+
+
+def test_keyword_stuffing_does_not_explode_into_its_subsets(spark):
+    keywords = list(map("".join, product("abcdefg", repeat=2)))
+    stuffed = ("/".join(own) for own in combinations(keywords, len(keywords) - 1))
+    rows = [(f"http://blog.com/{path}", True) for path in stuffed]
+    rows += [(f"http://blog.com/post/{n}", False) for n in range(49)]
+    rules = mine_rules(literal_rows(spark, rows, LABELLED)).collect()
+    assert sorted(rule.tokens for rule in rules) == [[f"path:{keyword}"] for keyword in keywords]
+    assert all((rule.support, rule.confidence) == pytest.approx((48 / 98, 1)) for rule in rules)
