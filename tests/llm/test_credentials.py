@@ -61,12 +61,21 @@ def test_fixed_formats_equal_a_plain_search(spark):
     assert {span["kind"] for spans in found for span in spans} == {"assign", "access", "hex", "credential"}
 
 
+def test_an_assignment_is_reported_from_its_name_and_priced_by_its_value(spark):
+    value = "0f1e2d3c4b5a69788796a5b4"
+    text = f"😀 Api_Key': '{value}' token=short"
+    (found,) = in_order(find_secrets(documents(spark, [text]), MODEL), "secrets")
+    assert marked(text, found) == [("assign", f"Api_Key': '{value}"), ("hex", value)]
+    assert [span["value_start"] for span in found] == [13, 13]
+    assert [span["guess_bits"] for span in found] == pytest.approx([MODEL.bits(value)] * 2)
+
+
 def test_only_costly_values_in_loose_contexts_are_added(spark):
     cases = {
         "é: the password is Vx7$kq!92mZt.": [("credential", "Vx7$kq!92mZt")],
         "db://app:g8Hq2Lw9zPk4@host/x": [("credential", "g8Hq2Lw9zPk4")],
         "Bearer k3J9x0QmZ7bL2wYt": [("credential", "k3J9x0QmZ7bL2wYt")],
-        "password=hunter2": [("assign", "hunter2")],
+        "password=hunter2": [("assign", "password=hunter2")],
         "The password is incorrect.": [],
         "pwd: <your_password_here>": [],
         "pwd = ****************": [],
