@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions import MONEY_TOTAL, named
@@ -32,17 +35,34 @@ def places_by_territory(customers: DataFrame, territories: DataFrame) -> DataFra
 
 
 def fiscal_rollup(warehouse: Warehouse) -> DataFrame:
-    """Orders, quantity, sales and margin at every ``detail_level`` from 3 down to the total, 0."""
-    levels = ("fiscal_year", "category", "subcategory")
+    """Orders, quantity, sales and margin at every ``detail_level`` from 3 down to the total, 0.
+
+    An order is counted on its first row in each group, so order counts add up like the amounts. A
+    distinct count would make every task hold its orders once for each level.
+    """
+    order, levels = "sales_order_number", ("fiscal_year", "category", "subcategory")
     lines = qualifying_lines(warehouse).withColumns(
         {"category": folded("category_name"), "subcategory": folded("subcategory_name")}
     )
-    totals = lines.rollup(*levels).agg(
+    sums = [F.sum(name).alias(name) for name in ("order_quantity", "sales_amount", "total_product_cost")]
+    # Summed, even the largest order has one row per year and subcategory, which bounds the window.
+    parts = lines.groupBy(order, *levels).agg(*sums)
+
+    def opens_group(depth: int) -> Column:
+        in_order = Window.partitionBy(order).orderBy(*levels)
+        repeats = (F.lag(name).over(in_order).eqNullSafe(F.col(name)) for name in (order, *levels[:depth]))
+        return F.col(order).isNotNull() & ~reduce(and_, repeats)
+
+    firsts = {f"orders_{depth}": opens_group(depth) for depth in range(len(levels) + 1)}
+    finest = parts.withColumns(firsts).groupBy(*levels)
+    finest = finest.agg(*sums, *(F.count_if(name).alias(name) for name in firsts))
+    detail_level = len(levels) - F.bit_count(F.grouping_id())
+    totals = finest.rollup(*levels).agg(
         *named(
-            detail_level=len(levels) - F.bit_count(F.grouping_id()),
-            order_count=F.count_distinct("sales_order_number"),
+            detail_level=detail_level,
+            order_count=F.get(F.array(*map(F.sum, firsts)), detail_level),
             quantity=F.sum("order_quantity"),
-            sales_amount=F.sum("sales_amount"),
+            sales_amount=F.sum("sales_amount").cast(MONEY_TOTAL),
             margin=(F.sum("sales_amount") - F.sum("total_product_cost")).cast(MONEY_TOTAL),
         )
     )

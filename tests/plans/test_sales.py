@@ -21,6 +21,7 @@ from tests.support import (
     record_opened_folders,
     run_sql,
     sale,
+    shuffled_rows,
     stop_before_commit,
     write_tables,
 )
@@ -264,3 +265,39 @@ def test_heavy_keys_are_all_found(spark, data_dir):
         for value, row in reported.items():
             assert row.total_rows == total and counts[value] >= 0.005 * total
             assert abs(row.row_estimate - counts[value]) <= 0.005 * total
+
+
+def test_the_rollup_counts_an_order_at_every_level_without_a_copy_for_each(spark, tmp_path):
+    kinds = {1: ("A", None), 2: ("a ", "X"), 3: ("B", "X")}
+    tables = {
+        TERRITORIES: [{"sales_territory_key": 1}],
+        CUSTOMERS: [{"customer_key": 1, "sales_territory_key": 1}],
+        PRODUCTS: [
+            {"product_key": key, "category_name": category, "subcategory_name": subcategory}
+            for key, (category, subcategory) in kinds.items()
+        ],
+        SALES: [
+            *(sale("mixed", product_key=key) for key in (1, 1, 2, 3)),
+            sale("mixed", order_date_key=20080701),
+            sale("plain"),
+            sale(None),
+        ],
+    }
+    rollup = jobs.fiscal_sales_rollup(spark, write_tables(tmp_path, tables))
+    assert max(shuffled_rows(rollup, "sales_order_number")) == 6
+    orders_and_lines = {
+        (0, None, None, None): (2, 7),
+        (1, 2008, None, None): (2, 6),
+        (1, 2009, None, None): (1, 1),
+        (2, 2008, "A", None): (2, 5),
+        (2, 2008, "B", None): (1, 1),
+        (2, 2009, "A", None): (1, 1),
+        (3, 2008, "A", None): (2, 4),
+        (3, 2008, "A", "X"): (1, 1),
+        (3, 2008, "B", "X"): (1, 1),
+        (3, 2009, "A", None): (1, 1),
+    }
+    assert_rows(
+        rollup,
+        [(*group, orders, n, Decimal(10 * n), Decimal(0)) for group, (orders, n) in orders_and_lines.items()],
+    )

@@ -109,6 +109,23 @@ def final_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(frame, *columns):
+    """Run the frame and return the number of rows in each shuffle that carries all these columns."""
+    frame.collect()
+    counts, steps = [], [frame._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        name, children = step.nodeName(), step.children()
+        steps += map(children.apply, range(children.size()))
+        if name == "AdaptiveSparkPlan":
+            steps.append(step.executedPlan())
+        elif name.endswith("QueryStage"):
+            steps.append(step.plan())
+        elif name == "Exchange" and all(f"{column}:" in step.schema().catalogString() for column in columns):
+            counts.append(step.metrics().apply("shuffleRecordsWritten").value())
+    return counts
+
+
 @contextmanager
 def counted_jobs(spark):
     """Give a list that holds the ids of the Spark jobs run inside the block, once it has ended."""
