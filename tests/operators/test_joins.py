@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import at_latest_version, not_matching, splittable_join
+from martwright.operators.joins import at_latest_version, not_matching, possibly_matching, splittable_join
 from martwright.plans.sales.features import Warehouse, feature_base
 from martwright.sources.tables import literal_rows
 from tests.support import assert_rows, counted_jobs, final_plan, rows_of
@@ -24,6 +24,13 @@ def test_splittable_join_equals_a_plain_join(spark, how):
     assert_rows(splittable_join(left, right, ["k"], how), rows_of(left.join(right, "k", how)))
 
 
+def test_possibly_matching_keeps_every_match_and_few_others(spark):
+    rows = spark.range(200_000).selectExpr("nullif(id, 7) AS k")
+    others = spark.range(0, 7_000, 7).selectExpr("int(nullif(id, 7)) AS k")
+    kept, wanted = set(rows_of(possibly_matching(rows, others, ["k"]))), set(rows_of(others))
+    assert wanted <= kept and len(kept - wanted) < 20
+
+
 def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark, settings):
     settings(AS_IF_LARGE)
     rows = spark.range(0, 60_000, numPartitions=16).selectExpr(

@@ -12,9 +12,10 @@ from pyspark.errors import AnalysisException
 
 from martwright.functions.text import COLLATIONS
 from martwright.plans.sales.duckdb_sql import current_lines
+from martwright.plans.sales.features import Warehouse
 from martwright.plans.warehouse import duckdb_sql, jobs
 from martwright.plans.warehouse.constraints import Constraints, all_violations
-from martwright.plans.warehouse.facts import MergedFacts
+from martwright.plans.warehouse.facts import MergedFacts, load_outcomes, loaded_rows, quarantined_rows
 from martwright.plans.warehouse.teams import team_totals
 from martwright.sources.catalog import CUSTOMERS, PRODUCTS, SALES, TERRITORIES
 from martwright.sources.published import OutputFolder, PublishedSet
@@ -26,6 +27,7 @@ from tests.support import (
     record_opened_folders,
     run_sql,
     sale,
+    shuffled_rows,
     stop_before_commit,
     stored,
     write_tables,
@@ -54,6 +56,31 @@ def test_a_rerun_load_stores_each_valid_and_invalid_row_once(spark, scrambled_di
         assert "/order_month=" in file and orders == sorted(orders)
 
 
+def test_a_load_shuffles_whole_rows_once(spark, tmp_path, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("martwright.sources.scratch._TINY_BYTES", 0)
+    valid = [sale(f"SO{n}") for n in range(50)]
+    moved = [sale("moved"), sale("moved", revision=2, order_date_key=20080301)]
+    spoilt = [sale("spoilt"), sale("spoilt", revision=2, customer_key=9)]
+    tables = {
+        TERRITORIES: [{"sales_territory_key": 1}],
+        PRODUCTS: [{"product_key": 1}],
+        CUSTOMERS: [{"customer_key": 1}],
+        SALES: [*valid, valid[0], *[valid[1]] * 12_000, *moved, *spoilt],
+    }
+    raw = Warehouse.read(spark, write_tables(tmp_path, tables))
+    outcomes = load_outcomes(raw)
+    loaded, quarantined = loaded_rows(raw.sales, outcomes), quarantined_rows(raw.sales, outcomes)
+    assert shuffled_rows(outcomes, "freight") == []
+    assert sum(shuffled_rows(loaded, "freight")) < 70
+    assert max(shuffled_rows(quarantined, "freight")) == 1
+    assert_rows(
+        loaded.select("sales_order_number", "order_month"),
+        [("moved", 200803), *((row["sales_order_number"], 200801) for row in valid)],
+    )
+    assert_rows(quarantined.select("sales_order_number", "reason"), [("spoilt", "unknown_customer")])
+
+
 def test_merging_again_keeps_every_line_whole(spark, scrambled_dir, output_dir):
     jobs.sales_fact_upsert(spark, scrambled_dir, output_dir)
     again = jobs.sales_fact_upsert(spark, scrambled_dir, output_dir)
