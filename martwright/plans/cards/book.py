@@ -58,9 +58,9 @@ class PolicyBook:
         return book
 
     def _store_cards(self, sources: CardSources) -> None:
-        cards, conflicts = printing.party_cards(sources)
+        cards, conflicts = printing.party_cards(sources, self._cards.bucket)
         self._conflicts.append(conflicts)
-        self._cards.append(cards)
+        self._cards.replace_as_arranged(cards)
 
     def products(self) -> DataFrame:
         return self._products.read().drop("prod_cd")

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions import named
 from martwright.functions.dates import card_date, day_first_date
 from martwright.functions.text import fixed_width_id, is_code
 from martwright.operators.integrity import with_groups
-from martwright.operators.joins import matching, splittable_join
+from martwright.operators.joins import matching, possibly_matching, range_partitioned_join, splittable_join
 from martwright.plans.cards import roster, terms
 from martwright.plans.cards.agents import agent_blocks
 from martwright.plans.cards.requests import requested_parties
@@ -72,12 +73,17 @@ def member_fields(
             master_until=day_first_date("expire_dt"),
         ),
     )
+    sought = covered.selectExpr("*", "master_insured_id AS known_master_id").dropna(subset="known_master_id")
+    covered = splittable_join(covered, own.distinct(), ["insured_id"], "left")
+    # Only the members who have a primary, and their primaries, are shuffled to bring them together.
+    dependants = covered.filter("master_insured_id IS NOT NULL")
     for lookup, keys in (
-        (own, ["insured_id"]),
         (primary, ["master_insured_id"]),
         (primary_cover, [CERTIFICATE, "sequence_number", "known_master_id"]),
     ):
-        covered = splittable_join(covered, lookup.distinct(), keys, "left")
+        needed = possibly_matching(lookup, sought, keys).distinct()
+        dependants = splittable_join(dependants, needed, keys, "left")
+    covered = dependants.unionByName(covered.filter("master_insured_id IS NULL"), allowMissingColumns=True)
 
     insured_id = F.expr("coalesce(external_id, string(insured_id))")
     master_id = F.expr("coalesce(master_external_id, string(master_insured_id))")
@@ -159,10 +165,16 @@ def _with_variants(sources: CardSources, entries: Callable[[], DataFrame]) -> li
     )
 
 
-def _cards(sources: CardSources, covered: DataFrame, variants: DataFrame, *keys: str) -> DataFrame:
+def _cards(
+    sources: CardSources,
+    covered: DataFrame,
+    variants: DataFrame,
+    *keys: str,
+    join: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame] = splittable_join,
+) -> DataFrame:
     members, versions = member_fields(sources, covered, keys), version_fields(variants, sources.agents)
     opted_out = F.col("honours_opt_out") & (F.col("id_card_indicator") == 0)
-    cards = splittable_join(members, versions, _CARD_VERSION).withColumns(
+    cards = join(members, versions, _CARD_VERSION).withColumns(
         {
             "network_effective_date": card_date(F.greatest("effective_date", "network_from")),
             "can_send_id_card": F.coalesce(~opted_out, F.lit(True)),
@@ -192,12 +204,15 @@ def serve(sources: CardSources, requests: DataFrame, match_sequence: bool = Fals
     return Served(_cards(sources, covered, variants, "request_id"), rejects)
 
 
-def party_cards(sources: CardSources) -> PartyCards:
-    """Make the cards of all parties ahead of any request."""
+def party_cards(sources: CardSources, bucket: Column) -> PartyCards:
+    """Make the cards of all parties ahead of any request, gathered by their certificate's ``bucket``."""
     entries, variants = _with_variants(sources, lambda: roster.party_entries(sources, sources.members))
     conflicts = entries.filter("ambiguous").select(CERTIFICATE, "party_id")
     conflicts = conflicts.union(variants.filter(_HAS_RIVAL_TERMS).selectExpr(CERTIFICATE, "NULL"))
-    return PartyCards(_cards(sources, entries.filter("NOT ambiguous"), variants), conflicts.distinct())
+    covered = entries.filter("NOT ambiguous")
+    on_versions = covered.select(CERTIFICATE, "sequence_number").toDF(*_CARD_VERSION)
+    by_bucket = partial(range_partitioned_join, section=bucket, left_keys=on_versions)
+    return PartyCards(_cards(sources, covered, variants, join=by_bucket), conflicts.distinct())
 
 
 def hand_out(made: PartyCards, members: DataFrame, requests: DataFrame) -> Served:
@@ -206,7 +221,8 @@ def hand_out(made: PartyCards, members: DataFrame, requests: DataFrame) -> Serve
     rival_rows = matching(parties, made.conflicts, [CERTIFICATE, "party_id"])
     rejects = _rejects(requests, rival_rows, made.conflicts.filter("party_id IS NULL"))
     served = roster.without_requests(parties, rejects).withColumnRenamed("party_id", "insured_party_id")
-    cards = splittable_join(served, made.cards, [CERTIFICATE, "insured_party_id"])
+    party = [CERTIFICATE, "insured_party_id"]
+    cards = splittable_join(served, possibly_matching(made.cards, served, party), party)
     return Served(cards.select("request_id", *CARD_FIELDS), rejects)
 
 

@@ -43,12 +43,17 @@ class KeyedTable:
         self.key, self.buckets = key, self.table.notes.get("buckets", buckets)
 
     @property
-    def _bucket(self) -> Column:
+    def bucket(self) -> Column:
         stem = F.expr(f"left(string(`{self.key}`), length(string(`{self.key}`)) - 2)")
         return F.pmod(F.hash(stem), F.lit(self.buckets))
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
-        self.table.append(rows.withColumn(_BUCKET, self._bucket), buckets=self.buckets, **notes)
+        self.table.append(rows.withColumn(_BUCKET, self.bucket), buckets=self.buckets, **notes)
+
+    def replace_as_arranged(self, rows: DataFrame) -> None:
+        """Store rows without a shuffle. Each task should hold only a few values of ``bucket``."""
+        ordered = rows.withColumn(_BUCKET, self.bucket).sortWithinPartitions(_BUCKET, self.key)
+        self.table.replace_as_arranged(ordered, buckets=self.buckets)
 
     def read(self) -> DataFrame:
         return self.table.read().drop(_BUCKET)
@@ -57,7 +62,7 @@ class KeyedTable:
         """The rows whose key is in the one column of ``keys``. Other buckets are not opened."""
         keys = listed_if_few(keys)
         is_listed = keys.isLocal()
-        keys = keys.toDF(self.key).withColumn(_BUCKET, self._bucket)
+        keys = keys.toDF(self.key).withColumn(_BUCKET, self.bucket)
         if is_listed:
             buckets = dict(keys.collect())
             rows = self.table.read_partitions(set(buckets.values())).drop(_BUCKET)

@@ -1,7 +1,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import at_latest_version, not_matching, possibly_matching, splittable_join
+from martwright.operators.joins import (
+    at_latest_version,
+    not_matching,
+    possibly_matching,
+    range_partitioned_join,
+    splittable_join,
+)
 from martwright.plans.sales.features import Warehouse, feature_base
 from martwright.sources.tables import literal_rows
 from tests.support import assert_rows, counted_jobs, final_plan, rows_of
@@ -24,6 +30,16 @@ def test_splittable_join_equals_a_plain_join(spark, how):
     assert_rows(splittable_join(left, right, ["k"], how), rows_of(left.join(right, "k", how)))
 
 
+def test_a_range_partitioned_join_equals_a_plain_one_and_splits_a_hot_key(spark, settings, monkeypatch):
+    settings(AS_IF_LARGE)
+    monkeypatch.setattr("martwright.operators.joins._PIECE_ROWS", 50)
+    left = spark.range(0, 1_000, numPartitions=2).selectExpr("nullif(IF(id < 500, id, 0), 1) AS k", "id")
+    right = literal_rows(spark, [(0, "x"), (0, "y"), (2, None), (None, "z"), (-1, "w")], "k bigint, r string")
+    joined = range_partitioned_join(left, right, ["k"], F.col("k") % 3, left)
+    assert_rows(joined, rows_of(left.join(right, "k")))
+    assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 300
+
+
 def test_possibly_matching_keeps_every_match_and_few_others(spark):
     rows = spark.range(200_000).selectExpr("nullif(id, 7) AS k")
     others = spark.range(0, 7_000, 7).selectExpr("int(nullif(id, 7)) AS k")

@@ -14,13 +14,14 @@ from martwright.sources.catalog import (
     POLICY_PRODUCTS,
     POLICY_VERSIONS,
 )
-from martwright.sources.published import OutputFolder
+from martwright.sources.published import OutputFolder, PublishedTable
 from tests.support import (
     assert_matches_sql,
     assert_rows,
     counted_jobs,
     record_opened_folders,
     run_sql,
+    shuffled_rows,
     stop_before_commit,
     stored,
     write_tables,
@@ -146,6 +147,34 @@ def test_the_book_gives_the_same_cards_and_rejects(spark, scrambled_dir, output_
     assert assert_matches_sql(served.rejects.select("request_id", "reason"), scrambled_dir, rejects)
 
 
+def test_whole_cards_are_shuffled_only_when_asked_for(spark, tmp_path, output_dir, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("martwright.sources.scratch._TINY_BYTES", 0)
+    version = {"cert_nbr": "G1", "seq_nbr": 1}
+    insured = version | {"member_role": "INSURED", "person": {"name": "N"}}
+    tables = {
+        POLICY_PRODUCTS: [{"prod_cd": "GR", "prod_type": "GROUP"}],
+        POLICY_VERSIONS: [version | {"prod_cd": "GR", "detail": {"pay_freq_cd": "M"}}],
+        POLICY_MEMBERS: [insured | {"party_id": n, "insrd_id": n} for n in range(30)],
+        CARD_REQUESTS: [{"request_id": 1, "cert_nbr": "G1", "party_id_list": "3,4"}],
+        AGENTS: [],
+    }
+    data_dir = write_tables(tmp_path / "data", tables)
+    shuffled_to_store, write = [], PublishedTable._write
+
+    def counting(table, rows, *arguments):
+        if table.path.endswith("/party_cards"):
+            shuffled_to_store.extend(shuffled_rows(rows, "insured_name"))
+        return write(table, rows, *arguments)
+
+    monkeypatch.setattr(PublishedTable, "_write", counting)
+    book = PolicyBook.publish(data_dir, OutputFolder(spark, output_dir))
+    cards = book.serve(screened(CARD_REQUESTS.read(spark, data_dir))).cards
+    assert shuffled_to_store == [len(tables[POLICY_MEMBERS]) + len(tables[POLICY_VERSIONS])]
+    assert shuffled_rows(cards, "insured_name", "agent_name") == [2]
+    assert_rows(cards.select("request_id", "insured_party_id"), [(1, 3), (1, 4)])
+
+
 def test_a_stopped_publication_leaves_the_old_book_whole(spark, renamed_group_dir, output_dir, monkeypatch):
     summaries = jobs.policy_book_publish(spark, renamed_group_dir, output_dir)
     assert_rows(summaries, [("G1", 2, 2, 0, 1, 1, 2, 2)])
