@@ -139,7 +139,7 @@ def insured_roster(
     candidates = materialize(roster.candidate_roster(sources, requests, match_sequence))
     output = OutputFolder(spark, output_dir)
     conflicts = output.publish("roster_conflicts", roster.conflicts(candidates))
-    return roster.without_requests(candidates, conflicts)
+    return roster.without_requests(candidates, conflicts).drop(*roster.PARTICULARS)
 
 
 def card_member_fields(spark: SparkSession, data_dir: str) -> DataFrame:

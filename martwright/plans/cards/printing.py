@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from martwright.functions import named
 from martwright.functions.dates import card_date, day_first_date
 from martwright.functions.text import fixed_width_id, is_code
-from martwright.operators.integrity import with_groups
+from martwright.operators.integrity import repeated_keys, with_groups
 from martwright.operators.joins import matching, possibly_matching, range_partitioned_join, splittable_join
 from martwright.plans.cards import roster, terms
 from martwright.plans.cards.agents import agent_blocks
@@ -48,6 +48,20 @@ _HAS_RIVAL_TERMS = "size(terms) > 1"
 UNPRINTED = ("effective_date", "id_card_indicator")
 
 
+def _with_all_particulars(covered: DataFrame, persons: DataFrame) -> DataFrame:
+    """Each roster row, and a copy for every other gender and passport on record for its member.
+
+    A row brings its own, so only the members whose records disagree are shuffled to look up the rest.
+    """
+    key, particulars = ["insured_id"], F.struct(*roster.PARTICULARS)
+    recorded = persons.selectExpr("insrd_id AS insured_id", "person.*").select(*key, *roster.PARTICULARS)
+    disagreeing = materialize(repeated_keys(recorded.distinct(), key))
+    members, records = (possibly_matching(rows, disagreeing, key) for rows in (covered, recorded))
+    records = records.distinct().select(*key, particulars.alias("record"))
+    copies = splittable_join(members, records, key).filter(F.col("record") != particulars)
+    return covered.unionByName(copies.drop(*roster.PARTICULARS).select("*", "record.*").drop("record"))
+
+
 def member_fields(
     sources: CardSources, covered: DataFrame, carried: Sequence[str] = ("request_id",)
 ) -> DataFrame:
@@ -57,7 +71,6 @@ def member_fields(
     of the wide rows. The primary's dates come from the member's own version, so a global dependant,
     whose primary is on another certificate, normally has none.
     """
-    own = sources.persons.selectExpr("insrd_id AS insured_id", "person.gender", "person.ssn_passport")
     primary = sources.persons.selectExpr(
         "insrd_id AS master_insured_id",
         "insrd_id AS known_master_id",
@@ -74,7 +87,7 @@ def member_fields(
         ),
     )
     sought = covered.selectExpr("*", "master_insured_id AS known_master_id").dropna(subset="known_master_id")
-    covered = splittable_join(covered, own.distinct(), ["insured_id"], "left")
+    covered = _with_all_particulars(covered, sources.persons)
     # Only the members who have a primary, and their primaries, are shuffled to bring them together.
     dependants = covered.filter("master_insured_id IS NOT NULL")
     for lookup, keys in (

@@ -22,15 +22,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions import named
-from martwright.operators.joins import matching, not_matching, splittable_join
+from martwright.operators.joins import matching, not_matching, split_off_repeats, splittable_join
 from martwright.plans.cards.requests import requested_parties
 from martwright.plans.cards.sources import CardSources
 from martwright.plans.cards.terms import issued_versions
 from martwright.plans.policies.book import CERTIFICATE, IS_DEPENDANT, IS_INSURED, VERSION
 from martwright.plans.policies.members import latest_insureds
+from martwright.sources.scratch import materialize
 
 _PLACEMENT = [CERTIFICATE, "way", "on_version"]
 
+# What a card prints of a member's person record beyond the roster's name and date of birth.
+PARTICULARS = ("gender", "ssn_passport")
+
 
 def candidate_roster(
     sources: CardSources, requests: DataFrame, match_sequence: bool = False
@@ -47,7 +51,8 @@ def party_entries(sources: CardSources, members: DataFrame, match_sequence: bool
     """One row per party and version among ``members``, flagged ``ambiguous`` if it has rivals.
 
     As a primary is looked up on every version, a renamed group makes all its primaries ambiguous.
-    With ``match_sequence``, only the member's own version is consulted.
+    With ``match_sequence``, only the member's own version is consulted. Each row also carries the
+    ``PARTICULARS`` of one of its member rows; these may differ without making it ambiguous.
     """
     on_version = F.expr("seq_nbr" if match_sequence else "IF(way = 'primary', 0, seq_nbr)")
     ways = F.expr(
@@ -56,6 +61,7 @@ def party_entries(sources: CardSources, members: DataFrame, match_sequence: bool
     )
     members = (
         members.dropna(subset=["party_id", "insrd_id", "person"])
+        .select("*", "person.*")
         .withColumn("way", F.explode(ways))
         .withColumn("on_version", on_version)
     )
@@ -66,25 +72,28 @@ def party_entries(sources: CardSources, members: DataFrame, match_sequence: bool
             IF(way = 'primary', 'I', 'D') AS insured_type,
             group_name,
             IF(way = 'dependant', mst_insrd_id, master_id) AS master_insured_id,
-            person.name,
-            person.dob AS date_of_birth,
+            name,
+            dob AS date_of_birth,
             coalesce(first_cover, effect_dt) AS effective_date,
             expire_dt AS expire_date,
             id_card_ind AS id_card_indicator
         )"""
     )
     has_rivals = F.expr("differs OR (partly_dated AND first_cover IS DISTINCT FROM effect_dt)")
-    return (
-        splittable_join(members, _placements(sources, on_version), _PLACEMENT)
-        .withColumn("entry", entry)
-        .groupBy(*VERSION, "party_id")
-        .agg(
-            *named(
-                entry=F.min("entry"),
-                ambiguous=F.max(has_rivals) | (F.min("entry") != F.max("entry")),
-            )
+    key = [*VERSION, "party_id"]
+    placed = splittable_join(members, _placements(sources, on_version), _PLACEMENT).select(
+        *key, *named(entry=entry, particulars=F.struct(*PARTICULARS), ambiguous=has_rivals)
+    )
+    single, repeated = split_off_repeats(materialize(placed), key)
+    merged = repeated.groupBy(*key).agg(
+        *named(
+            entry=F.min("entry"),
+            particulars=F.min("particulars"),
+            ambiguous=F.max("ambiguous") | (F.min("entry") != F.max("entry")),
         )
-        .selectExpr("party_id", CERTIFICATE, "seq_nbr AS sequence_number", "entry.*", "ambiguous")
+    )
+    return single.unionByName(merged).selectExpr(
+        "party_id", CERTIFICATE, "seq_nbr AS sequence_number", "entry.*", "particulars.*", "ambiguous"
     )
 
 

@@ -12,8 +12,9 @@ from martwright.functions.dates import card_date
 from martwright.functions.lists import nulls_last, pick
 from martwright.functions.text import folded, recode
 from martwright.operators.integrity import repeated_keys
+from martwright.operators.joins import split_off_repeats
 from martwright.operators.validity import started_or_open, valid_at
-from martwright.plans.policies.book import CERTIFICATE
+from martwright.plans.policies.book import CERTIFICATE, VERSION
 
 # Ids of the product properties that cards print.
 AREA_OF_COVER = 2
@@ -133,7 +134,7 @@ def cover_when_sold(versions: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def version_variants(versions: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per version, with the three results above as arrays, from one scan and one shuffle.
+    """One row per version, with the three results above as arrays. Only repeated versions are grouped.
 
     ``terms``, ``printed`` and ``cover`` have one element each, or at most one for every spelling
     under which the version and its product are stored.
@@ -144,11 +145,13 @@ def version_variants(versions: DataFrame, products: DataFrame) -> DataFrame:
         "printed": F.when(issued, F.struct(*_printed())),
         "cover": F.struct(*_cover()),
     }
-    return (
-        with_products(versions, products)
-        .groupBy(CERTIFICATE, F.col("seq_nbr").alias("certificate_sequence"))
-        .agg(*(F.collect_set(variant).alias(name) for name, variant in variants.items()))
+    single, repeated = (
+        rows.select(*VERSION, *named(**variants))
+        for rows in split_off_repeats(with_products(versions, products), VERSION)
     )
+    single = single.withColumns({name: F.array_compact(F.array(name)) for name in variants})
+    merged = repeated.groupBy(*VERSION).agg(*(F.collect_set(name).alias(name) for name in variants))
+    return single.unionByName(merged).withColumnRenamed("seq_nbr", "certificate_sequence")
 
 
 def cover_pick_agreement(versions: DataFrame, products: DataFrame) -> DataFrame:

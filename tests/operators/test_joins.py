@@ -6,6 +6,7 @@ from martwright.operators.joins import (
     not_matching,
     possibly_matching,
     range_partitioned_join,
+    split_off_repeats,
     splittable_join,
 )
 from martwright.plans.sales.features import Warehouse, feature_base
@@ -47,6 +48,14 @@ def test_possibly_matching_keeps_every_match_and_few_others(spark):
     assert wanted <= kept and len(kept - wanted) < 20
 
 
+def test_repeated_keys_are_split_off_whole_and_no_row_is_lost(spark):
+    rows = spark.range(200_000).selectExpr("CASE WHEN id > 4 THEN id WHEN id > 1 THEN 0 END AS k", "id")
+    single, rest = split_off_repeats(rows, ["k"])
+    repeats, found = {(None, 0), (None, 1), (0, 2), (0, 3), (0, 4)}, set(rows_of(rest))
+    assert repeats <= found and len(found - repeats) < 20
+    assert sorted(number for _, number in rows_of(single.union(rest))) == list(range(200_000))
+
+
 def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark, settings):
     settings(AS_IF_LARGE)
     rows = spark.range(0, 60_000, numPartitions=16).selectExpr(

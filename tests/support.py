@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from martwright.sources import catalog
@@ -111,8 +112,29 @@ def final_plan(frame):
 
 def shuffled_rows(frame, *columns):
     """Run the frame and return the number of rows in each shuffle that carries all these columns."""
+    return rows_carrying(_shuffles(frame), *columns)
+
+
+def rows_carrying(shuffles, *columns):
+    """The number of rows in each of the shuffles that carries all these columns."""
+    return [rows for schema, rows in shuffles if all(f"{column}:" in schema for column in columns)]
+
+
+def record_shuffles(monkeypatch):
+    """Give a list that collects the schema and row count of each shuffle behind what is written."""
+    shuffles, write = [], DataFrameWriter.parquet
+
+    def recording(self, *arguments, **options):
+        shuffles.extend(_shuffles(self._df))
+        write(self, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return shuffles
+
+
+def _shuffles(frame):
     frame.collect()
-    counts, steps = [], [frame._jdf.queryExecution().executedPlan()]
+    found, steps = [], [frame._jdf.queryExecution().executedPlan()]
     while steps:
         step = steps.pop()
         name, children = step.nodeName(), step.children()
@@ -121,9 +143,10 @@ def shuffled_rows(frame, *columns):
             steps.append(step.executedPlan())
         elif name.endswith("QueryStage"):
             steps.append(step.plan())
-        elif name == "Exchange" and all(f"{column}:" in step.schema().catalogString() for column in columns):
-            counts.append(step.metrics().apply("shuffleRecordsWritten").value())
-    return counts
+        elif name == "Exchange":
+            rows = step.metrics().apply("shuffleRecordsWritten").value()
+            found.append((step.schema().catalogString(), rows))
+    return found
 
 
 @contextmanager
