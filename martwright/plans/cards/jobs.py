@@ -148,7 +148,7 @@ def card_member_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = screened(CARD_REQUESTS.read(spark, data_dir))
     candidates = materialize(roster.candidate_roster(sources, requests))
     covered = roster.without_requests(candidates, materialize(roster.conflicts(candidates)))
-    return printing.member_fields(sources, covered).drop(*printing.UNPRINTED)
+    return printing.with_member_texts(printing.member_fields(sources, covered)).drop(*printing.UNPRINTED)
 
 
 def certificate_terms(

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -45,7 +44,7 @@ _CARD_VERSION = [CERTIFICATE, "certificate_sequence"]
 _HAS_RIVAL_TERMS = "size(terms) > 1"
 
 # Roster columns that member_fields carries along because the card needs them unformatted.
-UNPRINTED = ("effective_date", "id_card_indicator")
+UNPRINTED = ("id_card_indicator",)
 
 
 def _with_all_particulars(covered: DataFrame, persons: DataFrame) -> DataFrame:
@@ -65,58 +64,52 @@ def _with_all_particulars(covered: DataFrame, persons: DataFrame) -> DataFrame:
 def member_fields(
     sources: CardSources, covered: DataFrame, carried: Sequence[str] = ("request_id",)
 ) -> DataFrame:
-    """The printed names, ids and dates of each roster row's member and of their primary insured.
+    """The names, ids and dates of each roster row's member and of their primary insured.
 
+    Ids and dates are not text yet, which keeps later shuffles small; see ``with_member_texts``.
     Every lookup is made distinct on the fields it adds, so the result is distinct without a shuffle
     of the wide rows. The primary's dates come from the member's own version, so a global dependant,
     whose primary is on another certificate, normally has none.
     """
     primary = sources.persons.selectExpr(
-        "insrd_id AS master_insured_id",
-        "insrd_id AS known_master_id",
-        "struct(person.name, person.dob, person.gender) AS master",
+        "insrd_id AS master_insured_id", "struct(person.name, person.dob, person.gender) AS master"
     )
     primary_cover = sources.members.filter(IS_INSURED).select(
         CERTIFICATE,
         *named(
             sequence_number="seq_nbr",
-            known_master_id="insrd_id",
+            master_insured_id="insrd_id",
             master_external_id="ext_id",
-            master_from=day_first_date("effect_dt"),
-            master_until=day_first_date("expire_dt"),
+            master_from=F.to_date("effect_dt"),
+            master_until=F.to_date("expire_dt"),
         ),
     )
-    sought = covered.selectExpr("*", "master_insured_id AS known_master_id").dropna(subset="known_master_id")
+    # Primaries are looked up once per version, by key alone. One without a person record is left blank.
+    link = [CERTIFICATE, "sequence_number", "master_insured_id"]
+    sought = covered.filter("master_insured_id IS NOT NULL").select(*link)
+    primaries = sought.distinct()
+    for lookup, keys, how in ((primary_cover, link, "left"), (primary, ["master_insured_id"], "inner")):
+        primaries = splittable_join(primaries, possibly_matching(lookup, sought, keys).distinct(), keys, how)
     covered = _with_all_particulars(covered, sources.persons)
-    # Only the members who have a primary, and their primaries, are shuffled to bring them together.
-    dependants = covered.filter("master_insured_id IS NOT NULL")
-    for lookup, keys in (
-        (primary, ["master_insured_id"]),
-        (primary_cover, [CERTIFICATE, "sequence_number", "known_master_id"]),
-    ):
-        needed = possibly_matching(lookup, sought, keys).distinct()
-        dependants = splittable_join(dependants, needed, keys, "left")
+    dependants = splittable_join(covered.filter("master_insured_id IS NOT NULL"), primaries, link, "left")
     covered = dependants.unionByName(covered.filter("master_insured_id IS NULL"), allowMissingColumns=True)
-
-    insured_id = F.expr("coalesce(external_id, string(insured_id))")
-    master_id = F.expr("coalesce(master_external_id, string(master_insured_id))")
     return covered.select(
         *carried,
         *named(
             insured_party_id="party_id",
-            insured_id=insured_id,
+            insured_id="insured_id",
             certificate_number=CERTIFICATE,
             certificate_sequence="sequence_number",
             insured_type="insured_type",
             insured_group_name="group_name",
-            primary_insured_id=F.coalesce(master_id, insured_id),
-            member_id=fixed_width_id(F.coalesce("master_insured_id", "insured_id"), MEMBER_ID_WIDTH),
+            primary_insured_id="master_insured_id",
+            member_id=F.coalesce("master_insured_id", "insured_id"),
             insured_name="name",
             insured_dob="date_of_birth",
             insured_gender="gender",
             insured_external_id="external_id",
-            insured_certificate_effective_date=card_date("effective_date"),
-            insured_certifcate_expiration_date=card_date("expire_date"),
+            insured_certificate_effective_date=F.to_date("effective_date"),
+            insured_certifcate_expiration_date=F.to_date("expire_date"),
             primary_insured_name="master.name",
             primary_insured_external_id="master_external_id",
             primary_insured_dob="master.dob",
@@ -129,23 +122,38 @@ def member_fields(
     )
 
 
-def version_fields(variants: DataFrame, agents: DataFrame) -> DataFrame:
-    """Everything on a card that depends on the version alone, worked out once per version."""
+def with_member_texts(rows: DataFrame) -> DataFrame:
+    """Write the ids and dates of ``member_fields`` the way a card prints them."""
+    insured_id = F.expr("coalesce(insured_external_id, string(insured_id))")
+    primary_id = F.expr("coalesce(primary_insured_external_id, string(primary_insured_id))")
+    own_days = ("insured_certificate_effective_date", "insured_certifcate_expiration_date")
+    primary_days = (f"primary_insured_certificate_{end}_date" for end in ("effective", "expiration"))
+    return rows.withColumns(
+        {
+            "insured_id": insured_id,
+            "primary_insured_id": F.coalesce(primary_id, insured_id),
+            "member_id": fixed_width_id("member_id", MEMBER_ID_WIDTH),
+            **{name: card_date(name) for name in own_days},
+            **{name: day_first_date(name) for name in primary_days},
+        }
+    )
+
+
+def version_fields(variants: DataFrame) -> DataFrame:
+    """What a card takes from its version, worked out once per version. The agent is only named."""
     for name in ("terms", "printed", "cover"):
         variants = variants.withColumn(name, F.explode(name))
     is_group = is_code("terms.certificate_type", "GROUP")
-    versions = variants.select(
+    return variants.select(
         *_CARD_VERSION,
         "printed.*",
         "cover.*",
         *named(
             agent_id="terms.agent_id",
-            network_from="terms.plan_effective_date",
+            network_from=F.to_date("terms.plan_effective_date"),
             honours_opt_out=is_group & ~is_code("terms.invoice_frequency", "E"),
         ),
     )
-    with_agents = splittable_join(versions, agent_blocks(agents), ["agent_id"], "left")
-    return with_agents.withColumn("agent_name", F.coalesce("agent_name", F.lit("")))
 
 
 class Served(NamedTuple):
@@ -178,22 +186,35 @@ def _with_variants(sources: CardSources, entries: Callable[[], DataFrame]) -> li
     )
 
 
-def _cards(
-    sources: CardSources,
-    covered: DataFrame,
-    variants: DataFrame,
-    *keys: str,
-    join: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame] = splittable_join,
-) -> DataFrame:
-    members, versions = member_fields(sources, covered, keys), version_fields(variants, sources.agents)
+def _cards(joined: DataFrame, *keys: str) -> DataFrame:
+    """The printed cards of members who have met their ``version_fields`` and their agent's block."""
     opted_out = F.col("honours_opt_out") & (F.col("id_card_indicator") == 0)
-    cards = join(members, versions, _CARD_VERSION).withColumns(
+    in_network_from = F.greatest("insured_certificate_effective_date", "network_from")
+    cards = joined.withColumns(
         {
-            "network_effective_date": card_date(F.greatest("effective_date", "network_from")),
+            "network_effective_date": card_date(in_network_from),
+            "agent_name": F.coalesce("agent_name", F.lit("")),
             "can_send_id_card": F.coalesce(~opted_out, F.lit(True)),
         }
     )
-    return cards.select(*keys, *CARD_FIELDS)
+    return with_member_texts(cards).select(*keys, *CARD_FIELDS)
+
+
+def _joined_by_bucket(
+    sources: CardSources, covered: DataFrame, variants: DataFrame, bucket: Column
+) -> DataFrame:
+    """Members with their versions and agents, in the order of their certificate's ``bucket``.
+
+    Only the versions' keys are shuffled to fetch the agents, so their fields are shuffled just once.
+    """
+    agent_ids = variants.selectExpr(*_CARD_VERSION, "explode(array_distinct(terms.agent_id)) AS agent_id")
+    agents = splittable_join(agent_ids, agent_blocks(sources.agents), ["agent_id"])
+    members, versions = member_fields(sources, covered, carried=()), version_fields(variants)
+    on_versions = covered.select(CERTIFICATE, "sequence_number").toDF(*_CARD_VERSION)
+    joined = range_partitioned_join(members, versions, _CARD_VERSION, bucket, on_versions, agents=agents)
+    # Rival terms of one version may name different agents.
+    own_blocks = F.filter("agents", lambda block: block.agent_id == F.col("agent_id"))
+    return joined.select("*", F.inline_outer(own_blocks)).drop("agents", "agent_id")
 
 
 def _rejects(requests: DataFrame, rival_rows: DataFrame, rival_terms: DataFrame) -> DataFrame:
@@ -213,8 +234,9 @@ def serve(sources: CardSources, requests: DataFrame, match_sequence: bool = Fals
         sources, lambda: roster.candidate_roster(sources, requests, match_sequence)
     )
     rejects = _rejects(requests, roster.conflicts(candidates), variants.filter(_HAS_RIVAL_TERMS))
-    covered = roster.without_requests(candidates, rejects)
-    return Served(_cards(sources, covered, variants, "request_id"), rejects)
+    members = member_fields(sources, roster.without_requests(candidates, rejects))
+    versions = splittable_join(version_fields(variants), agent_blocks(sources.agents), ["agent_id"], "left")
+    return Served(_cards(splittable_join(members, versions, _CARD_VERSION), "request_id"), rejects)
 
 
 def party_cards(sources: CardSources, bucket: Column) -> PartyCards:
@@ -222,10 +244,8 @@ def party_cards(sources: CardSources, bucket: Column) -> PartyCards:
     entries, variants = _with_variants(sources, lambda: roster.party_entries(sources, sources.members))
     conflicts = entries.filter("ambiguous").select(CERTIFICATE, "party_id")
     conflicts = conflicts.union(variants.filter(_HAS_RIVAL_TERMS).selectExpr(CERTIFICATE, "NULL"))
-    covered = entries.filter("NOT ambiguous")
-    on_versions = covered.select(CERTIFICATE, "sequence_number").toDF(*_CARD_VERSION)
-    by_bucket = partial(range_partitioned_join, section=bucket, left_keys=on_versions)
-    return PartyCards(_cards(sources, covered, variants, join=by_bucket), conflicts.distinct())
+    joined = _joined_by_bucket(sources, entries.filter("NOT ambiguous"), variants, bucket)
+    return PartyCards(_cards(joined), conflicts.distinct())
 
 
 def hand_out(made: PartyCards, members: DataFrame, requests: DataFrame) -> Served:

@@ -3,8 +3,11 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from martwright.plans.cards import duckdb_sql, jobs
+from martwright.plans.cards.printing import party_cards
+from martwright.plans.cards.sources import CardSources
 from martwright.sources.catalog import (
     AGENTS,
     CARD_REQUESTS,
@@ -36,6 +39,12 @@ def insured(number, passport="P", **changes):
     return place | person | {"effect_dt": datetime(2018, 3, 6)} | changes
 
 
+def dependant(party, primary, **changes):
+    """A made-up person who depends on ``primary``, on that one's certificate."""
+    own = {"party_id": party, "insrd_id": party, "member_role": "DEPENDANT", "mst_insrd_id": primary}
+    return insured(primary) | own | changes
+
+
 def one_insured_each(requested=CERTIFICATES):
     area = {"prop_id": 2, "prop_value": "World", "prop_desc": "Anywhere"}
     return {
@@ -68,6 +77,62 @@ def test_only_repeated_rows_are_shuffled_to_be_merged(spark, tmp_path, monkeypat
     assert max(rows_carrying(shuffles, "date_of_birth")) == 2
 
 
+def test_the_book_looks_up_by_key_and_formats_after_shuffling(spark, tmp_path, monkeypatch):
+    tables = one_insured_each()
+    tables[POLICY_MEMBERS] += [dependant(party, primary=0) for party in (100, 101, 102)]
+    shuffles = record_shuffles(monkeypatch)
+    jobs.policy_book_publish(spark, write_tables(tmp_path, tables))
+    [into_the_book] = rows_carrying(shuffles, "document_filename")
+    assert rows_carrying(shuffles, "insured_name") == [into_the_book]
+    assert sum(rows_carrying(shuffles, "date_of_birth")) == 3
+    for text in ("member_id:string", "insured_certificate_effective_date:string"):
+        assert not any(text in schema for schema, _ in shuffles)
+
+
+def test_stored_cards_have_the_agent_of_their_own_terms_or_none(spark, tmp_path):
+    tables = one_insured_each()
+    addresses = [{"usage_code": "MKTG", "city": city} for city in ("A", "B")]
+    tables[AGENTS] += [{"agent_id": 2, "agent_name": "Twice", "addresses": addresses}, {"agent_id": None}]
+    tables[POLICY_VERSIONS] = [
+        version(0, agent_id=None),
+        version(1, agent_id=9),
+        *(version(2, agent_id=agent) for agent in (1, 1, 2, None)),
+        *(version(3, sold_dt=datetime(year, 1, 1)) for year in (2017, 2018)),
+        version(4, detail=None),
+    ]
+    cards, _ = party_cards(CardSources.read(spark, write_tables(tmp_path, tables)), F.lit(0))
+    blank, plain = ("", None), ("Agent", None)
+    agents = {0: [blank], 1: [blank], 2: [plain, ("Twice", "A"), ("Twice", "B"), blank], 3: [plain, plain]}
+    assert_rows(
+        cards.select("insured_party_id", "agent_name", "agent_address_city"),
+        [(party, *block) for party, blocks in agents.items() for block in blocks],
+    )
+
+
+def test_a_primary_may_be_repeated_elsewhere_unrecorded_or_missing(spark, tmp_path):
+    tables = one_insured_each()
+    tables[POLICY_MEMBERS] = [
+        *(insured(0, ext_id=external_id) for external_id in ("X", "X", "Y")),
+        insured(1),
+        *(insured(2, cert_nbr="G0", person=None, ext_id=external_id) for external_id in "UV"),
+        *(dependant(100 + n, primary, cert_nbr="G0") for n, primary in enumerate([0, 1, 2, 3, None])),
+        dependant(105, primary=0, seq_nbr=None),
+    ]
+    tables[CARD_REQUESTS] = [{"request_id": 1, "cert_nbr": "G0", "party_id_list": "100,101,102,103,104,105"}]
+    fields = [f"primary_insured_{field}" for field in ("id", "name", "certificate_effective_date")]
+    assert_rows(
+        jobs.card_member_fields(spark, write_tables(tmp_path, tables)).select("insured_party_id", *fields),
+        [
+            (100, "X", "N", "06-03-2018"),
+            (100, "Y", "N", "06-03-2018"),
+            (101, "1", "N", None),
+            (102, "2", None, None),
+            (103, "3", None, None),
+            (104, "104", None, None),
+        ],
+    )
+
+
 @pytest.mark.parametrize(
     ("job", "statement"),
     [
