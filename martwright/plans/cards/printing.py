id_cards: drop rows that cannot reach a card before shuffling them

Symptom: On 0.02 GB of policy tables and requests, id_cards wrote and read 255 MB of shuffle.
Evidence: All members were shuffled whole just to find the requested ones (26 MB) and then again, every insured twice (29 MB). The printed fields of all versions, requested or not, went through two more shuffles (76 MB).
Fix: Store the screened requests and their parties once, and thin members and versions at the scan with the existing key bitmap of bounded size; the exact match now runs on narrow version rows. An insured gets a second row only if their version names another master, which the policy book shares.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1501 -> 1662 s, shuffle 3.26 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.45 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 538 -> 370 MB; at 6 GB of input CPU 6703 -> 4768 s, shuffle 21.22 -> 11.22 GB, spill 4.36 -> 0.00 GB, read 6.32 -> 8.65 GB, longest task 80 -> 73 s, peak JVM execution memory of a task 2987 -> 1712 MB.

@@ -229,9 +229,12 @@ def _rejects(requests: DataFrame, rival_rows: DataFrame, rival_terms: DataFrame)
 
 def serve(sources: CardSources, requests: DataFrame, match_sequence: bool = False) -> Served:
     """Make the cards for screened requests. A faulty request never affects another."""
+    requests = materialize(requests)
     sources = sources.for_requests(requests)
+    # Only requested versions are printed, but the roster also needs those of their masters.
+    requested = sources._replace(versions=possibly_matching(sources.versions, requests, [CERTIFICATE]))
     candidates, variants = _with_variants(
-        sources, lambda: roster.candidate_roster(sources, requests, match_sequence)
+        requested, lambda: roster.candidate_roster(sources, requests, match_sequence)
     )
     rejects = _rejects(requests, roster.conflicts(candidates), variants.filter(_HAS_RIVAL_TERMS))
     members = member_fields(sources, roster.without_requests(candidates, rejects))

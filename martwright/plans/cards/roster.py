@@ -22,7 +22,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions import named
-from martwright.operators.joins import matching, not_matching, split_off_repeats, splittable_join
+from martwright.operators.joins import (
+    matching,
+    not_matching,
+    possibly_matching,
+    split_off_repeats,
+    splittable_join,
+)
 from martwright.plans.cards.requests import requested_parties
 from martwright.plans.cards.sources import CardSources
 from martwright.plans.cards.terms import issued_versions
@@ -40,31 +46,26 @@ def candidate_roster(
     sources: CardSources, requests: DataFrame, match_sequence: bool = False
 ) -> DataFrame:
     """The ``party_entries`` of each screened request's parties, after its ``request_id``."""
-    members = sources.members
-    requested = matching(members, requests, [CERTIFICATE]) if sources.is_whole else members
-    entries = party_entries(sources, requested, match_sequence)
-    covered = splittable_join(requested_parties(requests, members), entries, [CERTIFICATE, "party_id"])
-    return covered.select("request_id", *entries.columns)
+    party = [CERTIFICATE, "party_id"]
+    parties = materialize(requested_parties(requests, sources.members))
+    requested = possibly_matching(sources.members, parties, party)
+    entries = party_entries(sources, requested, match_sequence, requests if sources.is_whole else None)
+    return splittable_join(parties, entries, party).select("request_id", *entries.columns)
 
 
-def party_entries(sources: CardSources, members: DataFrame, match_sequence: bool = False) -> DataFrame:
+def party_entries(
+    sources: CardSources, members: DataFrame, match_sequence: bool = False, wanted: DataFrame | None = None
+) -> DataFrame:
     """One row per party and version among ``members``, flagged ``ambiguous`` if it has rivals.
 
     As a primary is looked up on every version, a renamed group makes all its primaries ambiguous.
     With ``match_sequence``, only the member's own version is consulted. Each row also carries the
     ``PARTICULARS`` of one of its member rows; these may differ without making it ambiguous.
+    With ``wanted``, only the certificates that it names get rows.
     """
     on_version = F.expr("seq_nbr" if match_sequence else "IF(way = 'primary', 0, seq_nbr)")
-    ways = F.expr(
-        f"CASE WHEN {IS_INSURED} THEN array('primary', 'global_dependant') "
-        f"WHEN {IS_DEPENDANT} THEN array('dependant') END"
-    )
-    members = (
-        members.dropna(subset=["party_id", "insrd_id", "person"])
-        .select("*", "person.*")
-        .withColumn("way", F.explode(ways))
-        .withColumn("on_version", on_version)
-    )
+    members = members.dropna(subset=["party_id", "insrd_id", "person"]).select("*", "person.*")
+    members = _with_ways(members, sources.versions).withColumn("on_version", on_version)
     entry = F.expr(
         """struct(
             ext_id AS external_id,
@@ -81,7 +82,7 @@ def party_entries(sources: CardSources, members: DataFrame, match_sequence: bool
     )
     has_rivals = F.expr("differs OR (partly_dated AND first_cover IS DISTINCT FROM effect_dt)")
     key = [*VERSION, "party_id"]
-    placed = splittable_join(members, _placements(sources, on_version), _PLACEMENT).select(
+    placed = splittable_join(members, _placements(sources, on_version, wanted), _PLACEMENT).select(
         *key, *named(entry=entry, particulars=F.struct(*PARTICULARS), ambiguous=has_rivals)
     )
     single, repeated = split_off_repeats(materialize(placed), key)
@@ -113,7 +114,19 @@ def _varies(*columns: str) -> Column:
     return F.min(F.struct(*columns)) != F.max(F.struct(*columns))
 
 
-def _placements(sources: CardSources, on_version: Column) -> DataFrame:
+def _with_ways(members: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each member once for every ``way`` onto the roster that may be open to them.
+
+    An insured needs a second row only if their version names another certificate as its master.
+    """
+    own_way = F.expr(f"CASE WHEN {IS_INSURED} THEN 'primary' WHEN {IS_DEPENDANT} THEN 'dependant' END")
+    direct = members.withColumn("way", own_way).dropna(subset="way")
+    under_others = versions.filter(f"master_number <> {CERTIFICATE}")
+    through_master = possibly_matching(members.filter(IS_INSURED), under_others, VERSION)
+    return direct.unionByName(through_master.withColumn("way", F.lit("global_dependant")))
+
+
+def _placements(sources: CardSources, on_version: Column, wanted: DataFrame | None) -> DataFrame:
     """What the versions give a member in each way, and whether that ``differs`` among them.
 
     A global version dates an insured's cover from the certificate's original date, its
@@ -131,6 +144,8 @@ def _placements(sources: CardSources, on_version: Column) -> DataFrame:
         f"IF(is_global, nullif(master_number, {CERTIFICATE}), NULL) AS hangs_under",
         "IF(is_global, detail.orig_dt, NULL) AS orig_dt",
     )
+    if wanted is not None:
+        versions = matching(versions, wanted, [CERTIFICATE])
     ways = """stack(3,
         'primary',          stands_alone,               group_name, NULL,      false,          orig_dt,
         'dependant',        true,                       group_name, NULL,      false,          NULL,

@@ -133,6 +133,24 @@ def test_a_primary_may_be_repeated_elsewhere_unrecorded_or_missing(spark, tmp_pa
     )
 
 
+def test_members_and_versions_that_nobody_asked_for_are_not_shuffled(spark, tmp_path, monkeypatch):
+    tables = one_insured_each(requested=[0, 1, 1, 2])
+    tables[POLICY_PRODUCTS] += [{"prod_cd": "GL", "prod_type": "GLOBAL"}]
+    tables[POLICY_VERSIONS][2] = version(2, prod_cd="GL", detail={"mst_cert_nbr": "g29 "})
+    tables[POLICY_MEMBERS] += [dependant(100, primary=0), insured(0, party_id=None)]
+    tables[POLICY_MEMBERS] += [insured(1, member_role=None)]
+    tables[CARD_REQUESTS] += [{"request_id": 8, "cert_nbr": None}, {"request_id": 9, "cert_nbr": "UNKNOWN"}]
+    shuffles = record_shuffles(monkeypatch)
+    cards = jobs.id_cards(spark, write_tables(tmp_path, tables))
+    assert_rows(
+        cards.select("request_id", "insured_type", "primary_insured_id", "primary_insured_name"),
+        [(0, "I", "0", None), (1, "I", "1", None), (2, "D", "29", "N")],
+    )
+    assert set(rows_carrying(shuffles, "document_filename")) == {3}
+    # The three insureds, and once more the one whose certificate hangs under another.
+    assert rows_carrying(shuffles, "ext_id") == [4]
+
+
 @pytest.mark.parametrize(
     ("job", "statement"),
     [
